@@ -192,3 +192,184 @@ def write_word_lines(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "word-lines")
     write_lines(_counted(spark, root).select("word"), path)
     return read_lines(spark, path)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return, over views
+# named like the tables. Used by the tests as an independent formulation.
+
+COUNTED_EVENTS_CTE = """
+counted AS (
+    SELECT event_id, source_id, ts, word, ingest_ts, batch_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY batch_id, ingest_ts) AS rn
+        FROM word_events WHERE word IS NOT NULL) WHERE rn = 1)"""
+
+INGEST_WORD_EVENTS_SQL = f"""
+WITH {COUNTED_EVENTS_CTE},
+deliveries AS (SELECT event_id, count(*) AS deliveries FROM word_events GROUP BY event_id)
+SELECT c.event_id, c.source_id, c.ts, c.word, c.ingest_ts, c.batch_id, d.deliveries
+FROM counted c JOIN deliveries d USING (event_id)
+"""
+
+QUARANTINE_WORD_EVENTS_SQL = """
+SELECT event_id, batch_id, ingest_ts, 'null_word' AS reason FROM word_events WHERE word IS NULL
+UNION ALL
+SELECT event_id, batch_id, ingest_ts, 'repeat' AS reason FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY batch_id, ingest_ts) AS rn
+    FROM word_events WHERE word IS NOT NULL) WHERE rn > 1
+"""
+
+WORD_PAIRS_SQL = f"""
+WITH {COUNTED_EVENTS_CTE}
+SELECT event_id, word, CAST(1 AS BIGINT) AS cnt FROM counted
+"""
+
+RUNNING_WORD_TOTALS_SQL = f"""
+WITH {COUNTED_EVENTS_CTE}
+SELECT event_id, word,
+       CAST(row_number() OVER (PARTITION BY word ORDER BY ingest_ts, event_id) AS BIGINT) AS running_count
+FROM counted
+"""
+
+RUNNING_WORD_COUNT_REPORT_SQL = f"""
+SELECT event_id, word, running_count,
+       'Word: ' || word || ', Count: ' || CAST(running_count AS VARCHAR) AS line
+FROM ({RUNNING_WORD_TOTALS_SQL}) WHERE running_count > 2
+"""
+
+LATEST_WORD_TOTALS_SQL = f"""
+WITH {COUNTED_EVENTS_CTE}
+SELECT word, total, event_id AS last_event_id FROM (
+    SELECT word, event_id, count(*) OVER (PARTITION BY word) AS total,
+           row_number() OVER (PARTITION BY word ORDER BY ingest_ts DESC, event_id DESC) AS rn
+    FROM counted) WHERE rn = 1
+"""
+
+FREQUENT_WORDS_ABOVE_TWO_SQL = f"""
+WITH {COUNTED_EVENTS_CTE}
+SELECT word, count(*) AS total FROM counted GROUP BY word HAVING count(*) > 2
+"""
+
+WINDOW_WORD_COUNTS_SQL = f"""
+WITH {COUNTED_EVENTS_CTE}
+SELECT to_timestamp(epoch_us(ingest_ts) // 1000000) AS window_start,
+       to_timestamp(epoch_us(ingest_ts) // 1000000 + 1) AS window_end,
+       word, count(*) AS count
+FROM counted GROUP BY ALL
+"""
+
+WINDOW_DISTINCT_WORDS_SQL = f"""
+SELECT window_start, window_end, count(*) AS distinct_words, CAST(sum(count) AS BIGINT) AS events
+FROM ({WINDOW_WORD_COUNTS_SQL}) GROUP BY window_start, window_end
+"""
+
+WINDOW_TOP_WORDS_SQL = f"""
+SELECT window_start, pos, word, count FROM (
+    SELECT window_start, word, count,
+           CAST(row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS INTEGER) AS pos
+    FROM ({WINDOW_WORD_COUNTS_SQL})) WHERE pos <= 3
+"""
+
+
+def _report_sql(counts_sql: str) -> str:
+    return f"""
+WITH counts AS ({counts_sql}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS pos FROM counts),
+lines AS (
+    SELECT window_start,
+           'Top 3 words: ' || string_agg(word || ' (' || CAST(count AS VARCHAR) || '), ', '' ORDER BY pos DESC)
+               AS report
+    FROM ranked WHERE pos <= 3 GROUP BY window_start)
+SELECT c.window_start, c.window_end, count(*) AS distinct_words, any_value(l.report) AS report
+FROM counts c JOIN lines l USING (window_start) GROUP BY c.window_start, c.window_end
+"""
+
+
+TOP_WORDS_PER_SECOND_SQL = _report_sql(WINDOW_WORD_COUNTS_SQL)
+
+EVENT_TIME_SPLIT_CTE = f"""
+{COUNTED_EVENTS_CTE},
+batch_max AS (SELECT batch_id, max(ts) AS max_ts FROM word_events GROUP BY batch_id),
+marks AS (
+    SELECT batch_id,
+           max(max_ts) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 1 SECOND AS watermark
+    FROM batch_max),
+timed AS (
+    SELECT c.*, m.watermark,
+           to_timestamp(epoch_us(c.ts) // 1000000 + 1) AS window_end_ts,
+           m.watermark IS NOT NULL AND to_timestamp(epoch_us(c.ts) // 1000000 + 1) <= m.watermark AS late
+    FROM counted c JOIN marks m USING (batch_id) WHERE c.ts IS NOT NULL)"""
+
+EVENT_TIME_WINDOW_COUNTS_SQL = f"""
+WITH {EVENT_TIME_SPLIT_CTE}
+SELECT to_timestamp(epoch_us(ts) // 1000000) AS window_start,
+       to_timestamp(epoch_us(ts) // 1000000 + 1) AS window_end, word, count(*) AS count
+FROM timed WHERE NOT late GROUP BY ALL
+"""
+
+LATE_DROPPED_EVENTS_SQL = f"""
+WITH {EVENT_TIME_SPLIT_CTE}
+SELECT event_id, word, ts, batch_id, watermark FROM timed WHERE late
+"""
+
+TOP_WORDS_PER_SECOND_EVENT_TIME_SQL = _report_sql(EVENT_TIME_WINDOW_COUNTS_SQL)
+
+MINUTE_COUNTS_SQL = f"""
+WITH {COUNTED_EVENTS_CTE}
+SELECT to_timestamp(epoch_us(ts) // 60000000 * 60) AS window_start, word, count(*) AS count
+FROM counted WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+TOP_WORDS_PER_MINUTE_SQL = f"""
+SELECT window_start, pos, word, count FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS INTEGER) AS pos
+    FROM ({MINUTE_COUNTS_SQL})) WHERE pos <= 3
+"""
+
+DISTINCT_WORDS_PER_MINUTE_SQL = f"""
+SELECT window_start, CAST(sum(count) AS BIGINT) AS events, count(*) AS distinct_words
+FROM ({MINUTE_COUNTS_SQL}) GROUP BY window_start
+"""
+
+TOP_WORDS_OVERALL_SQL = f"""
+WITH {COUNTED_EVENTS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, word) AS INTEGER) AS pos, word, count(*) AS total
+FROM counted GROUP BY word ORDER BY pos LIMIT 10
+"""
+
+SOURCE_ACTIVITY_SQL = """
+SELECT source_id, count(*) AS deliveries, count(DISTINCT event_id) AS events,
+       count(*) - count(DISTINCT event_id) AS repeats,
+       count(*) FILTER (WHERE word IS NULL) AS null_words,
+       count(*) FILTER (WHERE ts IS NULL) AS null_ts,
+       max(epoch_us(ingest_ts) - epoch_us(ts)) / 1000000.0 AS max_lag_seconds
+FROM word_events GROUP BY source_id
+"""
+
+REDELIVERED_EVENTS_SQL = """
+WITH per_event AS (
+    SELECT event_id, count(*) AS deliveries, min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id
+    FROM word_events GROUP BY event_id HAVING count(*) > 1),
+distinct_rows AS (
+    SELECT event_id, count(*) AS n FROM (SELECT DISTINCT * FROM word_events) GROUP BY event_id)
+SELECT p.event_id, p.deliveries, p.first_batch_id, p.last_batch_id, p.deliveries - d.n AS exact_copies
+FROM per_event p JOIN distinct_rows d USING (event_id)
+"""
+
+ARRIVAL_LATENESS_PER_MINUTE_SQL = f"""
+WITH {COUNTED_EVENTS_CTE}
+SELECT to_timestamp(epoch_us(ts) // 60000000 * 60) AS window_start, count(*) AS events,
+       count(*) FILTER (WHERE epoch_us(ingest_ts) - epoch_us(ts) > 1000000) AS late_events,
+       max(epoch_us(ingest_ts) - epoch_us(ts)) / 1000000.0 AS max_lag_seconds
+FROM counted WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+GENERATE_RANDOM_WORDS_SQL = """
+SELECT seq,
+       chr(CAST(97 + CAST(('0x' || substr(md5('42:' || seq || ':0'), 1, 8)) AS BIGINT) % 26 AS INTEGER))
+    || chr(CAST(97 + CAST(('0x' || substr(md5('42:' || seq || ':1'), 1, 8)) AS BIGINT) % 26 AS INTEGER))
+    || chr(CAST(97 + CAST(('0x' || substr(md5('42:' || seq || ':2'), 1, 8)) AS BIGINT) % 26 AS INTEGER)) AS word
+FROM range(0, (SELECT count(*) FROM word_events)) t(seq)
+"""
