@@ -86,3 +86,35 @@ def word_vectors_all_synonyms(spark: SparkSession, root: str) -> DataFrame:
     vectors = cp.vector_table(_train(spark, root)).cache()
     words = [r["word"] for r in vectors.select("word").collect()]
     return cp.nearest_words(vectors, words, SYNONYMS)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above, over views named like the
+# tables.
+
+TOKENS_CTE = """
+split_lines AS (
+    SELECT line_id,
+           CASE WHEN text = '' THEN ['']
+                WHEN regexp_replace(text, ' +$', '') = '' THEN []::VARCHAR[]
+                ELSE string_split(regexp_replace(text, ' +$', ''), ' ') END AS toks
+    FROM corpus_lines),
+tokens AS (
+    SELECT line_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token
+    FROM split_lines),
+token_counts AS (
+    SELECT token, count(*) AS count, count(DISTINCT line_id) AS lines FROM tokens GROUP BY token)"""
+
+TOKENIZE_CORPUS_LINES_SQL = f"WITH {TOKENS_CTE} SELECT line_id, pos, token FROM tokens"
+
+CORPUS_TOKEN_COUNTS_SQL = f"WITH {TOKENS_CTE} SELECT token, count, lines FROM token_counts"
+
+FREQUENT_CORPUS_TOKENS_SQL = f"WITH {TOKENS_CTE} SELECT token, count FROM token_counts WHERE count > 2"
+
+CORPUS_VOCABULARY_SQL = f"WITH {TOKENS_CTE} SELECT token, count FROM token_counts WHERE count >= 5"
+
+UNKNOWN_LOOKUP_WORDS_SQL = f"""
+WITH {TOKENS_CTE}
+SELECT lookup_id, word FROM lookup_words
+WHERE word NOT IN (SELECT token FROM token_counts WHERE count >= 5)
+"""

@@ -47,3 +47,52 @@ def counter_window_sums(spark: SparkSession, root: str) -> DataFrame:
 def counter_sequence_check(spark: SparkSession, root: str) -> DataFrame:
     """Per source sequence validation."""
     return c.sequence_check(_ticks(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above, over views named like the
+# tables.
+
+GENERATE_CYCLIC_COUNTER_SQL = """
+SELECT id, CAST(id % 4 AS INTEGER) AS shard, id // 4 AS seq, (id // 4 + 1) % 11 AS value
+FROM range(0, (SELECT count(*) FROM counter_ticks)) t(id)
+"""
+
+INCREMENT_COUNTER_VALUES_SQL = """
+SELECT tick_id, source_id, seq, value + 1 AS value_plus_one FROM counter_ticks
+"""
+
+INCREMENT_COUNTER_STREAM_SQL = """
+SELECT tick_id, source_id, seq, value + 1 AS value_plus_one, CAST(value + 1 AS VARCHAR) AS line
+FROM counter_ticks WHERE value IS NOT NULL
+"""
+
+COUNTER_REPLAYED_TICKS_SQL = """
+SELECT tick_id, source_id, seq, first_tick_id FROM (
+    SELECT tick_id, source_id, seq,
+           first_value(tick_id) OVER (PARTITION BY source_id, seq ORDER BY ts, tick_id) AS first_tick_id
+    FROM counter_ticks) WHERE tick_id <> first_tick_id
+"""
+
+COUNTER_OFF_CYCLE_VALUES_SQL = """
+SELECT tick_id, source_id, seq, value, (seq + 1) % 11 AS expected
+FROM counter_ticks WHERE value IS NOT NULL AND value <> (seq + 1) % 11
+"""
+
+COUNTER_WINDOW_SUMS_SQL = """
+SELECT to_timestamp(epoch_us(ts) // 10000000 * 10) AS window_start, source_id,
+       count(*) AS ticks, CAST(sum(value + 1) AS BIGINT) AS sum_plus_one
+FROM counter_ticks GROUP BY 1, 2
+"""
+
+COUNTER_SEQUENCE_CHECK_SQL = """
+WITH ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY source_id, seq ORDER BY ts, tick_id) AS nth FROM counter_ticks)
+SELECT source_id, count(*) AS ticks, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(DISTINCT seq) AS distinct_seqs,
+       count(*) FILTER (WHERE nth > 1) AS replayed,
+       max(seq) - min(seq) + 1 - count(DISTINCT seq) AS missing,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND value <> (seq + 1) % 11) AS off_cycle
+FROM ordered GROUP BY source_id
+"""

@@ -180,3 +180,106 @@ def _ranked_user_lines(top: DataFrame) -> DataFrame:
 def top_ranked_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """The five top-ranked users as report lines."""
     return _ranked_user_lines(top_users_by_rank(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above, over views named like the
+# tables. PageRank is checked against an independent iteration in the tests.
+
+EDGES_CTE = r"""
+edge_fields AS (
+    SELECT line_id, line,
+           regexp_split_to_array(regexp_replace(line, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]+') AS f
+    FROM follow_lines WHERE line <> '' AND NOT starts_with(line, '#')),
+edge_parsed AS (
+    SELECT line_id, line,
+           CASE WHEN len(f) >= 2 AND regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS src,
+           CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS dst
+    FROM edge_fields),
+edges AS (SELECT line_id, src, dst FROM edge_parsed WHERE src IS NOT NULL AND dst IS NOT NULL)"""
+
+PROFILES_CTE = r"""
+profile_fields AS (
+    SELECT line_id, line,
+           CASE WHEN line = '' THEN ['']
+                WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+                ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+    FROM profile_lines),
+profile_parsed AS (
+    SELECT line_id, line,
+           CASE WHEN len(f) >= 1 AND regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS id,
+           f[2:] AS attrs
+    FROM profile_fields),
+users AS (SELECT line_id, id, attrs FROM profile_parsed WHERE id IS NOT NULL),
+profiles AS (
+    SELECT id, attrs, line_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_id DESC) AS rn FROM users) WHERE rn = 1)"""
+
+GRAPH_CTE = f"""
+{EDGES_CTE},
+{PROFILES_CTE},
+vertices AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges),
+vattrs AS (SELECT v.id, coalesce(p.attrs, []::VARCHAR[]) AS attrs FROM vertices v LEFT JOIN profiles p USING (id)),
+kept AS (SELECT id, attrs FROM vattrs WHERE len(attrs) = 2),
+degrees AS (
+    SELECT v.id,
+           (SELECT count(*) FROM edges e WHERE e.src = v.id) AS out_edges,
+           (SELECT count(*) FROM edges e WHERE e.dst = v.id) AS in_edges,
+           (SELECT count(DISTINCT dst) FROM edges e WHERE e.src = v.id) AS following,
+           (SELECT count(DISTINCT src) FROM edges e WHERE e.dst = v.id) AS followers
+    FROM vertices v)"""
+
+PARSE_FOLLOW_LINES_SQL = f"WITH {EDGES_CTE} SELECT line_id, src, dst FROM edges"
+
+QUARANTINE_FOLLOW_LINES_SQL = f"""
+WITH {EDGES_CTE}
+SELECT line_id, line FROM edge_parsed WHERE src IS NULL OR dst IS NULL
+"""
+
+PARSE_PROFILE_LINES_SQL = f"WITH {PROFILES_CTE} SELECT line_id, id, attrs FROM users"
+
+QUARANTINE_PROFILE_LINES_SQL = f"WITH {PROFILES_CTE} SELECT line_id, line FROM profile_parsed WHERE id IS NULL"
+
+LATEST_USER_PROFILES_SQL = f"""
+WITH {PROFILES_CTE}
+SELECT id, attrs, CAST(len(attrs) AS INTEGER) AS n_attrs, attrs[1] AS handle, attrs[2] AS name, line_id
+FROM profiles
+"""
+
+GRAPH_VERTEX_SET_SQL = f"WITH {GRAPH_CTE} SELECT id FROM vertices"
+
+VERTICES_WITH_ATTRS_SQL = f"WITH {GRAPH_CTE} SELECT id, attrs FROM vattrs"
+
+PROFILE_SUBGRAPH_VERTICES_SQL = f"WITH {GRAPH_CTE} SELECT id, attrs[1] AS handle, attrs[2] AS name FROM kept"
+
+PROFILE_SUBGRAPH_EDGES_SQL = f"""
+WITH {GRAPH_CTE}
+SELECT line_id, src, dst FROM edges
+WHERE src IN (SELECT id FROM kept) AND dst IN (SELECT id FROM kept)
+"""
+
+USER_DEGREES_SQL = f"""
+WITH {GRAPH_CTE}
+SELECT id, out_edges, in_edges, following, followers, id IN (SELECT id FROM users) AS has_profile
+FROM degrees
+"""
+
+TOP_FOLLOWED_USERS_SQL = f"""
+WITH {GRAPH_CTE},
+best AS (SELECT id, followers FROM degrees ORDER BY followers DESC, id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY b.followers DESC, b.id) AS INTEGER) AS pos, b.id, b.followers,
+       p.attrs[1] AS handle
+FROM best b LEFT JOIN profiles p USING (id)
+"""
+
+MUTUAL_FOLLOWS_SQL = f"""
+WITH {EDGES_CTE}
+SELECT DISTINCT a.src AS user_a, a.dst AS user_b
+FROM edges a JOIN edges b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst
+"""
+
+USERS_WITHOUT_PROFILE_SQL = f"""
+WITH {GRAPH_CTE}
+SELECT id, in_edges, out_edges FROM degrees WHERE id NOT IN (SELECT id FROM users)
+"""

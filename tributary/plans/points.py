@@ -124,3 +124,74 @@ def approx_nearest_points(spark: SparkSession, root: str) -> DataFrame:
                           pt.exact_cosine(F.col("q_features"), F.col("features")).alias("similarity"))
     best = top_k_per_group(scored, ["query_id"], [F.col("similarity").desc(), F.col("point_id").asc()], 10)
     return best.select("query_id", "pos", "point_id", "similarity")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above, over views named like the
+# tables.
+
+VALID_POINTS_CTE = """
+valid AS (
+    SELECT point_id, features,
+           sqrt(list_reduce(list_transform(features, lambda x: x * x), lambda a, b: a + b)) AS norm
+    FROM feature_points
+    WHERE features IS NOT NULL AND len(features) = 4
+      AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x))))"""
+
+VALIDATE_FEATURE_POINTS_SQL = f"""
+WITH {VALID_POINTS_CTE}
+SELECT point_id, features, norm FROM valid
+"""
+
+QUARANTINE_FEATURE_POINTS_SQL = """
+SELECT point_id, reason FROM (
+    SELECT point_id,
+           CASE WHEN features IS NULL THEN 'null'
+                WHEN len(features) = 0 THEN 'empty'
+                WHEN len(features) <> 4 THEN 'dimension'
+                WHEN list_bool_or(list_transform(features, lambda x: x IS NULL)) THEN 'null_element'
+                WHEN list_bool_or(list_transform(features, lambda x: isnan(x) OR isinf(x))) THEN 'not_finite'
+           END AS reason
+    FROM feature_points) WHERE reason IS NOT NULL
+"""
+
+_ASSIGN_CTE = f"""
+{VALID_POINTS_CTE},
+centers AS (SELECT features, row_number() OVER (ORDER BY point_id) - 1 AS cluster
+            FROM valid ORDER BY point_id LIMIT 2),
+dist AS (
+    SELECT v.point_id, v.features, c.cluster,
+           list_reduce(list_transform(list_zip(v.features, c.features), lambda p: (p[1] - p[2]) * (p[1] - p[2])),
+                       lambda a, b: a + b) AS d2
+    FROM valid v, centers c),
+best AS (
+    SELECT point_id, features, arg_min(cluster, (d2, cluster)) AS prediction, min(d2) AS d2
+    FROM dist GROUP BY point_id, features)"""
+
+KMEANS_ASSIGN_FIXED_CENTROIDS_SQL = f"""
+WITH {_ASSIGN_CTE}
+SELECT point_id, CAST(prediction AS INTEGER) AS prediction, sqrt(d2) AS distance FROM best
+"""
+
+CLUSTER_REPORT_LINES_SQL = f"""
+WITH {_ASSIGN_CTE}
+SELECT point_id,
+       'Vector: [' || array_to_string(list_transform(features, lambda x:
+            regexp_replace(regexp_replace(CAST(CAST(round(x, 4) AS DECIMAL(38, 4)) AS VARCHAR), '0+$', ''),
+                           '\\.$', '.0')), ', ')
+       || ']' || chr(9) || 'Cluster ID: ' || CAST(prediction AS VARCHAR) AS line
+FROM best
+"""
+
+NEAREST_POINTS_COSINE_SQL = f"""
+WITH {VALID_POINTS_CTE},
+nonzero AS (SELECT * FROM valid WHERE norm > 0),
+q AS (SELECT point_id, features, norm FROM nonzero ORDER BY point_id LIMIT 1),
+scored AS (
+    SELECT p.point_id,
+           list_reduce(list_transform(list_zip(p.features, q.features), lambda t: t[1] * t[2]), lambda a, b: a + b)
+               / (p.norm * q.norm) AS similarity
+    FROM nonzero p, q WHERE p.point_id <> q.point_id)
+SELECT CAST(row_number() OVER (ORDER BY similarity DESC, point_id) AS INTEGER) AS pos, point_id, similarity
+FROM scored ORDER BY pos LIMIT 5
+"""
