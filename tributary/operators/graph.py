@@ -90,6 +90,17 @@ class PageRankDidNotConverge(RuntimeError):
     pass
 
 
+def _cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint to the shared checkpoint folder. The rows are
+    persisted first so that the checkpoint job writes them without computing
+    them a second time."""
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
                    tol: float = 0.001, max_rounds: int = 200,
                    num_partitions: int | None = None) -> DataFrame:
@@ -113,18 +124,18 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     """
     spark = edges.sparkSession
     n_parts = num_partitions or shuffle_partitions(spark)
-    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m"))
-                     .join(outdeg, "src")
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m"))
+    outdeg = pairs.groupBy("src").agg(F.sum("_m").alias("outdeg"))
+    weighted = (pairs.join(outdeg, "src")
                      .select("src", "dst", (F.col("_m") / F.col("outdeg")).alias("w"))
                      .repartition(n_parts, "src")
                      .persist())
-    state = (vertices.select("id")
-                     .join(outdeg.withColumnRenamed("src", "id"), "id", "left")
-                     .select("id", F.coalesce("outdeg", F.lit(0)).alias("outdeg"),
-                             F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
-                     .repartition(n_parts, "id")
-                     .checkpoint())
+    state = _cut_lineage(
+        vertices.select("id")
+                .join(outdeg.withColumnRenamed("src", "id"), "id", "left")
+                .select("id", F.coalesce("outdeg", F.lit(0)).cast("bigint").alias("outdeg"),
+                        F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
+                .repartition(n_parts, "id"))
     damping = 1.0 - reset
     try:
         rounds = 0
@@ -139,10 +150,9 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
                                .join(weighted, "src")
                                .groupBy("dst").agg(F.sum(F.col("delta") * F.col("w")).alias("_in")))
             delta = F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
-            state = (state.join(received, state["id"] == received["dst"], "left")
-                          .select("id", "outdeg", (F.col("rank") + delta).alias("rank"),
-                                  delta.alias("delta"))
-                          .checkpoint())
+            state = _cut_lineage(
+                state.join(received, state["id"] == received["dst"], "left")
+                     .select("id", "outdeg", (F.col("rank") + delta).alias("rank"), delta.alias("delta")))
     finally:
         weighted.unpersist()
     totals = state.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()

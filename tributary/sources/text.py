@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.text import parse_long, split_on_comma, split_on_whitespace_runs
+from tributary.functions.text import ASCII_WS, split_on_comma
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,22 +24,30 @@ def write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).text(path)
 
 
+# A valid edge line: an integer, a run of ASCII white space, an integer, then
+# the end of the line or white space followed by anything. This is exactly
+# "the first two fields of a white-space split are integers".
+EDGE_LINE = f"(?s)^([+-]?[0-9]+){ASCII_WS}+([+-]?[0-9]+)(?:{ASCII_WS}.*)?$"
+
+# A valid profile line starts with an integer followed by a comma or the end.
+PROFILE_ID = "^([+-]?[0-9]+)(?:,|$)"
+
+
 def parse_edge_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse ``(line_id, line)`` rows of ``src dst`` pairs.
 
     Empty lines and lines starting with ``#`` are skipped. Other lines split
     at runs of ASCII white space (trailing ones dropped); a line is a valid
     edge when its first two fields are decimal 64-bit integers. Extra fields
-    are ignored; repeats and self-loops are kept.
+    are ignored; repeats and self-loops are kept. Validation is one anchored
+    regular expression per line, so no field array is built.
 
     Returns ``(edges(line_id, src, dst), rejected(line_id, line))``.
     """
     skipped = (F.col("line") == "") | F.col("line").startswith("#")
-    fields = split_on_whitespace_runs(F.col("line"))
-    parsed = (lines.where(~skipped)
-                   .select("line_id", "line",
-                           F.when(F.size(fields) >= 2, parse_long(fields[0])).alias("src"),
-                           F.when(F.size(fields) >= 2, parse_long(fields[1])).alias("dst")))
+    src = F.regexp_extract(F.col("line"), EDGE_LINE, 1).try_cast("bigint")
+    dst = F.regexp_extract(F.col("line"), EDGE_LINE, 2).try_cast("bigint")
+    parsed = lines.where(~skipped).select("line_id", "line", src.alias("src"), dst.alias("dst"))
     valid = F.col("src").isNotNull() & F.col("dst").isNotNull()
     edges = parsed.where(valid).select("line_id", "src", "dst")
     rejected = parsed.where(~valid).select("line_id", "line")
@@ -55,12 +63,12 @@ def parse_profile_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(users(line_id, id, attrs), rejected(line_id, line))``.
     """
-    fields = split_on_comma(F.col("line"))
-    parsed = lines.select(
-        "line_id", "line",
-        F.when(F.size(fields) >= 1, parse_long(fields[0])).alias("id"),
-        F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))).alias("attrs"))
+    uid = F.regexp_extract(F.col("line"), PROFILE_ID, 1).try_cast("bigint")
+    tagged = lines.select("line_id", "line", uid.alias("id"))
     valid = F.col("id").isNotNull()
-    users = parsed.where(valid).select("line_id", "id", "attrs")
-    rejected = parsed.where(~valid).select("line_id", "line")
+    fields = split_on_comma(F.col("line"))
+    users = (tagged.where(valid)
+                   .select("line_id", "id",
+                           F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))).alias("attrs")))
+    rejected = tagged.where(~valid).select("line_id", "line")
     return users, rejected
