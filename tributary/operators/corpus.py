@@ -60,6 +60,14 @@ def vector_table(model: Word2VecModel) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
+def save_vectors(model: Word2VecModel, path: str) -> DataFrame:
+    """Write the model's vectors as a parquet table at ``path`` and return
+    the table read back, so that every later step uses the saved vectors."""
+    spark = model.getVectors().sparkSession
+    vector_table(model).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def nearest_words(vectors: DataFrame, query_words: list[str], k: int = 5,
                   chunk: int = 4096) -> DataFrame:
     """For each query word present in ``vectors``, its k nearest other words

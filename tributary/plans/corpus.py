@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import corpus as cp
+from tributary.session import scratch_path
 from tributary.sources.tables import read_table
 
 MIN_COUNT = 5
@@ -75,15 +76,23 @@ def _lookup_synonyms(vectors: DataFrame, lookups: DataFrame, k: int = SYNONYMS)
                    .select("lookup_id", "word", "pos", "synonym", "similarity"))
 
 
-def similar_words(spark: SparkSession, root: str) -> DataFrame:
-    """Five nearest vocabulary words for every known lookup word."""
-    vectors = cp.vector_table(_train(spark, root)).cache()
+def similar_words_from(spark: SparkSession, root: str, vectors_path: str) -> DataFrame:
+    """Train, save the vectors at ``vectors_path``, and list the five nearest
+    vocabulary words of every known lookup word from the saved vectors."""
+    vectors = cp.save_vectors(_train(spark, root), vectors_path)
     return _lookup_synonyms(vectors, read_table(spark, root, "lookup_words"))
 
 
+def similar_words(spark: SparkSession, root: str) -> DataFrame:
+    """Five nearest vocabulary words for every known lookup word; the vectors
+    are saved to a fresh table under the shared checkpoint folder."""
+    return similar_words_from(spark, root, scratch_path(spark, "word-vectors"))
+
+
 def word_vectors_all_synonyms(spark: SparkSession, root: str) -> DataFrame:
-    """Five nearest other words for every vocabulary word."""
-    vectors = cp.vector_table(_train(spark, root)).cache()
+    """Five nearest other words for every vocabulary word, from saved vectors.
+    Query vectors are shipped to the tasks in bounded chunks."""
+    vectors = cp.save_vectors(_train(spark, root), scratch_path(spark, "word-vectors"))
     words = [r["word"] for r in vectors.select("word").collect()]
     return cp.nearest_words(vectors, words, SYNONYMS)
 
