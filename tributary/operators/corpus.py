@@ -93,3 +93,13 @@ def nearest_words(vectors: DataFrame, query_words: list[str], k: int = 5,
         out = out.unionByName(p)
     return out.select(F.col("query_id").alias("word"), "pos", F.col("item_id").alias("synonym"),
                       "similarity")
+
+
+def lookup_synonyms(vectors: DataFrame, lookups: DataFrame, k: int = 5) -> DataFrame:
+    """For each lookup row whose word is in the vocabulary, its k nearest
+    vocabulary words: lookup_id, word, pos, synonym, similarity."""
+    known = lookups.join(vectors.select("word"), "word", "left_semi")
+    words = [r["word"] for r in known.select("word").distinct().collect()]
+    best = nearest_words(vectors, words, k)
+    return (lookups.join(best, "word")
+                   .select("lookup_id", "word", "pos", "synonym", "similarity"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.functions.text import fixed_decimal
 from tributary.session import shuffle_partitions
 
 
@@ -160,3 +161,17 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
         return state.select("id", "rank")
     scale = totals["n"] / totals["s"]
     return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
+
+
+def rank_report(best: DataFrame, kept: DataFrame) -> DataFrame:
+    """Attach handle and name to the top-ranked rows (bounded by k)."""
+    return (best.join(kept, "id")
+                .select("pos", "id", "rank", F.col("attrs")[0].alias("handle"),
+                        F.col("attrs")[1].alias("name")))
+
+
+def ranked_user_lines(top: DataFrame) -> DataFrame:
+    """``(<id>,(<rank>,List(<handle>, <name>)))`` with the rank to 6 decimals."""
+    return top.select("pos", F.concat(
+        F.lit("("), F.col("id").cast("string"), F.lit(",("), fixed_decimal(F.col("rank"), 6),
+        F.lit(",List("), F.col("handle"), F.lit(", "), F.col("name"), F.lit(")))")).alias("line"))

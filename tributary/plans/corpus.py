@@ -66,21 +66,11 @@ def word_vectors_fit(spark: SparkSession, root: str) -> DataFrame:
     return cp.vector_table(_train(spark, root))
 
 
-def _lookup_synonyms(vectors: DataFrame, lookups: DataFrame, k: int = SYNONYMS) -> DataFrame:
-    """For each lookup row whose word is in the vocabulary, its k nearest
-    vocabulary words: lookup_id, word, pos, synonym, similarity."""
-    known = lookups.join(vectors.select("word"), "word", "left_semi")
-    words = [r["word"] for r in known.select("word").distinct().collect()]
-    best = cp.nearest_words(vectors, words, k)
-    return (lookups.join(best, "word")
-                   .select("lookup_id", "word", "pos", "synonym", "similarity"))
-
-
 def similar_words_from(spark: SparkSession, root: str, vectors_path: str) -> DataFrame:
     """Train, save the vectors at ``vectors_path``, and list the five nearest
     vocabulary words of every known lookup word from the saved vectors."""
     vectors = cp.save_vectors(_train(spark, root), vectors_path)
-    return _lookup_synonyms(vectors, read_table(spark, root, "lookup_words"))
+    return cp.lookup_synonyms(vectors, read_table(spark, root, "lookup_words"))
 
 
 def similar_words(spark: SparkSession, root: str) -> DataFrame:

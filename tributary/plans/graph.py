@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.text import fixed_decimal
 from tributary.operators import graph as g
 from tributary.operators.common import top_k
 from tributary.sources.tables import read_table
@@ -161,26 +160,12 @@ def top_users_by_rank(spark: SparkSession, root: str) -> DataFrame:
     kept, sub_edges = _subgraph(spark, root)
     ranks = g.delta_pagerank(kept.select("id"), sub_edges.select("src", "dst"),
                              PAGERANK_RESET, PAGERANK_TOL, PAGERANK_MAX_ROUNDS)
-    return _rank_report(top_k(ranks, [F.col("rank").desc(), F.col("id").asc()], 5), kept)
-
-
-def _rank_report(best: DataFrame, kept: DataFrame) -> DataFrame:
-    """Attach handle and name to the top-ranked rows (bounded by k)."""
-    return (best.join(kept, "id")
-                .select("pos", "id", "rank", F.col("attrs")[0].alias("handle"),
-                        F.col("attrs")[1].alias("name")))
-
-
-def _ranked_user_lines(top: DataFrame) -> DataFrame:
-    """``(<id>,(<rank>,List(<handle>, <name>)))`` with the rank to 6 decimals."""
-    return top.select("pos", F.concat(
-        F.lit("("), F.col("id").cast("string"), F.lit(",("), fixed_decimal(F.col("rank"), 6),
-        F.lit(",List("), F.col("handle"), F.lit(", "), F.col("name"), F.lit(")))")).alias("line"))
+    return g.rank_report(top_k(ranks, [F.col("rank").desc(), F.col("id").asc()], 5), kept)
 
 
 def top_ranked_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """The five top-ranked users as report lines."""
-    return _ranked_user_lines(top_users_by_rank(spark, root))
+    return g.ranked_user_lines(top_users_by_rank(spark, root))
 
 
 # --------------------------------------------------------------------------
