@@ -122,3 +122,53 @@ def test_ingest_and_totals_streams(spark, word_slice, tmp_path):
     expected = wplan.quarantine_word_events(spark, root).where(F.col("reason") == "null_word")
     qcols = ["event_id", "batch_id", "ingest_ts", "reason"]
     assert _rows(read_outputs(spark, f"{out3}/quarantine"), qcols) == _rows(expected, qcols)
+
+
+def test_generator_streams_match_batch(spark, tmp_path):
+    from tributary.sources.generators import cyclic_counter, random_words
+    from tributary.streaming.sources import cyclic_counter_stream, random_words_stream
+    words = random_words_stream(spark, 200, partitions=3)
+    counter = cyclic_counter_stream(spark, 200, partitions=3)
+    q1 = words.writeStream.format("memory").queryName("gen_words").start()
+    q2 = counter.writeStream.format("memory").queryName("gen_counter").start()
+    try:
+        import time
+        deadline = time.time() + 60
+        while time.time() < deadline and (spark.table("gen_words").count() < 50
+                                          or spark.table("gen_counter").count() < 50):
+            time.sleep(0.5)
+    finally:
+        q1.stop()
+        q2.stop()
+    got_w = spark.table("gen_words").select("seq", "word")
+    n = got_w.count()
+    assert n >= 50
+    want_w = random_words(spark, 10_000).join(got_w.select("seq"), "seq")
+    assert _rows(got_w, ["seq", "word"]) == _rows(want_w, ["seq", "word"])
+    got_c = spark.table("gen_counter").select("id", "shard", "seq", "value")
+    want_c = cyclic_counter(spark, 10_000).join(got_c.select("id"), "id")
+    assert _rows(got_c, ["id", "shard", "seq", "value"]) == _rows(want_c, ["id", "shard", "seq", "value"])
+
+
+def test_drain_to_table(spark, word_slice, tmp_path):
+    from tributary.streaming.common import landing_stream
+    from tributary.streaming.sources import drain_to_table
+    root, groups = word_slice
+    _land(None, f"{tmp_path}/landing", groups, 0)
+    stream = landing_stream(spark, f"{tmp_path}/landing", "word_events", None).select("event_id", "word")
+    drain_to_table(stream, f"{tmp_path}/table", f"{tmp_path}/ckpt", "id", "token").awaitTermination()
+    table = spark.read.parquet(f"{tmp_path}/table")
+    assert table.columns == ["id", "token"]
+    assert table.count() == sum(g.num_rows for g in groups)
+
+
+def test_wall_clock_stream_counts_every_event(spark, word_slice, tmp_path):
+    root, groups = word_slice
+    _land(None, f"{tmp_path}/landing", groups, 0)
+    q = wstream.wall_clock_top_words_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/out",
+                                           f"{tmp_path}/ckpt")
+    q.awaitTermination()
+    wstream.flush_top_words_per_second(spark, f"{tmp_path}/out", f"{tmp_path}/ckpt", 10_000)
+    counts = read_outputs(spark, f"{tmp_path}/out/counts")
+    total = counts.agg(F.sum("count")).first()[0]
+    assert total == wplan.word_pairs(spark, root).count()

@@ -109,6 +109,8 @@ def approx_nearest_points(spark: SparkSession, root: str) -> DataFrame:
     a signature with a query in some table are compared, exactly, and the
     best ten are kept. The query side is bounded (100 queries x tables) and
     the per-query ranking keeps ten rows per partition before it shuffles.
+    A point found through several tables is scored once per table and the
+    duplicates collapse in a hash aggregate over (query, point, similarity).
     """
     valid = _valid(spark, root).where(F.col("norm") > 0).select("point_id", "features")
     queries = valid.orderBy("point_id").limit(100)
@@ -116,12 +118,11 @@ def approx_nearest_points(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("point_id").alias("query_id"), F.col("features").alias("q_features"),
                 "table", "signature")
     p_sig = pt.lsh_signatures(valid, "features", DIM, APPROX_TABLES, APPROX_BITS, APPROX_SEED)
-    cands = (p_sig.join(F.broadcast(q_sig), ["table", "signature"])
-                  .where(F.col("point_id") != F.col("query_id"))
-                  .select("query_id", "point_id", "features", "q_features")
-                  .dropDuplicates(["query_id", "point_id"]))
-    scored = cands.select("query_id", "point_id",
-                          pt.exact_cosine(F.col("q_features"), F.col("features")).alias("similarity"))
+    scored = (p_sig.join(F.broadcast(q_sig), ["table", "signature"])
+                   .where(F.col("point_id") != F.col("query_id"))
+                   .select("query_id", "point_id",
+                           pt.exact_cosine(F.col("q_features"), F.col("features")).alias("similarity"))
+                   .distinct())
     best = top_k_per_group(scored, ["query_id"], [F.col("similarity").desc(), F.col("point_id").asc()], 10)
     return best.select("query_id", "pos", "point_id", "similarity")
 

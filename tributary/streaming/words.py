@@ -217,3 +217,24 @@ def word_totals_stream(spark: SparkSession, landing: str, output: str, checkpoin
                       f"{output}/totals", epoch)
 
     return run(totals, handle, checkpoint, output_mode="update", available_now=available_now)
+
+
+def wall_clock_top_words_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                                available_now: bool = True) -> StreamingQuery:
+    """Top three words per one-second window of the processing clock: each
+    first delivery is stamped with ``current_timestamp()`` when its
+    micro-batch runs (one reading per micro-batch), windows close one second
+    after their end. The output depends on when the job runs."""
+    raw = landing_stream(spark, landing, "word_events")
+    stamped = (_first_deliveries(raw).withColumn("clock_ts", F.current_timestamp())
+               .withWatermark("clock_ts", "1 second"))
+    counts = (stamped.groupBy(F.window("clock_ts", "1 second"), "word")
+                     .agg(F.count(F.lit(1)).alias("count")))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        _write_report(batch.select(F.col("window.start").alias("window_start"),
+                                   F.col("window.end").alias("window_end"), "word", "count"),
+                      output, epoch)
+
+    return run(counts, handle, checkpoint, available_now=available_now)
+
