@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions.vectors import all_finite, literal_vector, norm, squared_distance
+from tributary.functions.vectors import all_finite, cosine, literal_vector, norm, squared_distance
 from tributary.operators.common import top_k_per_group
 
 
@@ -33,7 +33,7 @@ def validate(points: DataFrame, dim: int = 4, vec: str = "features") -> tuple[Da
     """Split rows into (valid(id..., features, norm), rejected(id..., reason))."""
     reason = invalid_reason(F.col(vec), dim)
     tagged = points.withColumn("_reason", reason)
-    valid = tagged.where(F.col("_reason").isNull()).drop("_reason").withColumn("norm", norm(F.col(vec)))
+    valid = tagged.where(F.col("_reason").isNull()).drop("_reason").withColumn("norm", norm(F.col(vec), dim))
     rejected = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return valid, rejected
 
@@ -60,7 +60,9 @@ def model_centers(model: KMeansModel) -> list[list[float]]:
 def nearest_center(vec: Column, centers: list[list[float]]) -> tuple[Column, Column]:
     """(index of the nearest centre, squared distance to it); a tie goes to the
     lower index. ``centers`` is the small list of k centres."""
-    dists = [squared_distance(vec, literal_vector(c)) for c in centers]
+    dims = {len(c) for c in centers}
+    dim = dims.pop() if len(dims) == 1 else None
+    dists = [squared_distance(vec, literal_vector(c), dim) for c in centers]
     best = F.least(*[F.struct(d.alias("d"), F.lit(i).alias("i")) for i, d in enumerate(dists)]) \
         if len(dists) > 1 else F.struct(dists[0].alias("d"), F.lit(0).alias("i"))
     return best["i"].cast("int"), best["d"]
@@ -162,10 +164,9 @@ def top_k_cosine(items: DataFrame, queries: pd.DataFrame, k: int, item_key: str,
     return best.select("query_id", "pos", "item_id", "similarity")
 
 
-def exact_cosine(a: Column, b: Column) -> Column:
+def exact_cosine(a: Column, b: Column, dim: int | None = None) -> Column:
     """Cosine of two arrays computed in double precision."""
-    from tributary.functions.vectors import dot
-    return dot(a, b) / (norm(a) * norm(b))
+    return cosine(a, b, dim)
 
 
 # --------------------------------------------------- random-hyperplane LSH
@@ -175,19 +176,17 @@ def lsh_signatures(df: DataFrame, vec: str, dim: int, tables: int, bits: int, se
     pattern of the vector against ``bits`` random hyperplanes per table
     (Charikar 2002). Vectors at a small angle share a signature with high
     probability. The hyperplanes are a seeded constant, so signatures do not
-    depend on partitioning."""
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables * bits, dim))
-    planes_lit = F.array(*[literal_vector(p) for p in planes])
-    proj = F.transform(planes_lit, lambda p: F.aggregate(
-        F.zip_with(F.col(vec), p, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x))
-    with_proj = df.withColumn("_proj", proj)
-
-    def signature(t):
-        chunk = F.slice(F.col("_proj"), t * bits + 1, bits)
-        flags = F.transform(chunk, lambda x, i: F.when(x >= 0, F.pow(F.lit(2), i).cast("int")).otherwise(F.lit(0)))
-        return F.aggregate(flags, F.lit(0), lambda acc, x: acc + x)
-
-    exploded = with_proj.withColumn("_sig", F.explode(F.array(*[
-        F.struct(F.lit(t).alias("table"), signature(t).alias("signature")) for t in range(tables)])))
-    return exploded.select("*", "_sig.table", "_sig.signature").drop("_sig", "_proj")
+    depend on partitioning. One matrix product per Arrow batch computes all
+    tables' projections."""
+    planes = np.random.default_rng(seed).standard_normal((tables * bits, dim))
+    weights = (1 << np.arange(bits, dtype=np.int64))
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def signatures(vectors: pd.Series) -> pd.Series:
+        x = np.vstack(vectors.to_numpy()).astype(np.float64)
+        positive = (x @ planes.T >= 0).reshape(len(x), tables, bits)
+        return pd.Series(list((positive * weights).sum(axis=2)))
+
+    sig = signatures(F.col(vec))
+    return (df.select("*", F.posexplode(sig).alias("table", "signature"))
+              .withColumn("table", F.col("table").cast("int")))

@@ -121,7 +121,7 @@ def approx_nearest_points(spark: SparkSession, root: str) -> DataFrame:
     scored = (p_sig.join(F.broadcast(q_sig), ["table", "signature"])
                    .where(F.col("point_id") != F.col("query_id"))
                    .select("query_id", "point_id",
-                           pt.exact_cosine(F.col("q_features"), F.col("features")).alias("similarity"))
+                           pt.exact_cosine(F.col("q_features"), F.col("features"), DIM).alias("similarity"))
                    .distinct())
     best = top_k_per_group(scored, ["query_id"], [F.col("similarity").desc(), F.col("point_id").asc()], 10)
     return best.select("query_id", "pos", "point_id", "similarity")
