@@ -103,3 +103,35 @@ def test_write_word_lines_round_trip(spark, small_root):
 def test_generated_words(spark, small_root):
     rows = wp.generate_random_words(spark, small_root).orderBy("seq").limit(4).collect()
     assert [r["word"] for r in rows] == ["sit", "rfv", "feh", "fpp"]
+
+
+def test_prefix_max_before_matches_running_max(spark):
+    from tributary.operators.common import prefix_max_before
+    import random
+    rng = random.Random(3)
+    keys = sorted(rng.sample(range(10_000_000), 500))
+    vals = [None if rng.random() < 0.1 else rng.random() for _ in keys]
+    df = spark.createDataFrame(list(zip(keys, vals)), "k bigint, v double")
+    got = {r["k"]: r["p"] for r in prefix_max_before(df, "k", "v", "p", block=50).collect()}
+    best = None
+    for k, v in zip(keys, vals):
+        assert got[k] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
+
+
+def test_running_count_hot_key_spans_blocks(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from tributary.operators.common import running_count
+    # Made-up events: one hot word over three hours (more than one block of
+    # one-second buckets), a cold word, and ties on the timestamp.
+    rows = [(i, "hot" if i % 5 else "cold", 1_000_000 + (i // 2) * 3) for i in range(8000)]
+    df = spark.createDataFrame(rows, "event_id bigint, word string, sec bigint") \
+        .withColumn("ts", F.timestamp_seconds("sec"))
+    got = running_count(df, "word", F.floor(F.unix_seconds("ts")).cast("bigint"),
+                        [F.col("ts"), F.col("event_id")])
+    want = df.withColumn("running_count", F.row_number().over(
+        Window.partitionBy("word").orderBy("ts", "event_id")).cast("bigint"))
+    assert sorted(got.select("event_id", "running_count").collect()) == \
+        sorted(want.select("event_id", "running_count").collect())

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.time import add_seconds, bucket_index, floor_to, seconds_between
-from tributary.operators.common import expand_counts, running_count, top_k, top_k_per_group
+from tributary.operators.common import (expand_counts, prefix_max_before, running_count, top_k,
+                                        top_k_per_group)
 
 FIRST_DELIVERY_FIELDS = ["batch_id", "ingest_ts", "source_id", "ts", "word"]
 
@@ -160,18 +161,11 @@ def top_words_overall(events: DataFrame, k: int = 10) -> DataFrame:
 def batch_watermarks(deliveries: DataFrame, delay_seconds: int = 1) -> DataFrame:
     """Watermark in force before each arrival batch: the highest non-null
     event time over all rows of earlier batches minus the delay (null before
-    the first batch).
-
-    The table has one row per batch id, so the running max runs over a table
-    that grows with the stream's duration, not with its volume.
-    """
-    from pyspark.sql import Window
-
+    the first batch). One row per batch id; the running maximum runs in two
+    levels (see :func:`prefix_max_before`)."""
     per_batch = deliveries.groupBy("batch_id").agg(F.max("ts").alias("_max_ts"))
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(
-        "batch_id",
-        add_seconds(F.max("_max_ts").over(earlier), -delay_seconds).alias("watermark"))
+    marks = prefix_max_before(per_batch, "batch_id", "_max_ts", "_before")
+    return marks.select("batch_id", add_seconds(F.col("_before"), -delay_seconds).alias("watermark"))
 
 
 def split_late_events(deliveries: DataFrame, events: DataFrame, window_seconds: int = 1,
