@@ -172,3 +172,13 @@ def test_wall_clock_stream_counts_every_event(spark, word_slice, tmp_path):
     counts = read_outputs(spark, f"{tmp_path}/out/counts")
     total = counts.agg(F.sum("count")).first()[0]
     assert total == wplan.word_pairs(spark, root).count()
+
+
+def test_late_events_side_table(spark, word_slice, tmp_path):
+    root, groups = word_slice
+    out, _ = _replay(groups, lambda l, o, c: wstream.late_events_stream(spark, l, o, c),
+                     tmp_path, BATCHES // 2)
+    cols = ["event_id", "word", "ts", "batch_id", "watermark"]
+    assert read_outputs(spark, f"{out}/late").count() > 0
+    assert _rows(read_outputs(spark, f"{out}/late"), cols) == \
+        _rows(wplan.late_dropped_events(spark, root), cols)

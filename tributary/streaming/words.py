@@ -168,6 +168,51 @@ def flush_event_time_windows(spark: SparkSession, output: str, checkpoint: str,
     _write_report(_distinct_event_counts(rows), output, final_epoch)
 
 
+def late_events_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                       delay_seconds: int = 1, window_seconds: int = 1,
+                       available_now: bool = True) -> StreamingQuery:
+    """Side table of the first deliveries that the event-time window count
+    drops as late, with the watermark that rejected them.
+
+    Runs beside :func:`event_time_window_stream` on the same landing folder.
+    ``dropDuplicates`` on event_id keeps each event's first delivery; a
+    redelivery carries its first delivery's time, so the running maximum of
+    event time over the kept rows equals the maximum over all rows. Each
+    micro-batch stores its maximum in ``<output>/batch_max`` (one row per
+    epoch) and compares its own rows with the watermark of the epochs before
+    it. Dropped events go to ``<output>/late``.
+    """
+    raw = landing_stream(spark, landing, "word_events").dropDuplicates(["event_id"])
+    maxima = f"{output}/batch_max"
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            here = batch.agg(F.max("ts").alias("max_ts")).select(F.lit(epoch).alias("e"), "max_ts")
+            write_parquet(here, maxima, epoch)
+            earlier = spark.read.parquet(maxima).where(F.col("epoch") < epoch)
+            before = earlier.agg(F.max("max_ts")).first()[0]
+            late = batch.where(F.lit(False))
+            if before is not None:
+                mark = F.lit(before).cast("timestamp")
+                watermark = F.timestamp_micros(F.unix_micros(mark) - F.lit(delay_seconds * 1_000_000))
+                window_end = F.timestamp_micros(
+                    F.unix_micros(F.col("ts")) - F.pmod(F.unix_micros(F.col("ts")),
+                                                        F.lit(window_seconds * 1_000_000))
+                    + F.lit(window_seconds * 1_000_000))
+                late = (batch.where(F.col("word").isNotNull() & F.col("ts").isNotNull())
+                             .withColumn("watermark", watermark)
+                             .where(window_end <= F.col("watermark")))
+            write_parquet(late.select("event_id", "word", "ts", "batch_id",
+                                      F.col("watermark") if "watermark" in late.columns
+                                      else F.lit(None).cast("timestamp").alias("watermark")),
+                          f"{output}/late", epoch)
+        finally:
+            batch.unpersist()
+
+    return run(raw, handle, checkpoint, available_now=available_now)
+
+
 def ingest_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Clean events table keyed by event_id, kept by an update-mode
