@@ -61,3 +61,30 @@ def test_counter_job(spark, small_root, scratch):
     lines = spark.read.text(f"{out}/lines").count()
     ticks = pq.read_table(f"{small_root}/counter_ticks.parquet")
     assert lines == ticks.num_rows - ticks.column("value").null_count
+
+
+def test_merge_profiles_job(spark, scratch):
+    from tests.helpers import lines_table
+    from tributary.jobs import merge_profiles
+    # Made-up profile files: a first load, then updates with a replaced and a new user.
+    lines_table(f"{scratch}/day1", "profile_lines", ["1,a,Ann", "2,b,Bo", "bad"])
+    assert merge_profiles.main(["--input", f"{scratch}/day1", "--output", f"{scratch}/p1"]) == 0
+    import pyarrow as pa
+    from tests.helpers import write_table
+    write_table(f"{scratch}/day2", "profile_lines", {
+        "line_id": pa.array([10, 11], pa.int64()), "line": pa.array(["2,bee", "3,c,Cy"], pa.string())})
+    assert merge_profiles.main(["--input", f"{scratch}/day2", "--current", f"{scratch}/p1",
+                                "--output", f"{scratch}/p2"]) == 0
+    got = {r["id"]: (r["attrs"], r["line_id"]) for r in spark.read.parquet(f"{scratch}/p2").collect()}
+    assert got == {1: (["a", "Ann"], 0), 2: (["bee"], 10), 3: (["c", "Cy"], 11)}
+    assert spark.read.parquet(f"{scratch}/p1_quarantine").count() == 1
+
+
+def test_label_with_saved_model(spark, small_root, scratch):
+    from tributary.operators.points import label_with_saved_model
+    out = f"{scratch}/clusters"
+    assert cluster_points.main(["--input", small_root, "--output", out]) == 0
+    points = spark.read.parquet(f"{out}/points")
+    relabelled = label_with_saved_model(f"{out}/model", points.drop("prediction"))
+    joined = points.join(relabelled.withColumnRenamed("prediction", "again"), ["point_id", "features"])
+    assert joined.where("prediction <> again").count() == 0

@@ -53,6 +53,13 @@ def fit_kmeans(points: DataFrame, k: int = 2, seed: int = 1, max_iter: int = 20,
     return km.fit(points.select(array_to_vector(F.col(vec)).alias("_vec")))
 
 
+def label_with_saved_model(path: str, points: DataFrame, vec: str = "features") -> DataFrame:
+    """Label the rows of another table with a k-means model saved at
+    ``path``: adds ``prediction``. Only the k centres travel to the tasks."""
+    model = KMeansModel.load(path)
+    return assign(points, model_centers(model), vec).drop("sq_distance")
+
+
 def model_centers(model: KMeansModel) -> list[list[float]]:
     return [list(map(float, c)) for c in model.clusterCenters()]
 
