@@ -1,8 +1,8 @@
-"""String expressions with the splitting rules of the original text formats.
+"""String expressions with the splitting rules of the line formats.
 
-Line-oriented formats in this project were written for a JVM ``split``, which
-drops trailing empty fields. Spark's ``split`` keeps them, so the helpers
-below strip trailing separators first.
+The line formats read here follow JVM ``split`` semantics, which drop
+trailing empty fields. Spark's ``split`` keeps them, so the helpers below
+strip trailing separators first.
 """
 
 from __future__ import annotations
