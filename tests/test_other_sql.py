@@ -34,6 +34,11 @@ CASES = [
     (g.top_followed_users, g.TOP_FOLLOWED_USERS_SQL),
     (g.mutual_follows, g.MUTUAL_FOLLOWS_SQL),
     (g.users_without_profile, g.USERS_WITHOUT_PROFILE_SQL),
+    (g.pagerank_full_graph, g.PAGERANK_FULL_GRAPH_SQL),
+    (g.pagerank_subgraph, g.PAGERANK_SUBGRAPH_SQL),
+    (g.ranked_users_with_attrs, g.RANKED_USERS_WITH_ATTRS_SQL),
+    (g.top_users_by_rank, g.TOP_USERS_BY_RANK_SQL),
+    (g.top_ranked_report_lines, g.TOP_RANKED_REPORT_LINES_SQL),
     (cp.tokenize_corpus_lines, cp.TOKENIZE_CORPUS_LINES_SQL),
     (cp.corpus_token_counts, cp.CORPUS_TOKEN_COUNTS_SQL),
     (cp.frequent_corpus_tokens, cp.FREQUENT_CORPUS_TOKENS_SQL),

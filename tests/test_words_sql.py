@@ -27,6 +27,8 @@ CASES = [
     (w.redelivered_events, w.REDELIVERED_EVENTS_SQL),
     (w.arrival_lateness_per_minute, w.ARRIVAL_LATENESS_PER_MINUTE_SQL),
     (w.generate_random_words, w.GENERATE_RANDOM_WORDS_SQL),
+    (w.window_word_lists, w.WINDOW_WORD_LISTS_SQL),
+    (w.write_word_lines, w.WRITE_WORD_LINES_SQL),
 ]
 
 

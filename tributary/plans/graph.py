@@ -269,3 +269,68 @@ USERS_WITHOUT_PROFILE_SQL = f"""
 WITH {GRAPH_CTE}
 SELECT id, in_edges, out_edges FROM degrees WHERE id NOT IN (SELECT id FROM users)
 """
+
+
+def _pagerank_sql(vertices: str, edges: str) -> str:
+    """Delta PageRank as a recursive CTE over the named vertex (id) and edge
+    (src, dst) relations; one row per vertex: id, rank."""
+    return f"""
+adj AS (
+    SELECT v.id, coalesce(list({{'dst': e.dst, 'w': 1.0 / o.outdeg}}) FILTER (WHERE e.dst IS NOT NULL), []) AS outs
+    FROM {vertices} v
+    LEFT JOIN {edges} e ON e.src = v.id
+    LEFT JOIN (SELECT src, count(*) AS outdeg FROM {edges} GROUP BY src) o ON o.src = v.id
+    GROUP BY v.id),
+pr(it, id, rank, delta) AS (
+    SELECT 0, id, 0.15::DOUBLE, 0.15::DOUBLE FROM {vertices}
+    UNION ALL
+    SELECT it, m.dst AS id,
+           max(CASE WHEN m.w IS NULL THEN rank END)
+             + 0.85 * coalesce(sum(CASE WHEN m.w IS NOT NULL AND delta > 0.001 THEN delta * m.w END), 0),
+           0.85 * coalesce(sum(CASE WHEN m.w IS NOT NULL AND delta > 0.001 THEN delta * m.w END), 0)
+    FROM (
+        SELECT p.it + 1 AS it, p.rank, p.delta,
+               unnest(list_prepend({{'dst': p.id, 'w': NULL::DOUBLE}}, a.outs)) AS m,
+               bool_or(p.delta > 0.001 AND len(a.outs) > 0) OVER () AS active
+        FROM pr p JOIN adj a USING (id))
+    WHERE active
+    GROUP BY it, m.dst),
+final AS (SELECT id, rank FROM pr WHERE it = (SELECT max(it) FROM pr))
+"""
+
+
+PAGERANK_FULL_GRAPH_SQL = f"""
+WITH RECURSIVE {EDGES_CTE},
+vertices AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges),
+{_pagerank_sql("vertices", "edges")}
+SELECT id, rank * (SELECT count(*) FROM final) / (SELECT sum(rank) FROM final) AS rank FROM final
+"""
+
+_SUBGRAPH_RANKS_CTE = f"""
+{GRAPH_CTE},
+sub_edges AS (SELECT src, dst FROM edges
+              WHERE src IN (SELECT id FROM kept) AND dst IN (SELECT id FROM kept)),
+kept_ids AS (SELECT id FROM kept),
+{_pagerank_sql("kept_ids", "sub_edges")},
+ranks AS (SELECT id, rank * (SELECT count(*) FROM final) / (SELECT sum(rank) FROM final) AS rank FROM final)"""
+
+PAGERANK_SUBGRAPH_SQL = f"WITH RECURSIVE {_SUBGRAPH_RANKS_CTE} SELECT id, rank FROM ranks"
+
+RANKED_USERS_WITH_ATTRS_SQL = f"""
+WITH RECURSIVE {_SUBGRAPH_RANKS_CTE}
+SELECT v.id, v.attrs, r.id IS NOT NULL AS in_subgraph, coalesce(r.rank, 0.0) AS rank
+FROM vattrs v LEFT JOIN ranks r USING (id)
+"""
+
+TOP_USERS_BY_RANK_SQL = f"""
+WITH RECURSIVE {_SUBGRAPH_RANKS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY r.rank DESC, r.id) AS INTEGER) AS pos, r.id, r.rank,
+       k.attrs[1] AS handle, k.attrs[2] AS name
+FROM ranks r JOIN kept k USING (id) ORDER BY pos LIMIT 5
+"""
+
+TOP_RANKED_REPORT_LINES_SQL = f"""
+SELECT pos, '(' || CAST(id AS VARCHAR) || ',(' || CAST(CAST(round(rank, 6) AS DECIMAL(38, 6)) AS VARCHAR)
+            || ',List(' || handle || ', ' || name || ')))' AS line
+FROM ({TOP_USERS_BY_RANK_SQL})
+"""

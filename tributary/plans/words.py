@@ -373,3 +373,14 @@ SELECT seq,
     || chr(CAST(97 + CAST(('0x' || substr(md5('42:' || seq || ':2'), 1, 8)) AS BIGINT) % 26 AS INTEGER)) AS word
 FROM range(0, (SELECT count(*) FROM word_events)) t(seq)
 """
+
+WINDOW_WORD_LISTS_SQL = f"""
+SELECT window_start, window_end, count(*) AS distinct_words,
+       string_agg(word || ' (' || CAST(count AS VARCHAR) || ')', ', ' ORDER BY count DESC, word) AS words
+FROM ({WINDOW_WORD_COUNTS_SQL}) GROUP BY window_start, window_end
+"""
+
+WRITE_WORD_LINES_SQL = f"""
+WITH {COUNTED_EVENTS_CTE}
+SELECT word AS value FROM counted
+"""
