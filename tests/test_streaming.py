@@ -91,12 +91,10 @@ def test_top_words_per_second_stream(spark, word_slice, tmp_path):
 
 def test_event_time_stream(spark, word_slice, tmp_path):
     root, groups = word_slice
-    try:
-        out, ckpt = _replay(groups, lambda l, o, c: wstream.event_time_window_stream(spark, l, o, c),
-                            tmp_path, BATCHES // 2)
-        wstream.flush_event_time_windows(spark, out, ckpt, 10_000)
-    finally:
-        spark.conf.unset("spark.sql.streaming.statefulOperator.allowMultiple")
+    out, ckpt = _replay(groups, lambda l, o, c: wstream.event_time_window_stream(spark, l, o, c),
+                        tmp_path, BATCHES // 2)
+    wstream.flush_event_time_windows(spark, out, ckpt, 10_000)
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple", "true") == "true"
     cols = ["window_start", "window_end", "word", "count"]
     assert _rows(read_outputs(spark, f"{out}/counts"), cols) == \
         _rows(wplan.event_time_window_counts(spark, root), cols)

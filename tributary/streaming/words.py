@@ -144,7 +144,6 @@ def event_time_window_stream(spark: SparkSession, landing: str, output: str, che
     for all its keys in the same micro-batch, where its keys are rolled up to
     counts. Writes ``counts``, ``reports`` and ``lines`` per closed window.
     """
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     raw = landing_stream(spark, landing, "word_events").withWatermark("ts", "1 second")
     keys = (raw.groupBy(F.window("ts", "1 second"), "word", "event_id")
                .agg(F.count(F.lit(1)).alias("deliveries")))
@@ -154,7 +153,18 @@ def event_time_window_stream(spark: SparkSession, landing: str, output: str, che
                             F.col("window.end").alias("window_end"), "word", "event_id")
         _write_report(_distinct_event_counts(rows), output, epoch)
 
-    return run(keys, handle, checkpoint, available_now=available_now)
+    # The query keeps the settings it starts with, so the single-operator
+    # watermark rule is set only around the start.
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        return run(keys, handle, checkpoint, available_now=available_now)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def flush_event_time_windows(spark: SparkSession, output: str, checkpoint: str,
