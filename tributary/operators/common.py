@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.session import default_parallelism
+
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
                     k: int, pos_col: str = "pos") -> DataFrame:
@@ -92,7 +94,7 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFr
     chunks = (df.where(n > 0)
                 .withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("bigint"))))
                 .withColumn("_size", F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * chunk)))
-    spread = chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism)
+    spread = chunks.repartition(default_parallelism(chunks.sparkSession))
     return (spread.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("_size").cast("int"))))
                   .drop("_chunk", "_size", "_rep"))
 

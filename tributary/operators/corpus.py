@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import split_on_space
 from tributary.operators.points import top_k_cosine
+from tributary.session import default_parallelism
 
 
 def tokenize(lines: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
@@ -48,7 +49,7 @@ def fit_word_vectors(sentences: DataFrame, tokens: str = "tokens", vector_size:
     Sentences longer than MLlib's 1,000-token chunk are cut into chunks, all
     tokens are used.
     """
-    n = num_partitions or max(1, sentences.sparkSession.sparkContext.defaultParallelism)
+    n = num_partitions or default_parallelism(sentences.sparkSession)
     w2v = Word2Vec(vectorSize=vector_size, windowSize=window, stepSize=step, maxIter=iterations,
                    minCount=min_count, seed=seed, numPartitions=n, inputCol=tokens,
                    outputCol="_sentence_vector")

@@ -8,12 +8,17 @@ share of all follows, so every per-vertex count is a partially aggregated
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import fixed_decimal
 from tributary.session import shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 
 def vertex_set(edges: DataFrame) -> DataFrame:
     """Distinct endpoints of the edges: ``id``."""
@@ -140,6 +145,7 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     damping = 1.0 - reset
     try:
         rounds = 0
+        started = time.perf_counter()
         while True:
             senders = state.where((F.col("delta") > tol) & (F.col("outdeg") > 0))
             if senders.isEmpty():
@@ -154,6 +160,7 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
             state = _cut_lineage(
                 state.join(received, state["id"] == received["dst"], "left")
                      .select("id", "outdeg", (F.col("rank") + delta).alias("rank"), delta.alias("delta")))
+            log.debug("PageRank round %d done after %.2f s", rounds, time.perf_counter() - started)
     finally:
         weighted.unpersist()
     totals = state.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()
