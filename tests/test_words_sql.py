@@ -29,6 +29,7 @@ CASES = [
     (w.generate_random_words, w.GENERATE_RANDOM_WORDS_SQL),
     (w.window_word_lists, w.WINDOW_WORD_LISTS_SQL),
     (w.write_word_lines, w.WRITE_WORD_LINES_SQL),
+    (w.word_spelling_variants, w.WORD_SPELLING_VARIANTS_SQL),
 ]
 
 

@@ -118,6 +118,20 @@ def mutual_follows(spark: SparkSession, root: str) -> DataFrame:
     return g.mutual_pairs(_edges(spark, root))
 
 
+def follow_back_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Per user who follows someone other than themselves: distinct accounts
+    followed, how many of them follow back, and that share."""
+    edges = _edges(spark, root).select("src", "dst").where(F.col("src") != F.col("dst"))
+    following = edges.distinct().groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("following"))
+    pairs = g.mutual_pairs(edges)
+    mutual = (pairs.select(F.explode(F.array("user_a", "user_b")).alias("id"))
+                   .groupBy("id").agg(F.count(F.lit(1)).alias("followed_back")))
+    return (following.join(mutual, "id", "left")
+                     .select("id", "following",
+                             F.coalesce("followed_back", F.lit(0)).cast("bigint").alias("followed_back"))
+                     .withColumn("ratio", F.col("followed_back") / F.col("following")))
+
+
 def pagerank_subgraph(spark: SparkSession, root: str) -> DataFrame:
     """Delta PageRank of the profile-restricted graph."""
     kept, sub_edges = _subgraph(spark, root)
@@ -334,3 +348,13 @@ SELECT pos, '(' || CAST(id AS VARCHAR) || ',(' || CAST(CAST(round(rank, 6) AS DE
             || ',List(' || handle || ', ' || name || ')))' AS line
 FROM ({TOP_USERS_BY_RANK_SQL})
 """
+
+FOLLOW_BACK_RATIO_SQL = f"""
+WITH {EDGES_CTE},
+pairs AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst)
+SELECT a.src AS id, count(*) AS following,
+       count(b.src) AS followed_back, count(b.src) / count(*) AS ratio
+FROM pairs a LEFT JOIN pairs b ON a.src = b.dst AND a.dst = b.src
+GROUP BY a.src
+"""
+

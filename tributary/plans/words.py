@@ -178,6 +178,19 @@ def arrival_lateness_per_minute(spark: SparkSession, root: str) -> DataFrame:
     return ev.lateness_per_window(_counted(spark, root), 60, 1)
 
 
+def word_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings that collide once surrounding white space and case are
+    dropped: per normalised form with more than one distinct spelling, the
+    number of spellings and of counted events. A measure of how much of the
+    word stream's dirt exact comparison keeps apart."""
+    events = _counted(spark, root)
+    norm = F.lower(F.regexp_replace(F.col("word"), "^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$", ""))
+    per_spelling = events.groupBy(norm.alias("normalized"), "word").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_spelling.groupBy("normalized")
+                        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_n").cast("bigint").alias("events"))
+                        .where(F.col("spellings") > 1))
+
+
 def generate_random_words(spark: SparkSession, root: str) -> DataFrame:
     """Seeded three-letter words, one per row of the word stream."""
     n = _deliveries(spark, root).count()
@@ -384,3 +397,11 @@ WRITE_WORD_LINES_SQL = f"""
 WITH {COUNTED_EVENTS_CTE}
 SELECT word AS value FROM counted
 """
+
+WORD_SPELLING_VARIANTS_SQL = f"""
+WITH {COUNTED_EVENTS_CTE}
+SELECT lower(regexp_replace(word, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g')) AS normalized,
+       count(DISTINCT word) AS spellings, count(*) AS events
+FROM counted GROUP BY 1 HAVING count(DISTINCT word) > 1
+"""
+
