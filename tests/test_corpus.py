@@ -75,3 +75,21 @@ def test_synonyms_of_sample_corpus(spark, scratch):
     assert {r["lookup_id"] for r in rows} == {1}
     assert {r["synonym"] for r in rows} == {"0", "2", "3", "4", "9"}
     assert [r["word"] for r in cp.unknown_lookup_words(spark, scratch).collect()] == ["5"]
+
+
+def test_all_synonyms_match_brute_force(spark, small_root, scratch):
+    path = f"{scratch}/vectors"
+    got = {}
+    for r in cp.all_synonyms_from(spark, small_root, path).collect():
+        got.setdefault(r["word"], []).append((r["pos"], r["synonym"], r["similarity"]))
+    rows = spark.read.parquet(path).collect()
+    words = [r["word"] for r in rows]
+    mat = np.array([r["vector"] for r in rows])
+    unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
+    sims = unit @ unit.T
+    assert set(got) == set(words)
+    for i, w in enumerate(words):
+        order = sorted((j for j in range(len(words)) if j != i), key=lambda j: (-sims[i, j], words[j]))[:5]
+        mine = sorted(got[w])
+        assert [s for _, s, _ in mine] == [words[j] for j in order]
+        assert [round(x, 9) for _, _, x in mine] == [round(sims[i, j], 9) for j in order]

@@ -135,3 +135,12 @@ def test_running_count_hot_key_spans_blocks(spark):
         Window.partitionBy("word").orderBy("ts", "event_id")).cast("bigint"))
     assert sorted(got.select("event_id", "running_count").collect()) == \
         sorted(want.select("event_id", "running_count").collect())
+
+
+def test_wall_clock_top_words_counts_every_event(spark, small_root):
+    rows = wp.wall_clock_top_words(spark, small_root).collect()
+    assert sum(r["distinct_words"] for r in rows) >= 1
+    events = wp.word_pairs(spark, small_root).count()
+    words = wp.latest_word_totals(spark, small_root).count()
+    # One clock reading per batch query: every counted event falls in one window.
+    assert len(rows) == 1 and rows[0]["distinct_words"] == words and events >= words

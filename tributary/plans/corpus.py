@@ -79,14 +79,20 @@ def similar_words(spark: SparkSession, root: str) -> DataFrame:
     return similar_words_from(spark, root, scratch_path(spark, "word-vectors"))
 
 
-def word_vectors_all_synonyms(spark: SparkSession, root: str) -> DataFrame:
-    """Five nearest other words for every vocabulary word, from saved vectors.
-    Query vectors are shipped to the tasks in bounded chunks."""
-    vectors = cp.save_vectors(_train(spark, root), scratch_path(spark, "word-vectors"))
+def all_synonyms_from(spark: SparkSession, root: str, vectors_path: str) -> DataFrame:
+    """Train, save the vectors at ``vectors_path``, and list the five nearest
+    other words of every vocabulary word from the saved vectors. Query
+    vectors are shipped to the tasks in bounded chunks."""
+    vectors = cp.save_vectors(_train(spark, root), vectors_path)
     words = [r["word"] for r in vectors.select("word").collect()]
     return cp.nearest_words(vectors, words, SYNONYMS)
 
 
+def word_vectors_all_synonyms(spark: SparkSession, root: str) -> DataFrame:
+    """Five nearest other words for every vocabulary word."""
+    return all_synonyms_from(spark, root, scratch_path(spark, "word-vectors"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the queries above, over views named like the
 # tables.
