@@ -95,7 +95,7 @@ def test_profile_parsing_odd_lines(spark, scratch):
     lines = ["12,h,N", "12,h2", "", ",,", "id,handle,name", " 7,x,y", "+9,p,q", "-3,,z",
              "99999999999999999999,a,b", "5,a,b,", "6,a,b,c,", "x7,a"]
     lines_table(scratch, "profile_lines", lines)
-    users = {r["line_id"]: (r["id"], r["attrs"]) for r in gp.parse_profile_lines_query(spark, scratch).collect()}
+    users = {r["line_id"]: (r["id"], r["attrs"]) for r in gp.parse_profile_lines(spark, scratch).collect()}
     assert users == {0: (12, ["h", "N"]), 1: (12, ["h2"]), 6: (9, ["p", "q"]), 7: (-3, ["", "z"]),
                      9: (5, ["a", "b"]), 10: (6, ["a", "b", "c"])}
     rejected = {r["line_id"] for r in gp.quarantine_profile_lines(spark, scratch).collect()}

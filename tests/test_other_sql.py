@@ -23,7 +23,7 @@ CASES = [
     (p.nearest_points_cosine, p.NEAREST_POINTS_COSINE_SQL),
     (g.parse_follow_lines, g.PARSE_FOLLOW_LINES_SQL),
     (g.quarantine_follow_lines, g.QUARANTINE_FOLLOW_LINES_SQL),
-    (g.parse_profile_lines_query, g.PARSE_PROFILE_LINES_SQL),
+    (g.parse_profile_lines, g.PARSE_PROFILE_LINES_SQL),
     (g.quarantine_profile_lines, g.QUARANTINE_PROFILE_LINES_SQL),
     (g.latest_user_profiles, g.LATEST_USER_PROFILES_SQL),
     (g.graph_vertex_set, g.GRAPH_VERTEX_SET_SQL),

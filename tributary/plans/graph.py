@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tributary.operators import graph as g
 from tributary.operators.common import top_k
 from tributary.sources.tables import read_table
-from tributary.sources.text import parse_edge_lines, parse_profile_lines
+from tributary.sources.text import parse_edge_lines
+from tributary.sources.text import parse_profile_lines as parse_profile_rows
 
 PAGERANK_RESET = 0.15
 PAGERANK_TOL = 0.001
@@ -24,7 +25,7 @@ def _edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _users(spark: SparkSession, root: str) -> DataFrame:
-    return parse_profile_lines(read_table(spark, root, "profile_lines"))[0]
+    return parse_profile_rows(read_table(spark, root, "profile_lines"))[0]
 
 
 def _profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -49,14 +50,14 @@ def quarantine_follow_lines(spark: SparkSession, root: str) -> DataFrame:
     return _edges_and_rejects(spark, root)[1]
 
 
-def parse_profile_lines_query(spark: SparkSession, root: str) -> DataFrame:
+def parse_profile_lines(spark: SparkSession, root: str) -> DataFrame:
     """User id and attribute list, one row per valid profile line."""
     return _users(spark, root)
 
 
 def quarantine_profile_lines(spark: SparkSession, root: str) -> DataFrame:
     """Profile lines without a valid user id."""
-    return parse_profile_lines(read_table(spark, root, "profile_lines"))[1]
+    return parse_profile_rows(read_table(spark, root, "profile_lines"))[1]
 
 
 def latest_user_profiles(spark: SparkSession, root: str) -> DataFrame:
