@@ -164,3 +164,16 @@ def test_pagerank_round_limit(spark, sample_root):
     edges = gp.parse_follow_lines(spark, sample_root).select("src", "dst")
     with pytest.raises(g.PageRankDidNotConverge):
         g.delta_pagerank(g.vertex_set(edges), edges, max_rounds=3)
+
+
+def test_salted_hot_sources_give_same_ranks(spark, small_root):
+    from tributary.operators import graph as g
+    edges = gp.parse_follow_lines(spark, small_root).select("src", "dst")
+    vertices = g.vertex_set(edges)
+    plain = {r["id"]: r["rank"] for r in g.delta_pagerank(vertices, edges).collect()}
+    salted = {r["id"]: r["rank"] for r in
+              g.delta_pagerank(vertices, edges, hot_degree=3, hot_splits=4).collect()}
+    assert set(plain) == set(salted)
+    for k, v in plain.items():
+        assert salted[k] == pytest.approx(v, rel=1e-12)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

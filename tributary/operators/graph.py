@@ -9,6 +9,7 @@ share of all follows, so every per-vertex count is a partially aggregated
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 import time
 
 from pyspark.sql import DataFrame
@@ -107,9 +108,26 @@ def _cut_lineage(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+@contextmanager
+def _session_conf(spark, settings: dict):
+    """Apply ``settings`` to the session for the duration of the block."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
                    tol: float = 0.001, max_rounds: int = 200,
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, hot_degree: int = 1_000_000,
+                   hot_splits: int = 64) -> DataFrame:
     """PageRank by delta propagation, ranks scaled to sum to the vertex count.
 
     Every vertex starts with ``rank = delta = reset``. Each round, every
@@ -119,51 +137,82 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     stops after the first round in which nothing is sent and raises
     :class:`PageRankDidNotConverge` past ``max_rounds``.
 
-    Plan: edges are collapsed to weighted distinct pairs and hash-partitioned
-    by ``src`` once and cached; the vertex state is kept hash-partitioned by
-    ``id`` with the same partition count, so the per-round join of senders to
-    edges and of messages back to state do not re-shuffle the big sides.
-    Messages are summed per ``dst`` with map-side partial aggregation, which
-    absorbs heavily followed accounts. The state is checkpointed to the
-    shared checkpoint folder every round, so lineage stays one round long and
-    a lost executor costs at most one round.
+    Plan, per round only the active vertices' deltas and the messages move:
+
+    * Edges are collapsed to weighted distinct pairs, hash-partitioned by
+      ``(src, salt)``, reliably checkpointed once and cached. ``salt`` is 0
+      except for sources with more than ``hot_degree`` distinct out-edges
+      (a list bounded by edges / ``hot_degree``), whose edges are spread
+      over ``hot_splits`` partitions; their deltas are replicated to match.
+    * The vertex state ``(id, outdeg, rank, delta)`` stays hash-partitioned
+      by ``id`` with the same partition count as the message aggregation,
+      so joining the summed messages back needs no exchange of the state.
+    * Messages are summed per ``dst`` with map-side partial aggregation,
+      which absorbs heavily followed accounts.
+    * The state is checkpointed to the shared folder every round, so lineage
+      stays one round long and a lost executor costs at most one round.
+
+    The loop runs with static planning (adaptive execution off) because an
+    adaptive plan does not report its output partitioning to a checkpoint,
+    which would make every round re-shuffle the state.
     """
     spark = edges.sparkSession
     n_parts = num_partitions or shuffle_partitions(spark)
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m"))
-    outdeg = pairs.groupBy("src").agg(F.sum("_m").alias("outdeg"))
-    weighted = (pairs.join(outdeg, "src")
-                     .select("src", "dst", (F.col("_m") / F.col("outdeg")).alias("w"))
-                     .repartition(n_parts, "src")
-                     .persist())
-    state = _cut_lineage(
-        vertices.select("id")
-                .join(outdeg.withColumnRenamed("src", "id"), "id", "left")
-                .select("id", F.coalesce("outdeg", F.lit(0)).cast("bigint").alias("outdeg"),
-                        F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
-                .repartition(n_parts, "id"))
+    started = time.perf_counter()
+    # Distinct pairs feed the hot-source scan, the edge table and the initial
+    # state, so they are computed once.
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m")).persist()
+    outdeg = pairs.groupBy("src").agg(F.sum("_m").alias("outdeg"), F.count(F.lit(1)).alias("_fanout"))
+    hot_limit = 100_000
+    hot = [r["src"] for r in outdeg.where(F.col("_fanout") > hot_degree)
+                                  .select("src").limit(hot_limit + 1).collect()]
+    if len(hot) > hot_limit:
+        raise ValueError("too many high-degree sources; raise hot_degree")
+    log.debug("PageRank: %d high-degree sources after %.2f s", len(hot), time.perf_counter() - started)
+    is_hot = F.col("src").isin(hot) if hot else F.lit(False)
+    salt = F.when(is_hot, F.pmod(F.xxhash64("dst"), F.lit(hot_splits))).otherwise(F.lit(0)).cast("int")
     damping = 1.0 - reset
-    try:
-        rounds = 0
-        started = time.perf_counter()
-        while True:
-            senders = state.where((F.col("delta") > tol) & (F.col("outdeg") > 0))
-            if senders.isEmpty():
-                break
-            rounds += 1
-            if rounds > max_rounds:
-                raise PageRankDidNotConverge(f"PageRank still sending after {max_rounds} rounds")
-            received = (senders.select(F.col("id").alias("src"), "delta")
-                               .join(weighted, "src")
-                               .groupBy("dst").agg(F.sum(F.col("delta") * F.col("w")).alias("_in")))
-            delta = F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
-            state = _cut_lineage(
-                state.join(received, state["id"] == received["dst"], "left")
-                     .select("id", "outdeg", (F.col("rank") + delta).alias("rank"), delta.alias("delta")))
-            log.debug("PageRank round %d done after %.2f s", rounds, time.perf_counter() - started)
-    finally:
-        weighted.unpersist()
-    totals = state.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    loop_conf = {"spark.sql.adaptive.enabled": "false",
+                 "spark.sql.shuffle.partitions": str(n_parts)}
+    with _session_conf(spark, loop_conf):
+        keys = ["src", "salt"] if hot else ["src"]
+        weighted = pairs.join(outdeg, "src").select(
+            "src", "dst", (F.col("_m") / F.col("outdeg")).alias("w"), salt.alias("salt"))
+        weighted = _cut_lineage((weighted if hot else weighted.drop("salt"))
+                                .repartition(n_parts, *keys)).persist()
+        state = _cut_lineage(
+            vertices.select("id")
+                    .join(outdeg.select(F.col("src").alias("id"), "outdeg"), "id", "left")
+                    .select("id", F.coalesce("outdeg", F.lit(0)).cast("bigint").alias("outdeg"),
+                            F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
+                    .repartition(n_parts, "id"))
+        log.debug("PageRank: edges and state checkpointed after %.2f s", time.perf_counter() - started)
+        try:
+            rounds = 0
+            while True:
+                senders = state.where((F.col("delta") > tol) & (F.col("outdeg") > 0))
+                if senders.isEmpty():
+                    break
+                rounds += 1
+                if rounds > max_rounds:
+                    raise PageRankDidNotConverge(f"PageRank still sending after {max_rounds} rounds")
+                deltas = senders.select(F.col("id").alias("src"), "delta")
+                if hot:
+                    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(hot_splits - 1))) \
+                              .otherwise(F.array(F.lit(0)))
+                    deltas = deltas.withColumn("salt", F.explode(spread))
+                received = (deltas.hint("shuffle_hash").join(weighted, keys)
+                                  .groupBy("dst").agg(F.sum(F.col("delta") * F.col("w")).alias("_in")))
+                delta = F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
+                state = _cut_lineage(
+                    state.join(received.hint("shuffle_hash"), state["id"] == received["dst"], "left")
+                         .select("id", "outdeg", (F.col("rank") + delta).alias("rank"),
+                                 delta.alias("delta")))
+                log.debug("PageRank round %d done after %.2f s", rounds, time.perf_counter() - started)
+        finally:
+            weighted.unpersist()
+            pairs.unpersist()
+        totals = state.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()
     if not totals["n"]:
         return state.select("id", "rank")
     scale = totals["n"] / totals["s"]
