@@ -41,14 +41,20 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
                       "_first.ingest_ts", "_first.batch_id", "deliveries")
 
 
-def counted_events(deliveries: DataFrame) -> DataFrame:
-    """The counted events: event_id, source_id, ts, word, ingest_ts, batch_id
-    of each event's first delivery with a non-null word."""
-    first = F.min(F.struct(*FIRST_DELIVERY_FIELDS))
+def counted_events(deliveries: DataFrame,
+                   fields: tuple[str, ...] = ("source_id", "ts", "word", "ingest_ts", "batch_id")
+                   ) -> DataFrame:
+    """The counted events: ``event_id`` plus ``fields`` of each event's first
+    delivery with a non-null word.
+
+    Only the requested fields ride along with the ordering keys (batch_id,
+    ingest_ts) in the ``min``, so the parquet scan reads no other column.
+    """
+    order = ["batch_id", "ingest_ts"]
+    carried = order + [f for f in fields if f not in order]
     agg = (deliveries.where(F.col("word").isNotNull())
-                     .groupBy("event_id").agg(first.alias("_first")))
-    return agg.select("event_id", "_first.source_id", "_first.ts", "_first.word",
-                      "_first.ingest_ts", "_first.batch_id")
+                     .groupBy("event_id").agg(F.min(F.struct(*carried)).alias("_first")))
+    return agg.select("event_id", *[F.col(f"_first.{f}").alias(f) for f in fields])
 
 
 def rejected_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ def _deliveries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "word_events")
 
 
-def _counted(spark: SparkSession, root: str) -> DataFrame:
-    return ev.counted_events(_deliveries(spark, root))
+def _counted(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Counted events with only ``fields`` (all of them when none given)."""
+    deliveries = _deliveries(spark, root)
+    return ev.counted_events(deliveries, fields) if fields else ev.counted_events(deliveries)
 
 
 def ingest_word_events(spark: SparkSession, root: str) -> DataFrame:
@@ -32,50 +34,50 @@ def quarantine_word_events(spark: SparkSession, root: str) -> DataFrame:
 
 def word_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Each counted event as one ``(word, 1)`` pair; the word is never split."""
-    return _counted(spark, root).select("event_id", "word", F.lit(1).cast("bigint").alias("cnt"))
+    return _counted(spark, root, "word").select("event_id", "word", F.lit(1).cast("bigint").alias("cnt"))
 
 
 def running_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running count of each word after every counted event."""
-    return ev.running_word_counts(_counted(spark, root))
+    return ev.running_word_counts(_counted(spark, root, "word", "ingest_ts"))
 
 
 def running_word_count_report(spark: SparkSession, root: str) -> DataFrame:
     """Running counts above two, each as a ``Word: <w>, Count: <n>`` line."""
-    return ev.count_report_lines(ev.running_word_counts(_counted(spark, root)))
+    return ev.count_report_lines(ev.running_word_counts(_counted(spark, root, "word", "ingest_ts")))
 
 
 def latest_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each word's current total and its last counted event."""
-    return ev.word_totals(_counted(spark, root))
+    return ev.word_totals(_counted(spark, root, "word", "ingest_ts"))
 
 
 def frequent_words_above_two(spark: SparkSession, root: str) -> DataFrame:
     """Words with more than two counted events."""
-    return (_counted(spark, root).groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+    return (_counted(spark, root, "word").groupBy("word").agg(F.count(F.lit(1)).alias("total"))
                                  .where(F.col("total") > 2))
 
 
 def window_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts per one-second window of (first) ingestion time and word."""
-    return ev.window_word_counts(_counted(spark, root), "ingest_ts", 1)
+    return ev.window_word_counts(_counted(spark, root, "word", "ingest_ts"), "ingest_ts", 1)
 
 
 def window_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """Distinct words and events per one-second window of ingestion time."""
-    return ev.window_summary(ev.window_word_counts(_counted(spark, root), "ingest_ts", 1))
+    return ev.window_summary(ev.window_word_counts(_counted(spark, root, "word", "ingest_ts"), "ingest_ts", 1))
 
 
 def window_top_words(spark: SparkSession, root: str) -> DataFrame:
     """Three most frequent words per one-second window of ingestion time."""
-    counts = ev.window_word_counts(_counted(spark, root), "ingest_ts", 1)
+    counts = ev.window_word_counts(_counted(spark, root, "word", "ingest_ts"), "ingest_ts", 1)
     return ev.ranked_words(counts, 3).select("window_start", "pos", "word", "count")
 
 
 def top_words_per_second(spark: SparkSession, root: str) -> DataFrame:
     """Per one-second window of ingestion time: distinct words and the
     top-three report line."""
-    return ev.top_words_report(ev.window_word_counts(_counted(spark, root), "ingest_ts", 1))
+    return ev.top_words_report(ev.window_word_counts(_counted(spark, root, "word", "ingest_ts"), "ingest_ts", 1))
 
 
 def window_word_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +85,7 @@ def window_word_lists(spark: SparkSession, root: str) -> DataFrame:
     one row: ``words`` is ``word (count)`` items joined by ``, `` in
     descending count then word order. The list is built from the
     per-(window, word) counts, so it holds one entry per distinct word."""
-    counts = ev.window_word_counts(_counted(spark, root), "ingest_ts", 1)
+    counts = ev.window_word_counts(_counted(spark, root, "word", "ingest_ts"), "ingest_ts", 1)
     return (counts.groupBy("window_start", "window_end")
                   .agg(F.count(F.lit(1)).alias("distinct_words"),
                        F.sort_array(F.collect_list(F.struct(
@@ -100,13 +102,13 @@ def wall_clock_top_words(spark: SparkSession, root: str) -> DataFrame:
     one clock reading per query, so all counted events share one window;
     the streaming form stamps once per micro-batch.
     """
-    stamped = ev.stamp_time(_counted(spark, root).drop("ts"), col="ts")
+    stamped = ev.stamp_time(_counted(spark, root, "word"), col="ts")
     return ev.top_words_report(ev.window_word_counts(stamped, "ts", 1))
 
 
 def _event_time_split(spark: SparkSession, root: str):
     deliveries = _deliveries(spark, root)
-    return ev.split_late_events(deliveries, ev.counted_events(deliveries), 1, 1)
+    return ev.split_late_events(deliveries, ev.counted_events(deliveries, ("word", "ts", "batch_id")), 1, 1)
 
 
 def event_time_window_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -130,13 +132,13 @@ def top_words_per_second_event_time(spark: SparkSession, root: str) -> DataFrame
 
 def top_words_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Three most frequent words per minute of event time; late events count."""
-    counts = ev.window_word_counts(_counted(spark, root), "ts", 60)
+    counts = ev.window_word_counts(_counted(spark, root, "word", "ts"), "ts", 60)
     return ev.ranked_words(counts, 3).select("window_start", "pos", "word", "count")
 
 
 def distinct_words_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Counted events and distinct words per minute of event time."""
-    counts = ev.window_word_counts(_counted(spark, root), "ts", 60)
+    counts = ev.window_word_counts(_counted(spark, root, "word", "ts"), "ts", 60)
     return ev.window_summary(counts).select("window_start", "events", "distinct_words")
 
 
@@ -145,7 +147,7 @@ def approx_distinct_words_per_minute(spark: SparkSession, root: str) -> DataFram
     (relative standard deviation 1%). Sketches merge map-side, so no word
     list is ever gathered."""
     from tributary.functions.time import floor_to
-    events = _counted(spark, root).where(F.col("ts").isNotNull())
+    events = _counted(spark, root, "word", "ts").where(F.col("ts").isNotNull())
     return (events.groupBy(floor_to(F.col("ts"), 60).alias("window_start"))
                   .agg(F.greatest(F.lit(1), F.approx_count_distinct("word", 0.01))
                         .cast("bigint").alias("approx_distinct_words")))
@@ -153,13 +155,13 @@ def approx_distinct_words_per_minute(spark: SparkSession, root: str) -> DataFram
 
 def top_words_overall(spark: SparkSession, root: str) -> DataFrame:
     """Ten most frequent words over the whole stream."""
-    return ev.top_words_overall(_counted(spark, root), 10)
+    return ev.top_words_overall(_counted(spark, root, "word"), 10)
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-hitter words (above 1% of counted events) with their totals,
     found with bounded-memory frequency summaries."""
-    return heavy_hitters(_counted(spark, root), "word", report_fraction=0.0075,
+    return heavy_hitters(_counted(spark, root, "word"), "word", report_fraction=0.0075,
                          candidate_fraction=0.005)
 
 
@@ -175,7 +177,7 @@ def redelivered_events(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_lateness_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Per minute of event time: events, events later than 1 s, worst lag."""
-    return ev.lateness_per_window(_counted(spark, root), 60, 1)
+    return ev.lateness_per_window(_counted(spark, root, "ts", "ingest_ts"), 60, 1)
 
 
 def word_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +185,7 @@ def word_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     dropped: per normalised form with more than one distinct spelling, the
     number of spellings and of counted events. A measure of how much of the
     word stream's dirt exact comparison keeps apart."""
-    events = _counted(spark, root)
+    events = _counted(spark, root, "word")
     norm = F.lower(F.regexp_replace(F.col("word"), "^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$", ""))
     per_spelling = events.groupBy(norm.alias("normalized"), "word").agg(F.count(F.lit(1)).alias("_n"))
     return (per_spelling.groupBy("normalized")
@@ -203,7 +205,7 @@ def write_word_lines(spark: SparkSession, root: str) -> DataFrame:
     from tributary.session import scratch_path
     from tributary.sources.text import write_lines, read_lines
     path = scratch_path(spark, "word-lines")
-    write_lines(_counted(spark, root).select("word"), path)
+    write_lines(_counted(spark, root, "word").select("word"), path)
     return read_lines(spark, path)
 
 
