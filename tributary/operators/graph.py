@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import fixed_decimal
-from tributary.session import shuffle_partitions
+from tributary.session import ensure_checkpoint_dir, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -157,6 +157,7 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     which would make every round re-shuffle the state.
     """
     spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
     n_parts = num_partitions or shuffle_partitions(spark)
     started = time.perf_counter()
     # Distinct pairs feed the hot-source scan, the edge table and the initial
