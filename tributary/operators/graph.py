@@ -108,6 +108,19 @@ def _cut_lineage(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def _cut_lineage_counting(df: DataFrame, predicate) -> tuple[DataFrame, int]:
+    """Reliably checkpoint ``df`` and count its rows matching ``predicate``
+    with one action: the count computes every partition of the marked
+    checkpoint, which is then written from the persisted rows."""
+    df.persist()
+    try:
+        checkpointed = df.checkpoint(eager=False)
+        matching = checkpointed.where(predicate).count()
+    finally:
+        df.unpersist()
+    return checkpointed, matching
+
+
 @contextmanager
 def _session_conf(spark, settings: dict):
     """Apply ``settings`` to the session for the duration of the block."""
@@ -181,23 +194,21 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
             "src", "dst", (F.col("_m") / F.col("outdeg")).alias("w"), salt.alias("salt"))
         weighted = _cut_lineage((weighted if hot else weighted.drop("salt"))
                                 .repartition(n_parts, *keys)).persist()
-        state = _cut_lineage(
+        sends = (F.col("delta") > tol) & (F.col("outdeg") > 0)
+        state, senders = _cut_lineage_counting(
             vertices.select("id")
                     .join(outdeg.select(F.col("src").alias("id"), "outdeg"), "id", "left")
                     .select("id", F.coalesce("outdeg", F.lit(0)).cast("bigint").alias("outdeg"),
                             F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
-                    .repartition(n_parts, "id"))
+                    .repartition(n_parts, "id"), sends)
         log.debug("PageRank: edges and state checkpointed after %.2f s", time.perf_counter() - started)
         try:
             rounds = 0
-            while True:
-                senders = state.where((F.col("delta") > tol) & (F.col("outdeg") > 0))
-                if senders.isEmpty():
-                    break
+            while senders > 0:
                 rounds += 1
                 if rounds > max_rounds:
                     raise PageRankDidNotConverge(f"PageRank still sending after {max_rounds} rounds")
-                deltas = senders.select(F.col("id").alias("src"), "delta")
+                deltas = state.where(sends).select(F.col("id").alias("src"), "delta")
                 if hot:
                     spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(hot_splits - 1))) \
                               .otherwise(F.array(F.lit(0)))
@@ -205,10 +216,10 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
                 received = (deltas.hint("shuffle_hash").join(weighted, keys)
                                   .groupBy("dst").agg(F.sum(F.col("delta") * F.col("w")).alias("_in")))
                 delta = F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
-                state = _cut_lineage(
+                state, senders = _cut_lineage_counting(
                     state.join(received.hint("shuffle_hash"), state["id"] == received["dst"], "left")
                          .select("id", "outdeg", (F.col("rank") + delta).alias("rank"),
-                                 delta.alias("delta")))
+                                 delta.alias("delta")), sends)
                 log.debug("PageRank round %d done after %.2f s", rounds, time.perf_counter() - started)
         finally:
             weighted.unpersist()
