@@ -179,12 +179,13 @@ def exact_cosine(a: Column, b: Column, dim: int | None = None) -> Column:
 # --------------------------------------------------- random-hyperplane LSH
 
 def lsh_signatures(df: DataFrame, vec: str, dim: int, tables: int, bits: int, seed: int) -> DataFrame:
-    """Explode each row into ``tables`` rows ``(table, signature)``: the sign
-    pattern of the vector against ``bits`` random hyperplanes per table
-    (Charikar 2002). Vectors at a small angle share a signature with high
-    probability. The hyperplanes are a seeded constant, so signatures do not
-    depend on partitioning. One matrix product per Arrow batch computes all
-    tables' projections."""
+    """Explode each row into ``tables`` rows ``(table, signature)`` and keep
+    all of the row's signatures in ``signatures``: the sign pattern of the
+    vector against ``bits`` random hyperplanes per table (Charikar 2002).
+    Vectors at a small angle share a signature with high probability. The
+    hyperplanes are a seeded constant, so signatures do not depend on
+    partitioning. One matrix product per Arrow batch computes all tables'
+    projections."""
     planes = np.random.default_rng(seed).standard_normal((tables * bits, dim))
     weights = (1 << np.arange(bits, dtype=np.int64))
 
@@ -194,6 +195,15 @@ def lsh_signatures(df: DataFrame, vec: str, dim: int, tables: int, bits: int, se
         positive = (x @ planes.T >= 0).reshape(len(x), tables, bits)
         return pd.Series(list((positive * weights).sum(axis=2)))
 
-    sig = signatures(F.col(vec))
-    return (df.select("*", F.posexplode(sig).alias("table", "signature"))
-              .withColumn("table", F.col("table").cast("int")))
+    with_sigs = df.withColumn("signatures", signatures(F.col(vec)))
+    return (with_sigs.select("*", F.posexplode("signatures").alias("table", "signature"))
+                     .withColumn("table", F.col("table").cast("int")))
+
+
+def first_shared_table(table: Column, mine: Column, theirs: Column, tables: int) -> Column:
+    """True when ``table`` is the first of ``tables`` tables in which two
+    signature arrays agree, so a pair found through several tables is kept
+    exactly once. Unrolled over the tables so that it compiles."""
+    first = F.least(*[F.when(F.get(mine, t) == F.get(theirs, t), F.lit(t)).otherwise(F.lit(tables))
+                      for t in range(tables)])
+    return first == table

@@ -109,20 +109,24 @@ def approx_nearest_points(spark: SparkSession, root: str) -> DataFrame:
     a signature with a query in some table are compared, exactly, and the
     best ten are kept. The query side is bounded (100 queries x tables) and
     the per-query ranking keeps ten rows per partition before it shuffles.
-    A point found through several tables is scored once per table and the
-    duplicates collapse in a hash aggregate over (query, point, similarity).
+    A pair that shares signatures in several tables is kept only for the
+    first of them, so no deduplicating shuffle is needed and the ranking
+    keeps ten rows per query and partition on the map side.
     """
     valid = _valid(spark, root).where(F.col("norm") > 0).select("point_id", "features")
-    queries = valid.orderBy("point_id").limit(100)
+    # The hundred query rows come from a bounded take (each partition keeps
+    # its own hundred lowest ids), not from a sort of all points.
+    queries = spark.createDataFrame(_first_valid(valid, 100), valid.schema)
     q_sig = pt.lsh_signatures(queries, "features", DIM, APPROX_TABLES, APPROX_BITS, APPROX_SEED) \
         .select(F.col("point_id").alias("query_id"), F.col("features").alias("q_features"),
-                "table", "signature")
+                F.col("signatures").alias("q_signatures"), "table", "signature")
     p_sig = pt.lsh_signatures(valid, "features", DIM, APPROX_TABLES, APPROX_BITS, APPROX_SEED)
     scored = (p_sig.join(F.broadcast(q_sig), ["table", "signature"])
-                   .where(F.col("point_id") != F.col("query_id"))
+                   .where((F.col("point_id") != F.col("query_id"))
+                          & pt.first_shared_table(F.col("table"), F.col("signatures"),
+                                                  F.col("q_signatures"), APPROX_TABLES))
                    .select("query_id", "point_id",
-                           pt.exact_cosine(F.col("q_features"), F.col("features"), DIM).alias("similarity"))
-                   .distinct())
+                           pt.exact_cosine(F.col("q_features"), F.col("features"), DIM).alias("similarity")))
     best = top_k_per_group(scored, ["query_id"], [F.col("similarity").desc(), F.col("point_id").asc()], 10)
     return best.select("query_id", "pos", "point_id", "similarity")
 
