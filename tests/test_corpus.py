@@ -93,3 +93,11 @@ def test_all_synonyms_match_brute_force(spark, small_root, scratch):
         mine = sorted(got[w])
         assert [s for _, s, _ in mine] == [words[j] for j in order]
         assert [round(x, 9) for _, _, x in mine] == [round(sims[i, j], 9) for j in order]
+
+
+def test_tokens_keep_final_line_terminator(spark, scratch):
+    # Made-up line ending in a newline after a space.
+    write_table(scratch, "corpus_lines", {"line_id": pa.array([0], pa.int64()),
+                                           "text": pa.array(["a \n"], pa.string())})
+    rows = sorted((r["pos"], r["token"]) for r in cp.tokenize_corpus_lines(spark, scratch).collect())
+    assert rows == [(0, "a"), (1, "\n")]

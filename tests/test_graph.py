@@ -177,3 +177,16 @@ def test_salted_hot_sources_give_same_ranks(spark, small_root):
     for k, v in plain.items():
         assert salted[k] == pytest.approx(v, rel=1e-12)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_line_terminators_are_part_of_fields(spark, scratch):
+    # Made-up lines whose last character is a line terminator: by the split
+    # rules that character belongs to the last field.
+    lines_table(f"{scratch}/p", "profile_lines", ["5\n", "6,a,b,\n", "7,a "])
+    users = {r["line_id"]: r["attrs"] for r in gp.parse_profile_lines(spark, f"{scratch}/p").collect()}
+    assert users == {1: ["a", "b", "\n"], 2: ["a "]}
+    # U+2028 is a line separator but not ASCII white space, so it stays
+    # inside its field and makes it non-numeric.
+    lines_table(f"{scratch}/e", "follow_lines", ["1 2\n", "1 2\u2028", "3\u20284 5", "1 2 ", "3 4 5"])
+    edges = {r["line_id"]: (r["src"], r["dst"]) for r in gp.parse_follow_lines(spark, f"{scratch}/e").collect()}
+    assert edges == {0: (1, 2), 3: (1, 2), 4: (3, 4)}

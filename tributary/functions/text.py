@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 # ASCII white space as in a JVM regex ``\s``: space, tab, LF, VT, FF, CR.
 ASCII_WS = "[ \\t\\n\\x0B\\f\\r]"
 
-# A decimal integer: optional sign, ASCII digits only.
-DECIMAL_INTEGER = "^[+-]?[0-9]+$"
+# A decimal integer: optional sign, ASCII digits only. Patterns here end with
+# \z, the very end of the text: a JVM ``$`` would also match before a final
+# line terminator.
+DECIMAL_INTEGER = "^[+-]?[0-9]+\\z"
 
 
 def split_drop_trailing(text: Column, sep_regex: str, sep_run_regex: str) -> Column:
@@ -24,7 +26,7 @@ def split_drop_trailing(text: Column, sep_regex: str, sep_run_regex: str) -> Col
     first. A text made only of separators yields an empty array; an empty
     text yields one empty field, as a JVM ``split`` does.
     """
-    stripped = F.regexp_replace(text, f"(?:{sep_run_regex})$", "")
+    stripped = F.regexp_replace(text, f"(?:{sep_run_regex})\\z", "")
     return (F.when(text == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, sep_regex, -1)))

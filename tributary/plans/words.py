@@ -186,7 +186,7 @@ def word_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     number of spellings and of counted events. A measure of how much of the
     word stream's dirt exact comparison keeps apart."""
     events = _counted(spark, root, "word")
-    norm = F.lower(F.regexp_replace(F.col("word"), "^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$", ""))
+    norm = F.lower(F.regexp_replace(F.col("word"), "^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+\\z", ""))
     per_spelling = events.groupBy(norm.alias("normalized"), "word").agg(F.count(F.lit(1)).alias("_n"))
     return (per_spelling.groupBy("normalized")
                         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_n").cast("bigint").alias("events"))

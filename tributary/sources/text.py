@@ -27,10 +27,10 @@ def write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 # A valid edge line: an integer, a run of ASCII white space, an integer, then
 # the end of the line or white space followed by anything. This is exactly
 # "the first two fields of a white-space split are integers".
-EDGE_LINE = f"(?s)^([+-]?[0-9]+){ASCII_WS}+([+-]?[0-9]+)(?:{ASCII_WS}.*)?$"
+EDGE_LINE = f"(?s)^([+-]?[0-9]+){ASCII_WS}+([+-]?[0-9]+)(?:{ASCII_WS}.*)?\\z"
 
 # A valid profile line starts with an integer followed by a comma or the end.
-PROFILE_ID = "^([+-]?[0-9]+)(?:,|$)"
+PROFILE_ID = "^([+-]?[0-9]+)(?:,|\\z)"
 
 
 def parse_edge_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
