@@ -105,9 +105,10 @@ def test_profile_parsing_odd_lines(spark, scratch):
 
 
 def test_edge_parsing_odd_lines(spark, scratch):
-    # Made-up edge lines covering the odd cases of the format.
+    # Made-up edge lines covering the odd cases of the format; a no-break
+    # space is not ASCII white space, so "3\u00a04" is one field.
     lines = ["1 2", "1\t\t2", "1  2 1700000000", " 1 2", "1", "1 x", "1 2x", "#1 2", "",
-             "   ", "9223372036854775808 1", "-5 +6", "1 2 ", "3 4"]
+             "   ", "9223372036854775808 1", "-5 +6", "1 2 ", "3\u00a04"]
     lines_table(scratch, "follow_lines", lines)
     edges = {r["line_id"]: (r["src"], r["dst"]) for r in gp.parse_follow_lines(spark, scratch).collect()}
     assert edges == {0: (1, 2), 1: (1, 2), 2: (1, 2), 11: (-5, 6), 12: (1, 2)}
