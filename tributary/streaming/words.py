@@ -14,11 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tributary.operators import events as ev
-from tributary.streaming.common import landing_stream, run, write_parquet, write_text
+from tributary.streaming.common import batch_folder, landing_stream, run, write_parquet, write_text
 from tributary.streaming.upserts import write_changes
 
 RUNNING_SCHEMA = T.StructType([T.StructField("event_id", T.LongType()),
@@ -188,21 +189,36 @@ def late_events_stream(spark: SparkSession, landing: str, output: str, checkpoin
     ``dropDuplicates`` on event_id keeps each event's first delivery; a
     redelivery carries its first delivery's time, so the running maximum of
     event time over the kept rows equals the maximum over all rows. Each
-    micro-batch stores its maximum in ``<output>/batch_max`` (one row per
-    epoch) and compares its own rows with the watermark of the epochs before
-    it. Dropped events go to ``<output>/late``.
+    micro-batch compares its rows with the watermark of the epochs before it
+    and stores the running maximum of event time in ``<output>/running_max``
+    (one row per epoch), so the next micro-batch reads a single value.
+    Dropped events go to ``<output>/late``.
     """
     raw = landing_stream(spark, landing, "word_events").dropDuplicates(["event_id"])
-    maxima = f"{output}/batch_max"
+    maxima = f"{output}/running_max"
+
+    def running_max_before(epoch: int):
+        """Highest event time of all epochs before ``epoch``: the previous
+        epoch's stored running maximum (all earlier ones if it is missing)."""
+        try:
+            rows = spark.read.parquet(batch_folder(maxima, epoch - 1)).collect()
+        except AnalysisException:
+            if epoch == 0:
+                return None
+            earlier = spark.read.parquet(maxima).where(F.col("epoch") < epoch)
+            rows = earlier.agg(F.max("max_ts").alias("max_ts")).collect()
+        return rows[0]["max_ts"] if rows else None
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            here = batch.agg(F.max("ts").alias("max_ts")).select(F.lit(epoch).alias("e"), "max_ts")
-            write_parquet(here, maxima, epoch)
-            earlier = spark.read.parquet(maxima).where(F.col("epoch") < epoch)
-            before = earlier.agg(F.max("max_ts")).first()[0]
-            late = batch.where(F.lit(False))
+            before = running_max_before(epoch)
+            here = batch.agg(F.max("ts").alias("max_ts")).first()["max_ts"]
+            candidates = [x for x in (before, here) if x is not None]
+            running = spark.createDataFrame([(max(candidates) if candidates else None,)],
+                                            "max_ts timestamp")
+            write_parquet(running, maxima, epoch)
+            late = batch.where(F.lit(False)).withColumn("watermark", F.lit(None).cast("timestamp"))
             if before is not None:
                 mark = F.lit(before).cast("timestamp")
                 watermark = F.timestamp_micros(F.unix_micros(mark) - F.lit(delay_seconds * 1_000_000))
@@ -213,9 +229,7 @@ def late_events_stream(spark: SparkSession, landing: str, output: str, checkpoin
                 late = (batch.where(F.col("word").isNotNull() & F.col("ts").isNotNull())
                              .withColumn("watermark", watermark)
                              .where(window_end <= F.col("watermark")))
-            write_parquet(late.select("event_id", "word", "ts", "batch_id",
-                                      F.col("watermark") if "watermark" in late.columns
-                                      else F.lit(None).cast("timestamp").alias("watermark")),
+            write_parquet(late.select("event_id", "word", "ts", "batch_id", "watermark"),
                           f"{output}/late", epoch)
         finally:
             batch.unpersist()
