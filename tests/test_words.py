@@ -144,3 +144,17 @@ def test_wall_clock_top_words_counts_every_event(spark, small_root):
     words = wp.latest_word_totals(spark, small_root).count()
     # One clock reading per batch query: every counted event falls in one window.
     assert len(rows) == 1 and rows[0]["distinct_words"] == words and events >= words
+
+
+def test_increment_overflow_fails(spark):
+    from tributary.operators.counter import LONG_MAX, increment
+    # Made-up tick at the top of the 64-bit range.
+    df = spark.createDataFrame([(1, LONG_MAX - 1), (2, None), (3, LONG_MAX)], "tick_id bigint, value bigint")
+    assert {r["tick_id"]: r["value_plus_one"] for r in increment(df.where("tick_id < 3")).collect()} == \
+        {1: LONG_MAX, 2: None}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            increment(df).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")

@@ -19,10 +19,17 @@ def expected_value(seq: Column, period: int = PERIOD) -> Column:
     return F.pmod(seq + 1, F.lit(period).cast("bigint"))
 
 
+LONG_MAX = 2**63 - 1
+
+
 def increment(df: DataFrame, col: str = "value", out: str = "value_plus_one") -> DataFrame:
-    """Add one; a null stays null. ANSI arithmetic makes an overflow fail the
-    query instead of wrapping."""
-    return df.withColumn(out, F.col(col) + F.lit(1).cast("bigint"))
+    """Add one; a null stays null. A value that cannot grow inside a signed
+    64-bit integer fails the query instead of wrapping, whatever the
+    session's ANSI setting."""
+    v = F.col(col)
+    plus_one = (F.when(v == F.lit(LONG_MAX), F.raise_error(F.lit("value + 1 overflows a 64-bit integer")))
+                 .otherwise(v + F.lit(1).cast("bigint")).cast("bigint"))
+    return df.withColumn(out, plus_one)
 
 
 def replayed_ticks(ticks: DataFrame) -> DataFrame:
