@@ -22,14 +22,17 @@ def expected_value(seq: Column, period: int = PERIOD) -> Column:
 LONG_MAX = 2**63 - 1
 
 
-def increment(df: DataFrame, col: str = "value", out: str = "value_plus_one") -> DataFrame:
-    """Add one; a null stays null. A value that cannot grow inside a signed
+def plus_one(v: Column) -> Column:
+    """``v + 1``; null stays null. A value that cannot grow inside a signed
     64-bit integer fails the query instead of wrapping, whatever the
     session's ANSI setting."""
-    v = F.col(col)
-    plus_one = (F.when(v == F.lit(LONG_MAX), F.raise_error(F.lit("value + 1 overflows a 64-bit integer")))
-                 .otherwise(v + F.lit(1).cast("bigint")).cast("bigint"))
-    return df.withColumn(out, plus_one)
+    return (F.when(v == F.lit(LONG_MAX), F.raise_error(F.lit("value + 1 overflows a 64-bit integer")))
+             .otherwise(v + F.lit(1).cast("bigint")).cast("bigint"))
+
+
+def increment(df: DataFrame, col: str = "value", out: str = "value_plus_one") -> DataFrame:
+    """Add one to ``col`` (see :func:`plus_one`)."""
+    return df.withColumn(out, plus_one(F.col(col)))
 
 
 def replayed_ticks(ticks: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def window_sums(ticks: DataFrame, seconds: int = 10) -> DataFrame:
     value + 1 over non-null values."""
     return (ticks.groupBy(floor_to(F.col("ts"), seconds).alias("window_start"), "source_id")
                  .agg(F.count(F.lit(1)).alias("ticks"),
-                      F.sum(F.col("value") + F.lit(1).cast("bigint")).alias("sum_plus_one")))
+                      F.sum(plus_one(F.col("value"))).alias("sum_plus_one")))
 
 
 def sequence_check(ticks: DataFrame) -> DataFrame:
