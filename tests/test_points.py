@@ -135,3 +135,12 @@ def test_kmeans_on_six_sample_points(spark):
     stats = sorted(pt.cluster_stats(labelled, 2).collect(), key=lambda r: r["centroid"][0])
     assert stats[0]["centroid"] == pytest.approx([0.1, 0.1]) and stats[0]["sse"] == pytest.approx(0.12)
     assert stats[1]["centroid"] == pytest.approx([9.2, 0.2]) and stats[1]["sse"] == pytest.approx(0.48)
+
+
+def test_assemble_features_then_validate(spark):
+    from tributary.operators.points import assemble_features, validate
+    # Made-up scalar rows; one has a missing coordinate.
+    df = spark.createDataFrame([(1, 1, 2.0), (2, None, 1.5)], "point_id bigint, x int, y double")
+    valid, rejected = validate(assemble_features(df, ["x", "y"]), dim=2)
+    assert [r["features"] for r in valid.collect()] == [[1.0, 2.0]]
+    assert [(r["point_id"], r["reason"]) for r in rejected.collect()] == [(2, "null_element")]

@@ -18,6 +18,12 @@ from tributary.functions.vectors import all_finite, cosine, literal_vector, norm
 from tributary.operators.common import top_k_per_group
 
 
+def assemble_features(df: DataFrame, columns: list[str], out: str = "features") -> DataFrame:
+    """Build an ``array<double>`` feature column from scalar columns, so that
+    any table can feed :func:`validate` and the clustering operators."""
+    return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in columns]))
+
+
 def invalid_reason(features: Column, dim: int) -> Column:
     """The first reason a features array cannot be used, or null if valid:
     ``null``, ``empty``, ``dimension``, ``null_element``, ``not_finite``."""
