@@ -108,10 +108,9 @@ def approx_nearest_points(spark: SparkSession, root: str) -> DataFrame:
     Points and queries get one signature per hash table; only points sharing
     a signature with a query in some table are compared, exactly, and the
     best ten are kept. The query side is bounded (100 queries x tables) and
-    the per-query ranking keeps ten rows per partition before it shuffles.
-    A pair that shares signatures in several tables is kept only for the
-    first of them, so no deduplicating shuffle is needed and the ranking
-    keeps ten rows per query and partition on the map side.
+    is broadcast. A pair that shares signatures in several tables is kept
+    only for the first of them, so no deduplicating shuffle is needed, and
+    the ranking keeps ten rows per query and partition before it shuffles.
     """
     valid = _valid(spark, root).where(F.col("norm") > 0).select("point_id", "features")
     # The hundred query rows come from a bounded take (each partition keeps
