@@ -16,6 +16,7 @@ CASES = [
     (c.counter_off_cycle_values, c.COUNTER_OFF_CYCLE_VALUES_SQL),
     (c.counter_window_sums, c.COUNTER_WINDOW_SUMS_SQL),
     (c.counter_sequence_check, c.COUNTER_SEQUENCE_CHECK_SQL),
+    (c.counter_restart_runs, c.COUNTER_RESTART_RUNS_SQL),
     (p.validate_feature_points, p.VALIDATE_FEATURE_POINTS_SQL),
     (p.quarantine_feature_points, p.QUARANTINE_FEATURE_POINTS_SQL),
     (p.kmeans_assign_fixed_centroids, p.KMEANS_ASSIGN_FIXED_CENTROIDS_SQL),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.time import floor_to
+from tributary.operators.common import prefix_sum_before
 
 PERIOD = 11
 
@@ -94,3 +95,30 @@ def increment_lines(ticks: DataFrame) -> DataFrame:
     return (increment(ticks.where(F.col("value").isNotNull()))
             .select("tick_id", "source_id", "seq", "value_plus_one",
                     F.col("value_plus_one").cast("string").alias("line")))
+
+
+def restart_runs(ticks: DataFrame) -> DataFrame:
+    """Restarts of each counter instance as runs of replayed positions.
+
+    A position (source_id, seq) is replayed when it was emitted more than
+    once; a run is a maximal range of consecutive replayed positions of one
+    source. Per run: first_seq, last_seq, positions, replayed_ticks (extra
+    emissions) and restarted_at (the earliest time a position of the run was
+    emitted again). Runs are found by the gaps-and-islands rule: within a
+    source, ``seq`` minus the number of replayed positions below it is
+    constant along a run. That count is a two-level prefix sum, so a source
+    with a very long history is not one task.
+    """
+    per_position = (ticks.groupBy("source_id", "seq")
+                         .agg(F.count(F.lit(1)).alias("emissions"),
+                              F.try_element_at(F.sort_array(F.collect_list("ts")), F.lit(2)).alias("replayed_at"))
+                         .where(F.col("emissions") > 1)
+                         .withColumn("_one", F.lit(1)))
+    ranked = prefix_sum_before(per_position, "source_id", "seq", "_one", "_below")
+    return (ranked.groupBy("source_id", (F.col("seq") - F.col("_below")).alias("_island"))
+                  .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+                       F.count(F.lit(1)).alias("positions"),
+                       F.sum(F.col("emissions") - 1).cast("bigint").alias("replayed_ticks"),
+                       F.min("replayed_at").alias("restarted_at"))
+                  .drop("_island"))
+

@@ -44,6 +44,12 @@ def counter_window_sums(spark: SparkSession, root: str) -> DataFrame:
     return c.window_sums(_ticks(spark, root), 10)
 
 
+def counter_restart_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Restarts of each counter instance: runs of consecutive replayed
+    positions with their size and first replay time."""
+    return c.restart_runs(_ticks(spark, root))
+
+
 def counter_sequence_check(spark: SparkSession, root: str) -> DataFrame:
     """Per source sequence validation."""
     return c.sequence_check(_ticks(spark, root))
@@ -96,3 +102,14 @@ SELECT source_id, count(*) AS ticks, min(seq) AS first_seq, max(seq) AS last_seq
        count(*) FILTER (WHERE value IS NOT NULL AND value <> (seq + 1) % 11) AS off_cycle
 FROM ordered GROUP BY source_id
 """
+
+COUNTER_RESTART_RUNS_SQL = """
+WITH pos AS (
+    SELECT source_id, seq, count(*) AS emissions, list_sort(list(ts))[2] AS replayed_at
+    FROM counter_ticks GROUP BY source_id, seq HAVING count(*) > 1),
+islands AS (SELECT *, seq - row_number() OVER (PARTITION BY source_id ORDER BY seq) AS island FROM pos)
+SELECT source_id, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS positions,
+       CAST(sum(emissions - 1) AS BIGINT) AS replayed_ticks, min(replayed_at) AS restarted_at
+FROM islands GROUP BY source_id, island
+"""
+
