@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 # ASCII white space as in a JVM regex ``\s``: space, tab, LF, VT, FF, CR.
 ASCII_WS = "[ \\t\\n\\x0B\\f\\r]"
 
-# A decimal integer: optional sign, ASCII digits only. Patterns here end with
-# \z, the very end of the text: a JVM ``$`` would also match before a final
-# line terminator.
-DECIMAL_INTEGER = "^[+-]?[0-9]+\\z"
+# Patterns here anchor with \z, the very end of the text: a JVM ``$`` would
+# also match before a final line terminator.
 
 
 def split_drop_trailing(text: Column, sep_regex: str, sep_run_regex: str) -> Column:
@@ -42,21 +40,6 @@ def split_on_comma(text: Column) -> Column:
     return split_drop_trailing(text, ",", ",+")
 
 
-def split_on_whitespace_runs(text: Column) -> Column:
-    """Fields of ``text`` split at runs of ASCII white space.
-
-    Trailing white space is dropped; leading white space gives an empty first
-    field.
-    """
-    return split_drop_trailing(text, f"{ASCII_WS}+", f"{ASCII_WS}+")
-
-
-def parse_long(field: Column) -> Column:
-    """``field`` as a signed 64-bit integer, or null when it is not a plain
-    decimal integer (no spaces) in range."""
-    return F.when(field.rlike(DECIMAL_INTEGER), field.try_cast("bigint"))
-
-
 def plain_decimal(x: Column, scale: int) -> Column:
     """``x`` rounded half away from zero to ``scale`` places and printed in
     plain decimal with trailing zeros removed, keeping one digit after the
