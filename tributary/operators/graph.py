@@ -153,10 +153,11 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     Plan, per round only the active vertices' deltas and the messages move:
 
     * Edges are collapsed to weighted distinct pairs, hash-partitioned by
-      ``(src, salt)``, reliably checkpointed once and cached. ``salt`` is 0
-      except for sources with more than ``hot_degree`` distinct out-edges
-      (a list bounded by edges / ``hot_degree``), whose edges are spread
-      over ``hot_splits`` partitions; their deltas are replicated to match.
+      ``src``, reliably checkpointed once and cached. Sources with more than
+      ``hot_degree`` distinct out-edges (a list bounded by edges /
+      ``hot_degree``) have their edges spread over ``hot_splits`` partitions
+      by a ``salt`` column, and their deltas are replicated to match; the
+      partitioning is then by ``(src, salt)``.
     * The vertex state ``(id, outdeg, rank, delta)`` stays hash-partitioned
       by ``id`` with the same partition count as the message aggregation,
       so joining the summed messages back needs no exchange of the state.
