@@ -88,3 +88,30 @@ def test_label_with_saved_model(spark, small_root, scratch):
     relabelled = label_with_saved_model(f"{out}/model", points.drop("prediction"))
     joined = points.join(relabelled.withColumnRenamed("prediction", "again"), ["point_id", "features"])
     assert joined.where("prediction <> again").count() == 0
+
+
+def test_top_words_stream_job_end_of_input(spark, small_root, scratch):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from tests.helpers import write_table
+    from tributary.jobs import top_words_per_second
+    from tributary.plans import words
+    from tributary.streaming.common import read_outputs
+    table = pq.read_table(f"{small_root}/word_events.parquet")
+    batches = sorted(set(table.column("batch_id").to_pylist()))[:12]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i, b in enumerate(batches):
+        path = f"{landing}/part-{i:04d}.parquet"
+        pq.write_table(table.filter(pc.equal(table.column("batch_id"), b)), path)
+        os.utime(path, (2_000_000 + i, 2_000_000 + i))
+    root = f"{scratch}/tables"
+    write_table(root, "word_events", pa.concat_tables(
+        [table.filter(pc.equal(table.column("batch_id"), b)) for b in batches]).to_pydict(),
+        schema=table.schema)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    assert top_words_per_second.main(["--input", landing, "--output", out, "--checkpoint", ckpt,
+                                      "--end-of-input"]) == 0
+    got = sorted((r["window_start"], r["report"]) for r in read_outputs(spark, f"{out}/reports").collect())
+    want = sorted((r["window_start"], r["report"]) for r in words.top_words_per_second(spark, root).collect())
+    assert got == want
