@@ -191,3 +191,11 @@ def test_line_terminators_are_part_of_fields(spark, scratch):
     lines_table(f"{scratch}/e", "follow_lines", ["1 2\n", "1 2\u2028", "3\u20284 5", "1 2 ", "3 4 5"])
     edges = {r["line_id"]: (r["src"], r["dst"]) for r in gp.parse_follow_lines(spark, f"{scratch}/e").collect()}
     assert edges == {0: (1, 2), 3: (1, 2), 4: (3, 4)}
+
+
+def test_top_followed_includes_users_without_followers(spark, sample_root):
+    rows = gp.top_followed_users(spark, sample_root).orderBy("pos").collect()
+    # Six vertices, so all six are listed; user 4 follows someone but has no follower.
+    assert [r["id"] for r in rows] == [1, 3, 7, 2, 6, 4]
+    assert [r["followers"] for r in rows] == [2, 2, 2, 1, 1, 0]
+    assert rows[0]["handle"] == "ann_1"

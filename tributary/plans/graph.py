@@ -97,10 +97,15 @@ def user_degrees(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_followed_users(spark: SparkSession, root: str) -> DataFrame:
-    """Ten users with the most distinct followers, with current handle."""
-    followers = (_edges(spark, root).select("src", "dst").distinct()
+    """Ten users with the most distinct followers, with current handle.
+    Every vertex takes part, so users without followers fill the list when
+    fewer than ten have any."""
+    edges = _edges(spark, root)
+    followers = (edges.select("src", "dst").distinct()
                  .groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers")))
-    best = top_k(followers, [F.col("followers").desc(), F.col("id").asc()], 10)
+    ranked = (g.vertex_set(edges).join(followers, "id", "left")
+               .select("id", F.coalesce("followers", F.lit(0)).cast("bigint").alias("followers")))
+    best = top_k(ranked, [F.col("followers").desc(), F.col("id").asc()], 10)
     handles = _profiles(spark, root).select("id", "handle")
     return (best.join(handles, "id", "left")
                 .select("pos", "id", "followers", "handle"))
