@@ -144,3 +144,22 @@ def test_assemble_features_then_validate(spark):
     valid, rejected = validate(assemble_features(df, ["x", "y"]), dim=2)
     assert [r["features"] for r in valid.collect()] == [[1.0, 2.0]]
     assert [(r["point_id"], r["reason"]) for r in rejected.collect()] == [(2, "null_element")]
+
+
+def test_approx_nearest_fills_sparse_queries_exactly(spark, scratch):
+    # Made-up points: a tight cluster plus a few isolated directions whose
+    # buckets hold fewer than ten other points.
+    rng = np.random.default_rng(11)
+    base = np.array([1.0, 1.0, 1.0, 1.0])
+    feats = [list(base + rng.normal(0, 0.01, 4)) for _ in range(40)]
+    feats += [[-1.0, 0.0, 0.0, 0.0], [0.0, -1.0, 0.0, 0.0], [0.0, 0.0, -1.0, 0.5]]
+    write_table(scratch, "feature_points", {
+        "point_id": pa.array(range(100, 100 + len(feats))[::-1], pa.int64()),
+        "features": pa.array(feats, pa.list_(pa.float64())),
+        "origin": pa.array([None] * len(feats), pa.string())})
+    rows = pp.approx_nearest_points(spark, scratch).collect()
+    per_query = {}
+    for r in rows:
+        per_query.setdefault(r["query_id"], []).append(r["pos"])
+    assert len(per_query) == len(feats)
+    assert all(sorted(v) == list(range(1, 11)) for v in per_query.values())

@@ -127,7 +127,21 @@ def approx_nearest_points(spark: SparkSession, root: str) -> DataFrame:
                    .select("query_id", "point_id",
                            pt.exact_cosine(F.col("q_features"), F.col("features"), DIM).alias("similarity")))
     best = top_k_per_group(scored, ["query_id"], [F.col("similarity").desc(), F.col("point_id").asc()], 10)
-    return best.select("query_id", "pos", "point_id", "similarity")
+    best = best.select("query_id", "pos", "point_id", "similarity")
+    # A query whose buckets hold fewer than ten other points is answered
+    # exactly instead (at most the hundred queries, so the list is bounded).
+    filled = {r["query_id"]: r["n"] for r in best.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    query_rows = queries.collect()
+    short = [r for r in query_rows if filled.get(r["point_id"], 0) < 10]
+    if not short:
+        return best
+    exact = pt.top_k_cosine(
+        valid.select("point_id", F.col("features").alias("vector")),
+        pd.DataFrame({"query_id": [r["point_id"] for r in short],
+                      "vector": [list(r["features"]) for r in short]}), 10, "point_id")
+    exact = exact.select("query_id", "pos", F.col("item_id").alias("point_id"), "similarity")
+    keep = best.where(~F.col("query_id").isin([r["point_id"] for r in short]))
+    return keep.unionByName(exact)
 
 
 # --------------------------------------------------------------------------
