@@ -115,7 +115,8 @@ def approx_nearest_points(spark: SparkSession, root: str) -> DataFrame:
     valid = _valid(spark, root).where(F.col("norm") > 0).select("point_id", "features")
     # The hundred query rows come from a bounded take (each partition keeps
     # its own hundred lowest ids), not from a sort of all points.
-    queries = spark.createDataFrame(_first_valid(valid, 100), valid.schema)
+    query_rows = _first_valid(valid, 100)
+    queries = spark.createDataFrame(query_rows, valid.schema)
     q_sig = pt.lsh_signatures(queries, "features", DIM, APPROX_TABLES, APPROX_BITS, APPROX_SEED) \
         .select(F.col("point_id").alias("query_id"), F.col("features").alias("q_features"),
                 F.col("signatures").alias("q_signatures"), "table", "signature")
@@ -128,20 +129,23 @@ def approx_nearest_points(spark: SparkSession, root: str) -> DataFrame:
                            pt.exact_cosine(F.col("q_features"), F.col("features"), DIM).alias("similarity")))
     best = top_k_per_group(scored, ["query_id"], [F.col("similarity").desc(), F.col("point_id").asc()], 10)
     best = best.select("query_id", "pos", "point_id", "similarity")
-    # A query whose buckets hold fewer than ten other points is answered
-    # exactly instead (at most the hundred queries, so the list is bounded).
-    filled = {r["query_id"]: r["n"] for r in best.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    query_rows = queries.collect()
+    # The answer is at most 100 queries x 10 rows, so it is gathered once; a
+    # query whose buckets hold fewer than ten other points is then answered
+    # exactly by the brute-force scorer (again a bounded list).
+    rows = best.collect()
+    filled: dict = {}
+    for r in rows:
+        filled[r["query_id"]] = filled.get(r["query_id"], 0) + 1
     short = [r for r in query_rows if filled.get(r["point_id"], 0) < 10]
-    if not short:
-        return best
-    exact = pt.top_k_cosine(
-        valid.select("point_id", F.col("features").alias("vector")),
-        pd.DataFrame({"query_id": [r["point_id"] for r in short],
-                      "vector": [list(r["features"]) for r in short]}), 10, "point_id")
-    exact = exact.select("query_id", "pos", F.col("item_id").alias("point_id"), "similarity")
-    keep = best.where(~F.col("query_id").isin([r["point_id"] for r in short]))
-    return keep.unionByName(exact)
+    if short:
+        short_ids = {r["point_id"] for r in short}
+        exact = pt.top_k_cosine(
+            valid.select("point_id", F.col("features").alias("vector")),
+            pd.DataFrame({"query_id": [r["point_id"] for r in short],
+                          "vector": [list(r["features"]) for r in short]}), 10, "point_id")
+        rows = [r for r in rows if r["query_id"] not in short_ids] + \
+            exact.select("query_id", "pos", F.col("item_id").alias("point_id"), "similarity").collect()
+    return spark.createDataFrame(rows, best.schema)
 
 
 # --------------------------------------------------------------------------
