@@ -54,7 +54,10 @@ def running_word_count_stream(spark: SparkSession, landing: str, output: str, ch
 
     Writes ``<output>/lines`` (text) and ``<output>/rows`` (event_id, word,
     running_count, line) per micro-batch. The per-word totals live in the
-    state store, so a restart continues the counts.
+    state store, so a restart continues the counts. Within a micro-batch a
+    word's events are counted in (ingest_ts, event_id) order and after all
+    earlier micro-batches, which is the ingestion order when arrival batches
+    land in time order.
     """
     events = _first_deliveries(landing_stream(spark, landing, "word_events"))
     running = (events.select("event_id", "word", "ingest_ts")
