@@ -140,7 +140,7 @@ def _session_conf(spark, settings: dict):
 def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
                    tol: float = 0.001, max_rounds: int = 200,
                    num_partitions: int | None = None, hot_degree: int = 1_000_000,
-                   hot_splits: int = 64) -> DataFrame:
+                   hot_splits: int = 64, rows_per_partition: int = 1_000_000) -> DataFrame:
     """PageRank by delta propagation, ranks scaled to sum to the vertex count.
 
     Every vertex starts with ``rank = delta = reset``. Each round, every
@@ -168,15 +168,20 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
 
     The loop runs with static planning (adaptive execution off) because an
     adaptive plan does not report its output partitioning to a checkpoint,
-    which would make every round re-shuffle the state.
+    which would make every round re-shuffle the state. Instead of adaptive
+    coalescing, the partition count is sized once from the data: one
+    partition per ``rows_per_partition`` distinct edges, at most the
+    session's shuffle partitions (unless ``num_partitions`` is given).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    n_parts = num_partitions or shuffle_partitions(spark)
     started = time.perf_counter()
-    # Distinct pairs feed the hot-source scan, the edge table and the initial
-    # state, so they are computed once.
+    # Distinct pairs feed the sizing, the hot-source scan, the edge table and
+    # the initial state, so they are computed once.
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m")).persist()
+    n_pairs = pairs.count()
+    n_parts = num_partitions or max(1, min(shuffle_partitions(spark),
+                                           -(-n_pairs // rows_per_partition)))
     outdeg = pairs.groupBy("src").agg(F.sum("_m").alias("outdeg"), F.count(F.lit(1)).alias("_fanout"))
     hot_limit = 100_000
     hot = [r["src"] for r in outdeg.where(F.col("_fanout") > hot_degree)
