@@ -115,3 +115,16 @@ def test_top_words_stream_job_end_of_input(spark, small_root, scratch):
     got = sorted((r["window_start"], r["report"]) for r in read_outputs(spark, f"{out}/reports").collect())
     want = sorted((r["window_start"], r["report"]) for r in words.top_words_per_second(spark, root).collect())
     assert got == want
+
+
+def test_compact_upsert_log(spark, scratch):
+    from tributary.jobs import compact_table
+    from tributary.streaming.upserts import write_changes
+    # Made-up versions of two keys written by three micro-batches.
+    log = f"{scratch}/log"
+    write_changes(spark.createDataFrame([("a", 1), ("b", 1)], "word string, total bigint"), log, 0)
+    write_changes(spark.createDataFrame([("a", 3)], "word string, total bigint"), log, 1)
+    write_changes(spark.createDataFrame([("b", 2)], "word string, total bigint"), log, 2)
+    assert compact_table.main(["--input", log, "--output", f"{scratch}/table", "--keys", "word"]) == 0
+    got = {r["word"]: r["total"] for r in spark.read.parquet(f"{scratch}/table").collect()}
+    assert got == {"a": 3, "b": 2}
