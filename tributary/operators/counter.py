@@ -40,14 +40,21 @@ def replayed_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks repeating a (source_id, seq) position already emitted by an
     earlier tick (lower ts, then lower tick_id), with that first tick.
 
-    Partitioned by (source_id, seq): each group holds one position's
-    emissions, a handful of rows, so no task sees a whole source.
+    The first tick of each position is a partially aggregated ``min`` over
+    (ts, tick_id), joined back to the ticks; a position emitted a huge
+    number of times is therefore never sorted in one task, and adaptive
+    execution splits its side of the join.
     """
-    w = Window.partitionBy("source_id", "seq").orderBy("ts", "tick_id")
+    return _replays(ticks).select("tick_id", "source_id", "seq", "first_tick_id")
+
+
+def _replays(ticks: DataFrame) -> DataFrame:
+    firsts = (ticks.groupBy("source_id", "seq")
+                   .agg(F.min(F.struct("ts", "tick_id")).alias("_first"))
+                   .select("source_id", "seq", F.col("_first.tick_id").alias("first_tick_id")))
     return (ticks.select("tick_id", "source_id", "seq", "ts")
-                 .withColumn("first_tick_id", F.first("tick_id").over(w))
-                 .where(F.col("tick_id") != F.col("first_tick_id"))
-                 .select("tick_id", "source_id", "seq", "first_tick_id"))
+                 .join(firsts, ["source_id", "seq"])
+                 .where(F.col("tick_id") != F.col("first_tick_id")))
 
 
 def off_cycle(ticks: DataFrame) -> DataFrame:
@@ -109,11 +116,10 @@ def restart_runs(ticks: DataFrame) -> DataFrame:
     constant along a run. That count is a two-level prefix sum, so a source
     with a very long history is not one task.
     """
-    per_position = (ticks.groupBy("source_id", "seq")
-                         .agg(F.count(F.lit(1)).alias("emissions"),
-                              F.try_element_at(F.sort_array(F.collect_list("ts")), F.lit(2)).alias("replayed_at"))
-                         .where(F.col("emissions") > 1)
-                         .withColumn("_one", F.lit(1)))
+    per_position = (_replays(ticks).groupBy("source_id", "seq")
+                           .agg((F.count(F.lit(1)) + 1).alias("emissions"),
+                                F.min("ts").alias("replayed_at"))
+                           .withColumn("_one", F.lit(1)))
     ranked = prefix_sum_before(per_position, "source_id", "seq", "_one", "_below")
     return (ranked.groupBy("source_id", (F.col("seq") - F.col("_below")).alias("_island"))
                   .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
