@@ -25,8 +25,3 @@ def add_seconds(ts: Column, seconds: int) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, as a double with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
-
-
-def bucket_index(ts: Column, seconds: int) -> Column:
-    """Integer index of the ``seconds``-wide bucket holding ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000)).cast("bigint")

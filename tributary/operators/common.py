@@ -58,7 +58,7 @@ def prefix_sum_before(df: DataFrame, key: str, order_col: str, value_col: str, o
 
 
 def running_count(df: DataFrame, key: str, bucket: Column, order_cols: Sequence[Column],
-                  out_col: str = "running_count") -> DataFrame:
+                  out_col: str = "running_count", block: int = 4096) -> DataFrame:
     """Per ``key``, the 1-based position of each row in ``order_cols`` order.
 
     A plain window partitioned by ``key`` would put a hot key on one task.
@@ -68,14 +68,15 @@ def running_count(df: DataFrame, key: str, bucket: Column, order_cols: Sequence[
 
     1. count rows per ``(key, bucket)`` - a partially aggregated shuffle;
     2. turn those counts into offsets, the key's rows in earlier buckets
-       (:func:`prefix_sum_before`, itself split into blocks of buckets);
+       (:func:`prefix_sum_before`, itself split into blocks of ``block``
+       consecutive bucket values);
     3. number rows within ``(key, bucket)`` and add the bucket's offset.
 
     The largest task holds one key's rows of one bucket, not all of them.
     """
     with_bucket = df.withColumn("_bucket", bucket)
     per_bucket = with_bucket.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = prefix_sum_before(per_bucket, key, "_bucket", "_n", "_offset").drop("_n")
+    offsets = prefix_sum_before(per_bucket, key, "_bucket", "_n", "_offset", block).drop("_n")
     local = with_bucket.withColumn(
         "_local", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order_cols)))
     return (local.join(offsets, [key, "_bucket"])

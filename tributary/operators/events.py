@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.time import add_seconds, bucket_index, floor_to, seconds_between
+from tributary.functions.time import add_seconds, floor_to, seconds_between
 from tributary.operators.common import (expand_counts, prefix_max_before, running_count, top_k,
                                         top_k_per_group)
 
@@ -83,17 +83,20 @@ def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
                                             F.lit("repeat").alias("reason")))
 
 
-def running_word_counts(events: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+def running_word_counts(events: DataFrame, bucket_millis: int = 1,
+                        block: int = 1 << 20) -> DataFrame:
     """Per counted event, the number of its word's counted events up to and
     including it, in (ingest_ts, event_id) order.
 
-    Hot words are split into ``bucket_seconds`` buckets of ingest time (see
-    :func:`running_count`). Columns: event_id, word, running_count.
+    Hot words are split into ``bucket_millis`` buckets of ingest time, and
+    the offsets of earlier buckets are summed in blocks of ``block`` buckets
+    (about 17 minutes of milliseconds), see :func:`running_count`. A burst of
+    one word within a second is therefore spread over a thousand buckets.
+    Columns: event_id, word, running_count.
     """
-    ranked = running_count(
-        events.select("event_id", "word", "ingest_ts"), "word",
-        bucket_index(F.col("ingest_ts"), bucket_seconds),
-        [F.col("ingest_ts"), F.col("event_id")])
+    bucket = F.floor(F.unix_micros("ingest_ts") / F.lit(bucket_millis * 1000)).cast("bigint")
+    ranked = running_count(events.select("event_id", "word", "ingest_ts"), "word", bucket,
+                           [F.col("ingest_ts"), F.col("event_id")], block=block)
     return ranked.select("event_id", "word", "running_count")
 
 
