@@ -54,6 +54,14 @@ def unknown_lookup_words(spark: SparkSession, root: str) -> DataFrame:
         .select("lookup_id", "word")
 
 
+VECTORS_SCHEMA = "word string, vector array<double>"
+SYNONYMS_SCHEMA = "lookup_id bigint, word string, pos int, synonym string, similarity double"
+
+
+def _has_vocabulary(spark: SparkSession, root: str) -> bool:
+    return not corpus_vocabulary(spark, root).isEmpty()
+
+
 def _train(spark: SparkSession, root: str):
     """Fit the skip-gram model on the tokenised corpus."""
     sentences = cp.tokenize(_lines(spark, root))
@@ -62,13 +70,19 @@ def _train(spark: SparkSession, root: str):
 
 
 def word_vectors_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Train word vectors; one row per vocabulary word: word, vector."""
+    """Train word vectors; one row per vocabulary word: word, vector (no rows
+    when no token reaches the minimum count)."""
+    if not _has_vocabulary(spark, root):
+        return spark.createDataFrame([], VECTORS_SCHEMA)
     return cp.vector_table(_train(spark, root))
 
 
 def similar_words_from(spark: SparkSession, root: str, vectors_path: str) -> DataFrame:
     """Train, save the vectors at ``vectors_path``, and list the five nearest
     vocabulary words of every known lookup word from the saved vectors."""
+    if not _has_vocabulary(spark, root):
+        spark.createDataFrame([], VECTORS_SCHEMA).write.parquet(vectors_path)
+        return spark.createDataFrame([], SYNONYMS_SCHEMA)
     vectors = cp.save_vectors(_train(spark, root), vectors_path)
     return cp.lookup_synonyms(vectors, read_table(spark, root, "lookup_words"))
 
@@ -83,6 +97,9 @@ def all_synonyms_from(spark: SparkSession, root: str, vectors_path: str) -> Data
     """Train, save the vectors at ``vectors_path``, and list the five nearest
     other words of every vocabulary word from the saved vectors. Query
     vectors are shipped to the tasks in bounded chunks."""
+    if not _has_vocabulary(spark, root):
+        spark.createDataFrame([], VECTORS_SCHEMA).write.parquet(vectors_path)
+        return spark.createDataFrame([], "word string, pos int, synonym string, similarity double")
     vectors = cp.save_vectors(_train(spark, root), vectors_path)
     words = [r["word"] for r in vectors.select("word").collect()]
     return cp.nearest_words(vectors, words, SYNONYMS)

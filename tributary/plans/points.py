@@ -40,9 +40,16 @@ def _fit(valid: DataFrame):
     return model, pt.model_centers(model)
 
 
+CENTROIDS_SCHEMA = "cluster int, centroid array<double>, size bigint, sse double"
+LABELS_SCHEMA = "point_id bigint, features array<double>, prediction int"
+
+
 def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:
-    """Centroids of the two-cluster k-means fit, with sizes and SSE."""
+    """Centroids of the two-cluster k-means fit, with sizes and SSE (no rows
+    when there is no valid point)."""
     valid = _valid(spark, root)
+    if valid.isEmpty():
+        return spark.createDataFrame([], CENTROIDS_SCHEMA)
     _, centers = _fit(valid)
     return pt.cluster_stats(pt.assign(valid, centers), DIM)
 
@@ -50,6 +57,8 @@ def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:
 def cluster_points(spark: SparkSession, root: str) -> DataFrame:
     """Every valid point labelled with its k-means cluster."""
     valid = _valid(spark, root)
+    if valid.isEmpty():
+        return spark.createDataFrame([], LABELS_SCHEMA)
     _, centers = _fit(valid)
     return pt.assign(valid, centers).select("point_id", "features", "prediction")
 
@@ -63,6 +72,8 @@ def kmeans_assign_fixed_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Label each valid point with the nearer of the two lowest-id points."""
     valid = _valid(spark, root)
     centers = [list(r["features"]) for r in _first_valid(valid, 2)]
+    if not centers:
+        return spark.createDataFrame([], "point_id bigint, prediction int, distance double")
     return (pt.assign(valid, centers)
               .select("point_id", "prediction", F.sqrt("sq_distance").alias("distance")))
 
@@ -71,6 +82,8 @@ def cluster_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """``Vector: [x, y, ...]<TAB>Cluster ID: <n>`` for each labelled point."""
     valid = _valid(spark, root)
     centers = [list(r["features"]) for r in _first_valid(valid, 2)]
+    if not centers:
+        return spark.createDataFrame([], "point_id bigint, line string")
     return report_lines(pt.assign(valid, centers))
 
 
