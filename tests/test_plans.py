@@ -45,3 +45,20 @@ def test_counts_aggregate_map_side_without_python(spark, small_root, static_plan
         plan = _plan(df)
         assert "partial_count" in plan or "partial_sum" in plan
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_pagerank_round_shuffles_only_messages(spark, small_root, monkeypatch):
+    import tributary.operators.graph as g
+    plans = []
+    original = g._cut_lineage_counting
+
+    def capture(df, predicate):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return original(df, predicate)
+
+    monkeypatch.setattr(g, "_cut_lineage_counting", capture)
+    gplan.pagerank_full_graph(spark, small_root).collect()
+    round_plan = plans[1]
+    assert round_plan.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning(dst" in round_plan
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

@@ -170,8 +170,9 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     adaptive plan does not report its output partitioning to a checkpoint,
     which would make every round re-shuffle the state. Instead of adaptive
     coalescing, the partition count is sized once from the data: one
-    partition per ``rows_per_partition`` distinct edges, at most the
-    session's shuffle partitions (unless ``num_partitions`` is given).
+    partition per ``rows_per_partition`` distinct edges, at least two and at
+    most the session's shuffle partitions (unless ``num_partitions`` is
+    given).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -180,8 +181,10 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     # the initial state, so they are computed once.
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m")).persist()
     n_pairs = pairs.count()
-    n_parts = num_partitions or max(1, min(shuffle_partitions(spark),
-                                           -(-n_pairs // rows_per_partition)))
+    # At least two partitions: with one, Spark plans the state as a single
+    # partition that does not line up with the hash-partitioned messages.
+    most = max(2, shuffle_partitions(spark))
+    n_parts = num_partitions or min(most, max(2, -(-n_pairs // rows_per_partition)))
     outdeg = pairs.groupBy("src").agg(F.sum("_m").alias("outdeg"), F.count(F.lit(1)).alias("_fanout"))
     hot_limit = 100_000
     hot = [r["src"] for r in outdeg.where(F.col("_fanout") > hot_degree)
