@@ -30,6 +30,7 @@ CASES = [
     (w.window_word_lists, w.WINDOW_WORD_LISTS_SQL),
     (w.write_word_lines, w.WRITE_WORD_LINES_SQL),
     (w.word_spelling_variants, w.WORD_SPELLING_VARIANTS_SQL),
+    (w.arrival_batch_report, w.ARRIVAL_BATCH_REPORT_SQL),
 ]
 
 

@@ -193,6 +193,31 @@ def word_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
                         .where(F.col("spellings") > 1))
 
 
+def arrival_batch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival batch: deliveries, deliveries without a word, first
+    deliveries of events, repeats, the watermark in force before the batch
+    and how many first deliveries it drops as late. What each micro-batch
+    of the streaming jobs receives and discards."""
+    deliveries = _deliveries(spark, root)
+    per_batch = deliveries.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count(F.when(F.col("word").isNull(), 1)).alias("null_words"))
+    events = ev.counted_events(deliveries, ("word", "ts", "batch_id"))
+    firsts = events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("first_deliveries"))
+    _, dropped = ev.split_late_events(deliveries, events, 1, 1)
+    late = dropped.groupBy("batch_id").agg(F.count(F.lit(1)).alias("late_first_deliveries"))
+    zero = F.lit(0).cast("bigint")
+    return (per_batch.join(firsts, "batch_id", "left")
+                     .join(ev.batch_watermarks(deliveries, 1), "batch_id", "left")
+                     .join(late, "batch_id", "left")
+                     .select("batch_id", "deliveries", "null_words",
+                             F.coalesce("first_deliveries", zero).alias("first_deliveries"),
+                             (F.col("deliveries") - F.col("null_words")
+                              - F.coalesce("first_deliveries", zero)).alias("repeats"),
+                             "watermark",
+                             F.coalesce("late_first_deliveries", zero).alias("late_first_deliveries")))
+
+
 def generate_random_words(spark: SparkSession, root: str) -> DataFrame:
     """Seeded three-letter words, one per row of the word stream."""
     n = _deliveries(spark, root).count()
@@ -407,3 +432,17 @@ SELECT lower(regexp_replace(word, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$
 FROM counted GROUP BY 1 HAVING count(DISTINCT word) > 1
 """
 
+ARRIVAL_BATCH_REPORT_SQL = f"""
+WITH {EVENT_TIME_SPLIT_CTE},
+per_batch AS (
+    SELECT batch_id, count(*) AS deliveries, count(*) FILTER (WHERE word IS NULL) AS null_words
+    FROM word_events GROUP BY batch_id),
+firsts AS (SELECT batch_id, count(*) AS first_deliveries FROM counted GROUP BY batch_id),
+late AS (SELECT batch_id, count(*) AS late_first_deliveries FROM timed WHERE late GROUP BY batch_id)
+SELECT p.batch_id, p.deliveries, p.null_words, coalesce(f.first_deliveries, 0) AS first_deliveries,
+       p.deliveries - p.null_words - coalesce(f.first_deliveries, 0) AS repeats,
+       m.watermark, coalesce(l.late_first_deliveries, 0) AS late_first_deliveries
+FROM per_batch p LEFT JOIN firsts f USING (batch_id) LEFT JOIN marks m USING (batch_id)
+LEFT JOIN late l USING (batch_id)
+"""
+
