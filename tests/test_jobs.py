@@ -128,3 +128,30 @@ def test_compact_upsert_log(spark, scratch):
     assert compact_table.main(["--input", log, "--output", f"{scratch}/table", "--keys", "word"]) == 0
     got = {r["word"]: r["total"] for r in spark.read.parquet(f"{scratch}/table").collect()}
     assert got == {"a": 3, "b": 2}
+
+
+def test_ingest_job_then_compaction_equals_batch_table(spark, small_root, scratch):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from tests.helpers import write_table
+    from tributary.jobs import compact_table, ingest_word_events
+    from tributary.plans import words
+    table = pq.read_table(f"{small_root}/word_events.parquet")
+    batches = sorted(set(table.column("batch_id").to_pylist()))[:10]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    parts = [table.filter(pc.equal(table.column("batch_id"), b)) for b in batches]
+    for i, part in enumerate(parts):
+        path = f"{landing}/part-{i:04d}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (3_000_000 + i, 3_000_000 + i))
+    root = f"{scratch}/tables"
+    write_table(root, "word_events", pa.concat_tables(parts).to_pydict(), schema=table.schema)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    assert ingest_word_events.main(["--input", landing, "--output", out, "--checkpoint", ckpt]) == 0
+    assert compact_table.main(["--input", f"{out}/events", "--output", f"{scratch}/clean",
+                               "--keys", "event_id"]) == 0
+    cols = ["event_id", "source_id", "ts", "word", "ingest_ts", "batch_id", "deliveries"]
+    got = sorted(tuple(r[c] for c in cols) for r in spark.read.parquet(f"{scratch}/clean").collect())
+    want = sorted(tuple(r[c] for c in cols) for r in words.ingest_word_events(spark, root).collect())
+    assert got == want
