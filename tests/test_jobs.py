@@ -155,3 +155,34 @@ def test_ingest_job_then_compaction_equals_batch_table(spark, small_root, scratc
     got = sorted(tuple(r[c] for c in cols) for r in spark.read.parquet(f"{scratch}/clean").collect())
     want = sorted(tuple(r[c] for c in cols) for r in words.ingest_word_events(spark, root).collect())
     assert got == want
+
+
+def test_event_time_jobs_match_batch(spark, small_root, scratch):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from tests.helpers import write_table
+    from tributary.jobs import event_time_top_words, late_events
+    from tributary.plans import words
+    from tributary.streaming.common import read_outputs
+    table = pq.read_table(f"{small_root}/word_events.parquet")
+    batches = sorted(set(table.column("batch_id").to_pylist()))[:16]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    parts = [table.filter(pc.equal(table.column("batch_id"), b)) for b in batches]
+    for i, part in enumerate(parts):
+        path = f"{landing}/part-{i:04d}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (4_000_000 + i, 4_000_000 + i))
+    root = f"{scratch}/tables"
+    write_table(root, "word_events", pa.concat_tables(parts).to_pydict(), schema=table.schema)
+    assert event_time_top_words.main(["--input", landing, "--output", f"{scratch}/tw",
+                                      "--checkpoint", f"{scratch}/ck1", "--end-of-input"]) == 0
+    assert late_events.main(["--input", landing, "--output", f"{scratch}/late",
+                             "--checkpoint", f"{scratch}/ck2"]) == 0
+    got = sorted((r["window_start"], r["report"]) for r in read_outputs(spark, f"{scratch}/tw/reports").collect())
+    want = sorted((r["window_start"], r["report"])
+                  for r in words.top_words_per_second_event_time(spark, root).collect())
+    assert got == want
+    got_late = sorted(r["event_id"] for r in read_outputs(spark, f"{scratch}/late/late").collect())
+    want_late = sorted(r["event_id"] for r in words.late_dropped_events(spark, root).collect())
+    assert got_late == want_late
