@@ -186,3 +186,28 @@ def test_event_time_jobs_match_batch(spark, small_root, scratch):
     got_late = sorted(r["event_id"] for r in read_outputs(spark, f"{scratch}/late/late").collect())
     want_late = sorted(r["event_id"] for r in words.late_dropped_events(spark, root).collect())
     assert got_late == want_late
+
+
+def test_running_word_count_job_restart(spark, small_root, scratch):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from tests.helpers import write_table
+    from tributary.jobs import running_word_count
+    from tributary.plans import words
+    table = pq.read_table(f"{small_root}/word_events.parquet")
+    batches = sorted(set(table.column("batch_id").to_pylist()))[:20]
+    parts = [table.filter(pc.equal(table.column("batch_id"), b)) for b in batches]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    args = ["--input", landing, "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/ck"]
+    for start, stop in [(0, 8), (8, 20)]:
+        for i in range(start, stop):
+            path = f"{landing}/part-{i:04d}.parquet"
+            pq.write_table(parts[i], path)
+            os.utime(path, (5_000_000 + i, 5_000_000 + i))
+        assert running_word_count.main(args) == 0
+    root = f"{scratch}/tables"
+    write_table(root, "word_events", pa.concat_tables(parts).to_pydict(), schema=table.schema)
+    got = sorted(r["value"] for r in spark.read.text(f"{scratch}/out/lines").collect())
+    want = sorted(r["line"] for r in words.running_word_count_report(spark, root).collect())
+    assert got == want and got

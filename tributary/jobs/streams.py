@@ -16,7 +16,7 @@ def run_stream(doc: str, app: str, start, flush=None, argv=None) -> int:
                        help="the landing folder is complete: emit windows still open at the end")
     args = p.parse_args(argv)
     spark = session(args, app)
-    query = start(spark, args.input, args.output, args.checkpoint, not args.continuous)
+    query = start(spark, args.input, args.output, args.checkpoint, available_now=not args.continuous)
     if args.continuous:
         log.info("streaming %s until stopped", app)
     query.awaitTermination()
