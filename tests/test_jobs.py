@@ -211,3 +211,36 @@ def test_running_word_count_job_restart(spark, small_root, scratch):
     got = sorted(r["value"] for r in spark.read.text(f"{scratch}/out/lines").collect())
     want = sorted(r["line"] for r in words.running_word_count_report(spark, root).collect())
     assert got == want and got
+
+
+def test_word_totals_and_null_quarantine_jobs(spark, small_root, scratch):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from pyspark.sql import functions as F
+    from tests.helpers import write_table
+    from tributary.jobs import quarantine_null_words, word_totals
+    from tributary.plans import words
+    from tributary.streaming.common import read_outputs
+    from tributary.streaming.upserts import current_table
+    table = pq.read_table(f"{small_root}/word_events.parquet")
+    batches = sorted(set(table.column("batch_id").to_pylist()))[:30]
+    parts = [table.filter(pc.equal(table.column("batch_id"), b)) for b in batches]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i, part in enumerate(parts):
+        path = f"{landing}/part-{i:04d}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (6_000_000 + i, 6_000_000 + i))
+    root = f"{scratch}/tables"
+    write_table(root, "word_events", pa.concat_tables(parts).to_pydict(), schema=table.schema)
+    assert word_totals.main(["--input", landing, "--output", f"{scratch}/wt",
+                             "--checkpoint", f"{scratch}/ck1"]) == 0
+    assert quarantine_null_words.main(["--input", landing, "--output", f"{scratch}/q",
+                                       "--checkpoint", f"{scratch}/ck2"]) == 0
+    got = sorted(tuple(r) for r in current_table(spark, f"{scratch}/wt/totals", ["word"])
+                 .select("word", "total", "last_event_id").collect())
+    want = sorted(tuple(r) for r in words.latest_word_totals(spark, root)
+                  .select("word", "total", "last_event_id").collect())
+    assert got == want
+    nulls = read_outputs(spark, f"{scratch}/q/quarantine").count()
+    assert nulls == words.quarantine_word_events(spark, root).where(F.col("reason") == "null_word").count()
