@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
 # skew-join splitting, and no web UI.
@@ -79,6 +79,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/tributary-scratch/{name}-{uuid.uuid4().hex}"
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and
+    read it back, so that later steps neither recompute it nor depend on the
+    executors that made it."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))
 
