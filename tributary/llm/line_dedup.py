@@ -8,8 +8,9 @@ key shared by very many lines costs no more than a count. Hashes may collide,
 so each pair is verified on its words before a line goes.
 
 Two lines within one edit also have their first or their last words in common.
-That cheap test, made on hashes alone, comes first, and only lines that pass it
-are read again and expand into a neighbourhood.
+That cheap test, made on hashes alone, comes first. Lines that pass are read
+again and must agree with another outside some eighth of their length. Only
+what is left expands into a neighbourhood. Neither test loses a pair.
 
 Everything is DataFrame operations.
 """
@@ -23,20 +24,22 @@ from tributary.session import save_table
 
 #: Shorter lines only match exactly: one word of five is a fifth of the line.
 MIN_WORDS = 5
+BITMAP = 1 << 24
 
 
-def _half_keys(line: Column) -> Column:
-    """Hashes of the first and last h words, h being the power of two between a
-    quarter and half of the line's length. A line of exactly 2h words may have
-    a partner one word shorter, so it also gives the keys of the next lower h."""
-    words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    power = F.floor(F.log2(words.cast("double")) + 1e-9).cast("int")
-    half = F.pow(F.lit(2.0), power - 1).cast("int")
-    cut = lambda h: F.call_function("substring_index", line, F.lit(" "), h)
+def _with_half_keys(lines: DataFrame) -> DataFrame:
+    """Adds ``halves``, hashes of the first and last h words of ``line``, h being
+    the power of two between a quarter and half of its length. A line of
+    exactly 2h words may have a partner one word shorter, so it also gives the
+    keys of the next lower h."""
+    cut = lambda h: F.call_function("substring_index", F.col("line"), F.lit(" "), h)
     ends = lambda h: [F.xxhash64(h, F.lit(0), cut(h)), F.xxhash64(h, F.lit(1), cut(-h))]
-    exact = F.pow(F.lit(2.0), power).cast("int") == words
-    lower = F.greatest(F.floor(half / 2), F.lit(1)).cast("int")
-    return F.when(words >= MIN_WORDS, F.when(exact, F.array(*ends(half), *ends(lower))).otherwise(F.array(*ends(half))))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    half = F.pow(F.lit(2.0), F.length(F.bin(F.col("words").cast("long"))) - 2).cast("int")
+    lower = F.greatest(F.floor(F.col("half") / 2), F.lit(1)).cast("int")
+    return (lines.withColumn("words", spaces + 1).withColumn("half", F.when(F.col("words") >= MIN_WORDS, half))
+                 .withColumn("halves", F.when(F.col("half") * 2 == F.col("words"), F.array(*ends(F.col("half")), *ends(lower)))
+                             .when(F.col("half").isNotNull(), F.array(*ends(F.col("half"))))))
 
 
 def _low(h: Column) -> Column:
@@ -47,35 +50,36 @@ def _high(h: Column) -> Column:
     return F.shiftrightunsigned(h, 32)
 
 
-def _around(words: str) -> Column:
-    return F.concat(F.array(F.lit("")), F.col(words), F.array(F.lit("")))
-
-
-def _total(words: str) -> Column:
-    """Sums of the lower and upper halves of the hashes of all neighbouring words."""
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words)), lambda i: F.xxhash64(F.get(_around(words), i), F.get(_around(words), i + 1)))
+def _with_totals(lines: DataFrame) -> DataFrame:
+    """Adds each word of ``words`` with its neighbours, and the sums of the lower
+    and upper halves of the hashes of all pairs of neighbours."""
+    n, edge = F.size("words"), F.array(F.lit(""))
+    before = F.concat(edge, F.slice("words", F.lit(1), n - 1))
+    after = F.concat(F.slice("words", F.lit(2), n - 1), edge)
+    hashes = F.zip_with(F.concat(edge, "words"), F.concat("words", edge), lambda a, b: F.xxhash64(a, b))
     add = lambda half: F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + half(h))
-    return F.struct(add(_low).alias("low"), add(_high).alias("high"))
+    return lines.select("*", F.arrays_zip(before.alias("a"), F.col("words").alias("w"), after.alias("b")).alias("around"),
+                        add(_low).alias("low"), add(_high).alias("high"))
 
 
-def _neighbourhood(words: str, total: str) -> Column:
+def _neighbourhood() -> Column:
     """(form, key) of the line itself (0), less each word (1) and with each word
     blanked (2).
 
     A key hashes the number of words and the two totals, so one change costs a
     few additions whatever the length of the line.
     """
-    n, blank = F.size(words), F.lit(" ")
-    low, high = F.col(total)["low"], F.col(total)["high"]
+    n, blank = F.size("words"), F.lit(" ")
     key = lambda form, size, lows, highs: F.struct(F.lit(form).alias("form"), F.xxhash64(size, lows, highs).alias("key"))
 
-    def changed(w: Column, i: Column) -> Column:
-        before, after = F.get(_around(words), i), F.get(_around(words), i + 2)
-        out, joined, holes = [F.xxhash64(before, w), F.xxhash64(w, after)], [F.xxhash64(before, after)], [F.xxhash64(before, blank), F.xxhash64(blank, after)]
-        sums = lambda put: [whole - sum(map(half, out), F.lit(0)) + sum(map(half, put), F.lit(0)) for whole, half in ((low, _low), (high, _high))]
+    def changed(x: Column) -> Column:
+        a, w, b = x["a"], x["w"], x["b"]
+        out, joined, holes = [F.xxhash64(a, w), F.xxhash64(w, b)], [F.xxhash64(a, b)], [F.xxhash64(a, blank), F.xxhash64(blank, b)]
+        sums = lambda put: [F.col(whole) - sum(map(half, out), F.lit(0)) + sum(map(half, put), F.lit(0))
+                            for whole, half in (("low", _low), ("high", _high))]
         return F.array(key(1, n - 1, *sums(joined)), key(2, -n, *sums(holes)))
 
-    return F.concat(F.array(key(0, n, low, high)), F.flatten(F.transform(words, changed)))
+    return F.concat(F.array(key(0, n, F.col("low"), F.col("high"))), F.flatten(F.transform("around", changed)))
 
 
 def within_one_edit(a: Column, b: Column) -> Column:
@@ -89,24 +93,66 @@ def within_one_edit(a: Column, b: Column) -> Column:
         (F.size(long) == n + 1) & (tail(short, at) == tail(long, at + 1)))
 
 
+def _maybe_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` may be among ``keys``: all that are, and some others.
+
+    ``keys`` become a bitmap of ``BITMAP`` bits, at most 2^18 rows of 64, which
+    is small enough to broadcast whatever their number. This only spares the
+    shuffle after it rows that would find no partner there.
+    """
+    word, bit = (lambda k: F.floor(F.pmod(k, F.lit(BITMAP)) / 64)), (lambda k: F.pmod(k, F.lit(64)).cast("int"))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col(key)))
+    bitmap = keys.groupBy(word(F.col(key)).alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    return (rows.join(F.broadcast(bitmap), word(F.col(key)) == F.col("_word"))
+                .where(F.getbit("_bits", bit(F.col(key))) == 1).drop("_word", "_bits"))
+
+
+def _window_keys() -> Column:
+    """Hashes of the line less one eighth of it, for every eighth.
+
+    Lines within one edit agree outside the eighth that holds the edit. The
+    longer of two lines may have a word more, so each line also gives the keys
+    that it would share with one a word shorter.
+    """
+    def key(m: Column, i: int) -> Column:
+        part = F.ceil(m / 8).cast("int")
+        cut = lambda n: F.call_function("substring_index", F.col("line"), F.lit(" "), n)
+        return F.xxhash64(m, F.lit(i), cut(F.least(i * part, m)), cut(-F.greatest(m - (i + 1) * part, F.lit(0))))
+
+    return F.array(*[key(F.size("words") - less, i) for less in (0, 1) for i in range(8)])
+
+
+def _shared(rows: DataFrame, keys: Column) -> DataFrame:
+    """``line_key`` of the rows that share one of their ``keys`` with another line."""
+    each = rows.select("line_key", F.explode(keys).alias("part"))
+    both = save_table(each.groupBy("part").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a != b")
+                          .select("part"), "shared-keys")
+    return _maybe_in(each, both, "part").join(both, "part", "left_semi").select("line_key").distinct()
+
+
 def _near_copies(lines: DataFrame, firsts: DataFrame, source: DataFrame) -> DataFrame:
     """``line_key`` of every line within one edit of an earlier one."""
-    halves = lines.where("halves is not null").select("line_key", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a != b")
-    wanted = halves.join(shared, "half", "left_semi").select("line_key").distinct()
+    wanted = save_table(_shared(lines.where("halves is not null"), F.col("halves")), "lines-with-shared-halves")
     texts = source.select(F.explode(F.split("text", "\n")).alias("line")).select(F.xxhash64("line").alias("line_key"), "line")
-    texts = texts.groupBy("line_key").agg(F.any_value("line").alias("line")).join(wanted, "line_key", "left_semi")
-    texts = save_table(texts.join(firsts.select("line_key", "first"), "line_key"), "near-lines")
-    forms = (texts.select("line_key", "first", F.split("line", " ").alias("words")).withColumn("total", _total("words"))
-                  .select("line_key", "first", F.explode(_neighbourhood("words", "total")).alias("k")).select("line_key", "first", "k.*"))
-    forms = save_table(forms.distinct(), "line-neighbourhoods")
+    texts = _maybe_in(texts, wanted, "line_key").groupBy("line_key").agg(F.any_value("line").alias("line"))
+    texts = texts.join(wanted, "line_key", "left_semi").select("line_key", "line", F.split("line", " ").alias("words"))
+    texts = save_table(texts, "lines-to-compare")
+    texts = (texts.join(_shared(texts, _window_keys()), "line_key", "left_semi").drop("line")
+                  .join(firsts.select("line_key", "first"), "line_key"))
+    # Written first, so that what the neighbourhood refers to is read, not computed again for every word.
+    texts = save_table(_with_totals(texts), "near-lines")
+    forms = save_table(texts.select("line_key", F.explode(_neighbourhood()).alias("k")).select("line_key", "k.*"), "line-neighbourhoods")
+    shared = forms.groupBy("key").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a != b").select("key")
+    shared = save_table(shared, "shared-neighbours")
+    forms = (_maybe_in(forms, shared, "key").join(shared, "key", "left_semi").distinct()
+             .join(texts.select("line_key", "first"), "line_key"))
+    forms = save_table(forms, "neighbours")
     who = F.struct("first", "line_key")
-    earliest = forms.groupBy("key").agg(*[F.min(F.when(F.col("form") == i, who)).alias(f"e{i}") for i in range(3)],
-                                        F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a != b")
+    earliest = forms.groupBy("key").agg(*[F.min(F.when(F.col("form") == i, who)).alias(f"e{i}") for i in range(3)])
     partner = F.when(F.col("form") == 0, F.col("e1")).when(F.col("form") == 1, F.col("e0")).otherwise(F.col("e2"))
     pairs = (forms.join(earliest, "key").withColumn("partner", partner).where("partner.first < first")
                   .select("line_key", F.col("partner.line_key").alias("earlier")).distinct())
-    words = lambda key, name: texts.select(F.col("line_key").alias(key), F.split("line", " ").alias(name))
+    words = lambda key, name: texts.select(F.col("line_key").alias(key), F.col("words").alias(name))
     return (pairs.join(words("line_key", "x"), "line_key").join(words("earlier", "y"), "earlier")
                  .where(within_one_edit(F.col("x"), F.col("y"))).select("line_key").distinct())
 
@@ -122,21 +168,23 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rem
     as one document and get the same text. A null text stays null.
     """
     source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key")).where("text is not null")
-    lines = source.select("id", "text_key", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.col("line").rlike(r"\S"))
+    lines = source.select("id", "text_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = _with_half_keys(lines.where(F.ltrim("line", F.lit(" \t\r\x0b\x0c")) != ""))
     lines = save_table(lines.select(F.struct(F.col("id").isNull().alias("absent"), "id", "text_key", "place").alias("at"),
-                                    F.xxhash64("line").alias("line_key"), _half_keys(F.col("line")).alias("halves")), "lines")
+                                    F.xxhash64("line").alias("line_key"), "halves"), "lines")
     firsts = save_table(lines.groupBy("line_key").agg(F.min("at").alias("first"), F.max("at").alias("last")), "first-lines")
     near = _near_copies(lines, firsts, source).withColumn("near", F.lit(True))
     repeated = firsts.join(near, "line_key", "left").where("near or first != last").select("line_key", "first", "near")
-    gone = (lines.select("at", "line_key").join(repeated, "line_key").where("near or at != first")
+    repeated = save_table(repeated, "repeated-keys")
+    gone = (_maybe_in(lines.select("at", "line_key"), repeated, "line_key").join(repeated, "line_key").where("near or at != first")
                  .groupBy(F.col("at.id").alias("_id"), F.col("at.text_key").alias("_key")).agg(F.collect_set("at.place").alias("_gone")))
     gone = save_table(gone, "repeated-lines")
 
     columns = [c for c in docs.columns if c != removed]
-    row = docs.select(F.struct(*columns).alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"))
+    rest = F.struct(F.lit(0).alias("_"), *[c for c in columns if c != text])
+    row = docs.select(rest.alias("row"), F.split(text, "\n").alias("lines"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"))
     row = row.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(F.split(F.col("row")[text], "\n")) - 1), F.col("_gone")),
-                       lambda i: F.get(F.split(F.col("row")[text], "\n"), i))
-    cut = F.when(F.col("_gone").isNull(), F.col("row")[text]).otherwise(F.array_join(kept, "\n"))
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "_gone"), lambda i: F.get("lines", i))
+    cut = F.array_join(F.when(F.col("_gone").isNull(), F.col("lines")).otherwise(left), "\n")
     return row.select(*[(cut if c == text else F.col("row")[c]).alias(c) for c in columns],
                       F.coalesce(F.size("_gone"), F.lit(0)).alias(removed))
