@@ -1,22 +1,23 @@
 """Near-duplicate documents by the Jaccard similarity of their word 5-grams.
 
 Documents with equal texts are one *text* throughout. MinHash bands put texts
-into buckets. Candidates from a bucket are pruned by comparing MinHash bits
-32 at a time: a pair is dropped as soon as the posterior probability that its
+into buckets. Candidates from a bucket are pruned by comparing MinHash values
+64 at a time: a pair is dropped as soon as the posterior probability that its
 similarity reaches the threshold falls below ``TOLERANCE``. What is left is
 verified exactly on the texts.
 
 A group of near copies may be very large, so its pairs are never all formed.
-First every text is compared with leaders drawn at random in its buckets, and
-verified links are merged into classes. Then, within each bucket, only texts
-of different classes still have to be compared, and only those outside the
-leader's class are matched with the rest. So any two texts that share a
-bucket are either in one class already or compared.
+In a few rounds every text is compared with leaders drawn at random in its
+buckets, and verified links merge texts into groups. Then, within each bucket, only texts
+of different groups still have to be compared, and only those outside the
+leader's group are matched with the rest. So any two texts that share a
+bucket are either in one group already or compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +31,28 @@ from tributary.session import save_table
 THRESHOLD = 0.8
 #: 25 bands of 5 values: two texts of similarity 0.8 share no bucket in 0.005% of cases.
 BANDS, ROWS = 25, 5
-HASHES = 128
-#: Bits compared at a time, and the posterior below which a pair is dropped.
-STEP, TOLERANCE = 32, 0.001
-#: Leaders that a text is compared with first, the likeliest of up to 50; the
-#: second step compares whatever they leave in different classes.
-FIRST_LEADERS = 6
+#: MinHash values compared, of which so many bits each are kept.
+HASHES, PLANES = 256, 4
+#: Values compared at a time, and the posterior below which a pair is dropped.
+STEP, TOLERANCE = 64, 0.001
+#: Leaders that a text is compared with in a round, the likeliest of up to 50.
+#: The last step compares whatever the rounds leave in different classes.
+FIRST_LEADERS, LEADER_ROUNDS = 6, 3
 _SALTS = (mix(np.arange(101, 101 + HASHES, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 _SKETCH = "text_key long, buckets array<long>, bits array<long>"
 
 
 def least_matches(compared: int, threshold: float, tolerance: float = TOLERANCE) -> int:
-    """The fewest equal bits among ``compared`` for which the similarity still
+    """The fewest equal values among ``compared`` for which the similarity still
     reaches ``threshold`` with a probability of ``tolerance`` or more.
 
-    One bit of a MinHash value agrees with probability (1 + s) / 2 at
-    similarity s; the prior of s is uniform.
+    At similarity s, MinHash values agree with probability s, and the few bits
+    kept of others by chance; the prior of s is uniform.
     """
     s = (np.arange(2000) + 0.5) / 2000
-    agree = np.log((1 + s) / 2), np.log((1 - s) / 2)
+    same = s + (1 - s) / 2 ** PLANES
+    agree = np.log(same), np.log(1 - same)
     for equal in range(compared + 1):
         weight = equal * agree[0] + (compared - equal) * agree[1]
         weight = np.exp(weight - weight.max())
@@ -69,20 +72,27 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minima = np.stack([np.minimum.reduceat(short * salt, starts) for salt in _SALTS])
         mixed = mix(minima.astype(np.uint64) + (np.arange(HASHES, dtype=np.uint64)[:, None] << np.uint64(32)))
         buckets = mix(np.add.reduceat(mixed[: BANDS * ROWS], np.arange(0, BANDS * ROWS, ROWS), axis=0))
-        # The bit comes from the mixed value: low bits of a minimum are not uniform enough on their own.
-        ones = (mixed & np.uint64(1)).reshape(-1, STEP, len(has)) << np.arange(STEP, dtype=np.uint64)[None, :, None]
-        words = ones.sum(axis=1, dtype=np.uint64)
+        # Bits come from the mixed value: those of a minimum are not uniform enough.
+        planes = (mixed[None] >> np.arange(PLANES, dtype=np.uint64)[:, None, None]) & np.uint64(1)
+        planes = planes.reshape(PLANES, -1, STEP, len(has)) << np.arange(STEP, dtype=np.uint64)[None, None, :, None]
+        words = planes.sum(axis=2, dtype=np.uint64).transpose(1, 0, 2).reshape(-1, len(has))
         lists = lambda x: pa.ListArray.from_arrays(
             pa.array(np.arange(len(has) + 1) * len(x), pa.int32()), pa.array(np.ascontiguousarray(x.T).reshape(-1).view(np.int64)))
         yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(has)), lists(buckets), lists(words)],
                                          ["text_key", "buckets", "bits"])
 
 
-def _likely(a: Column, b: Column, threshold: float) -> Column:
+def _differing(a: str, b: str, step: int) -> Column:
+    """How many of one step's values differ between two arrays of bits."""
+    planes = [F.get(a, i).bitwiseXOR(F.get(b, i)) for i in range(step * PLANES, (step + 1) * PLANES)]
+    return F.bit_count(reduce(Column.bitwiseOR, planes))
+
+
+def _likely(a: str, b: str, threshold: float) -> Column:
     """Whether the pair survives every step of the incremental comparison."""
     equal, passed = F.lit(0), F.lit(True)
     for i in range(HASHES // STEP):
-        equal = equal + F.lit(STEP) - F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i)))
+        equal = equal + F.lit(STEP) - _differing(a, b, i)
         passed = passed & (equal >= least_matches((i + 1) * STEP, threshold))
     return passed
 
@@ -115,41 +125,61 @@ def text_links(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD
     its 64-bit hash, ``xxhash64(text)``.
     """
     source = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).where("text is not null")
-    rows = source.mapInArrow(_sketches, _SKETCH).select("text_key", "bits", F.explode("buckets").alias("bucket")).distinct()
-    rows = save_table(rows, "buckets")
-    leader = F.struct(F.xxhash64("text_key", "bucket").alias("turn"), "text_key", "bits")
-    leaders = (rows.groupBy("bucket").agg(F.min(leader).alias("one"), F.max(leader).alias("two"))
-                   .where("one.text_key != two.text_key"))
-    shared = save_table(rows.join(leaders, "bucket"), "shared-buckets")
-
-    equal = lambda a, b: sum((F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(HASHES // STEP)), F.lit(0))
-    tries = (shared.select("text_key", "bits", F.explode(F.array("one", "two")).alias("lead"))
-                   .where(F.col("text_key") != F.col("lead.text_key"))
-                   .where(_likely(F.col("bits"), F.col("lead.bits"), threshold)))
-    closest = tries.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct(
-        equal(F.col("bits"), F.col("lead.bits")).alias("apart"), F.col("lead.text_key").alias("b")))).alias("leads"))
-    closest = closest.select("text_key", F.explode(F.slice("leads", 1, FIRST_LEADERS)).alias("lead"))
-    closest = closest.select(F.least("text_key", "lead.b").alias("a"), F.greatest("text_key", "lead.b").alias("b")).distinct()
+    sketches = save_table(source.mapInArrow(_sketches, _SKETCH), "sketches")
+    rows = sketches.select("text_key", F.explode("buckets").alias("bucket"))
+    several = rows.groupBy("bucket").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a != b").select("bucket")
+    shared = save_table(rows.join(several, "bucket", "left_semi").distinct(), "shared-buckets")
+    bits = sketches.groupBy("text_key").agg(F.any_value("bits").alias("bits"), F.any_value("buckets").alias("buckets"))
+    shared = save_table(shared.join(bits, "text_key"), "bucket-sketches")
     texts = (source.groupBy("text_key").agg(F.any_value("text").alias("text"))
                    .join(shared.select("text_key").distinct(), "text_key", "left_semi"))
     texts = save_table(texts, "shared-texts")
-    first = save_table(_verified(closest, texts, threshold), "first-links")
-
-    merged = connected_components(first, "a", "b").select(F.col("node").alias("text_key"), "component")
-    group = F.coalesce("component", "text_key")
-    members = shared.select("bucket", "text_key", "bits", F.col("one.text_key").alias("lead")).join(merged, "text_key", "left")
-    members = members.select("bucket", "text_key", "bits", "lead", group.alias("group"))
-    of_leader = members.where("text_key = lead").select("bucket", F.col("group").alias("main"))
-    members = save_table(members.join(of_leader, "bucket").drop("lead"), "bucket-members")
-    outside = members.where("group != main").select("bucket", F.col("text_key").alias("a"), F.col("bits").alias("x"), F.col("group").alias("g"))
-    rest = members.join(outside.select("bucket").distinct(), "bucket", "left_semi")
-    pairs = (outside.join(rest, "bucket")
-                    .where((F.col("g") != F.col("group")) & _likely(F.col("x"), F.col("bits"), threshold))
-                    .select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct())
-    links = save_table(first.unionAll(_verified(pairs, texts, threshold)), "links")
+
+    members, links = shared.withColumn("group", F.col("text_key")), None
+    for turn in range(LEADER_ROUNDS):
+        found = _verified(_leader_pairs(members, turn, threshold), texts, threshold)
+        links = save_table(found if links is None else links.unionAll(found), "links")
+        members = _open_buckets(shared, links)
+    links = save_table(links.unionAll(_verified(_remaining_pairs(members, threshold), texts, threshold)), "links")
     return links, connected_components(links, "a", "b").select(F.col("node").alias("text_key"), F.col("component").alias("class_key"))
 
 
+def _leader_pairs(members: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Each text with the likeliest of the leaders drawn in its buckets, two a
+    bucket, that belong to other groups."""
+    leader = F.struct(F.xxhash64(F.lit(turn), "text_key", "bucket").alias("draw"), "text_key", "bits", "group")
+    leaders = members.groupBy("bucket").agg(F.array(F.min(leader), F.max(leader)).alias("leaders"))
+    apart = sum((_differing("bits", "lead.bits", i) for i in range(HASHES // STEP)), F.lit(0))
+    tries = (members.join(leaders, "bucket").select("text_key", "bits", "group", F.explode("leaders").alias("lead"))
+                    .where((F.col("group") != F.col("lead.group")) & _likely("bits", "lead.bits", threshold))
+                    .groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct(apart.alias("apart"), F.col("lead.text_key").alias("b")))).alias("leads"))
+                    .select("text_key", F.explode(F.slice("leads", 1, FIRST_LEADERS)).alias("lead")))
+    return tries.select(F.least("text_key", "lead.b").alias("a"), F.greatest("text_key", "lead.b").alias("b")).distinct()
+
+
+def _open_buckets(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold several groups, with their groups."""
+    groups = connected_components(links, "a", "b").select(F.col("node").alias("text_key"), F.col("component").alias("group"))
+    members = save_table(shared.join(groups, "text_key", "left").withColumn("group", F.coalesce("group", "text_key")), "bucket-members")
+    several = members.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("bucket")
+    return save_table(members.join(several, "bucket", "left_semi"), "open-buckets")
+
+
+def _remaining_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Every likely pair of texts that share a bucket but no group. One of the
+    two is always outside the group of the bucket's leader. Of several buckets
+    that a pair shares, the lowest alone gives it."""
+    leader = F.struct(F.xxhash64("text_key", "bucket").alias("draw"), "group")
+    members = members.join(members.groupBy("bucket").agg(F.min(leader)["group"].alias("main")), "bucket")
+    outside = members.where("group != main").select("bucket", F.col("text_key").alias("a"), F.col("bits").alias("x"), F.col("group").alias("g"),
+                                                    F.col("buckets").alias("other"))
+    return (outside.join(members, "bucket")
+                   .where((F.col("g") != F.col("group")) & ((F.col("group") == F.col("main")) | (F.col("a") < F.col("text_key")))
+                          & _likely("x", "bits", threshold)
+                          & (F.array_min(F.array_intersect("other", "buckets")) == F.col("bucket")))
+                   .select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``links``.
