@@ -140,6 +140,11 @@ def _forward(inputs: np.ndarray, windows: np.ndarray, w: dict[str, np.ndarray],
     return pooled @ w["o"] + w["c"][0], (states, focus, weight, pooled, k1, k2)
 
 
+def _logits(inputs: np.ndarray, windows: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+    """The logits of any number of windows, some thousand at a time."""
+    return np.concatenate([_forward(inputs, windows[i: i + 2048], w)[0] for i in range(0, len(windows), 2048)])
+
+
 def _unread(grad: np.ndarray, x: np.ndarray, kept: list, w: dict[str, np.ndarray], way: str, slopes: dict) -> None:
     """Back-propagation through one recurrent unit."""
     carry = np.zeros_like(grad[0])
@@ -215,13 +220,13 @@ def fit(sample: pd.DataFrame, steps: int = 600, batch: int = 256, seed: int = 7)
         half = step % 2
         inputs, windows, owner, y = parts[half]
         if step % 50 < 2:
-            rate = inputs[:, :3].sum(axis=1)[windows].max(axis=1) if step < 100 else _forward(inputs, windows, weights)[0]
+            rate = inputs[:, :3].sum(axis=1)[windows].max(axis=1) if step < 100 else _logits(inputs, windows, weights)
             order = np.lexsort((-rate, owner))
             worst = order[np.searchsorted(owner[order], np.arange(len(y)))]
             groups[half] = worst[y == 1], worst[y == 0], np.flatnonzero(y[owner] == 0)
         pick = np.concatenate([rng.choice(g, n) for g, n in zip(groups[half], (batch // 2, batch // 4, batch // 4))])
         adam.step(_slopes(inputs, windows[pick], y[owner[pick]], weights))
-    seen = [(_worst(_forward(inputs, windows, weights)[0], owner), y) for inputs, windows, owner, y in parts]
+    seen = [(_worst(_logits(inputs, windows, weights), owner), y) for inputs, windows, owner, y in parts]
     x = np.concatenate([np.column_stack([top, np.log(n)]) for (top, n), _ in seen])
     words, runs = _odds_tables(list(texts), label)
     return ToxicityModel(words, runs, weights, fit_logistic(x, np.concatenate([y for _, y in seen]), penalty=0.1))
@@ -233,8 +238,7 @@ def score_texts(texts: pa.Array, model: ToxicityModel | None) -> np.ndarray:
         return np.zeros(len(texts))
     inputs, which, offsets = _word_inputs(texts, model.words, model.runs)
     windows, owner = _windows(which, offsets, len(inputs) - 1)
-    logits = np.concatenate([_forward(inputs, windows[i: i + 4096], model.weights)[0] for i in range(0, len(windows), 4096)])
-    top, count = _worst(logits, owner)
+    top, count = _worst(_logits(inputs, windows, model.weights), owner)
     return sigmoid(np.column_stack([top, np.log(count), np.ones(len(top))]) @ model.last)
 
 
