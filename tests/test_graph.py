@@ -10,10 +10,10 @@ import pytest
 from tests.helpers import lines_table
 from tributary.plans import graph as gp
 
-# Made-up sample users and follows for the tests.
-SAMPLE_USERS = ["1,ann_1,Ann One", "2,bo_2,Bo Two", "3,cy_3,Cy Three", "4,di_4,Di Four",
-                "6,ed_6,Ed Six", "7,fay_7,Fay Seven", "8,gus_8"]
-SAMPLE_EDGES = ["1 2", "2 1", "3 7", "4 1", "6 3", "6 7", "7 3", "7 6"]
+# Users and follows made up for the tests: a ring of three, a dead end (50), a
+# self-follow, a repeated edge and a user without a full profile.
+SAMPLE_USERS = ["10,north,N. Orth", "20,south,S. Outh", "30,east,E. Ast", "40,west,W. Est", "50,zenith,Z. Enith", "60,nadir"]
+SAMPLE_EDGES = ["10 20", "20 30", "30 10", "40 10", "40 50", "30 50", "40 40", "10 20", "60 10"]
 
 EDGE_CASE_USERS = ["1,a,A", "2,b,B", "3,c,C", "4,d,D,extra", "5,e,", "6,f,F", "8,h,H"]
 EDGE_CASE_EDGES = ["1 2", "1 2", "", "# comment", "1\t3", "2 3", "3 4", "5 1", "6 7", "7 1"]
@@ -60,7 +60,8 @@ def edge_case_root(scratch):
 
 def test_sample_graph_ranks(spark, sample_root):
     got = {r["id"]: r["rank"] for r in gp.pagerank_subgraph(spark, sample_root).collect()}
-    expected = {1: 1.461056, 2: 1.392643, 7: 1.295619, 3: 0.998554, 6: 0.701383, 4: 0.150745}
+    inside = [(s, d) for s, d in (map(int, line.split()) for line in SAMPLE_EDGES) if s != 60]
+    expected = reference_delta_pagerank(inside, [10, 20, 30, 40, 50])
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v, abs=1e-6)
@@ -69,10 +70,13 @@ def test_sample_graph_ranks(spark, sample_root):
 
 def test_sample_top_users_and_lines(spark, sample_root):
     top = gp.top_users_by_rank(spark, sample_root).orderBy("pos").collect()
-    assert [r["id"] for r in top] == [1, 2, 7, 3, 6]
-    assert top[0]["handle"] == "ann_1" and top[0]["name"] == "Ann One"
+    ranks = {r["id"]: r["rank"] for r in gp.pagerank_subgraph(spark, sample_root).collect()}
+    assert [r["id"] for r in top] == sorted(ranks, key=lambda i: (-ranks[i], i))
+    first = top[0]
+    names = {line.split(",")[0]: line.split(",")[1:] for line in SAMPLE_USERS}
+    assert [first["handle"], first["name"]] == names[str(first["id"])]
     lines = gp.top_ranked_report_lines(spark, sample_root).orderBy("pos").collect()
-    assert lines[0]["line"] == "(1,(1.461056,List(ann_1, Ann One)))"
+    assert lines[0]["line"] == f"({first['id']},({first['rank']:.6f},List({first['handle']}, {first['name']})))"
 
 
 def test_edge_cases(spark, edge_case_root):
@@ -173,7 +177,7 @@ def test_salted_hot_sources_give_same_ranks(spark, small_root):
     vertices = g.vertex_set(edges)
     plain = {r["id"]: r["rank"] for r in g.delta_pagerank(vertices, edges).collect()}
     salted = {r["id"]: r["rank"] for r in
-              g.delta_pagerank(vertices, edges, hot_degree=3, hot_splits=4).collect()}
+              g.delta_pagerank(vertices, edges, edges_per_split=3).collect()}
     assert set(plain) == set(salted)
     for k, v in plain.items():
         assert salted[k] == pytest.approx(v, rel=1e-12)
@@ -195,7 +199,18 @@ def test_line_terminators_are_part_of_fields(spark, scratch):
 
 def test_top_followed_includes_users_without_followers(spark, sample_root):
     rows = gp.top_followed_users(spark, sample_root).orderBy("pos").collect()
-    # Six vertices, so all six are listed; user 4 follows someone but has no follower.
-    assert [r["id"] for r in rows] == [1, 3, 7, 2, 6, 4]
-    assert [r["followers"] for r in rows] == [2, 2, 2, 1, 1, 0]
-    assert rows[0]["handle"] == "ann_1"
+    # Six vertices, so all six are listed; user 60 follows someone but has no follower.
+    assert [r["id"] for r in rows] == [10, 50, 20, 30, 40, 60]
+    assert rows[0]["followers"] == 3 and rows[-1]["followers"] == 0
+    assert rows[0]["handle"] == "north"
+
+
+def test_follower_components(spark, small_root):
+    group = {}
+    for s, d in ((r["src"], r["dst"]) for r in gp.parse_follow_lines(spark, small_root).collect()):
+        one, two = group.setdefault(s, {s}), group.setdefault(d, {d})
+        if one is not two:
+            one |= two
+            group.update(dict.fromkeys(two, one))
+    got = {(r["id"], r["component"], r["size"]) for r in gp.follower_components(spark, small_root).collect()}
+    assert got == {(i, min(g), len(g)) for i, g in group.items()}

@@ -47,7 +47,7 @@ def test_counts_aggregate_map_side_without_python(spark, small_root, static_plan
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_pagerank_round_shuffles_only_messages(spark, small_root, monkeypatch):
+def test_pagerank_round_shuffles_only_deltas_and_messages(spark, small_root, monkeypatch):
     import tributary.operators.graph as g
     plans = []
     original = g._cut_lineage_counting
@@ -59,6 +59,7 @@ def test_pagerank_round_shuffles_only_messages(spark, small_root, monkeypatch):
     monkeypatch.setattr(g, "_cut_lineage_counting", capture)
     gplan.pagerank_full_graph(spark, small_root).collect()
     round_plan = plans[1]
-    assert round_plan.count("Exchange hashpartitioning") == 1
-    assert "Exchange hashpartitioning(dst" in round_plan
+    # Only the active deltas and the summed messages move; edges and state stay.
+    assert round_plan.count("Exchange hashpartitioning") == 2
+    assert "Exchange hashpartitioning(dst" in round_plan and "Exchange hashpartitioning(src" in round_plan
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

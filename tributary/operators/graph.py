@@ -139,8 +139,8 @@ def _session_conf(spark, settings: dict):
 
 def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
                    tol: float = 0.001, max_rounds: int = 200,
-                   num_partitions: int | None = None, hot_degree: int = 1_000_000,
-                   hot_splits: int = 64, rows_per_partition: int = 1_000_000) -> DataFrame:
+                   num_partitions: int | None = None, edges_per_split: int = 1_000_000,
+                   rows_per_partition: int = 1_000_000) -> DataFrame:
     """PageRank by delta propagation, ranks scaled to sum to the vertex count.
 
     Every vertex starts with ``rank = delta = reset``. Each round, every
@@ -153,11 +153,9 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     Plan, per round only the active vertices' deltas and the messages move:
 
     * Edges are collapsed to weighted distinct pairs, hash-partitioned by
-      ``src``, reliably checkpointed once and cached. Sources with more than
-      ``hot_degree`` distinct out-edges (a list bounded by edges /
-      ``hot_degree``) have their edges spread over ``hot_splits`` partitions
-      by a ``salt`` column, and their deltas are replicated to match; the
-      partitioning is then by ``(src, salt)``.
+      ``(src, salt)``, reliably checkpointed once and cached. A source's edges
+      are spread over one salt for every ``edges_per_split`` of them, and its
+      delta is sent to each, so no source is too large for a task.
     * The vertex state ``(id, outdeg, rank, delta)`` stays hash-partitioned
       by ``id`` with the same partition count as the message aggregation,
       so joining the summed messages back needs no exchange of the state.
@@ -177,37 +175,30 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     started = time.perf_counter()
-    # Distinct pairs feed the sizing, the hot-source scan, the edge table and
-    # the initial state, so they are computed once.
+    # Distinct pairs feed the sizing, the edge table and the initial state, so
+    # they are computed once.
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m")).persist()
     n_pairs = pairs.count()
     # At least two partitions: with one, Spark plans the state as a single
     # partition that does not line up with the hash-partitioned messages.
     most = max(2, shuffle_partitions(spark))
     n_parts = num_partitions or min(most, max(2, -(-n_pairs // rows_per_partition)))
-    outdeg = pairs.groupBy("src").agg(F.sum("_m").alias("outdeg"), F.count(F.lit(1)).alias("_fanout"))
-    hot_limit = 100_000
-    hot = [r["src"] for r in outdeg.where(F.col("_fanout") > hot_degree)
-                                  .select("src").limit(hot_limit + 1).collect()]
-    if len(hot) > hot_limit:
-        raise ValueError("too many high-degree sources; raise hot_degree")
-    log.debug("PageRank: %d high-degree sources after %.2f s", len(hot), time.perf_counter() - started)
-    is_hot = F.col("src").isin(hot) if hot else F.lit(False)
-    salt = F.when(is_hot, F.pmod(F.xxhash64("dst"), F.lit(hot_splits))).otherwise(F.lit(0)).cast("int")
+    splits = (F.floor(F.count(F.lit(1)) / edges_per_split) + 1).cast("int")
+    outdeg = pairs.groupBy("src").agg(F.sum("_m").alias("outdeg"), splits.alias("splits"))
+    salt = F.pmod(F.xxhash64("dst"), F.col("splits")).cast("int")
     damping = 1.0 - reset
     loop_conf = {"spark.sql.adaptive.enabled": "false",
                  "spark.sql.shuffle.partitions": str(n_parts)}
     with _session_conf(spark, loop_conf):
-        keys = ["src", "salt"] if hot else ["src"]
+        keys = ["src", "salt"]
         weighted = pairs.join(outdeg, "src").select(
             "src", "dst", (F.col("_m") / F.col("outdeg")).alias("w"), salt.alias("salt"))
-        weighted = _cut_lineage((weighted if hot else weighted.drop("salt"))
-                                .repartition(n_parts, *keys)).persist()
+        weighted = _cut_lineage(weighted.repartition(n_parts, *keys)).persist()
         sends = (F.col("delta") > tol) & (F.col("outdeg") > 0)
         state, senders = _cut_lineage_counting(
             vertices.select("id")
-                    .join(outdeg.select(F.col("src").alias("id"), "outdeg"), "id", "left")
-                    .select("id", F.coalesce("outdeg", F.lit(0)).cast("bigint").alias("outdeg"),
+                    .join(outdeg.select(F.col("src").alias("id"), "outdeg", "splits"), "id", "left")
+                    .select("id", F.coalesce("outdeg", F.lit(0)).cast("bigint").alias("outdeg"), "splits",
                             F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
                     .repartition(n_parts, "id"), sends)
         log.debug("PageRank: edges and state checkpointed after %.2f s", time.perf_counter() - started)
@@ -217,17 +208,14 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
                 rounds += 1
                 if rounds > max_rounds:
                     raise PageRankDidNotConverge(f"PageRank still sending after {max_rounds} rounds")
-                deltas = state.where(sends).select(F.col("id").alias("src"), "delta")
-                if hot:
-                    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(hot_splits - 1))) \
-                              .otherwise(F.array(F.lit(0)))
-                    deltas = deltas.withColumn("salt", F.explode(spread))
+                deltas = state.where(sends).select(F.col("id").alias("src"), "delta",
+                                                   F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("salt"))
                 received = (deltas.hint("shuffle_hash").join(weighted, keys)
                                   .groupBy("dst").agg(F.sum(F.col("delta") * F.col("w")).alias("_in")))
                 delta = F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
                 state, senders = _cut_lineage_counting(
                     state.join(received.hint("shuffle_hash"), state["id"] == received["dst"], "left")
-                         .select("id", "outdeg", (F.col("rank") + delta).alias("rank"),
+                         .select("id", "outdeg", "splits", (F.col("rank") + delta).alias("rank"),
                                  delta.alias("delta")), sends)
                 log.debug("PageRank round %d done after %.2f s", rounds, time.perf_counter() - started)
         finally:

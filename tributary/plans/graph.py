@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators.components import connected_components
 from tributary.operators import graph as g
 from tributary.operators.common import top_k
 from tributary.sources.tables import read_table
@@ -70,6 +71,14 @@ def graph_vertex_set(spark: SparkSession, root: str) -> DataFrame:
     return g.vertex_set(_edges(spark, root))
 
 
+def follower_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of users, direction ignored: every vertex with its
+    group's lowest id and size."""
+    found = connected_components(_edges(spark, root)).withColumnRenamed("node", "id")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select("id", "component", "size")
+
+
 def vertices_with_attrs(spark: SparkSession, root: str) -> DataFrame:
     """Every vertex with its current profile attributes (empty if none)."""
     return _vertices_with_attrs(spark, root)
