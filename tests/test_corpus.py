@@ -59,22 +59,19 @@ def test_similar_words_invariants(spark, small_root, scratch):
 
 
 def test_synonyms_of_sample_corpus(spark, scratch):
-    import random
-    # Made-up corpus of 12 lines x 11 digit tokens with fixed token counts.
-    counts = {"0": 41, "1": 29, "2": 21, "3": 18, "4": 10, "9": 6, "5": 4, "6": 1, "7": 1, "8": 1}
-    tokens = [t for t, n in counts.items() for _ in range(n)]
-    random.Random(5).shuffle(tokens)
-    lines = [" ".join(tokens[i * 11:(i + 1) * 11]) for i in range(12)]
-    write_table(scratch, "corpus_lines", {"line_id": pa.array(range(12), pa.int64()),
+    # Lines made up for the test: tide occurs once too rarely to be learned.
+    lines = ["salt wind over harbour salt", "wind over harbour tide", "salt harbour tide over wind", "tide salt wind",
+             "harbour over salt tide wind", "over harbour"]
+    write_table(scratch, "corpus_lines", {"line_id": pa.array(range(6), pa.int64()),
                                            "text": pa.array(lines, pa.string())})
     write_table(scratch, "lookup_words", {"lookup_id": pa.array([1, 2], pa.int64()),
-                                           "word": pa.array(["1", "5"], pa.string())})
+                                           "word": pa.array(["salt", "tide"], pa.string())})
     vocab = {r["token"] for r in cp.corpus_vocabulary(spark, scratch).collect()}
-    assert vocab == {"0", "1", "2", "3", "4", "9"}
+    assert vocab == {"salt", "wind", "over", "harbour"}
     rows = cp.similar_words_from(spark, scratch, f"{scratch}/vectors").collect()
     assert {r["lookup_id"] for r in rows} == {1}
-    assert {r["synonym"] for r in rows} == {"0", "2", "3", "4", "9"}
-    assert [r["word"] for r in cp.unknown_lookup_words(spark, scratch).collect()] == ["5"]
+    assert {r["synonym"] for r in rows} == {"wind", "over", "harbour"}
+    assert [r["word"] for r in cp.unknown_lookup_words(spark, scratch).collect()] == ["tide"]
 
 
 def test_all_synonyms_match_brute_force(spark, small_root, scratch):

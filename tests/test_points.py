@@ -120,21 +120,21 @@ def test_nearest_points_matches_brute_force(spark, medium_root):
     assert [r["point_id"] for r in got] == [int(ids[i]) for i in order]
 
 
-def test_kmeans_on_six_sample_points(spark):
+def test_kmeans_on_two_small_squares(spark):
     from tributary.operators import points as pt
-    # Made-up sample: two groups of three 2-D points.
-    pts = [(1, [0.0, 0.0]), (2, [0.0, 0.3]), (3, [0.3, 0.0]), (4, [9.0, 0.0]), (5, [9.0, 0.6]),
-           (6, [9.6, 0.0])]
+    # Points made up for the test: the corners of two squares.
+    pts = [(i, [x + dx, 5.0 + dy]) for i, (x, dx, dy) in enumerate(
+        (x, dx, dy) for x in (-4.0, 4.0) for dx in (-1.0, 1.0) for dy in (-1.0, 1.0))]
     df = spark.createDataFrame(pts, "point_id bigint, features array<double>")
     model = pt.fit_kmeans(df, k=2, seed=1, max_iter=20)
     labelled = pt.assign(df, pt.model_centers(model))
     groups = {}
     for r in labelled.collect():
         groups.setdefault(r["prediction"], set()).add(r["point_id"])
-    assert sorted(groups.values(), key=min) == [{1, 2, 3}, {4, 5, 6}]
+    assert sorted(groups.values(), key=min) == [{0, 1, 2, 3}, {4, 5, 6, 7}]
     stats = sorted(pt.cluster_stats(labelled, 2).collect(), key=lambda r: r["centroid"][0])
-    assert stats[0]["centroid"] == pytest.approx([0.1, 0.1]) and stats[0]["sse"] == pytest.approx(0.12)
-    assert stats[1]["centroid"] == pytest.approx([9.2, 0.2]) and stats[1]["sse"] == pytest.approx(0.48)
+    assert stats[0]["centroid"] == pytest.approx([-4.0, 5.0]) and stats[0]["sse"] == pytest.approx(8.0)
+    assert stats[1]["centroid"] == pytest.approx([4.0, 5.0]) and stats[1]["sse"] == pytest.approx(8.0)
 
 
 def test_assemble_features_then_validate(spark):

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import split_on_space
 from tributary.operators.points import top_k_cosine
-from tributary.session import default_parallelism
 
 
 def tokenize(lines: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
@@ -39,19 +38,17 @@ def token_counts(tokens: DataFrame, key: str = "line_id") -> DataFrame:
 def fit_word_vectors(sentences: DataFrame, tokens: str = "tokens", vector_size: int = 100,
                      window: int = 5, step: float = 0.025, iterations: int = 1,
                      min_count: int = 5, seed: int = 42,
-                     num_partitions: int | None = None) -> Word2VecModel:
+                     num_partitions: int = 16) -> Word2VecModel:
     """Skip-gram word vectors (Mikolov et al. 2013) with MLlib.
 
     The vocabulary is counted in a distributed pass; training runs in
     ``num_partitions`` tasks whose updates are averaged after each pass.
-    More partitions train faster on large corpora and change the vectors;
-    the default uses the session's parallelism rather than one task.
-    Sentences longer than MLlib's 1,000-token chunk are cut into chunks, all
-    tokens are used.
+    More partitions train faster on large corpora and change the vectors, so
+    the number is a parameter and does not follow the cluster's size.
+    Sentences are never cut, however long.
     """
-    n = num_partitions or default_parallelism(sentences.sparkSession)
     w2v = Word2Vec(vectorSize=vector_size, windowSize=window, stepSize=step, maxIter=iterations,
-                   minCount=min_count, seed=seed, numPartitions=n, inputCol=tokens,
+                   minCount=min_count, seed=seed, numPartitions=num_partitions, maxSentenceLength=2**31 - 1, inputCol=tokens,
                    outputCol="_sentence_vector")
     return w2v.fit(sentences.select(tokens))
 

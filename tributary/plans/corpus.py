@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,11 +71,14 @@ def _train(spark: SparkSession, root: str):
 
 
 def word_vectors_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Train word vectors; one row per vocabulary word: word, vector (no rows
-    when no token reaches the minimum count)."""
+    """Train word vectors and save the model under the shared checkpoint
+    folder; one row per vocabulary word: word, vector (no rows when no token
+    reaches the minimum count)."""
     if not _has_vocabulary(spark, root):
         return spark.createDataFrame([], VECTORS_SCHEMA)
-    return cp.vector_table(_train(spark, root))
+    path = scratch_path(spark, "word-vector-model")
+    _train(spark, root).save(path)
+    return cp.vector_table(Word2VecModel.load(path))
 
 
 def similar_words_from(spark: SparkSession, root: str, vectors_path: str) -> DataFrame:
