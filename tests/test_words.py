@@ -95,7 +95,7 @@ def test_approx_distinct_within_five_percent(spark, medium_root):
 
 
 def test_write_word_lines_round_trip(spark, small_root):
-    back = sorted(r["value"] for r in wp.write_word_lines(spark, small_root).collect())
+    back = sorted(r["line"] for r in wp.write_word_lines(spark, small_root).collect())
     words = sorted(r["word"] for r in wp.word_pairs(spark, small_root).collect())
     assert back == words
 

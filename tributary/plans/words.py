@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.session import scratch_path
+from tributary.sources.text import read_lines, write_lines
 from tributary.operators import events as ev
 from tributary.operators.sketches import heavy_hitters
 from tributary.sources.generators import random_words
@@ -82,17 +84,15 @@ def top_words_per_second(spark: SparkSession, root: str) -> DataFrame:
 
 def window_word_lists(spark: SparkSession, root: str) -> DataFrame:
     """Per one-second window of ingestion time, every word with its count in
-    one row: ``words`` is ``word (count)`` items joined by ``, `` in
-    descending count then word order. The list is built from the
-    per-(window, word) counts, so it holds one entry per distinct word."""
+    one row: ``words`` is an array of ``word=count`` items in descending count
+    then word order. The list is built from the per-(window, word) counts, so
+    it holds one entry per distinct word."""
     counts = ev.window_word_counts(_counted(spark, root, "word", "ingest_ts"), "ingest_ts", 1)
     return (counts.groupBy("window_start", "window_end")
-                  .agg(F.count(F.lit(1)).alias("distinct_words"),
-                       F.sort_array(F.collect_list(F.struct(
+                  .agg(F.sort_array(F.collect_list(F.struct(
                            (-F.col("count")).alias("neg"), "word", "count"))).alias("_l"))
-                  .select("window_start", "window_end", "distinct_words",
-                          F.array_join(F.transform("_l", lambda x: F.format_string(
-                              "%s (%d)", x["word"], x["count"])), ", ").alias("words")))
+                  .select("window_start", "window_end",
+                          F.transform("_l", lambda x: F.concat_ws("=", x["word"], x["count"])).alias("words")))
 
 
 def wall_clock_top_words(spark: SparkSession, root: str) -> DataFrame:
@@ -226,12 +226,14 @@ def generate_random_words(spark: SparkSession, root: str) -> DataFrame:
 
 def write_word_lines(spark: SparkSession, root: str) -> DataFrame:
     """Write every counted event's word as a text line and read the folder
-    back: one ``value`` row per line written."""
-    from tributary.session import scratch_path
-    from tributary.sources.text import write_lines, read_lines
+    back: one ``line`` row per line written. A word that holds a line break
+    would come back as several lines, so it goes to a table beside them."""
     path = scratch_path(spark, "word-lines")
-    write_lines(_counted(spark, root, "word").select("word"), path)
-    return read_lines(spark, path)
+    words = _counted(spark, root, "word").select("event_id", "word")
+    broken = F.col("word").rlike(r"[\n\r]")
+    words.where(broken).write.parquet(f"{path}-quarantine")
+    write_lines(words.where(~broken).select("word"), path)
+    return read_lines(spark, path).withColumnRenamed("value", "line")
 
 
 # --------------------------------------------------------------------------
@@ -415,14 +417,13 @@ FROM range(0, (SELECT count(*) FROM word_events)) t(seq)
 """
 
 WINDOW_WORD_LISTS_SQL = f"""
-SELECT window_start, window_end, count(*) AS distinct_words,
-       string_agg(word || ' (' || CAST(count AS VARCHAR) || ')', ', ' ORDER BY count DESC, word) AS words
+SELECT window_start, window_end, list(word || '=' || CAST(count AS VARCHAR) ORDER BY count DESC, word) AS words
 FROM ({WINDOW_WORD_COUNTS_SQL}) GROUP BY window_start, window_end
 """
 
 WRITE_WORD_LINES_SQL = f"""
 WITH {COUNTED_EVENTS_CTE}
-SELECT word AS value FROM counted
+SELECT word AS line FROM counted WHERE NOT regexp_matches(word, '[\n\r]')
 """
 
 WORD_SPELLING_VARIANTS_SQL = f"""
