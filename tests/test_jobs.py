@@ -91,6 +91,7 @@ def test_label_with_saved_model(spark, small_root, scratch):
 
 
 def test_top_words_stream_job_end_of_input(spark, small_root, scratch):
+    """Ending the input twice, or too early, gives no window twice."""
     import pyarrow as pa
     import pyarrow.compute as pc
     from tests.helpers import write_table
@@ -99,22 +100,24 @@ def test_top_words_stream_job_end_of_input(spark, small_root, scratch):
     from tributary.streaming.common import read_outputs
     table = pq.read_table(f"{small_root}/word_events.parquet")
     batches = sorted(set(table.column("batch_id").to_pylist()))[:12]
-    landing = f"{scratch}/landing"
+    parts = [table.filter(pc.equal(table.column("batch_id"), b)) for b in batches]
+    landing, out, ckpt = (f"{scratch}/{name}" for name in ("landing", "out", "ckpt"))
     os.makedirs(landing)
-    for i, b in enumerate(batches):
-        path = f"{landing}/part-{i:04d}.parquet"
-        pq.write_table(table.filter(pc.equal(table.column("batch_id"), b)), path)
-        os.utime(path, (2_000_000 + i, 2_000_000 + i))
-    root = f"{scratch}/tables"
-    write_table(root, "word_events", pa.concat_tables(
-        [table.filter(pc.equal(table.column("batch_id"), b)) for b in batches]).to_pydict(),
-        schema=table.schema)
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    assert top_words_per_second.main(["--input", landing, "--output", out, "--checkpoint", ckpt,
-                                      "--end-of-input"]) == 0
-    got = sorted((r["window_start"], r["report"]) for r in read_outputs(spark, f"{out}/reports").collect())
-    want = sorted((r["window_start"], r["report"]) for r in words.top_words_per_second(spark, root).collect())
-    assert got == want
+    landed = 0
+    for upto in (10, 10, 12):
+        for i in range(landed, upto):
+            path = f"{landing}/part-{i:04d}.parquet"
+            pq.write_table(parts[i], path)
+            os.utime(path, (2_000_000 + i, 2_000_000 + i))
+        landed = upto
+        root = f"{scratch}/tables-{upto}"
+        write_table(root, "word_events", pa.concat_tables(parts[:upto]).to_pydict(), schema=table.schema)
+        assert top_words_per_second.main(["--input", landing, "--output", out, "--checkpoint", ckpt,
+                                          "--end-of-input"]) == 0
+        spark.catalog.clearCache()
+        got = sorted((r["window_start"], r["report"]) for r in read_outputs(spark, f"{out}/reports").collect())
+        want = sorted((r["window_start"], r["report"]) for r in words.top_words_per_second(spark, root).collect())
+        assert got == want
 
 
 def test_compact_upsert_log(spark, scratch):

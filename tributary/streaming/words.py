@@ -95,6 +95,17 @@ def _write_report(counts: DataFrame, output: str, epoch: int) -> None:
         counts.unpersist()
 
 
+def clear_epoch(spark: SparkSession, output: str, epoch: int) -> None:
+    """Replace what one epoch wrote to the window folders by empty output."""
+    for name, kind in (("counts", "parquet"), ("reports", "parquet"), ("lines", "text")):
+        path = batch_folder(f"{output}/{name}", epoch)
+        try:
+            schema = spark.read.format(kind).load(path).schema
+        except AnalysisException:
+            continue
+        spark.createDataFrame([], schema).write.mode("overwrite").format(kind).save(path)
+
+
 def top_words_per_second_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Per one-second window of (first-delivery) ingestion time: word counts,
