@@ -55,14 +55,14 @@ def _character_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> I
         total = total[: len(value) - i] * np.uint64(0x9E3779B97F4A7C15) + value[i:]
         if i + 1 in RUNS:
             inside = np.flatnonzero(place[: len(total)] + i < sizes[word[: len(total)]])
-            yield word[inside], _slots(total[inside] + np.uint64(i))
+            yield word[inside].astype(np.int32), _slots(total[inside] + np.uint64(i)).astype(np.int32)
 
 
 def _distinct_words(texts: pa.Array):
     data, offsets = text_bytes(texts)
     starts, ends, offsets = word_spans(data, offsets)
     hashes, at, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-    return data, starts[at], ends[at], hashes, which, offsets
+    return data, starts[at], ends[at], hashes, which.astype(np.int32), offsets
 
 
 def _odds_tables(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -228,8 +228,9 @@ def fit(sample: pd.DataFrame, steps: int = 600, batch: int = 256, seed: int = 7)
         adam.step(_slopes(inputs, windows[pick], y[owner[pick]], weights))
     seen = [(_worst(_logits(inputs, windows, weights), owner), y) for inputs, windows, owner, y in parts]
     x = np.concatenate([np.column_stack([top, np.log(n)]) for (top, n), _ in seen])
-    words, runs = _odds_tables(list(texts), label)
-    return ToxicityModel(words, runs, weights, fit_logistic(x, np.concatenate([y for _, y in seen]), penalty=0.1))
+    last = fit_logistic(x, np.concatenate([y for _, y in seen]), penalty=0.1)
+    del parts, inputs, windows, owner, rate, order
+    return ToxicityModel(*_odds_tables(list(texts), label), weights, last)
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel | None) -> np.ndarray:
