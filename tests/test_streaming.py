@@ -83,7 +83,7 @@ def test_top_words_per_second_stream(spark, word_slice, tmp_path):
     root, groups = word_slice
     out, ckpt = _replay(groups, lambda l, o, c: wstream.top_words_per_second_stream(spark, l, o, c),
                         tmp_path, BATCHES // 2)
-    wstream.flush_top_words_per_second(spark, out, ckpt, 10_000)
+    wstream.flush_open_windows(spark, out, ckpt, 10_000)
     cols = ["window_start", "window_end", "distinct_words", "report"]
     assert _rows(read_outputs(spark, f"{out}/reports"), cols) == \
         _rows(wplan.top_words_per_second(spark, root), cols)
@@ -93,7 +93,7 @@ def test_event_time_stream(spark, word_slice, tmp_path):
     root, groups = word_slice
     out, ckpt = _replay(groups, lambda l, o, c: wstream.event_time_window_stream(spark, l, o, c),
                         tmp_path, BATCHES // 2)
-    wstream.flush_event_time_windows(spark, out, ckpt, 10_000)
+    wstream.flush_open_windows(spark, out, ckpt, 10_000)
     assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple", "true") == "true"
     cols = ["window_start", "window_end", "word", "count"]
     assert _rows(read_outputs(spark, f"{out}/counts"), cols) == \
@@ -166,7 +166,7 @@ def test_wall_clock_stream_counts_every_event(spark, word_slice, tmp_path):
     q = wstream.wall_clock_top_words_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/out",
                                            f"{tmp_path}/ckpt")
     q.awaitTermination()
-    wstream.flush_top_words_per_second(spark, f"{tmp_path}/out", f"{tmp_path}/ckpt", 10_000)
+    wstream.flush_open_windows(spark, f"{tmp_path}/out", f"{tmp_path}/ckpt", 10_000)
     counts = read_outputs(spark, f"{tmp_path}/out/counts")
     total = counts.agg(F.sum("count")).first()[0]
     assert total == wplan.word_pairs(spark, root).count()
@@ -180,3 +180,29 @@ def test_late_events_side_table(spark, word_slice, tmp_path):
     assert read_outputs(spark, f"{out}/late").count() > 0
     assert _rows(read_outputs(spark, f"{out}/late"), cols) == \
         _rows(wplan.late_dropped_events(spark, root), cols)
+
+
+def test_event_time_streams_with_incomplete_deliveries(spark, tmp_path):
+    """Deliveries made up for the test: first ones without a word or a time,
+    repeats with another time, and a late event that arrives again."""
+    from datetime import datetime, timedelta, timezone
+
+    import pyarrow as pa
+    at = lambda s: None if s is None else datetime(2026, 3, 2, 9, tzinfo=timezone.utc) + timedelta(seconds=s)
+    batches = [[(1, 0.1, "a"), (2, None, "b"), (3, 0.2, None), (4, 0.3, "a")],
+               [(2, 0.4, "b"), (3, 0.5, "c"), (1, 9.0, None), (5, 0.6, "a")],
+               [(6, 1.0, "late"), (7, 1.5, None), (8, 8.2, "d"), (4, 8.3, "a")],
+               [(6, 1.0, "late"), (7, 1.5, "late"), (9, 20.0, "e"), (8, 8.2, None)]]
+    schema = pa.schema([("event_id", pa.int64()), ("source_id", pa.int32()), ("ts", pa.timestamp("us", "UTC")), ("word", pa.string()),
+                        ("ingest_ts", pa.timestamp("us", "UTC")), ("batch_id", pa.int64())])
+    groups = [pa.Table.from_pylist([{"event_id": e, "source_id": 1, "ts": at(ts), "word": w, "ingest_ts": at(30 + b), "batch_id": b}
+                                    for e, ts, w in rows], schema) for b, rows in enumerate(batches)]
+    pq.write_table(pa.concat_tables(groups), f"{tmp_path}/word_events.parquet")
+    out, ckpt = _replay(groups, lambda l, o, c: wstream.event_time_window_stream(spark, l, o, c), tmp_path / "counts", 2)
+    wstream.flush_open_windows(spark, out, ckpt, 10_000)
+    cols = ["window_start", "window_end", "word", "count"]
+    assert _rows(read_outputs(spark, f"{out}/counts"), cols) == _rows(wplan.event_time_window_counts(spark, str(tmp_path)), cols)
+    out, _ = _replay(groups, lambda l, o, c: wstream.late_events_stream(spark, l, o, c), tmp_path / "late", 2)
+    cols = ["event_id", "word", "ts", "batch_id", "watermark"]
+    late = _rows(read_outputs(spark, f"{out}/late"), cols)
+    assert late == _rows(wplan.late_dropped_events(spark, str(tmp_path)), cols) and {r[0] for r in late} == {6, 7}

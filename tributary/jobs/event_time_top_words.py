@@ -5,11 +5,11 @@ from __future__ import annotations
 import sys
 
 from tributary.jobs.streams import run_stream
-from tributary.streaming.words import event_time_window_stream, flush_event_time_windows
+from tributary.streaming.words import event_time_window_stream, flush_open_windows
 
 
 def main(argv=None) -> int:
-    return run_stream(__doc__, "event-time-top-words", event_time_window_stream, flush=flush_event_time_windows, argv=argv)
+    return run_stream(__doc__, "event-time-top-words", event_time_window_stream, flush=flush_open_windows, argv=argv)
 
 
 if __name__ == "__main__":

@@ -2,9 +2,7 @@
 
 Every job reads the landing folder of delivered word events, one arrival
 batch per micro-batch. First deliveries are found with ``dropDuplicates`` on
-``event_id`` (its state keeps every event id seen, in the state store), except
-in the event-time window count, which keeps a single stateful operator and
-merges redeliveries inside each window's state.
+``event_id``; its state keeps every event id seen, in the state store.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tributary.functions.time import add_seconds, floor_to
 from tributary.operators import events as ev
 from tributary.streaming.common import batch_folder, landing_stream, run, write_parquet, write_text
 from tributary.streaming.upserts import write_changes
@@ -128,8 +127,7 @@ def top_words_per_second_stream(spark: SparkSession, landing: str, output: str,
     return run(counts, handle, checkpoint, available_now=available_now)
 
 
-def flush_top_words_per_second(spark: SparkSession, output: str, checkpoint: str,
-                               final_epoch: int) -> None:
+def flush_open_windows(spark: SparkSession, output: str, checkpoint: str, final_epoch: int) -> None:
     """At the end of input, emit the windows the watermark has not closed
     yet, from the aggregation state, as micro-batch ``final_epoch``."""
     state = _open_state_keys(spark, checkpoint)
@@ -139,58 +137,48 @@ def flush_top_words_per_second(spark: SparkSession, output: str, checkpoint: str
     _write_report(counts, output, final_epoch)
 
 
-def _distinct_event_counts(rows: DataFrame) -> DataFrame:
-    """(window, word, event_id) rows of closed windows to per-word counts."""
-    return (rows.where(F.col("word").isNotNull())
-                .groupBy("window_start", "window_end", "word")
-                .agg(F.count(F.lit(1)).alias("count")))
-
-
 def event_time_window_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Per one-second event-time window and word, the count of first
     deliveries, with a one-second watermark on ``ts``; late rows are dropped.
 
-    Only one stateful operator is used: the aggregation is keyed by
-    (window, word, event_id), so redeliveries merge into their event's key
-    and the state lives only while the window is open. With one operator the
-    late-row filter uses the watermark in force before the micro-batch (the
-    highest event time of earlier batches minus the delay). A window closes
-    for all its keys in the same micro-batch, where its keys are rolled up to
-    counts. Writes ``counts``, ``reports`` and ``lines`` per closed window.
+    An event counts by its first delivery with a word, so one whose first
+    delivery has no ``ts`` is never counted. The watermark follows the ``ts`` of
+    all rows, words or not: it is taken before deduplication, and being the
+    higher of the two watermarks it is the one in force. Writes ``counts``,
+    ``reports`` and ``lines`` per closed window.
     """
     raw = landing_stream(spark, landing, "word_events").withWatermark("ts", "1 second")
-    keys = (raw.groupBy(F.window("ts", "1 second"), "word", "event_id")
-               .agg(F.count(F.lit(1)).alias("deliveries")))
+    # A computed time carries no watermark, so deduplication drops no late row itself.
+    plain = raw.select("event_id", "word", F.col("word").isNull().alias("wordless"),
+                       F.timestamp_micros(F.unix_micros("ts")).alias("event_ts"))
+    # Rows without a word go only now: the optimiser would move an earlier
+    # filter before the watermark, which then missed their times.
+    firsts = plain.dropDuplicates(["event_id", "wordless"]).where(~F.col("wordless"))
+    counts = (firsts.withWatermark("event_ts", "1 second")
+              .groupBy(F.window("event_ts", "1 second"), "word")
+              .agg(F.count(F.lit(1)).alias("count")))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(F.col("window.start").alias("window_start"),
-                            F.col("window.end").alias("window_end"), "word", "event_id")
-        _write_report(_distinct_event_counts(rows), output, epoch)
-
-    # The query keeps the settings it starts with, so the single-operator
-    # watermark rule is set only around the start.
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+        _write_report(batch.select(F.col("window.start").alias("window_start"),
+                                   F.col("window.end").alias("window_end"), "word", "count"),
+                      output, epoch)
+
+    # The query keeps the settings it starts with. The first lets rows be judged
+    # by the watermark before their micro-batch.
+    wanted = {"spark.sql.streaming.statefulOperator.allowMultiple": "false",
+              "spark.sql.streaming.multipleWatermarkPolicy": "max"}
+    previous = {key: spark.conf.get(key, None) for key in wanted}
     try:
-        return run(keys, handle, checkpoint, available_now=available_now)
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        return run(counts, handle, checkpoint, available_now=available_now)
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
-def flush_event_time_windows(spark: SparkSession, output: str, checkpoint: str,
-                             final_epoch: int) -> None:
-    """At the end of input, emit the still-open event-time windows from the
-    aggregation state as micro-batch ``final_epoch``."""
-    state = _open_state_keys(spark, checkpoint)
-    rows = state.select(F.col("key.window.start").alias("window_start"),
-                        F.col("key.window.end").alias("window_end"),
-                        F.col("key.word").alias("word"), F.col("key.event_id").alias("event_id"))
-    _write_report(_distinct_event_counts(rows), output, final_epoch)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def late_events_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -200,15 +188,18 @@ def late_events_stream(spark: SparkSession, landing: str, output: str, checkpoin
     drops as late, with the watermark that rejected them.
 
     Runs beside :func:`event_time_window_stream` on the same landing folder.
-    ``dropDuplicates`` on event_id keeps each event's first delivery; a
-    redelivery carries its first delivery's time, so the running maximum of
-    event time over the kept rows equals the maximum over all rows. Each
-    micro-batch compares its rows with the watermark of the epochs before it
-    and stores the running maximum of event time in ``<output>/running_max``
-    (one row per epoch), so the next micro-batch reads a single value.
-    Dropped events go to ``<output>/late``.
+    The state holds each event's first delivery with a word, its latest
+    arrival batch and its highest ``ts``. Every event that a micro-batch
+    touches comes out again; it is new if its first delivery is of its latest
+    batch. Each micro-batch compares the new ones with the watermark of the
+    epochs before it and stores the running maximum of event time, over all
+    rows, in ``<output>/running_max`` (one row per epoch), so the next
+    micro-batch reads a single value. Dropped events go to ``<output>/late``;
+    ``<output>/touched`` holds what each micro-batch touched.
     """
-    raw = landing_stream(spark, landing, "word_events").dropDuplicates(["event_id"])
+    first = F.min(F.when(F.col("word").isNotNull(), F.struct("batch_id", "ingest_ts", "ts", "word")))
+    events = (landing_stream(spark, landing, "word_events").groupBy("event_id")
+              .agg(first.alias("first"), F.max("batch_id").alias("latest"), F.max("ts").alias("max_ts")))
     maxima = f"{output}/running_max"
 
     def running_max_before(epoch: int):
@@ -224,31 +215,20 @@ def late_events_stream(spark: SparkSession, landing: str, output: str, checkpoin
         return rows[0]["max_ts"] if rows else None
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            before = running_max_before(epoch)
-            here = batch.agg(F.max("ts").alias("max_ts")).first()["max_ts"]
-            candidates = [x for x in (before, here) if x is not None]
-            running = spark.createDataFrame([(max(candidates) if candidates else None,)],
-                                            "max_ts timestamp")
-            write_parquet(running, maxima, epoch)
-            late = batch.where(F.lit(False)).withColumn("watermark", F.lit(None).cast("timestamp"))
-            if before is not None:
-                mark = F.lit(before).cast("timestamp")
-                watermark = F.timestamp_micros(F.unix_micros(mark) - F.lit(delay_seconds * 1_000_000))
-                window_end = F.timestamp_micros(
-                    F.unix_micros(F.col("ts")) - F.pmod(F.unix_micros(F.col("ts")),
-                                                        F.lit(window_seconds * 1_000_000))
-                    + F.lit(window_seconds * 1_000_000))
-                late = (batch.where(F.col("word").isNotNull() & F.col("ts").isNotNull())
-                             .withColumn("watermark", watermark)
-                             .where(window_end <= F.col("watermark")))
-            write_parquet(late.select("event_id", "word", "ts", "batch_id", "watermark"),
-                          f"{output}/late", epoch)
-        finally:
-            batch.unpersist()
-
-    return run(raw, handle, checkpoint, available_now=available_now)
+        # Written first, so that the state is read once for both results.
+        write_parquet(batch, f"{output}/touched", epoch)
+        touched = spark.read.schema(batch.schema).parquet(batch_folder(f"{output}/touched", epoch))
+        before = running_max_before(epoch)
+        here = touched.agg(F.max("max_ts").alias("max_ts")).first()["max_ts"]
+        running = max((x for x in (before, here) if x is not None), default=None)
+        write_parquet(spark.createDataFrame([(running,)], "max_ts timestamp"), maxima, epoch)
+        watermark = add_seconds(F.lit(before).cast("timestamp"), -delay_seconds)
+        new = touched.where(F.col("first.batch_id") == F.col("latest")).select("event_id", "first.*")
+        late = (new.withColumn("watermark", watermark)
+                   .where(add_seconds(floor_to(F.col("ts"), window_seconds), window_seconds) <= F.col("watermark")))
+        write_parquet(late.select("event_id", "word", "ts", "batch_id", "watermark"), f"{output}/late", epoch)
+
+    return run(events, handle, checkpoint, output_mode="update", available_now=available_now)
 
 
 def ingest_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
