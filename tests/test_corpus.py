@@ -31,7 +31,7 @@ def test_nearest_words_ranking(spark):
     vectors = spark.createDataFrame(
         [("q", [1.0, 0.0]), ("a", [2.0, 0.0]), ("b", [1.0, 1.0]), ("c", [0.0, 1.0]), ("d", [-1.0, 0.0])],
         "word string, vector array<double>")
-    rows = cpo.nearest_words(vectors, ["q"], k=4).orderBy("pos").collect()
+    rows = cpo.nearest_words(vectors, vectors.where("word = 'q'"), k=4).orderBy("pos").collect()
     assert [r["synonym"] for r in rows] == ["a", "b", "c", "d"]
     assert [round(r["similarity"], 6) for r in rows] == [1.0, 0.707107, 0.0, -1.0]
 

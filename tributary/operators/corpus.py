@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import split_on_space
-from tributary.operators.points import top_k_cosine
+from tributary.operators.points import top_k_cosine_blocks
 
 
 def tokenize(lines: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
@@ -66,38 +64,17 @@ def save_vectors(model: Word2VecModel, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def nearest_words(vectors: DataFrame, query_words: list[str], k: int = 5,
-                  chunk: int = 4096) -> DataFrame:
-    """For each query word present in ``vectors``, its k nearest other words
-    by cosine: query word, pos, synonym, similarity. The query vectors are
-    gathered in chunks of ``chunk`` words and scored against every vector
-    partition by :func:`top_k_cosine`."""
-    spark = vectors.sparkSession
-    words = list(dict.fromkeys(query_words))
-    parts = []
-    for start in range(0, len(words), chunk):
-        block = words[start:start + chunk]
-        rows = vectors.where(F.col("word").isin(block)).collect()
-        if not rows:
-            continue
-        queries = pd.DataFrame({"query_id": np.array([r["word"] for r in rows], dtype=object),
-                                "vector": [list(r["vector"]) for r in rows]})
-        items = vectors.select(F.col("word").alias("item"), "vector")
-        parts.append(top_k_cosine(items, queries, k, "item"))
-    if not parts:
-        return spark.createDataFrame([], "word string, pos int, synonym string, similarity double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("query_id").alias("word"), "pos", F.col("item_id").alias("synonym"),
-                      "similarity")
+def nearest_words(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """For each row of ``queries`` (word, vector), the k nearest other words of
+    ``vectors`` by cosine: word, pos, synonym, similarity."""
+    best = top_k_cosine_blocks(vectors.select(F.col("word").alias("item_id"), "vector"),
+                               queries.select(F.col("word").alias("query_id"), "vector"), k)
+    return best.select(F.col("query_id").alias("word"), "pos", F.col("item_id").alias("synonym"), "similarity")
 
 
 def lookup_synonyms(vectors: DataFrame, lookups: DataFrame, k: int = 5) -> DataFrame:
     """For each lookup row whose word is in the vocabulary, its k nearest
     vocabulary words: lookup_id, word, pos, synonym, similarity."""
-    known = lookups.join(vectors.select("word"), "word", "left_semi")
-    words = [r["word"] for r in known.select("word").distinct().collect()]
-    best = nearest_words(vectors, words, k)
+    best = nearest_words(vectors, vectors.join(lookups, "word", "left_semi"), k)
     return (lookups.join(best, "word")
                    .select("lookup_id", "word", "pos", "synonym", "similarity"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions.vectors import all_finite, cosine, literal_vector, norm, squared_distance
+from tributary.functions.vectors import all_finite, literal_vector, norm, squared_distance
 from tributary.operators.common import top_k_per_group
 
 
@@ -159,8 +159,7 @@ def top_k_cosine(items: DataFrame, queries: pd.DataFrame, k: int, item_key: str,
     queries with one matrix product per Arrow batch and keeps only its k best
     per query, so the final ranking per query sees k rows per partition.
     With ``exclude_self`` an item whose key equals the query id is skipped.
-    Ties at the k-th place go to the lower item key. The returned
-    similarity is recomputed exactly in Spark from the two vectors.
+    Ties at the k-th place go to the lower item key.
     Columns: query_id, pos, item_id, similarity.
     """
     key_type = items.schema[item_key].dataType
@@ -177,39 +176,82 @@ def top_k_cosine(items: DataFrame, queries: pd.DataFrame, k: int, item_key: str,
     return best.select("query_id", "pos", "item_id", "similarity")
 
 
-def exact_cosine(a: Column, b: Column, dim: int | None = None) -> Column:
-    """Cosine of two arrays computed in double precision."""
-    return cosine(a, b, dim)
+def top_k_cosine_blocks(items: DataFrame, queries: DataFrame, k: int, block: int = 2048) -> DataFrame:
+    """Like :func:`top_k_cosine`, for any number of queries.
+
+    ``items`` has item_id and vector, ``queries`` query_id and vector. Both are
+    split by a hash of the id into blocks of about ``block`` rows. Each pair of
+    blocks is one group: a matrix product scores it and k items a query remain.
+    No vector reaches the driver.
+    """
+    count = lambda df: df.count() // block + 1
+    n_items, n_queries = count(items), count(queries)
+
+    def spread(df: DataFrame, key: str, own: str, n_own: int, other: str, n_other: int):
+        return (df.withColumn("vector", F.col("vector").cast("array<double>"))
+                  .withColumn(own, F.pmod(F.xxhash64(key), F.lit(n_own)).cast("int"))
+                  .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+                  .groupBy("query_block", "item_block"))
+
+    def score(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asked) and len(held):
+            unit = _unit(np.vstack(asked["vector"].to_numpy()).astype(np.float64))
+            found = list(_partition_top_k(asked["query_id"].to_numpy(), unit, k, True)([held]))
+        return found[0] if found else pd.DataFrame(columns=["query_id", "item_id", "similarity"])
+
+    schema = T.StructType([T.StructField("query_id", queries.schema["query_id"].dataType),
+                           T.StructField("item_id", items.schema["item_id"].dataType),
+                           T.StructField("similarity", T.DoubleType())])
+    scored = (spread(queries, "query_id", "query_block", n_queries, "item_block", n_items)
+              .cogroup(spread(items, "item_id", "item_block", n_items, "query_block", n_queries))
+              .applyInPandas(score, schema))
+    best = top_k_per_group(scored, ["query_id"], [F.col("similarity").desc(), F.col("item_id").asc()], k)
+    return best.select("query_id", "pos", "item_id", "similarity")
 
 
 # --------------------------------------------------- random-hyperplane LSH
 
-def lsh_signatures(df: DataFrame, vec: str, dim: int, tables: int, bits: int, seed: int) -> DataFrame:
-    """Explode each row into ``tables`` rows ``(table, signature)`` and keep
-    all of the row's signatures in ``signatures``: the sign pattern of the
-    vector against ``bits`` random hyperplanes per table (Charikar 2002).
-    Vectors at a small angle share a signature with high probability. The
-    hyperplanes are a seeded constant, so signatures do not depend on
-    partitioning. One matrix product per Arrow batch computes all tables'
-    projections."""
-    planes = np.random.default_rng(seed).standard_normal((tables * bits, dim))
-    weights = (1 << np.arange(bits, dtype=np.int64))
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def signatures(vectors: pd.Series) -> pd.Series:
-        x = np.vstack(vectors.to_numpy()).astype(np.float64)
-        positive = (x @ planes.T >= 0).reshape(len(x), tables, bits)
-        return pd.Series(list((positive * weights).sum(axis=2)))
-
-    with_sigs = df.withColumn("signatures", signatures(F.col(vec)))
-    return (with_sigs.select("*", F.posexplode("signatures").alias("table", "signature"))
-                     .withColumn("table", F.col("table").cast("int")))
-
-
-def first_shared_table(table: Column, mine: Column, theirs: Column, tables: int) -> Column:
-    """True when ``table`` is the first of ``tables`` tables in which two
-    signature arrays agree, so a pair found through several tables is kept
-    exactly once. Unrolled over the tables so that it compiles."""
-    first = F.least(*[F.when(F.get(mine, t) == F.get(theirs, t), F.lit(t)).otherwise(F.lit(tables))
-                      for t in range(tables)])
-    return first == table
+def approx_top_k_cosine(items: DataFrame, queries: pd.DataFrame, k: int, item_key: str,
+                        tables: int = 12, seed: int = 7) -> DataFrame:
+    """Approximately the k items of highest cosine for each of a few queries.
+
+    Every vector gets one byte per hash table: its sides of eight random
+    hyperplanes (Charikar 2002). Two vectors are as close as their longest
+    common prefix in any table. In each batch of items a query is compared,
+    exactly, with the items as close as its k-th closest or closer: all full
+    matches where there are k, and shorter prefixes where there are not.
+    Columns: query_id, pos, item_id, similarity.
+    """
+    query_ids = queries["query_id"].to_numpy()
+    asked = _unit(np.vstack(queries["vector"].to_numpy()).astype(np.float64))
+    planes = np.random.default_rng(seed).standard_normal((tables * 8, asked.shape[1]))
+
+    def sides(unit: np.ndarray) -> np.ndarray:
+        return np.packbits(unit @ planes.T >= 0, axis=1)
+
+    def compare(batches):
+        own = sides(asked)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            held, ids = _unit(np.vstack(pdf["vector"].to_numpy()).astype(np.float64)), pdf["item_id"].to_numpy()
+            theirs, apart = sides(held), np.full((len(own), len(held)), 255, np.uint8)
+            for t in range(tables):
+                # The longer the common prefix, the smaller the difference.
+                np.minimum(apart, own[:, t, None] ^ theirs[None, :, t], out=apart)
+            apart = np.where(query_ids[:, None] == ids[None, :], 256, apart.astype(np.int16))
+            reach = np.partition(apart, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+            q, i = np.nonzero((apart <= reach[:, None]) & (apart < 256))
+            scores = np.full(apart.shape, -np.inf)
+            scores[q, i] = np.einsum("ij,ij->i", asked[q], held[i])
+            kth = -np.partition(-scores, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+            q, i = np.nonzero((scores >= kth[:, None]) & np.isfinite(scores))
+            yield pd.DataFrame({"query_id": query_ids[q], "item_id": ids[i], "similarity": scores[q, i]})
+
+    key = items.schema[item_key].dataType
+    schema = T.StructType([T.StructField("query_id", key), T.StructField("item_id", key),
+                           T.StructField("similarity", T.DoubleType())])
+    found = items.select(F.col(item_key).alias("item_id"), "vector").mapInPandas(compare, schema)
+    best = top_k_per_group(found, ["query_id"], [F.col("similarity").desc(), F.col("item_id").asc()], k)
+    return best.select("query_id", "pos", "item_id", "similarity")

@@ -99,14 +99,12 @@ def similar_words(spark: SparkSession, root: str) -> DataFrame:
 
 def all_synonyms_from(spark: SparkSession, root: str, vectors_path: str) -> DataFrame:
     """Train, save the vectors at ``vectors_path``, and list the five nearest
-    other words of every vocabulary word from the saved vectors. Query
-    vectors are shipped to the tasks in bounded chunks."""
+    other words of every vocabulary word from the saved vectors."""
     if not _has_vocabulary(spark, root):
         spark.createDataFrame([], VECTORS_SCHEMA).write.parquet(vectors_path)
         return spark.createDataFrame([], "word string, pos int, synonym string, similarity double")
     vectors = cp.save_vectors(_train(spark, root), vectors_path)
-    words = [r["word"] for r in vectors.select("word").collect()]
-    return cp.nearest_words(vectors, words, SYNONYMS)
+    return cp.nearest_words(vectors, vectors, SYNONYMS)
 
 
 def word_vectors_all_synonyms(spark: SparkSession, root: str) -> DataFrame:

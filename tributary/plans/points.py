@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import plain_decimal
 from tributary.operators import points as pt
-from tributary.operators.common import top_k_per_group
 from tributary.sources.tables import read_table
 
 DIM = 4
@@ -109,56 +108,15 @@ def nearest_points_cosine(spark: SparkSession, root: str) -> DataFrame:
     return best.select("pos", F.col("item_id").alias("point_id"), "similarity")
 
 
-APPROX_TABLES = 12
-APPROX_BITS = 8
-APPROX_SEED = 7
-
-
 def approx_nearest_points(spark: SparkSession, root: str) -> DataFrame:
     """Approximate ten nearest neighbours by cosine for the hundred lowest-id
-    valid points, from random-hyperplane LSH candidates.
-
-    Points and queries get one signature per hash table; only points sharing
-    a signature with a query in some table are compared, exactly, and the
-    best ten are kept. The query side is bounded (100 queries x tables) and
-    is broadcast. A pair that shares signatures in several tables is kept
-    only for the first of them, so no deduplicating shuffle is needed, and
-    the ranking keeps ten rows per query and partition before it shuffles.
-    """
-    valid = _valid(spark, root).where(F.col("norm") > 0).select("point_id", "features")
-    # The hundred query rows come from a bounded take (each partition keeps
-    # its own hundred lowest ids), not from a sort of all points.
-    query_rows = _first_valid(valid, 100)
-    queries = spark.createDataFrame(query_rows, valid.schema)
-    q_sig = pt.lsh_signatures(queries, "features", DIM, APPROX_TABLES, APPROX_BITS, APPROX_SEED) \
-        .select(F.col("point_id").alias("query_id"), F.col("features").alias("q_features"),
-                F.col("signatures").alias("q_signatures"), "table", "signature")
-    p_sig = pt.lsh_signatures(valid, "features", DIM, APPROX_TABLES, APPROX_BITS, APPROX_SEED)
-    scored = (p_sig.join(F.broadcast(q_sig), ["table", "signature"])
-                   .where((F.col("point_id") != F.col("query_id"))
-                          & pt.first_shared_table(F.col("table"), F.col("signatures"),
-                                                  F.col("q_signatures"), APPROX_TABLES))
-                   .select("query_id", "point_id",
-                           pt.exact_cosine(F.col("q_features"), F.col("features"), DIM).alias("similarity")))
-    best = top_k_per_group(scored, ["query_id"], [F.col("similarity").desc(), F.col("point_id").asc()], 10)
-    best = best.select("query_id", "pos", "point_id", "similarity")
-    # The answer is at most 100 queries x 10 rows, so it is gathered once; a
-    # query whose buckets hold fewer than ten other points is then answered
-    # exactly by the brute-force scorer (again a bounded list).
-    rows = best.collect()
-    filled: dict = {}
-    for r in rows:
-        filled[r["query_id"]] = filled.get(r["query_id"], 0) + 1
-    short = [r for r in query_rows if filled.get(r["point_id"], 0) < 10]
-    if short:
-        short_ids = {r["point_id"] for r in short}
-        exact = pt.top_k_cosine(
-            valid.select("point_id", F.col("features").alias("vector")),
-            pd.DataFrame({"query_id": [r["point_id"] for r in short],
-                          "vector": [list(r["features"]) for r in short]}), 10, "point_id")
-        rows = [r for r in rows if r["query_id"] not in short_ids] + \
-            exact.select("query_id", "pos", F.col("item_id").alias("point_id"), "similarity").collect()
-    return spark.createDataFrame(rows, best.schema)
+    valid points, in one pass over the points."""
+    valid = _valid(spark, root).where(F.col("norm") > 0).select("point_id", F.col("features").alias("vector"))
+    queries = pd.DataFrame(_first_valid(valid, 100), columns=["query_id", "vector"])
+    if queries.empty:
+        return spark.createDataFrame([], "query_id bigint, pos int, point_id bigint, similarity double")
+    best = pt.approx_top_k_cosine(valid, queries, 10, "point_id")
+    return best.select("query_id", "pos", F.col("item_id").alias("point_id"), "similarity")
 
 
 # --------------------------------------------------------------------------
