@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.training import Adam, fit_logistic, labelled_sample, sigmoid
+from tributary.llm.training import Adam, fit_in_task, fit_logistic, labelled_sample, sigmoid
 from tributary.llm.word_hashes import bounded, text_bytes
 
 CHUNK, STRIDE = 192, 128
@@ -122,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quali
           text: str = "text", per_label: int = SAMPLE) -> Weights | None:
     """A model learned from at most ``per_label`` documents of each label among
     those where ``learn``, a condition on ``labels``, holds."""
-    return fit(labelled_sample(docs, labels, label, learn, per_label, doc_id, text))
+    return fit_in_task(labelled_sample(docs, labels, label, learn, per_label, doc_id, text), fit)
 
 
 def with_quality(docs: DataFrame, model: Weights | None, text: str = "text", score: str = "score") -> DataFrame:

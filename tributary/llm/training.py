@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+from typing import Any
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,7 +18,7 @@ def id_remainder(doc_id: str, divisor: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_label: int,
-                    doc_id: str = "doc_id", text: str = "text") -> pd.DataFrame:
+                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Whole texts with their labels: at most ``per_label`` documents of each
     label, chosen by a hash of the id among those where ``learn`` holds.
 
@@ -24,8 +28,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
     known = labels.where(learn).groupBy(F.col(doc_id).alias("id")).agg(F.max(label).alias("label"))
     chosen = [known.where(F.col("label") == v).orderBy(F.xxhash64("id"), "id").limit(per_label) for v in (0, 1)]
     chosen = F.broadcast(chosen[0].unionAll(chosen[1]))
-    found = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null").join(chosen, "id")
-    return found.toPandas().sort_values(["id", "text"], ignore_index=True)
+    return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null").join(chosen, "id")
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], Any]) -> Any:
+    """The model that ``fit`` learns from a bounded ``sample``; None without rows.
+
+    Training runs in one task: a lost executor only repeats it, and neither the
+    texts nor the memory of training burden the driver.
+    """
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"model": [pickle.dumps(fit(rows.sort_values(["id", "text"], ignore_index=True)))]})
+
+    found = sample.groupBy().applyInPandas(run, "model binary").first()
+    return None if found is None else pickle.loads(found["model"])
 
 
 class Adam:
