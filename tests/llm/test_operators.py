@@ -88,6 +88,13 @@ def test_repeated_passages(spark):
     assert abs(rows[1].start - 80) <= 2 and abs(rows[1].end - 140) <= 2 and rows[2].end - rows[2].start >= 57
 
 
+def test_two_passages_from_one_document(spark):
+    first, second = prose(60), prose(60)
+    texts = [" ".join(prose(30) + first + prose(gap) + second + prose(30)) for gap in (70, 70)]
+    rows = sorted((r.start, r.end) for r in passage_chains.repeated_passages(docs(spark, texts)).collect())
+    assert len(rows) == 2 and np.abs(np.array(rows) - [(30, 90), (160, 220)]).max() <= 2
+
+
 def test_vector_search_is_exact(spark):
     draw = np.random.default_rng(1)
     vectors = [[float(v) for v in x] for x in np.round(draw.normal(size=(300, 4)), 1)]

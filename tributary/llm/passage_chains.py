@@ -6,7 +6,7 @@ is joined with the earliest document that holds it, so a passage shared by very
 many documents yields one match a document and seed, never all pairs. Matches
 between two texts are chained in order, with a cost for gaps; a Fenwick tree
 finds the best chain that each match can continue. Each chain is then aligned
-word by word to find where the fuzzy passage begins and ends.
+word by word to find where its fuzzy passages begin and end.
 """
 
 from __future__ import annotations
@@ -108,13 +108,14 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
-def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[int, int, int, int] | None:
-    """(start, end, start in b, equal words) of the best aligned stretch of
-    ``a`` along a chain of matches; None if under ``MIN_WORDS`` long.
+def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """(start, end, start in b, equal words) of every aligned stretch of ``a``
+    along a chain of matches that has ``MIN_WORDS`` or more.
 
     Between matches on one diagonal, words are compared in place. Where the
     diagonal changes, the words before the change follow the old one and the
-    rest the new one, split where most words agree.
+    rest the new one, split where most words agree. A chain may span several
+    passages, so stretches are sought until every match lies in one.
     """
     shift = x - y
     turns = np.flatnonzero(np.diff(shift)) + 1
@@ -132,13 +133,19 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[i
     inside = (place >= 0) & (place < len(b))
     equal = inside & (a == b[np.clip(place, 0, len(b) - 1)])
     total = np.concatenate(([0], np.cumsum(np.where(equal, 1, -MISMATCH))))
-    # The stretch around the chain's middle: from its lowest total before to its highest after.
-    middle = int(x[len(x) // 2])
-    start = middle - int(np.argmin(total[: middle + 1][::-1]))
-    end = middle + int(np.argmax(total[middle:]))
-    if end - start < MIN_WORDS:
-        return None
-    return start, end, int(place[start]), int(equal[start:end].sum())
+    found: list[tuple[int, int, int, int]] = []
+    while len(x):
+        # The stretch around the middle of the matches left, between the passages
+        # found: from its lowest total before to its highest after.
+        middle = int(x[len(x) // 2])
+        low = max((e for _, e, _, _ in found if e <= middle), default=0)
+        high = min((s for s, _, _, _ in found if s > middle), default=len(a))
+        start = middle - int(np.argmin(total[low: middle + 1][::-1]))
+        end = middle + int(np.argmax(total[middle: high + 1]))
+        if end - start >= MIN_WORDS:
+            found.append((start, end, int(place[start]), int(equal[start:end].sum())))
+        x = x[(x < start) | (x >= end)]
+    return found
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,11 +157,13 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x, y = (matches.field(k).to_numpy() for k in (0, 1))
             a, b = (np.frombuffer(batch.column(k)[i].as_py(), np.uint16) for k in (3, 4))
             own: list[tuple[int, int, int, int]] = []
+            covered = np.zeros(len(a), bool)
             for links in chain(x, y):
-                if any(s <= x[links[len(links) // 2]] < e for s, e, _, _ in own):
-                    continue
-                if passage := align(a, b, x[links], y[links]):
-                    own.append(passage)
+                links = links[~covered[x[links]]]
+                if len(links):
+                    for passage in align(a, b, x[links], y[links]):
+                        own.append(passage)
+                        covered[passage[0]: passage[1]] = True
             found.append([dict(zip(("start", "end", "source_start", "equal"), p)) for p in sorted(set(own))])
         kind = pa.list_(pa.struct([(k, pa.int32()) for k in ("start", "end", "source_start", "equal")]))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, kind)], ["text_key", "source", "passages"])
