@@ -95,6 +95,13 @@ def test_two_passages_from_one_document(spark):
     assert len(rows) == 2 and np.abs(np.array(rows) - [(30, 90), (160, 220)]).max() <= 2
 
 
+def test_passage_repeated_within_a_document(spark):
+    notice = prose(60)
+    texts = [" ".join(prose(30) + notice), " ".join(sum((prose(40) + notice for _ in range(4)), []))]
+    rows = sorted((r.start, r.end) for r in passage_chains.repeated_passages(docs(spark, texts)).collect())
+    assert len(rows) == 4 and np.abs(np.array(rows) - [(i + 40, i + 100) for i in range(0, 400, 100)]).max() <= 2
+
+
 def test_vector_search_is_exact(spark):
     draw = np.random.default_rng(1)
     vectors = [[float(v) for v in x] for x in np.round(draw.normal(size=(300, 4)), 1)]

@@ -31,8 +31,8 @@ _PASSAGE = "array<struct<start int, end int, source_start int, equal int>>"
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's seeds with the first and last place of each, and a 16-bit
-    code for every word."""
+    """Each text's seeds with every place of each, and a 16-bit code for every
+    word."""
     for batch in bounded(batches, "text"):
         words = hash_words(batch.column(1))
         runs = shingles(words, SEED_WORDS, whole_if_short=False)
@@ -45,13 +45,11 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             a, b = runs.offsets[i: i + 2]
             if b > a:
-                own, first, times = np.unique(runs.hashes[a:b], return_index=True, return_counts=True)
-                last = b - a - 1 - np.unique(runs.hashes[a:b][::-1], return_index=True)[1]
-                kept = np.isin(own, least[a: b - SPREAD + 1] if b - a >= SPREAD else runs.hashes[a:b].min())
-                again = kept & (times > 1)
-                seeds += [own[kept], own[again]]
-                places += [first[kept], last[again]]
-                counts[i] = kept.sum() + again.sum()
+                own = runs.hashes[a:b]
+                at = np.flatnonzero(np.isin(own, least[a: b - SPREAD + 1] if b - a >= SPREAD else own.min()))
+                seeds.append(own[at])
+                places.append(at)
+                counts[i] = len(at)
         bounds = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
         flat = lambda parts, kind: pa.array(np.concatenate(parts) if parts else np.zeros(0), kind)
         codes = (words.hashes >> np.uint64(48)).astype(np.uint16)
