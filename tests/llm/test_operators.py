@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -159,6 +160,21 @@ def test_language_model_base_score(spark):
         assert rows[i].n_known == sum(t in counts for t in tokens)
 
 
+@pytest.mark.parametrize("entries", [2, 12, 1 << 22])
+def test_language_model_keeps_rare_pairs(spark, entries):
+    texts = ["a b c d e f g h", "a b c d e f g h x y z", "x y z", "a b d c", "h x new a b"]
+    rows = {r.doc_id: r for r in language_model.score_texts(docs(spark, texts), F.col("doc_id") < 2, entries=entries).collect()}
+    tokens = [["\n", *t.split(), "\n"] for t in texts]
+    words = Counter(w for t in tokens[:2] for w in t[1:])
+    pairs = Counter(p for t in tokens[:2] for p in zip(t, t[1:]))
+    weight = min(max(1 - sum(n == 1 for n in pairs.values()) / words.total(), 0.01), 0.9)
+    for i, t in enumerate(tokens):
+        word = [(words[w] + 0.5) / (words.total() + 0.5 * (len(words) + 1)) for w in t[1:]]
+        pair = [pairs[p] / max(words[p[0]], 1) for p in zip(t, t[1:])]
+        want = sum(np.log10((1 - weight) * a + weight * b) for a, b in zip(word, pair))
+        assert abs(rows[i].score - want) < 1e-5
+
+
 def test_filter_returns_stored_levels():
     grams, counts = np.arange(1, 2001, dtype=np.uint64) * np.uint64(977), np.arange(1, 2001)
     bits = language_model.build_filter(grams, counts, 1)

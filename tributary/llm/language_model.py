@@ -1,15 +1,16 @@
-"""Score texts with n-gram counts held in a log-frequency Bloom filter.
-
-Word and word-pair counts are gathered over all training texts. Pairs that are
-frequent enough enter the filter once for each level of their count on a
-logarithmic scale, so a pair's count is read back by probing level after level
-until one is missing. The filter goes to every worker; probabilities mix the
-pair estimate with the smoothed word estimate.
-
-What is sent to the workers has a proven bound: at most ``total / cut`` words
-or pairs can occur ``cut`` times or more, and ``cut`` grows with the corpus to
-keep that below ``ENTRIES``. Words below the cut get their exact counts from a
-join instead, so word counts are exact at any size.
+"""Score texts with n-gram counts held in log-frequency Bloom filters.
+
+Word and word-pair counts are gathered over all training texts. Pairs enter a
+filter once for each level of their count on a logarithmic scale, so a pair's
+count is read back by probing level after level until one is missing.
+Probabilities mix the pair estimate with the smoothed word estimate.
+
+Frequent words and pairs go to every worker. That part has a proven bound: at
+most ``total / cut`` words or pairs can occur ``cut`` times or more, and ``cut``
+grows with the corpus to keep that below ``ENTRIES``. Nothing below the cut is
+lost: words get their exact counts from a join, and pairs are held in further
+filters, one for each range of hashes. Their number grows with the corpus, and
+each pair of a text is looked up in the filter of its range.
 """
 
 from __future__ import annotations
@@ -31,13 +32,17 @@ FILTER_BITS, PROBES = 1 << 27, 6
 #: Bytes of text whose counts meet in one task.
 BUCKET_BYTES = 16 << 20
 END = np.uint64(0x5DEECE66D1234567)
+#: ``size`` of the rows that hold the filter of a bucket; their ``gram`` is its number.
+FILTER = 3
+_PROBES = "bucket long, rows binary, grams binary, odds binary, before binary"
 
 
 class LanguageModel(NamedTuple):
-    words: np.ndarray      # sorted hashes of the words at or above the cut
+    words: np.ndarray      # sorted hashes of the words at or above word_cut
     counts: np.ndarray
     filter: np.ndarray
     cut: int
+    word_cut: int          # at most the cut; 1 if all words are here
     total: int
     distinct: int
     pair_weight: float     # of the pair estimate against the word estimate
@@ -55,6 +60,16 @@ def word_pairs(words: Words) -> np.ndarray:
     return mix(before * np.uint64(3) + mix(words.hashes))
 
 
+def _edges(buckets: int) -> np.ndarray:
+    """The least hash of every bucket but the first."""
+    return (np.arange(1, buckets, dtype=np.float64) * (2.0 ** 64 / buckets)).astype(np.uint64)
+
+
+def _short(grams: np.ndarray) -> np.ndarray:
+    """The half of a hash that tells the pairs of one bucket apart."""
+    return grams & np.uint64(0xFFFFFFFF)
+
+
 def _counter(buckets: int):
     """Counts of one batch's tokens and pairs, packed by bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +78,7 @@ def _counter(buckets: int):
             for size, grams in ((1, tokens.hashes), (2, word_pairs(tokens))):
                 grams, counts = np.unique(grams, return_counts=True)
                 # Sorted hashes fall into buckets by range.
-                bounds = np.searchsorted(grams, (np.arange(1, buckets, dtype=np.float64) * (2.0 ** 64 / buckets)).astype(np.uint64))
-                bounds = np.concatenate(([0], bounds, [len(grams)]))
+                bounds = np.concatenate(([0], np.searchsorted(grams, _edges(buckets)), [len(grams)]))
                 some = np.flatnonzero(np.diff(bounds))
                 cut = lambda x: pa.array([x[bounds[b]: bounds[b + 1]].tobytes() for b in some], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), size, np.int32)), pa.array(some, pa.int64()),
@@ -74,7 +88,8 @@ def _counter(buckets: int):
 
 
 def _summer(cut: int):
-    """Total counts of a bucket: all words, and the pairs that reach the cut."""
+    """Total counts of a bucket: all words, the pairs that reach the cut, and a
+    filter of the other pairs with the number of those seen once."""
     def run(table: pa.Table) -> pa.Table:
         join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
         size = table.column("size")[0].as_py()
@@ -83,27 +98,34 @@ def _summer(cut: int):
         grams = grams[order]
         first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
         totals = np.add.reduceat(counts[order].astype(np.int64), first)
-        keep = slice(None) if size == 1 else totals >= cut
-        grams, totals = grams[first][keep], totals[keep]
-        return pa.table({"size": pa.array(np.full(len(grams), size, np.int32)), "gram": grams.view(np.int64), "n": totals})
+        grams, sizes, filters = grams[first], np.full(len(first), size, np.int32), []
+        if size == 2:
+            below = totals < cut
+            entries = int(levels_of(totals[below], 1).sum())
+            filters = [build_filter(_short(grams[below]), totals[below], 1, 1 << max(10 * entries, 64).bit_length()).tobytes()]
+            grams = np.append(grams[~below], table.column("bucket").to_numpy()[:1].astype(np.uint64))
+            totals, sizes = np.append(totals[~below], (totals == 1).sum()), np.append(sizes[~below], np.int32(FILTER))
+        return pa.table({"size": sizes, "gram": grams.view(np.int64), "n": totals,
+                         "filter": pa.array([None] * (len(grams) - len(filters)) + filters, pa.binary())})
 
     return run
 
 
-def count_grams(texts: DataFrame, entries: int = ENTRIES) -> tuple[DataFrame, int]:
-    """``(size, gram, n)`` for all words and the pairs that reach the cut over
-    the column ``text``, and the cut."""
+def count_grams(texts: DataFrame, entries: int = ENTRIES) -> tuple[DataFrame, int, int]:
+    """``(size, gram, n, filter)`` over the column ``text``, as :func:`_summer`
+    gives them, the cut and the number of buckets."""
     n, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     # A word takes two bytes with its separator, and every text has an end.
-    cut = int((size / 2 + 2 * n) // entries) + 1
-    packed = texts.mapInArrow(_counter(int(size // BUCKET_BYTES) + 8), "size int, bucket long, grams binary, counts binary")
-    return save_table(packed.groupBy("size", "bucket").applyInArrow(_summer(cut), "size int, gram long, n long"), "gram-counts"), cut
+    cut, buckets = int((size / 2 + 2 * n) // entries) + 1, int(size // BUCKET_BYTES) + 8
+    packed = texts.mapInArrow(_counter(buckets), "size int, bucket long, grams binary, counts binary")
+    counts = packed.groupBy("size", "bucket").applyInArrow(_summer(cut), "size int, gram long, n long, filter binary")
+    return save_table(counts, "gram-counts"), cut, buckets
 
 
-def _place(grams: np.ndarray, level: int, probe: int) -> np.ndarray:
+def _place(grams: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
     """The filter bit that one probe of a gram at a level looks at."""
     h = mix(grams + np.uint64(0x9E3779B97F4A7C15 * level % (1 << 64)))
-    return ((h + np.uint64(probe) * ((h >> np.uint64(32)) | np.uint64(1))) % np.uint64(FILTER_BITS)).astype(np.int64)
+    return ((h + np.uint64(probe) * ((h >> np.uint64(32)) | np.uint64(1))) % np.uint64(size)).astype(np.int64)
 
 
 def levels_of(counts: np.ndarray, cut: int) -> np.ndarray:
@@ -111,13 +133,18 @@ def levels_of(counts: np.ndarray, cut: int) -> np.ndarray:
     return np.floor(np.log2(counts / cut) + 1e-9).astype(np.int64) + 1
 
 
-def build_filter(grams: np.ndarray, counts: np.ndarray, cut: int) -> np.ndarray:
-    """A Bloom filter with an entry for each gram and level up to its own."""
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+def level_count(levels: np.ndarray, cut: int) -> np.ndarray:
+    """The middle of the counts that share a level."""
+    return cut * 1.5 * 2.0 ** (levels - 1) - 0.5
+
+
+def build_filter(grams: np.ndarray, counts: np.ndarray, cut: int, size: int = FILTER_BITS) -> np.ndarray:
+    """A Bloom filter of ``size`` bits with an entry for each gram and level up to its own."""
+    bits = np.zeros(size // 8, np.uint8)
     levels = levels_of(counts, cut) if len(grams) else np.zeros(0, np.int64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         for probe in range(PROBES):
-            at = _place(grams[levels >= level], level, probe)
+            at = _place(grams[levels >= level], level, probe, size)
             np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
     return bits
 
@@ -129,54 +156,109 @@ def read_levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     while len(left):
         level += 1
         for probe in range(PROBES):
-            at = _place(grams[left], level, probe)
+            at = _place(grams[left], level, probe, 8 * len(bits))
             left = left[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
         levels[left] = level
     return levels
 
 
-def build_model(counts: DataFrame, cut: int) -> LanguageModel:
-    """The part of the counts that goes to every worker."""
+def build_model(counts: DataFrame, cut: int, entries: int = ENTRIES) -> LanguageModel:
+    """The part of the counts that goes to every worker: the pairs that reach
+    the cut, and rarer words too while they are at most half of ``entries``."""
     words = counts.where("size = 1")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    often = counts.where(F.col("n") >= cut).orderBy("size", "gram").toArrow()
+    single = counts.where(F.col("size") == FILTER).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    word_cut, held = cut, 0
+    for bits, number in words.groupBy(F.length(F.bin("n")).alias("bits")).count().orderBy(F.desc("bits")).collect():
+        held += number
+        if held > entries // 2:
+            break
+        word_cut = min(cut, 1 << (bits - 1))
+    least = F.when(F.col("size") == 1, word_cut).when(F.col("size") == 2, cut)
+    often = counts.where(F.col("n") >= least).select("size", "gram", "n").toArrow()
     size, gram, n = (often.column(c).to_numpy() for c in ("size", "gram", "n"))
     gram = gram.view(np.uint64)
     order = np.argsort(gram[size == 1])
-    # Pairs weigh as much as the share of the corpus that they cover.
-    weight = min(max(n[size == 2].sum() / max(total, 1), 0.01), 0.9)
+    # Pairs weigh as much as the chance that the next one was seen before, by the share of those seen once.
+    weight = min(max(1 - single / max(total, 1), 0.01), 0.9)
     return LanguageModel(gram[size == 1][order], n[size == 1][order], build_filter(gram[size == 2], n[size == 2], cut),
-                         cut, total, distinct, float(weight))
+                         cut, word_cut, total, distinct, float(weight))
+
 
+def _probes(rows: np.ndarray, grams: np.ndarray, odds: np.ndarray, before: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pairs to look up, packed by bucket."""
+    bucket = np.searchsorted(_edges(buckets), grams, "right")
+    order = np.argsort(bucket, kind="stable")
+    bounds = np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
+    some = np.flatnonzero(np.diff(bounds))
+    cut = lambda x, kind: pa.array([x[order[bounds[b]: bounds[b + 1]]].astype(kind).tobytes() for b in some], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), cut(rows, np.int64), cut(_short(grams), np.uint32), cut(odds, np.float32),
+                                       cut(before, np.float32)], ["bucket", "rows", "grams", "odds", "before"])
 
-def _scorer(shared):
+
+def _scorer(shared, buckets: int):
+    """One row for each text with what the frequent words and pairs give and the
+    tokens that need a rare word's count, and rows of pairs to look up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             model: LanguageModel = shared.value
-            tokens = with_ends(hash_words(batch.column(1)))
-            begin = tokens.offsets[:-1]
+            tokens = with_ends(hash_words(batch.column(2)))
+            begin, pairs = tokens.offsets[:-1], word_pairs(tokens)
             at = np.minimum(np.searchsorted(model.words, tokens.hashes), max(len(model.words) - 1, 0))
             often = model.words[at] == tokens.hashes if len(model.words) else np.zeros(len(at), bool)
             count = np.where(often, model.counts[at] if len(model.words) else 0, 0)
-            room = model.total + 0.5 * (model.distinct + 1)
-            word = (count + 0.5) / room
-            level = np.zeros(len(at), np.int64)
-            level[often] = read_levels(model.filter, word_pairs(tokens)[often])
+            word = (count + 0.5) / (model.total + 0.5 * (model.distinct + 1))
             before = np.concatenate(([0], count[:-1]))
             before[begin] = count[tokens.offsets[1:] - 1]
-            pair = np.where(level > 0, np.minimum(model.cut * 1.5 * 2.0 ** (level - 1) / np.maximum(before, 1), 1), 0)
-            mixed = (1 - model.pair_weight) * word + model.pair_weight * pair
-            add = lambda x: np.add.reduceat(np.where(often, x, 0.0), begin)
-            rare = np.add.reduceat(~often, begin, dtype=np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(rare))), pa.int32()),
-                                             pa.array(tokens.hashes[~often].view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(tokens.offsets)), pa.array(add(1.0).astype(np.int64)), pa.array(add(np.log10(word))),
-                 pa.array(add(np.log10(mixed))), lists], ["id", "n_tokens", "known", "word_sum", "mixed_sum", "rare"])
+            odds = model.pair_weight / (1 - model.pair_weight) / word
+            both = often & (before > 0)
+            # With all words at hand, one that is missing was never seen.
+            whole = model.word_cut == 1
+            rare = np.zeros(len(at), bool) if whole else ~both
+            level = np.zeros(len(at), np.int64)
+            level[both] = read_levels(model.filter, pairs[both])
+            pair = np.where(level > 0, np.minimum(level_count(level, model.cut) / np.maximum(before, 1), 1), 0)
+            add = lambda x, where=often: np.add.reduceat(np.where(where, x, 0.0), begin)
+            # A frequent word needs no join; the pair's hash stands in, which matches none and spreads.
+            previous = np.concatenate(([END], tokens.hashes[:-1]))
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.concatenate(([0], np.cumsum(np.add.reduceat(rare, begin, dtype=np.int64)))), pa.int32()),
+                pa.StructArray.from_arrays([pa.array(x[rare].astype(np.int64)) for x in (
+                    np.where(often, pairs, tokens.hashes).view(np.int64), np.where(before > 0, pairs, previous).view(np.int64),
+                    pairs.view(np.int64), count, before)], ["word", "previous", "pair", "n", "before"]))
+            texts = [batch.column(0), batch.column(1), pa.array(np.diff(tokens.offsets)), pa.array(add(1.0).astype(np.int64)),
+                     pa.array(add(np.log10(word), often | whole)), pa.array(add(np.log10(1 + odds * pair))), lists]
+            names = ["row", "id", "n_tokens", "known", "word_sum", "gain", "rare"]
+            left = both & (level == 0)
+            rows = np.repeat(batch.column(0).to_numpy(), np.diff(tokens.offsets))
+            probes = _probes(rows[left], pairs[left], odds[left], before[left], buckets)
+            none = lambda columns, n: [pa.nulls(n, c.type) for c in columns]
+            yield pa.RecordBatch.from_arrays(texts + none(probes.columns, batch.num_rows), names + probes.schema.names)
+            yield pa.RecordBatch.from_arrays(none(texts, probes.num_rows) + probes.columns, names + probes.schema.names)
 
     return run
 
 
+def _packer(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, pair, odds, before, times = (c.to_numpy() for c in batch.columns)
+            yield _probes(*(np.repeat(x, times) for x in (row, pair.view(np.uint64), odds, before)), buckets)
+
+    return run
+
+
+def _look_up(table: pa.Table) -> pa.Table:
+    """What the pairs of one bucket add to the score of each text."""
+    join = lambda name, kind: np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x), kind)
+    rows, odds, before, bits = join("rows", np.int64), join("odds", np.float32), join("before", np.float32), join("filter", np.uint8)
+    level = read_levels(bits, join("grams", np.uint32).astype(np.uint64)) if len(bits) else np.zeros(len(rows), np.int64)
+    seen = level > 0
+    pair = np.minimum(level_count(level[seen], 1) / before[seen], 1)
+    own, at = np.unique(rows[seen], return_inverse=True)
+    return pa.table({"row": own, "gain": np.bincount(at, np.log10(1 + odds[seen] * pair), len(own)).astype(np.float64)})
+
+
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", entries: int = ENTRIES) -> DataFrame:
     """Learn from the rows where ``learn`` holds and score all: ``doc_id``,
     ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
@@ -186,21 +268,36 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     alone. Words are told apart by 64-bit hashes. Repeated rows are each
     learned from and returned. Other columns are ignored.
     """
-    counts, cut = count_grams(docs.where(learn).select(F.coalesce(text, F.lit("")).alias("text")), entries)
-    model = build_model(counts, cut)
+    counts, cut, buckets = count_grams(docs.where(learn).select(F.coalesce(text, F.lit("")).alias("text")), entries)
+    model = build_model(counts, cut, entries)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema[doc_id].dataType.simpleString()
-    parts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(
-        _scorer(shared), f"id {kind}, n_tokens long, known long, word_sum double, mixed_sum double, rare array<long>")
-    parts = save_table(parts.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(
+        _scorer(shared, buckets), f"row long, id {kind}, n_tokens long, known long, word_sum double, gain double, "
+        f"rare array<struct<word long, previous long, pair long, n long, before long>>, {_PROBES}")
+    parts = save_table(parts, "scored-texts")
+    texts = parts.where("bucket is null")
     room = model.total + 0.5 * (model.distinct + 1)
-    rare = parts.select("row", F.explode("rare").alias("gram")).groupBy("row", "gram").agg(F.count(F.lit(1)).alias("times"))
-    seen = counts.where((F.col("size") == 1) & (F.col("n") < cut)).select("gram", "n")
-    n = F.coalesce("n", F.lit(0))
-    rare = rare.join(seen, "gram", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10((n + 0.5) / room)).alias("rare_sum"), F.sum(F.when(n > 0, F.col("times"))).alias("rare_known"))
-    rare_sum = F.coalesce("rare_sum", F.lit(0.0))
-    return parts.join(rare, "row", "left").select(
+
+    seen = counts.where((F.col("size") == 1) & (F.col("n") < model.word_cut))
+    rare = texts.select("row", F.inline("rare")).groupBy("row", "word", "previous", "pair", "n", "before").agg(F.count(F.lit(1)).alias("times"))
+    rare = (rare.join(seen.select(F.col("gram").alias("word"), F.col("n").alias("word_n")), "word", "left")
+                .join(seen.select(F.col("gram").alias("previous"), F.col("n").alias("previous_n")), "previous", "left"))
+    rare = save_table(rare.select("row", "pair", "times", (F.col("n") == 0).alias("open"), (F.col("n") + F.coalesce("word_n", F.lit(0))).alias("n"),
+                                  (F.col("before") + F.coalesce("previous_n", F.lit(0))).alias("before")), "rare-words")
+    word = (F.col("n") + 0.5) / room
+    sums = rare.where("open").groupBy("row").agg(
+        F.sum(F.col("times") * F.log10(word)).alias("rare_sum"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"))
+
+    odds = F.lit(model.pair_weight / (1 - model.pair_weight)) / word
+    more = rare.where("n > 0 and before > 0").select("row", "pair", odds.alias("odds"), F.col("before").cast("double").alias("before"), "times")
+    probes = parts.where("bucket is not null").select("bucket", "rows", "grams", "odds", "before").unionAll(more.mapInArrow(_packer(buckets), _PROBES))
+    filters = counts.where(F.col("size") == FILTER).select(F.col("gram").alias("bucket"), "filter")
+    gains = (probes.unionByName(filters, allowMissingColumns=True).groupBy("bucket").applyInArrow(_look_up, "row long, gain double")
+                   .groupBy("row").agg(F.sum("gain").alias("more")))
+
+    base = F.col("word_sum") + F.coalesce("rare_sum", F.lit(0.0))
+    return texts.select("row", "id", "n_tokens", "known", "word_sum", "gain").join(sums, "row", "left").join(gains, "row", "left").select(
         F.col("id").alias("doc_id"), "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"), (F.col("word_sum") + rare_sum).alias("base_score"),
-        (F.col("mixed_sum") + rare_sum + F.size("rare") * float(np.log10(1 - model.pair_weight))).alias("score"))
+        F.lit(model.total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("n_tokens") * float(np.log10(1 - model.pair_weight)) + F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("score"))
