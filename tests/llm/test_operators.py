@@ -190,6 +190,12 @@ def test_lines_within_one_word(spark):
     assert got == {0: texts[0], 1: "new words here", 2: "\nshort two", 3: "", 4: ""}
 
 
+def test_lines_with_the_same_words_in_another_order(spark):
+    texts = ["| 1 | 2 | 9 |", "| 2 | 1 | 7 |", "| 2 | 1 | 8 |", "| 2 | 1 | |\n| 1 | 2 | 9 | |"]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: "", 3: ""}
+
+
 @pytest.mark.parametrize("module", [toxicity, quality])
 def test_classifiers_learn(module):
     bad = ["".join(rng.choice("xyz") for _ in range(6)) for _ in range(20)]

@@ -51,35 +51,44 @@ def _high(h: Column) -> Column:
 
 
 def _with_totals(lines: DataFrame) -> DataFrame:
-    """Adds each word of ``words`` with its neighbours, and the sums of the lower
-    and upper halves of the hashes of all pairs of neighbours."""
-    n, edge = F.size("words"), F.array(F.lit(""))
-    before = F.concat(edge, F.slice("words", F.lit(1), n - 1))
-    after = F.concat(F.slice("words", F.lit(2), n - 1), edge)
-    hashes = F.zip_with(F.concat(edge, "words"), F.concat("words", edge), lambda a, b: F.xxhash64(a, b))
-    add = lambda half: F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + half(h))
-    return lines.select("*", F.arrays_zip(before.alias("a"), F.col("words").alias("w"), after.alias("b")).alias("around"),
-                        add(_low).alias("low"), add(_high).alias("high"))
+    """Adds the sums of the lower and upper halves of the hashes of all words
+    with their places, and in ``changes`` for each word the sums of the line
+    less that word and of the line with it blanked.
+
+    Less a word, all later ones move up a place. Running sums of what a move
+    changes, made by doubling steps, give every such total at once.
+    """
+    n, zero = F.size("words"), F.lit(0).cast("long")
+    lines = lines.withColumn("here", F.transform("words", lambda w, i: F.xxhash64(w, i)))
+    lines = lines.withColumn("moved", F.transform("words", lambda w, i: F.xxhash64(w, i - 1)))
+    add = lambda hashes, half: F.aggregate(hashes, zero, lambda total, h: total + half(h))
+    running = lambda half: F.aggregate(
+        F.sequence(F.lit(0), F.length(F.bin(n.cast("long")))), F.zip_with("here", "moved", lambda a, b: half(a) - half(b)),
+        lambda sums, k: F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - F.pow(F.lit(2), k).cast("int")), zero)))
+    for name, half in (("low", _low), ("high", _high)):
+        lines = lines.withColumn(name, add("here", half)).withColumn(f"{name}_moved", add("moved", half)).withColumn(f"{name}_running", running(half))
+
+    def changed(h: Column, i: Column) -> Column:
+        blank = F.xxhash64(F.lit(" "), i)
+        return F.struct(*[x for name, half in (("low", _low), ("high", _high)) for x in (
+            (F.col(f"{name}_moved") + F.get(f"{name}_running", i) - half(h)).alias(f"{name}_less"),
+            (F.col(name) - half(h) + half(blank)).alias(f"{name}_blanked"))])
+
+    return lines.withColumn("changes", F.transform("here", changed)).drop(
+        "here", "moved", "low_moved", "high_moved", "low_running", "high_running")
 
 
 def _neighbourhood() -> Column:
     """(form, key) of the line itself (0), less each word (1) and with each word
     blanked (2).
 
-    A key hashes the number of words and the two totals, so one change costs a
-    few additions whatever the length of the line.
+    A key hashes the number of words and the two totals. These depend on the
+    order of the words, so lines that share a key are equal in that form.
     """
-    n, blank = F.size("words"), F.lit(" ")
+    n = F.size("words")
     key = lambda form, size, lows, highs: F.struct(F.lit(form).alias("form"), F.xxhash64(size, lows, highs).alias("key"))
-
-    def changed(x: Column) -> Column:
-        a, w, b = x["a"], x["w"], x["b"]
-        out, joined, holes = [F.xxhash64(a, w), F.xxhash64(w, b)], [F.xxhash64(a, b)], [F.xxhash64(a, blank), F.xxhash64(blank, b)]
-        sums = lambda put: [F.col(whole) - sum(map(half, out), F.lit(0)) + sum(map(half, put), F.lit(0))
-                            for whole, half in (("low", _low), ("high", _high))]
-        return F.array(key(1, n - 1, *sums(joined)), key(2, -n, *sums(holes)))
-
-    return F.concat(F.array(key(0, n, F.col("low"), F.col("high"))), F.flatten(F.transform("around", changed)))
+    changed = lambda x: F.array(key(1, n - 1, x["low_less"], x["high_less"]), key(2, -n, x["low_blanked"], x["high_blanked"]))
+    return F.concat(F.array(key(0, n, F.col("low"), F.col("high"))), F.flatten(F.transform("changes", changed)))
 
 
 def within_one_edit(a: Column, b: Column) -> Column:
