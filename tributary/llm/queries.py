@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import (decontaminate, language_model, line_dedup, ngram_join, passage_chains, quality, secret_scan,
-                           source_mix, toxicity, vector_topk)
+from tributary.llm import (decontaminate, language_model, line_dedup, ngram_join, passage_chains, quality, repetition,
+                           secret_scan, source_mix, token_alignment, toxicity, vector_topk)
 from tributary.llm.training import id_remainder
 from tributary.sources.tables import read_table
 
@@ -70,3 +72,19 @@ def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without lines that repeat earlier ones."""
     return line_dedup.dedup_lines(read_table(spark, sf_dir, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def document_repetition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much every document repeats itself, and whether it may stay."""
+    found = repetition.with_repetition(read_table(spark, sf_dir, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, "covered_chars", "longest_repeat")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's tokens under a byte-level BPE and a piece BPE, aligned.
+    The tokenizers' folder is named by the environment variable TOKENIZER_DIR."""
+    folder = os.environ["TOKENIZER_DIR"]
+    texts, _ = token_alignment.align_tokenizers(read_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                                os.path.join(folder, "piece_bpe_32k.model"))
+    return texts

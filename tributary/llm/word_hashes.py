@@ -41,10 +41,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-@lru_cache(maxsize=1)
-def byte_values() -> np.ndarray:
+@lru_cache(maxsize=2)
+def byte_values(fold: bool = True) -> np.ndarray:
+    """A value for every byte; with ``fold``, ASCII letters of either case share one."""
     values = mix(np.arange(1, 257, dtype=np.uint64))
-    values[65:91] = values[97:123]
+    if fold:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -64,11 +66,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def _hash_piece(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hash_piece(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
     size = max(_PIECE, 1 << int(len(data) - 1).bit_length()) if len(data) else _PIECE
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(byte_values()[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(byte_values(fold)[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -92,14 +94,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
     """Hashes of the given words, in order of their place in ``data``."""
     hashes = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):
         begin = starts[done]
         upto = max(done + 1, int(np.searchsorted(ends, begin + _PIECE, "right")))
-        hashes[done:upto] = _hash_piece(data[begin: ends[upto - 1]], starts[done:upto] - begin, ends[done:upto] - begin)
+        hashes[done:upto] = _hash_piece(data[begin: ends[upto - 1]], starts[done:upto] - begin, ends[done:upto] - begin, fold)
         done = upto
     return hashes
 
