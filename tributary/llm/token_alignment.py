@@ -45,8 +45,13 @@ BATCH_BYTES = 8 << 20
 #: Bytes of words encoded in one call.
 CALL_BYTES = 1 << 16
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r\x1c\x1d\x1e\x1f\0"))
+#: Bytes of text whose tokens are merged together, or one text.
+GROUP_BYTES = 1 << 20
+_COLUMNS = ("n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links_a", "links_b")
 #: Different pairs that a task counts before it passes them on.
-HELD_PAIRS = 1 << 20
+HELD_PAIRS = 1 << 19
+#: Bytes of packed links that are unpacked together.
+LINK_BYTES = 1 << 20
 
 
 class Tokenizers(NamedTuple):
@@ -106,19 +111,17 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     solid &= ~lead
     space = data == 32
     # The end of each run of spaces must be followed by something solid in the same text.
-    stop = np.flatnonzero(~space)
-    follows = np.append(stop, n)[np.cumsum(~space) - ~space]
-    cut = np.zeros(n + 1, bool)
-    cut[1:n] = space[1:] & solid[:-1]
-    at = np.flatnonzero(cut[:n])
-    last = offsets[np.searchsorted(offsets, at, "right")]
-    good = (follows[at] < last) & solid[np.minimum(follows[at], n - 1)]
+    stops = np.append(np.flatnonzero(space[:-1] & ~space[1:]) + 1, n)
+    follows = lambda at: np.where(space[at], stops[np.searchsorted(stops, at, "right")], at)
+    at = np.flatnonzero(space[1:] & solid[:-1]) + 1
+    behind = follows(at)
+    good = (behind < offsets[np.searchsorted(offsets, at, "right")]) & solid[np.minimum(behind, n - 1)]
     begins = np.zeros(n, bool)
     begins[at[good]] = True
     begins[offsets[:-1][np.diff(offsets) > 0]] = True
     starts = np.flatnonzero(begins)
-    ends = np.append(starts[1:], n)
-    joinable = solid[ends - 1] & solid[np.minimum(follows[starts], n - 1)] & (follows[starts] < ends)
+    ends, behind = np.append(starts[1:], n), follows(starts)
+    joinable = solid[ends - 1] & solid[np.minimum(behind, n - 1)] & (behind < ends)
     return starts, joinable
 
 
@@ -212,7 +215,7 @@ def _spell(ids_a: np.ndarray, ids_b: np.ndarray, cut_a: np.ndarray, cut_b: np.nd
     return out, np.append(end - size, end[-1:] if len(end) else 0)[np.append(place_a, len(ids))]
 
 
-def align_texts(texts: pa.Array, tools: Tokenizers) -> dict[str, list | np.ndarray]:
+def align_texts(texts: pa.Array, tools: Tokenizers) -> dict[str, list]:
     """Per text: token, group and link counts, the digest of its groups and its
     links, packed as pairs of ids."""
     data, offsets = text_bytes(texts)
@@ -236,10 +239,22 @@ def align_texts(texts: pa.Array, tools: Tokenizers) -> dict[str, list | np.ndarr
     bad[owner[fails[which]]] = True
     sound = ~bad[owner]
     starts, which, owner = starts[sound], which[sound], owner[sound]
+    # Tokens take many times the memory of their text, so they are merged for a few texts at a time.
+    group = offsets[:-1] // GROUP_BYTES
+    edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(texts))
+    parts = []
+    for i, j in zip(edges, edges[1:]):
+        own = slice(*np.searchsorted(owner, (i, j)))
+        parts.append(_align_words(starts[own] - offsets[owner[own]], which[own], owner[own] - i, j - i, found, tools))
+    return {c: [x for part in parts for x in part[c]] for c in _COLUMNS}
+
+
+def _align_words(starts: np.ndarray, which: np.ndarray, owner: np.ndarray, n: int, found: list, tools: Tokenizers) -> dict[str, list]:
+    """The alignment of ``n`` texts, given their words: the first byte of each
+    in its text, its tokens' place in ``found`` and its text."""
     (ids_a, a), (ids_b, b) = (_spread(*side, which) for side in found)
-    # Ends in bytes of the sound texts alone.
     ends_a, ends_b = np.cumsum(tools.sizes_a[ids_a]), np.cumsum(tools.sizes_b[ids_b])
-    lane = (starts - offsets[owner]) // LANE_BYTES
+    lane = starts // LANE_BYTES
     first = np.flatnonzero(np.concatenate(([True], (np.diff(owner) != 0) | (np.diff(lane) != 0)))[: len(starts)])
     link_a, link_b = lockstep(ends_a, ends_b, a[first], b[first], a[np.append(first[1:], len(starts))[: len(first)]])
 
@@ -247,17 +262,15 @@ def align_texts(texts: pa.Array, tools: Tokenizers) -> dict[str, list | np.ndarr
     cut_a[link_a] = cut_b[link_b] = True
     spelled, begin = _spell(ids_a, ids_b, cut_a, cut_b)
     spelled = spelled.tobytes()
-    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+    bounds = np.searchsorted(owner, np.arange(n + 1))
     bound_a, bound_b = a[bounds], b[bounds]
     bound_links = np.searchsorted(link_a, bound_a)
     kind = id_kind(tools)
-    linked = ids_a[link_a].astype(kind), ids_b[link_b].astype(kind)
-    some = np.diff(bound_a) > 0
-    return {"n_a": np.diff(bound_a), "n_b": np.diff(bound_b), "n_groups": np.diff(bound_links), "n_links": np.diff(bound_links),
-            "groups_sha256": [hashlib.sha256(spelled[begin[i]: begin[j] - 1]).hexdigest() if has else ""
-                              for i, j, has in zip(bound_a, bound_a[1:], some)],
-            "links_a": [linked[0][i:j].tobytes() for i, j in zip(bound_links, bound_links[1:])],
-            "links_b": [linked[1][i:j].tobytes() for i, j in zip(bound_links, bound_links[1:])]}
+    packed = lambda ids: [ids[i:j].astype(kind).tobytes() for i, j in zip(bound_links, bound_links[1:])]
+    links = np.diff(bound_links).tolist()
+    digests = [hashlib.sha256(spelled[begin[i]: begin[j] - 1]).hexdigest() if j > i else "" for i, j in zip(bound_a, bound_a[1:])]
+    return dict(zip(_COLUMNS, (np.diff(bound_a).tolist(), np.diff(bound_b).tolist(), links, links, digests,
+                               packed(ids_a[link_a]), packed(ids_b[link_b]))))
 
 
 def id_kind(tools: Tokenizers) -> type:
@@ -272,6 +285,14 @@ def _pairs(a: pa.Array, b: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray
     return flat[0] << 32 | flat[1], np.concatenate(([0], np.cumsum(size))).astype(np.int64)
 
 
+def _few_links(batches: Iterator[pa.RecordBatch], links: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that the column ``links`` holds about ``LINK_BYTES``, or one row."""
+    for batch in batches:
+        group = np.cumsum(pc.binary_length(batch.column(links)).to_numpy(zero_copy_only=False)) // LINK_BYTES
+        edges = [*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), batch.num_rows]
+        yield from (batch.slice(i, j - i) for i, j in zip(edges, edges[1:]))
+
+
 def _merge(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs, at = np.unique(pairs, return_inverse=True)
     return pairs, np.bincount(at, counts, len(pairs)).astype(np.int64)
@@ -281,9 +302,9 @@ def _pair_counter(kind: type):
     """How often each pair is linked in a task's texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            pairs, _ = _pairs(batch.column(0), batch.column(1), kind)
-            held = _merge(np.concatenate((held[0], pairs)), np.concatenate((held[1], np.ones(len(pairs), np.int64))))
+        for batch in _few_links(batches, 0):
+            found = np.unique(_pairs(batch.column(0), batch.column(1), kind)[0], return_counts=True)
+            held = _merge(*(np.concatenate(x) for x in zip(held, found)))
             if len(held[0]) > HELD_PAIRS:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["pair", "n"])
                 held = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -297,7 +318,7 @@ def _summer(shared, kind: type):
     sum of the counts, and the pairs whose count is not at hand."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
-        for batch in batches:
+        for batch in _few_links(batches, 6):
             pairs, bounds = _pairs(batch.column(6), batch.column(7), kind)
             at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
             has = known[at] == pairs if len(known) else np.zeros(len(pairs), bool)
@@ -336,7 +357,8 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str, doc_id: str = "d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", BATCH_BYTES):
             found = align_texts(batch.column(1), load_tokenizers(*files.value))
-            yield pa.RecordBatch.from_arrays([batch.column(0)] + [pa.array(x) for x in found.values()], ["doc_id", *found])
+            kinds = [pa.int64()] * 4 + [pa.string()] + [pa.binary()] * 2
+            yield pa.RecordBatch.from_arrays([batch.column(0)] + [pa.array(x, k) for x, k in zip(found.values(), kinds)], ["doc_id", *found])
 
     aligned = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         run, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links_a binary, links_b binary")
