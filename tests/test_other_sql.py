@@ -35,6 +35,9 @@ CASES = [
     (g.top_followed_users, g.TOP_FOLLOWED_USERS_SQL),
     (g.mutual_follows, g.MUTUAL_FOLLOWS_SQL),
     (g.follow_back_ratio, g.FOLLOW_BACK_RATIO_SQL),
+    (g.suggest_follows, g.SUGGEST_FOLLOWS_SQL),
+    (g.backtest_follow_suggestions, g.BACKTEST_FOLLOW_SUGGESTIONS_SQL),
+    (g.user_triangles, g.USER_TRIANGLES_SQL),
     (g.users_without_profile, g.USERS_WITHOUT_PROFILE_SQL),
     (g.pagerank_full_graph, g.PAGERANK_FULL_GRAPH_SQL),
     (g.pagerank_subgraph, g.PAGERANK_SUBGRAPH_SQL),

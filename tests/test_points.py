@@ -8,6 +8,8 @@ import pytest
 
 from tests.helpers import write_table
 from tributary.plans import points as pp
+from tributary.sources.tables import read_stream
+from tributary.streaming.points import land_points
 
 
 def _valid_matrix(spark, root):
@@ -163,3 +165,36 @@ def test_approx_nearest_fills_sparse_queries_exactly(spark, scratch):
         per_query.setdefault(r["query_id"], []).append(r["pos"])
     assert len(per_query) == len(feats)
     assert all(sorted(v) == list(range(1, 11)) for v in per_query.values())
+
+
+def test_streamed_points_land_once_across_a_restart(spark, scratch):
+    # Made-up points: two groups, an invalid row, and points delivered again after the restart.
+    landing, table, checkpoint = (f"{scratch}/{x}" for x in ("landing", "table", "checkpoint"))
+
+    def deliver(name, ids):
+        write_table(landing, name, {
+            "point_id": pa.array(ids, pa.int64()),
+            "features": pa.array([None if i == 3 else [float(i % 2 * 9), 0.0, 1.0, i / 100] for i in ids], pa.list_(pa.float64())),
+            "origin": pa.array([None] * len(ids), pa.string())})
+
+    def land():
+        return sorted(r.point_id for r in land_points(read_stream(spark, landing, "feature_points"), table, checkpoint).collect())
+
+    deliver("first", list(range(10)))
+    assert land() == [0, 1, 2, 4, 5, 6, 7, 8, 9]
+    assert land() == [0, 1, 2, 4, 5, 6, 7, 8, 9]
+    deliver("second", [8, 9, 10, 11])
+    assert land() == [0, 1, 2, 4, 5, 6, 7, 8, 9, 10, 11]
+
+
+@pytest.mark.parametrize("which", ["small_root", "medium_root"])
+def test_clusters_of_streamed_points(spark, request, which):
+    root = request.getfixturevalue(which)
+    ids, x = _valid_matrix(spark, root)
+    labels = {r.point_id: r.prediction for r in pp.cluster_streamed_points(spark, root).collect()}
+    assert sorted(labels) == sorted(ids)
+    label = np.array([labels[i] for i in ids])
+    means = np.array([x[label == j].mean(0) for j in (0, 1)])
+    d = ((x[:, None, :] - means[None]) ** 2).sum(-1)
+    assert (np.sqrt(d[np.arange(len(x)), label]) <= np.sqrt(d.min(1)) * (1 + 1e-9)).all()
+    assert d[np.arange(len(x)), label].sum() <= 1.01 * _kmeans_pp_best_sse(x)

@@ -22,7 +22,7 @@ from tributary.sources.tables import read_table
 
 def main(argv=None) -> int:
     p = parser(__doc__)
-    p.add_argument("--partitions", type=int, default=None, help="Word2Vec training partitions")
+    p.add_argument("--partitions", type=int, default=16, help="Word2Vec training partitions")
     args = p.parse_args(argv)
     spark = session(args, "similar-words")
     out = args.output.rstrip("/")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tributary.operators.components import connected_components
 from tributary.operators import graph as g
+from tributary.operators import neighbours as nb
 from tributary.operators.common import top_k
+from tributary.session import save_table
 from tributary.sources.tables import read_table
 from tributary.sources.text import parse_edge_lines
 from tributary.sources.text import parse_profile_lines as parse_profile_rows
@@ -147,6 +149,42 @@ def follow_back_ratio(spark: SparkSession, root: str) -> DataFrame:
                      .withColumn("ratio", F.col("followed_back") / F.col("following")))
 
 
+def suggest_follows(spark: SparkSession, root: str) -> DataFrame:
+    """For every user, up to ten accounts to follow next: those that most of
+    the accounts they follow do follow, and they do not yet."""
+    return nb.suggest(save_table(nb.follow_pairs(_edges(spark, root)), "follow-pairs"))
+
+
+def backtest_follow_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Hides each user's latest follow and tells where the suggestions made
+    without it bring it back: the number of suggestions, and the place of the
+    hidden account among them or null."""
+    remaining, hidden = nb.hide_latest(_edges(spark, root))
+    made = save_table(nb.suggest(save_table(remaining, "follow-pairs")), "suggestions")
+    hidden = hidden.select(F.col("src").alias("id"), F.col("dst").alias("hidden"))
+    places = (made.join(hidden, "id").groupBy("id")
+                  .agg(F.count(F.lit(1)).cast("int").alias("suggestions"), F.max(F.when(F.col("suggested") == F.col("hidden"), F.col("pos"))).alias("pos")))
+    return (hidden.join(places, "id", "left")
+                  .select("id", "hidden", F.coalesce("suggestions", F.lit(0)).alias("suggestions"), "pos"))
+
+
+def user_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """Per vertex: linked users, the triangles it is part of, and the share of
+    its pairs of neighbours that are linked (null with fewer than two)."""
+    edges = _edges(spark, root)
+    zero = F.lit(0).cast("bigint")
+    found = g.vertex_set(edges).join(nb.triangles(edges), "id", "left").select(
+        "id", F.coalesce("neighbours", zero).alias("neighbours"), F.coalesce("triangles", zero).alias("triangles"))
+    possible = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return found.withColumn("clustering", F.when(F.col("neighbours") > 1, F.col("triangles") / possible))
+
+
+def hops_to_top_followed(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest follows from every user to each of the ten most followed
+    accounts that it can reach."""
+    return nb.hops_to(_edges(spark, root), top_followed_users(spark, root).select("id"))
+
+
 def pagerank_subgraph(spark: SparkSession, root: str) -> DataFrame:
     """Delta PageRank of the profile-restricted graph."""
     kept, sub_edges = _subgraph(spark, root)
@@ -373,3 +411,39 @@ FROM pairs a LEFT JOIN pairs b ON a.src = b.dst AND a.dst = b.src
 GROUP BY a.src
 """
 
+_PAIRS_CTE = f"""
+WITH {EDGES_CTE},
+pairs AS (SELECT src, dst, min(line_id) AS line_id FROM edges WHERE src <> dst GROUP BY 1, 2)"""
+
+SUGGEST_FOLLOWS_SQL = _PAIRS_CTE + """
+, paths AS (
+  SELECT a.src AS id, b.dst AS suggested, count(*) AS common
+  FROM pairs a JOIN pairs b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY 1, 2)
+, ranked AS (
+  SELECT id, row_number() OVER (PARTITION BY id ORDER BY common DESC, suggested) AS pos, suggested, common
+  FROM paths p WHERE NOT EXISTS (SELECT 1 FROM pairs q WHERE q.src = p.id AND q.dst = p.suggested))
+SELECT id, pos::INT AS pos, suggested, common FROM ranked WHERE pos <= 10"""
+
+BACKTEST_FOLLOW_SUGGESTIONS_SQL = _PAIRS_CTE + """
+, dated AS (
+  SELECT *, row_number() OVER (PARTITION BY src ORDER BY line_id DESC) AS back, count(*) OVER (PARTITION BY src) AS n FROM pairs)
+, kept AS (SELECT src, dst FROM dated WHERE back > 1 OR n = 1)
+, paths AS (
+  SELECT a.src AS id, b.dst AS suggested, count(*) AS common
+  FROM kept a JOIN kept b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY 1, 2)
+, ranked AS (
+  SELECT id, row_number() OVER (PARTITION BY id ORDER BY common DESC, suggested) AS pos, suggested
+  FROM paths p WHERE NOT EXISTS (SELECT 1 FROM kept q WHERE q.src = p.id AND q.dst = p.suggested))
+SELECT d.src AS id, d.dst AS hidden, count(r.pos)::INT AS suggestions, max(r.pos) FILTER (r.suggested = d.dst)::INT AS pos
+FROM dated d LEFT JOIN ranked r ON r.id = d.src AND r.pos <= 10
+WHERE d.back = 1 AND d.n > 1 GROUP BY 1, 2"""
+
+USER_TRIANGLES_SQL = _PAIRS_CTE + """
+, links AS (SELECT src AS a, dst AS b FROM pairs UNION SELECT dst, src FROM pairs)
+, degree AS (SELECT a AS id, count(*) AS n FROM links GROUP BY 1)
+, corners AS (
+  SELECT x.a AS id, count(*) AS n FROM links x JOIN links y ON x.a = y.a AND x.b < y.b JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY 1)
+, vertices AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges)
+SELECT v.id, coalesce(d.n, 0) AS neighbours, coalesce(c.n, 0) AS triangles,
+  CASE WHEN d.n > 1 THEN coalesce(c.n, 0) / (d.n * (d.n - 1) / 2) END AS clustering
+FROM vertices v LEFT JOIN degree d USING (id) LEFT JOIN corners c USING (id)"""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import plain_decimal
 from tributary.operators import points as pt
-from tributary.sources.tables import read_table
+from tributary.session import scratch_path
+from tributary.sources.tables import read_table, stream_table
+from tributary.streaming.points import land_points
 
 DIM = 4
 KMEANS_K = 2
@@ -62,6 +64,17 @@ def cluster_points(spark: SparkSession, root: str) -> DataFrame:
     return pt.assign(valid, centers).select("point_id", "features", "prediction")
 
 
+def cluster_streamed_points(spark: SparkSession, root: str) -> DataFrame:
+    """Read the points as a stream, land the valid ones in a table, train
+    two-cluster k-means on the drained table and label every landed point."""
+    work = scratch_path(spark, "landed-points")
+    landed = land_points(stream_table(spark, root, "feature_points"), f"{work}/table", f"{work}/checkpoint", DIM)
+    if landed.isEmpty():
+        return spark.createDataFrame([], "point_id bigint, prediction int")
+    _, centers = _fit(landed)
+    return pt.assign(landed, centers).select("point_id", "prediction")
+
+
 def _first_valid(valid: DataFrame, n: int) -> list:
     """The n valid rows with the lowest point_id (a bounded take)."""
     return valid.orderBy("point_id").limit(n).collect()

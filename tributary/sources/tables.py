@@ -93,3 +93,11 @@ def read_stream(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
+
+
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Streaming read of ``<root>/<name>.parquet``, which may be a file or a
+    folder. Spark streams a lone file only when the path is a pattern, so the
+    last letter is written as one."""
+    path = table_path(root, name)
+    return read_stream(spark, f"{path[:-1]}[{path[-1]}]", name)
