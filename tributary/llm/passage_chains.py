@@ -2,8 +2,10 @@
 
 Every text gives seeds: hashes of runs of ``SEED_WORDS`` words, thinned so that
 any shared run of ``SEED_WORDS + SPREAD - 1`` words has one in common. A seed
-is joined with the earliest document that holds it, so a passage shared by very
-many documents yields one match a document and seed, never all pairs. Matches
+is matched with the earliest document that holds it and with the nearest one
+before, so a passage shared by very many documents yields two matches a document
+and seed, never all pairs. The nearest one finds passages whose parts alone stand
+in still earlier documents. Matches
 between two texts are chained in order, with a cost for gaps; a Fenwick tree
 finds the best chain that each match can continue. Each chain is then aligned
 word by word to find where its fuzzy passages begin and end.
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.word_hashes import bounded, hash_words, shingles
@@ -173,7 +175,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     exclusive), ``source_id``, ``source_start`` and ``equal_words``.
 
     The source is the earliest document, by id with null last, that holds the
-    passage's seeds. A text that equals an earlier document's is one passage
+    passage's seeds, or the nearest one before if that shares a longer passage.
+    Two runs of ``SEED_WORDS`` equal words make a passage a candidate. A text that equals an earlier document's is one passage
     of its whole length. Repeats inside one document are not reported. Null,
     empty and short texts have no passages. Other columns are ignored.
     """
@@ -184,13 +187,17 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     texts = texts.where(F.size("seeds") > 0).groupBy("text_key").agg(*[F.any_value(c).alias(c) for c in ("seeds", "places", "codes")])
     texts = save_table(texts.join(owners, "text_key"), "text-seeds")
 
-    seeds = texts.select("text_key", "owner", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
-        "text_key", "owner", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"))
-    first = seeds.groupBy("seed").agg(F.min(F.struct("owner", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    matches = (seeds.select("text_key", "seed", "place").join(first.select("seed", "first"), "seed")
-                    .where("text_key != first.owner.text_key")
-                    .groupBy("text_key", F.col("first.owner.text_key").alias("source"))
-                    .agg(F.collect_list(F.struct(F.col("place").alias("x"), F.col("first.place").alias("y"))).alias("matches")))
+    # The owner holds the text's key too, so a seed carries it once.
+    seeds = texts.select("owner", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
+        F.col("s.seeds").alias("seed"), F.struct("owner", F.col("s.places").alias("place")).alias("at"))
+    holders = Window.partitionBy("seed").orderBy("at")
+    before = F.lag("at").over(holders)
+    seeds = seeds.select("at", F.first("at").over(holders).alias("first"), F.when(before["owner"] != F.col("at.owner"), before).alias("turn"), "seed")
+    # Further places of a seed in one text share the holder before its first.
+    seeds = seeds.withColumn("near", F.last("turn", ignorenulls=True).over(holders)).where("at.owner != first.owner")
+    matches = (seeds.select("at", F.explode(F.array_distinct(F.array("first", "near"))).alias("held"))
+                    .groupBy(F.col("at.owner.text_key").alias("text_key"), F.col("held.owner.text_key").alias("source"))
+                    .agg(F.collect_list(F.struct(F.col("at.place").alias("x"), F.col("held.place").alias("y"))).alias("matches")))
     codes = texts.select("text_key", "codes")
     pairs = (matches.where(F.size("matches") > 1).join(codes, "text_key")
                     .join(codes.select(F.col("text_key").alias("source"), F.col("codes").alias("source_codes")), "source"))
@@ -199,7 +206,11 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     found = found.select("text_key", "source", F.explode("passages").alias("p")).select("text_key", "source", "p.*")
 
     named = owners.select(F.col("text_key").alias("source"), F.col("owner.id").alias("source_id"))
-    found = found.join(named, "source").select("text_key", "start", "end", "source_id", "source_start", F.col("equal").alias("equal_words"))
+    # Of passages found with several sources, one inside another is dropped.
+    longer = Window.partitionBy("text_key").orderBy("start", F.col("end").desc(), F.col("source_id").asc_nulls_last(), "source_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    found = found.join(named, "source").withColumn("reached", F.max("end").over(longer)).where("reached is null or end > reached")
+    found = found.select("text_key", "start", "end", "source_id", "source_start", F.col("equal").alias("equal_words"))
     whole = F.floor(F.octet_length("codes") / 2).cast("int")
     copies = texts.where(whole >= MIN_WORDS).select("text_key", "owner", whole.alias("n"))
     rows = source.select(F.col("id").alias("doc_id"), "text_key")
