@@ -175,6 +175,16 @@ def test_language_model_keeps_rare_pairs(spark, entries):
         assert abs(rows[i].score - want) < 1e-5
 
 
+@pytest.mark.parametrize("entries", [4, 1 << 22])
+def test_language_model_gives_probabilities(spark, entries):
+    # Every text is one word, so the texts of one word or none cannot add up to more than 1.
+    times = {"a": 2, "b": 2, "c": 3, "d": 5, "e": 6, "f": 7, "g": 12}
+    texts = [w for w, n in times.items() for _ in range(n)]
+    rows = language_model.score_texts(docs(spark, [*texts, *times, ""]), F.col("doc_id") < len(texts), entries=entries).collect()
+    total = sum(10 ** r.score for r in rows if r.doc_id >= len(texts))
+    assert 0.5 < total <= 1
+
+
 def test_filter_returns_stored_levels():
     grams, counts = np.arange(1, 2001, dtype=np.uint64) * np.uint64(977), np.arange(1, 2001)
     bits = language_model.build_filter(grams, counts, 1)
@@ -222,3 +232,25 @@ def test_pipeline_stages_keep_columns(spark, small_root):
         rows = stage(spark, rows, small_root)
         assert rows.columns == table.columns
     assert 0 < corpus_pipeline.STAGES[-1][1](spark, rows, small_root).count() <= table.count()
+
+
+@pytest.mark.parametrize("overlap", [0, 7])
+def test_passages_whose_parts_stand_in_earlier_documents(spark, overlap):
+    own = random.Random(overlap)
+    fresh = lambda n: ["".join(own.choice("abcdefghij") for _ in range(7)) for _ in range(n)]
+    texts, passages = [], [fresh(80) for _ in range(30)]
+    for cut in (slice(0, 40 + overlap), slice(40 - overlap, 80), slice(0, 80), slice(0, 80)):
+        texts += [" ".join(fresh(30) + p[cut] + fresh(30)) for p in passages]
+    found = passage_chains.repeated_passages(docs(spark, texts)).collect()
+    held = {r.doc_id for r in found if r.start <= 32 and r.end >= 108 and r.source_id == r.doc_id - 30}
+    assert held == set(range(90, 120)) and not any(r.doc_id < 90 for r in found)
+
+
+def test_passages_and_searches_on_empty_tables(spark):
+    none = docs(spark, ["a"]).limit(0)
+    assert passage_chains.repeated_passages(none).count() == 0
+    items = spark.createDataFrame([], "item_id long, text string")
+    assert decontaminate.find_items(none, items).count() == 0
+    assert decontaminate.find_items(docs(spark, ["a b c d e f"]), items).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert vector_topk.top_inner_products(vectors, F.col("vec_id") % 20 == 0).count() == 0

@@ -11,6 +11,9 @@ grows with the corpus to keep that below ``ENTRIES``. Nothing below the cut is
 lost: words get their exact counts from a join, and pairs are held in further
 filters, one for each range of hashes. Their number grows with the corpus, and
 each pair of a text is looked up in the filter of its range.
+
+A count is read back rounded down. So the estimates of the words that followed
+a word add up to at most 1, save for false positives of the filters.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ BUCKET_BYTES = 16 << 20
 END = np.uint64(0x5DEECE66D1234567)
 #: ``size`` of the rows that hold the filter of a bucket; their ``gram`` is its number.
 FILTER = 3
-_PROBES = "bucket long, rows binary, grams binary, odds binary, before binary"
+_PROBES = "bucket long, rows binary, sizes binary, grams binary, factors binary"
 
 
 class LanguageModel(NamedTuple):
@@ -65,9 +68,14 @@ def _edges(buckets: int) -> np.ndarray:
     return (np.arange(1, buckets, dtype=np.float64) * (2.0 ** 64 / buckets)).astype(np.uint64)
 
 
-def _short(grams: np.ndarray) -> np.ndarray:
-    """The half of a hash that tells the pairs of one bucket apart."""
-    return grams & np.uint64(0xFFFFFFFF)
+def tagged(pairs: np.ndarray, buckets: int) -> np.ndarray:
+    """Pairs by their bucket and the half of the hash that tells them apart in it."""
+    bucket = ((pairs >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    return bucket << np.uint64(32) | _short(pairs)
+
+
+def _short(pairs: np.ndarray) -> np.ndarray:
+    return pairs & np.uint64(0xFFFFFFFF)
 
 
 def _counter(buckets: int):
@@ -75,10 +83,12 @@ def _counter(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 16 << 20):
             tokens = with_ends(hash_words(batch.column(0)))
-            for size, grams in ((1, tokens.hashes), (2, word_pairs(tokens))):
+            every = np.arange(1, buckets, dtype=np.uint64) << np.uint64(32)
+            for size, grams, edges, kind in ((1, tokens.hashes, _edges(buckets), np.uint64), (2, tagged(word_pairs(tokens), buckets), every, np.uint32)):
                 grams, counts = np.unique(grams, return_counts=True)
                 # Sorted hashes fall into buckets by range.
-                bounds = np.concatenate(([0], np.searchsorted(grams, _edges(buckets)), [len(grams)]))
+                bounds = np.concatenate(([0], np.searchsorted(grams, edges), [len(grams)]))
+                grams = grams.astype(kind)
                 some = np.flatnonzero(np.diff(bounds))
                 cut = lambda x: pa.array([x[bounds[b]: bounds[b + 1]].tobytes() for b in some], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), size, np.int32)), pa.array(some, pa.int64()),
@@ -93,7 +103,9 @@ def _summer(cut: int):
     def run(table: pa.Table) -> pa.Table:
         join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
         size = table.column("size")[0].as_py()
-        grams, counts = join("grams", np.uint64), join("counts", np.uint32)
+        grams, counts = join("grams", np.uint64 if size == 1 else np.uint32), join("counts", np.uint32)
+        if size == 2:
+            grams = grams.astype(np.uint64) | np.uint64(table.column("bucket")[0].as_py() << 32)
         order = np.argsort(grams, kind="stable")
         grams = grams[order]
         first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
@@ -134,8 +146,8 @@ def levels_of(counts: np.ndarray, cut: int) -> np.ndarray:
 
 
 def level_count(levels: np.ndarray, cut: int) -> np.ndarray:
-    """The middle of the counts that share a level."""
-    return cut * 1.5 * 2.0 ** (levels - 1) - 0.5
+    """The least of the counts that share a level."""
+    return cut * 2.0 ** (levels - 1)
 
 
 def build_filter(grams: np.ndarray, counts: np.ndarray, cut: int, size: int = FILTER_BITS) -> np.ndarray:
@@ -185,15 +197,19 @@ def build_model(counts: DataFrame, cut: int, entries: int = ENTRIES) -> Language
                          cut, word_cut, total, distinct, float(weight))
 
 
-def _probes(rows: np.ndarray, grams: np.ndarray, odds: np.ndarray, before: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Pairs to look up, packed by bucket."""
-    bucket = np.searchsorted(_edges(buckets), grams, "right")
+def _probes(rows: np.ndarray, pairs: np.ndarray, factors: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Tagged pairs to look up, packed by bucket: the rows that ask, how many
+    pairs each has, the pairs, and what their counts are multiplied by."""
+    bucket = (pairs >> np.uint64(32)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     bounds = np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
     some = np.flatnonzero(np.diff(bounds))
-    cut = lambda x, kind: pa.array([x[order[bounds[b]: bounds[b + 1]]].astype(kind).tobytes() for b in some], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), cut(rows, np.int64), cut(_short(grams), np.uint32), cut(odds, np.float32),
-                                       cut(before, np.float32)], ["bucket", "rows", "grams", "odds", "before"])
+    asked = [np.unique(rows[order[bounds[b]: bounds[b + 1]]], return_counts=True) for b in some]
+    pairs, factors = pairs[order].astype(np.uint32), factors[order].astype(np.float32)
+    cut = lambda x: pa.array([x[bounds[b]: bounds[b + 1]].tobytes() for b in some], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array([r.astype(np.int64).tobytes() for r, _ in asked], pa.binary()),
+                                       pa.array([n.astype(np.uint32).tobytes() for _, n in asked], pa.binary()), cut(pairs), cut(factors)],
+                                      ["bucket", "rows", "sizes", "grams", "factors"])
 
 
 def _scorer(shared, buckets: int):
@@ -203,7 +219,7 @@ def _scorer(shared, buckets: int):
         for batch in bounded(batches, "text"):
             model: LanguageModel = shared.value
             tokens = with_ends(hash_words(batch.column(2)))
-            begin, pairs = tokens.offsets[:-1], word_pairs(tokens)
+            begin, pairs = tokens.offsets[:-1], tagged(word_pairs(tokens), buckets)
             at = np.minimum(np.searchsorted(model.words, tokens.hashes), max(len(model.words) - 1, 0))
             often = model.words[at] == tokens.hashes if len(model.words) else np.zeros(len(at), bool)
             count = np.where(often, model.counts[at] if len(model.words) else 0, 0)
@@ -231,9 +247,11 @@ def _scorer(shared, buckets: int):
             names = ["row", "id", "n_tokens", "known", "word_sum", "gain", "rare"]
             left = both & (level == 0)
             rows = np.repeat(batch.column(0).to_numpy(), np.diff(tokens.offsets))
-            probes = _probes(rows[left], pairs[left], odds[left], before[left], buckets)
+            probes = _probes(rows[left], pairs[left], odds[left] / before[left], buckets)
             none = lambda columns, n: [pa.nulls(n, c.type) for c in columns]
-            yield pa.RecordBatch.from_arrays(texts + none(probes.columns, batch.num_rows), names + probes.schema.names)
+            # Texts pass through the same shuffle, in groups of their own.
+            apart = pa.array(-1 - batch.column(0).to_numpy() % buckets)
+            yield pa.RecordBatch.from_arrays(texts + [apart] + none(probes.columns[1:], batch.num_rows), names + probes.schema.names)
             yield pa.RecordBatch.from_arrays(none(texts, probes.num_rows) + probes.columns, names + probes.schema.names)
 
     return run
@@ -242,21 +260,31 @@ def _scorer(shared, buckets: int):
 def _packer(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, pair, odds, before, times = (c.to_numpy() for c in batch.columns)
-            yield _probes(*(np.repeat(x, times) for x in (row, pair.view(np.uint64), odds, before)), buckets)
+            row, pair, factor, times = (c.to_numpy() for c in batch.columns)
+            order = np.repeat(np.argsort(row, kind="stable"), times[np.argsort(row, kind="stable")])
+            yield _probes(row[order], pair.view(np.uint64)[order], factor[order], buckets)
 
     return run
 
 
 def _look_up(table: pa.Table) -> pa.Table:
-    """What the pairs of one bucket add to the score of each text."""
+    """What the pairs of one bucket add to the score of each text that has any."""
     join = lambda name, kind: np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x), kind)
-    rows, odds, before, bits = join("rows", np.int64), join("odds", np.float32), join("before", np.float32), join("filter", np.uint8)
+    rows, bits = np.repeat(join("rows", np.int64), join("sizes", np.uint32)), join("filter", np.uint8)
     level = read_levels(bits, join("grams", np.uint32).astype(np.uint64)) if len(bits) else np.zeros(len(rows), np.int64)
     seen = level > 0
-    pair = np.minimum(level_count(level[seen], 1) / before[seen], 1)
     own, at = np.unique(rows[seen], return_inverse=True)
-    return pa.table({"row": own, "gain": np.bincount(at, np.log10(1 + odds[seen] * pair), len(own)).astype(np.float64)})
+    gain = np.log10(1 + join("factors", np.float32)[seen].astype(np.float64) * level_count(level[seen], 1))
+    return pa.table({"row": own, "gain": np.bincount(at, gain, len(own)).astype(np.float64)})
+
+
+def _look_up_or_pass(table: pa.Table) -> pa.Table:
+    """:func:`_look_up` for a bucket of pairs; a group of texts stays as it is."""
+    names = ["row", "id", "n_tokens", "known", "word_sum", "gain", "rare"]
+    if table.column("bucket")[0].as_py() < 0:
+        return table.select(names)
+    found = _look_up(table)
+    return pa.table([found.column(c) if c in found.column_names else pa.nulls(len(found), table.schema.field(c).type) for c in names], names)
 
 
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", entries: int = ENTRIES) -> DataFrame:
@@ -272,32 +300,33 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     model = build_model(counts, cut, entries)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema[doc_id].dataType.simpleString()
+    scores = f"row long, id {kind}, n_tokens long, known long, word_sum double, gain double, rare array<struct<word long, previous long, pair long, n long, before long>>"
+    filters = counts.where(F.col("size") == FILTER).select(F.col("gram").alias("bucket"), "filter")
     parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(
-        _scorer(shared, buckets), f"row long, id {kind}, n_tokens long, known long, word_sum double, gain double, "
-        f"rare array<struct<word long, previous long, pair long, n long, before long>>, {_PROBES}")
-    parts = save_table(parts, "scored-texts")
-    texts = parts.where("bucket is null")
+        _scorer(shared, buckets), f"{scores}, {_PROBES}")
+    parts = save_table(parts.unionByName(filters, allowMissingColumns=True).groupBy("bucket").applyInArrow(_look_up_or_pass, scores), "scored-texts")
+    texts, gains = parts.where("n_tokens is not null"), parts.where("n_tokens is null").select("row", "gain")
     room = model.total + 0.5 * (model.distinct + 1)
-
-    seen = counts.where((F.col("size") == 1) & (F.col("n") < model.word_cut))
-    rare = texts.select("row", F.inline("rare")).groupBy("row", "word", "previous", "pair", "n", "before").agg(F.count(F.lit(1)).alias("times"))
-    rare = (rare.join(seen.select(F.col("gram").alias("word"), F.col("n").alias("word_n")), "word", "left")
-                .join(seen.select(F.col("gram").alias("previous"), F.col("n").alias("previous_n")), "previous", "left"))
-    rare = save_table(rare.select("row", "pair", "times", (F.col("n") == 0).alias("open"), (F.col("n") + F.coalesce("word_n", F.lit(0))).alias("n"),
-                                  (F.col("before") + F.coalesce("previous_n", F.lit(0))).alias("before")), "rare-words")
-    word = (F.col("n") + 0.5) / room
-    sums = rare.where("open").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(word)).alias("rare_sum"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"))
-
-    odds = F.lit(model.pair_weight / (1 - model.pair_weight)) / word
-    more = rare.where("n > 0 and before > 0").select("row", "pair", odds.alias("odds"), F.col("before").cast("double").alias("before"), "times")
-    probes = parts.where("bucket is not null").select("bucket", "rows", "grams", "odds", "before").unionAll(more.mapInArrow(_packer(buckets), _PROBES))
-    filters = counts.where(F.col("size") == FILTER).select(F.col("gram").alias("bucket"), "filter")
-    gains = (probes.unionByName(filters, allowMissingColumns=True).groupBy("bucket").applyInArrow(_look_up, "row long, gain double")
-                   .groupBy("row").agg(F.sum("gain").alias("more")))
+    sums = None
+    if model.word_cut > 1:
+        seen = counts.where((F.col("size") == 1) & (F.col("n") < model.word_cut))
+        rare = texts.select("row", F.inline("rare")).groupBy("row", "word", "previous", "pair", "n", "before").agg(F.count(F.lit(1)).alias("times"))
+        rare = (rare.join(seen.select(F.col("gram").alias("word"), F.col("n").alias("word_n")), "word", "left")
+                    .join(seen.select(F.col("gram").alias("previous"), F.col("n").alias("previous_n")), "previous", "left"))
+        rare = save_table(rare.select("row", "pair", "times", (F.col("n") == 0).alias("open"), (F.col("n") + F.coalesce("word_n", F.lit(0))).alias("n"),
+                                      (F.col("before") + F.coalesce("previous_n", F.lit(0))).alias("before")), "rare-words")
+        word = (F.col("n") + 0.5) / room
+        sums = rare.where("open").groupBy("row").agg(
+            F.sum(F.col("times") * F.log10(word)).alias("rare_sum"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"))
+        factor = F.lit(model.pair_weight / (1 - model.pair_weight)) / word / F.col("before")
+        more = rare.where("n > 0 and before > 0").select("row", "pair", factor.alias("factor"), "times").mapInArrow(_packer(buckets), _PROBES)
+        gains = gains.unionAll(more.unionByName(filters, allowMissingColumns=True).groupBy("bucket").applyInArrow(_look_up, "row long, gain double"))
+    scored = texts.select("row", "id", "n_tokens", "known", "word_sum", "gain").join(gains.groupBy("row").agg(F.sum("gain").alias("more")), "row", "left")
+    scored = (scored.join(sums, "row", "left") if sums is not None
+              else scored.withColumn("rare_sum", F.lit(0.0)).withColumn("rare_known", F.lit(0).cast("long")))
 
     base = F.col("word_sum") + F.coalesce("rare_sum", F.lit(0.0))
-    return texts.select("row", "id", "n_tokens", "known", "word_sum", "gain").join(sums, "row", "left").join(gains, "row", "left").select(
+    return scored.select(
         F.col("id").alias("doc_id"), "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"), base.alias("base_score"),
         (base + F.col("n_tokens") * float(np.log10(1 - model.pair_weight)) + F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("score"))
