@@ -98,3 +98,42 @@ def test_tokens_keep_final_line_terminator(spark, scratch):
                                            "text": pa.array(["a \n"], pa.string())})
     rows = sorted((r["pos"], r["token"]) for r in cp.tokenize_corpus_lines(spark, scratch).collect())
     assert rows == [(0, "a"), (1, "\n")]
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_lines_closest_to_lookup_words(spark, request, which, scratch):
+    root, path = request.getfixturevalue(which), f"{scratch}/vectors"
+    found = {}
+    for r in cp.search_corpus_lines_from(spark, root, path).collect():
+        found.setdefault(r.lookup_id, []).append((r.pos, r.line_id, r.similarity))
+    vectors = {r.word: np.array(r.vector) for r in spark.read.parquet(path).collect()}
+    sums = {}
+    for r in cp.tokenize_corpus_lines(spark, root).collect():
+        if r.token in vectors:
+            sums[r.line_id] = sums.get(r.line_id, 0) + vectors[r.token]
+    lines = {i: v / np.linalg.norm(v) for i, v in sums.items() if np.linalg.norm(v) > 0}
+    known = {r.lookup_id: vectors[r.word] for r in spark.read.parquet(f"{root}/lookup_words.parquet").collect() if r.word in vectors}
+    assert known and found.keys() == known.keys()
+    for lookup, rows in found.items():
+        word = known[lookup] / np.linalg.norm(known[lookup])
+        best = sorted((float(v @ word) for v in lines.values()), reverse=True)[:5]
+        rows.sort()
+        assert [p for p, _, _ in rows] == list(range(1, len(best) + 1)) and len({i for _, i, _ in rows}) == len(best)
+        assert [s for _, _, s in rows] == pytest.approx(best, abs=1e-6)
+        assert [s for _, _, s in rows] == pytest.approx([float(lines[i] @ word) for _, i, _ in rows], abs=1e-6)
+
+
+@pytest.mark.parametrize("which", ["small_root", "medium_root", "odd_root"])
+def test_vectors_tell_neighbouring_words_from_others(spark, request, which):
+    """Words that stand side by side are more similar than random pairs, by 0.05 on average."""
+    root = request.getfixturevalue(which)
+    vectors = {r.word: np.array(r.vector) / np.linalg.norm(r.vector) for r in cp.word_vectors_fit(spark, root).collect()}
+    lines = {}
+    for r in cp.tokenize_corpus_lines(spark, root).collect():
+        if r.token in vectors:
+            lines.setdefault(r.line_id, []).append((r.pos, r.token))
+    pairs = [(a, b) for line in lines.values() for (_, a), (_, b) in zip(sorted(line), sorted(line)[1:]) if a != b]
+    words, rng = sorted(vectors), np.random.default_rng(0)
+    near = np.mean([vectors[a] @ vectors[b] for a, b in pairs])
+    far = np.mean([vectors[words[i]] @ vectors[words[j]] for i, j in rng.integers(len(words), size=(20000, 2)) if i != j])
+    assert near - far > 0.05

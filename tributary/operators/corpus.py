@@ -78,3 +78,18 @@ def lookup_synonyms(vectors: DataFrame, lookups: DataFrame, k: int = 5) -> DataF
     best = nearest_words(vectors, vectors.join(lookups, "word", "left_semi"), k)
     return (lookups.join(best, "word")
                    .select("lookup_id", "word", "pos", "synonym", "similarity"))
+
+
+def search_lines(model: Word2VecModel, sentences: DataFrame, vectors: DataFrame, lookups: DataFrame, k: int = 5,
+                 key: str = "line_id") -> DataFrame:
+    """For each lookup row whose word is in the vocabulary, the ``k`` rows of
+    ``sentences`` closest to it in meaning: lookup_id, pos, ``key`` and
+    similarity, the cosine between the word's vector and the mean vector of the
+    sentence's vocabulary words. Sentences whose mean is zero are left out.
+
+    ``sentences`` has the token column that ``model`` was trained on.
+    """
+    lines = model.transform(sentences).select(F.col(key).alias("item_id"), vector_to_array(model.getOutputCol()).alias("vector"))
+    asked = vectors.join(lookups, "word").select(F.col("lookup_id").alias("query_id"), "vector")
+    best = top_k_cosine_blocks(lines.where(F.exists("vector", lambda x: x != 0)), asked, k, exclude_self=False)
+    return best.select(F.col("query_id").alias("lookup_id"), "pos", F.col("item_id").alias(key), "similarity")

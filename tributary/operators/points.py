@@ -176,7 +176,7 @@ def top_k_cosine(items: DataFrame, queries: pd.DataFrame, k: int, item_key: str,
     return best.select("query_id", "pos", "item_id", "similarity")
 
 
-def top_k_cosine_blocks(items: DataFrame, queries: DataFrame, k: int, block: int = 2048) -> DataFrame:
+def top_k_cosine_blocks(items: DataFrame, queries: DataFrame, k: int, block: int = 2048, exclude_self: bool = True) -> DataFrame:
     """Like :func:`top_k_cosine`, for any number of queries.
 
     ``items`` has item_id and vector, ``queries`` query_id and vector. Both are
@@ -197,7 +197,7 @@ def top_k_cosine_blocks(items: DataFrame, queries: DataFrame, k: int, block: int
         found = []
         if len(asked) and len(held):
             unit = _unit(np.vstack(asked["vector"].to_numpy()).astype(np.float64))
-            found = list(_partition_top_k(asked["query_id"].to_numpy(), unit, k, True)([held]))
+            found = list(_partition_top_k(asked["query_id"].to_numpy(), unit, k, exclude_self)([held]))
         return found[0] if found else pd.DataFrame(columns=["query_id", "item_id", "similarity"])
 
     schema = T.StructType([T.StructField("query_id", queries.schema["query_id"].dataType),

@@ -97,6 +97,23 @@ def similar_words(spark: SparkSession, root: str) -> DataFrame:
     return similar_words_from(spark, root, scratch_path(spark, "word-vectors"))
 
 
+def search_corpus_lines_from(spark: SparkSession, root: str, vectors_path: str) -> DataFrame:
+    """Train, save the vectors at ``vectors_path``, and list the five corpus
+    lines closest in meaning to every known lookup word."""
+    if not _has_vocabulary(spark, root):
+        spark.createDataFrame([], VECTORS_SCHEMA).write.parquet(vectors_path)
+        return spark.createDataFrame([], "lookup_id bigint, pos int, line_id bigint, similarity double")
+    model = _train(spark, root)
+    vectors = cp.save_vectors(model, vectors_path)
+    return cp.search_lines(model, cp.tokenize(_lines(spark, root)), vectors, read_table(spark, root, "lookup_words"))
+
+
+def search_corpus_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The five corpus lines closest in meaning to every known lookup word; the
+    vectors are saved to a fresh table under the shared checkpoint folder."""
+    return search_corpus_lines_from(spark, root, scratch_path(spark, "word-vectors"))
+
+
 def all_synonyms_from(spark: SparkSession, root: str, vectors_path: str) -> DataFrame:
     """Train, save the vectors at ``vectors_path``, and list the five nearest
     other words of every vocabulary word from the saved vectors."""
