@@ -198,3 +198,15 @@ def test_clusters_of_streamed_points(spark, request, which):
     d = ((x[:, None, :] - means[None]) ** 2).sum(-1)
     assert (np.sqrt(d[np.arange(len(x)), label]) <= np.sqrt(d.min(1)) * (1 + 1e-9)).all()
     assert d[np.arange(len(x)), label].sum() <= 1.01 * _kmeans_pp_best_sse(x)
+
+
+@pytest.mark.parametrize("which", ["small_root", "medium_root"])
+def test_costs_of_two_to_eight_clusters(spark, request, which):
+    root = request.getfixturevalue(which)
+    _, x = _valid_matrix(spark, root)
+    total = ((x - x.mean(0)) ** 2).sum()
+    rows = pp.compare_cluster_counts(spark, root).orderBy("k").collect()
+    assert [r.k for r in rows] == list(range(2, 9))
+    for r in rows:
+        assert r.sse == pytest.approx(_kmeans_pp_best_sse(x, r.k), rel=0.05)
+        assert r.explained == pytest.approx(1 - r.sse / total, abs=1e-6)

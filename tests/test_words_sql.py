@@ -21,6 +21,7 @@ CASES = [
     (w.late_dropped_events, w.LATE_DROPPED_EVENTS_SQL),
     (w.top_words_per_second_event_time, w.TOP_WORDS_PER_SECOND_EVENT_TIME_SQL),
     (w.top_words_per_minute, w.TOP_WORDS_PER_MINUTE_SQL),
+    (w.trending_words, w.TRENDING_WORDS_SQL),
     (w.distinct_words_per_minute, w.DISTINCT_WORDS_PER_MINUTE_SQL),
     (w.top_words_overall, w.TOP_WORDS_OVERALL_SQL),
     (w.source_activity, w.SOURCE_ACTIVITY_SQL),

@@ -19,6 +19,7 @@ from tributary.jobs.cli import parser, session
 from tributary.operators import graph as g
 from tributary.operators.common import top_k
 from tributary.plans.graph import PAGERANK_RESET, PAGERANK_TOL
+from tributary.session import save_table
 from tributary.sources.tables import read_table
 from tributary.sources.text import parse_edge_lines, parse_profile_lines
 
@@ -39,6 +40,7 @@ def main(argv=None) -> int:
     edges = spark.read.parquet(f"{out}/edges").select("src", "dst")
     profiles = spark.read.parquet(f"{out}/profiles")
     kept, sub_edges = g.restrict_to_profiles(g.attach_attrs(g.vertex_set(edges), profiles), edges)
+    kept, sub_edges = save_table(kept, "subgraph-vertices"), save_table(sub_edges, "subgraph-edges")
     ranks = g.delta_pagerank(kept.select("id"), sub_edges, PAGERANK_RESET, PAGERANK_TOL, args.max_rounds)
     ranks.write.parquet(f"{out}/ranks")
     ranks = spark.read.parquet(f"{out}/ranks")

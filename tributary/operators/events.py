@@ -246,3 +246,22 @@ def stamp_time(df: DataFrame, expr: Column | None = None, col: str = "ts") -> Da
     """Stamp each row with a time column; by default the processing clock
     (one reading per query or micro-batch)."""
     return df.withColumn(col, expr if expr is not None else F.current_timestamp())
+
+
+def rising_words(counts: DataFrame, seconds: int, k: int) -> DataFrame:
+    """The ``k`` words of each window whose count rose most over the window
+    before: window_start, pos, word, count, previous and rise. Ties go to the
+    lower word; words that did not rise are left out.
+
+    Every count enters its own window and, as the previous one, the next. One
+    aggregation then brings the two together, without a join.
+    """
+    zero = F.lit(0).cast("bigint")
+    both = counts.select("word", F.explode(F.array(
+        F.struct("window_start", F.col("count").alias("count"), zero.alias("previous")),
+        F.struct((F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("window_start"), zero.alias("count"),
+                 F.col("count").alias("previous")))).alias("c")).select("word", "c.*")
+    summed = both.groupBy("window_start", "word").agg(F.sum("count").alias("count"), F.sum("previous").alias("previous"))
+    rose = summed.withColumn("rise", F.col("count") - F.col("previous")).where("rise > 0")
+    return (top_k_per_group(rose, ["window_start"], [F.col("rise").desc(), F.col("word").asc()], k)
+            .select("window_start", "pos", "word", "count", "previous", "rise"))

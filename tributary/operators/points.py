@@ -59,6 +59,59 @@ def fit_kmeans(points: DataFrame, k: int = 2, seed: int = 1, max_iter: int = 20,
     return km.fit(points.select(array_to_vector(F.col(vec)).alias("_vec")))
 
 
+#: Points on which the starts of :func:`best_centers` are tried.
+SAMPLE_POINTS = 20_000
+
+
+def _kmeans_pp(x: np.ndarray, k: int, seed: int, rounds: int = 50) -> tuple[float, np.ndarray]:
+    """Cost and centres of one fit: k-means++ start (Arthur and Vassilvitskii
+    2007), then rounds of assignment and averaging."""
+    rng = np.random.default_rng(seed)
+    distance = lambda c: ((x - c) ** 2).sum(axis=1)
+    centers = [x[rng.integers(len(x))]]
+    near = distance(centers[0])
+    while len(centers) < k:
+        centers.append(x[rng.choice(len(x), p=near / near.sum()) if near.sum() else 0])
+        near = np.minimum(near, distance(centers[-1]))
+    centers = np.array(centers)
+    for _ in range(rounds):
+        apart = np.stack([distance(c) for c in centers])
+        own = apart.argmin(axis=0)
+        moved = np.array([x[own == j].mean(axis=0) if (own == j).any() else centers[j] for j in range(k)])
+        if (moved == centers).all():
+            break
+        centers = moved
+    return float(np.stack([distance(c) for c in centers]).min(axis=0).sum()), centers
+
+
+def best_centers(points: DataFrame, counts: list[int], dim: int, starts: int = 20, rounds: int = 5,
+                 vec: str = "features", key: str = "point_id") -> dict[int, list[list[float]]]:
+    """For every number of clusters in ``counts``, the centres of the best of
+    many k-means fits; a single start can end in a poor division.
+
+    The starts run side by side in tasks, on at most ``SAMPLE_POINTS`` points
+    chosen by a hash of ``key``. The best centres of each count then move for
+    ``rounds`` rounds over all points.
+    """
+    spark = points.sparkSession
+    x = np.array([r[0] for r in points.orderBy(F.xxhash64(key)).limit(SAMPLE_POINTS).select(vec).collect()], np.float64)
+
+    def fit(batches):
+        for tries in batches:
+            found = [_kmeans_pp(x, int(k), int(seed)) for k, seed in zip(tries["k"], tries["seed"])]
+            yield tries.assign(cost=[c for c, _ in found], centers=[c.tolist() for _, c in found])
+
+    tries = spark.createDataFrame([(k, seed) for seed in range(1, starts + 1) for k in counts], "k int, seed int")
+    fits = tries.repartition(len(counts) * 2).mapInPandas(fit, "k int, seed int, cost double, centers array<array<double>>")
+    best = {r["k"]: r["centers"] for r in fits.groupBy("k").agg(F.min_by("centers", F.struct("cost", "seed")).alias("centers")).collect()}
+    for k, centers in best.items():
+        for _ in range(rounds):
+            moved = {r["cluster"]: r["centroid"] for r in cluster_stats(assign(points, centers, vec), dim, vec).collect()}
+            centers = [moved.get(i, c) for i, c in enumerate(centers)]
+        best[k] = centers
+    return best
+
+
 def label_with_saved_model(path: str, points: DataFrame, vec: str = "features") -> DataFrame:
     """Label the rows of another table with a k-means model saved at
     ``path``: adds ``prediction``. Only the k centres travel to the tasks."""

@@ -43,6 +43,12 @@ def _subgraph(spark: SparkSession, root: str):
     return g.restrict_to_profiles(_vertices_with_attrs(spark, root), _edges(spark, root))
 
 
+def _saved_subgraph(spark: SparkSession, root: str):
+    """The profile subgraph, written once for steps that read it repeatedly."""
+    kept, sub_edges = _subgraph(spark, root)
+    return save_table(kept, "subgraph-vertices"), save_table(sub_edges.select("src", "dst"), "subgraph-edges")
+
+
 def parse_follow_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed directed edges, one per valid edge line."""
     return _edges(spark, root)
@@ -187,7 +193,7 @@ def hops_to_top_followed(spark: SparkSession, root: str) -> DataFrame:
 
 def pagerank_subgraph(spark: SparkSession, root: str) -> DataFrame:
     """Delta PageRank of the profile-restricted graph."""
-    kept, sub_edges = _subgraph(spark, root)
+    kept, sub_edges = _saved_subgraph(spark, root)
     return g.delta_pagerank(kept.select("id"), sub_edges.select("src", "dst"),
                             PAGERANK_RESET, PAGERANK_TOL, PAGERANK_MAX_ROUNDS)
 
@@ -212,7 +218,7 @@ def approx_top_users_rank(spark: SparkSession, root: str, tol: float = 0.002) ->
 def ranked_users_with_attrs(spark: SparkSession, root: str) -> DataFrame:
     """Every vertex with attributes, subgraph membership and subgraph rank
     (0.0 outside the subgraph)."""
-    vertices = _vertices_with_attrs(spark, root)
+    vertices = save_table(_vertices_with_attrs(spark, root), "vertices-with-attrs")
     kept, sub_edges = g.restrict_to_profiles(vertices, _edges(spark, root))
     ranks = g.delta_pagerank(kept.select("id"), sub_edges.select("src", "dst"),
                              PAGERANK_RESET, PAGERANK_TOL, PAGERANK_MAX_ROUNDS)
@@ -224,7 +230,7 @@ def ranked_users_with_attrs(spark: SparkSession, root: str) -> DataFrame:
 
 def top_users_by_rank(spark: SparkSession, root: str) -> DataFrame:
     """Top five users of the profile-restricted graph by PageRank."""
-    kept, sub_edges = _subgraph(spark, root)
+    kept, sub_edges = _saved_subgraph(spark, root)
     ranks = g.delta_pagerank(kept.select("id"), sub_edges.select("src", "dst"),
                              PAGERANK_RESET, PAGERANK_TOL, PAGERANK_MAX_ROUNDS)
     return g.rank_report(top_k(ranks, [F.col("rank").desc(), F.col("id").asc()], 5), kept)

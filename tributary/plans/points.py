@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import plain_decimal
 from tributary.operators import points as pt
-from tributary.session import scratch_path
+from tributary.session import save_table, scratch_path
 from tributary.sources.tables import read_table, stream_table
 from tributary.streaming.points import land_points
 
@@ -16,6 +16,7 @@ DIM = 4
 KMEANS_K = 2
 KMEANS_SEED = 1
 KMEANS_MAX_ITER = 20
+CLUSTER_COUNTS = range(2, 9)
 
 
 def _valid_and_rejected(spark: SparkSession, root: str):
@@ -75,6 +76,21 @@ def cluster_streamed_points(spark: SparkSession, root: str) -> DataFrame:
     return pt.assign(landed, centers).select("point_id", "prediction")
 
 
+def compare_cluster_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How well two to eight clusters describe the points: per number k, the sum
+    of squared distances to the nearest centroid, and the share of the points'
+    total spread that the clusters explain (null if there is none)."""
+    schema = "k int, sse double, explained double"
+    valid = save_table(_valid(spark, root).select("point_id", "features"), "valid-points")
+    if valid.isEmpty():
+        return spark.createDataFrame([], schema)
+    cost = lambda centers: pt.assign(valid, centers).agg(F.sum("sq_distance")).first()[0]
+    mean = valid.agg(*[F.avg(F.col("features")[i]) for i in range(DIM)]).first()
+    total = cost([list(mean)])
+    found = [(k, cost(centers)) for k, centers in sorted(pt.best_centers(valid, list(CLUSTER_COUNTS), DIM).items())]
+    return spark.createDataFrame([(k, sse, 1 - sse / total if total else None) for k, sse in found], schema)
+
+
 def _first_valid(valid: DataFrame, n: int) -> list:
     """The n valid rows with the lowest point_id (a bounded take)."""
     return valid.orderBy("point_id").limit(n).collect()

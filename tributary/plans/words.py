@@ -136,6 +136,12 @@ def top_words_per_minute(spark: SparkSession, root: str) -> DataFrame:
     return ev.ranked_words(counts, 3).select("window_start", "pos", "word", "count")
 
 
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """The three words of each minute of event time whose count rose most over
+    the minute before; late events count."""
+    return ev.rising_words(ev.window_word_counts(_counted(spark, root, "word", "ts"), "ts", 60), 60, 3)
+
+
 def distinct_words_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Counted events and distinct words per minute of event time."""
     counts = ev.window_word_counts(_counted(spark, root, "word", "ts"), "ts", 60)
@@ -370,6 +376,16 @@ SELECT window_start, pos, word, count FROM (
     FROM ({MINUTE_COUNTS_SQL})) WHERE pos <= 3
 """
 
+TRENDING_WORDS_SQL = f"""
+WITH counts AS ({MINUTE_COUNTS_SQL}),
+rises AS (
+    SELECT c.window_start, c.word, c.count, coalesce(p.count, 0) AS previous, c.count - coalesce(p.count, 0) AS rise
+    FROM counts c LEFT JOIN counts p ON p.word = c.word AND p.window_start = c.window_start - INTERVAL 60 SECONDS)
+SELECT window_start, pos, word, count, previous, rise FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY rise DESC, word) AS INTEGER) AS pos
+    FROM rises WHERE rise > 0) WHERE pos <= 3
+"""
+
 DISTINCT_WORDS_PER_MINUTE_SQL = f"""
 SELECT window_start, CAST(sum(count) AS BIGINT) AS events, count(*) AS distinct_words
 FROM ({MINUTE_COUNTS_SQL}) GROUP BY window_start
