@@ -5,8 +5,9 @@ document, because the union swamps the overlap. So items are partitioned by
 size, and each size class has its own windows over the documents: overlapping
 runs of three blocks, long enough to hold any item of the class wherever it
 starts and never more than a few times its size. An item becomes a candidate
-where one of its MinHash values equals that of a window. Candidates are
-verified by exact containment: the share of the item's distinct five-word
+where one of its MinHash values equals that of a window. Items of up to three
+shingles are too short for that and are looked up by the shingles themselves.
+Candidates are verified by exact containment: the share of the item's distinct five-word
 shingles that occur in the document.
 
 The documents are read once and never shuffled. The items' shingles are sent
@@ -33,6 +34,8 @@ from tributary.llm.word_hashes import Words, bounded, hash_words, mix, shingles
 HASHES = 32
 SMALLEST_BLOCK = 8
 BLOCK_BYTES = 16 << 20
+#: Items of so many distinct shingles or fewer are looked up without MinHash.
+FEW_SHINGLES = 3
 _SALTS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -44,6 +47,7 @@ class ItemIndex(NamedTuple):
     shingles: np.ndarray          # sorted (shingle, item) pairs
     owners: np.ndarray
     classes: dict[int, list[tuple[np.ndarray, np.ndarray]]]   # per class and function: sorted values, item of each
+    few: tuple[np.ndarray, np.ndarray]                        # (shingle, item) pairs of the shortest items, sorted
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
@@ -60,7 +64,7 @@ def _class_of(size: int) -> int:
 
 
 def build_index(ids: list, texts: list[str | None]) -> ItemIndex:
-    found = shingles(hash_words(pa.array(texts, pa.string())), whole_if_short=False)
+    found = shingles(hash_words(pa.array(texts, pa.string())))
     sizes, pairs, owners, classes = np.zeros(len(ids), np.int64), [], [], {}
     for i in range(len(ids)):
         own = np.unique(found.hashes[found.offsets[i]: found.offsets[i + 1]])
@@ -68,11 +72,12 @@ def build_index(ids: list, texts: list[str | None]) -> ItemIndex:
         if len(own):
             pairs.append(own)
             owners.append(np.full(len(own), i))
+        if len(own) > FEW_SHINGLES:
             span = found.offsets[i + 1] - found.offsets[i]
             values = [(_short(own) * salt).min() for salt in _SALTS]
             classes.setdefault(_class_of(int(span)), []).append((np.array(values), np.full(HASHES, i)))
     if not pairs:
-        return ItemIndex(ids, sizes, np.zeros(0, np.uint64), np.zeros(0, np.int64), {})
+        return ItemIndex(ids, sizes, np.zeros(0, np.uint64), np.zeros(0, np.int64), {}, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
     pairs, owners = np.concatenate(pairs), np.concatenate(owners)
     order = np.argsort(pairs, kind="stable")
     ready = {}
@@ -80,11 +85,15 @@ def build_index(ids: list, texts: list[str | None]) -> ItemIndex:
         values, items = (np.stack(x, axis=1) for x in zip(*parts))
         by = np.argsort(values, axis=1, kind="stable")
         ready[level] = list(zip(np.take_along_axis(values, by, 1), np.take_along_axis(items, by, 1)))
-    return ItemIndex(ids, sizes, pairs[order], owners[order], ready)
+    pairs, owners = pairs[order], owners[order]
+    few = sizes[owners] <= FEW_SHINGLES
+    return ItemIndex(ids, sizes, pairs, owners, ready, (pairs[few], owners[few]))
 
 
 def _matches(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All (position in ``values``, position in ``sorted_values``) with equal values."""
+    if not len(sorted_values):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     low = np.searchsorted(sorted_values, values, "left")
     hit = np.flatnonzero(sorted_values[np.minimum(low, len(sorted_values) - 1)] == values)
     low = low[hit]
@@ -94,8 +103,11 @@ def _matches(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
 
 
 def _candidates(docs: Words, index: ItemIndex) -> set[tuple[int, int]]:
-    """(document, item) pairs that share a MinHash value in a window of the item's class."""
-    found: set[tuple[int, int]] = set()
+    """(document, item) pairs that share a MinHash value in a window of the
+    item's class, or any shingle of one of the shortest items."""
+    at, hit = _matches(index.few[0], docs.hashes)
+    holder = np.searchsorted(docs.offsets, at, "right") - 1
+    found = set(zip(holder.tolist(), index.few[1][hit].tolist()))
     if not len(docs.hashes) or not index.classes:
         return found
     blocks = -(-np.diff(docs.offsets) // SMALLEST_BLOCK)
@@ -127,7 +139,7 @@ def _candidates(docs: Words, index: ItemIndex) -> set[tuple[int, int]]:
 
 def search(texts: pa.Array, index: ItemIndex, threshold: float) -> list[tuple[int, int, float]]:
     """(text, item, containment) for every item held by a text."""
-    docs = shingles(hash_words(texts), whole_if_short=False)
+    docs = shingles(hash_words(texts))
     out = []
     wanted: dict[int, set[int]] = {}
     for d, i in _candidates(docs, index):
@@ -156,8 +168,8 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     least ``threshold`` of the item's distinct five-word shingles:
     ``doc_id``, ``item_id`` and ``containment``.
 
-    Null or empty texts hold nothing. Items of under five words have no
-    shingle and are never found: they would match ordinary prose. Repeated
+    Null or empty texts hold nothing. An item of under five words is found
+    where it is the whole text: inside others it would match ordinary prose. Repeated
     documents or items are each reported. Other columns are ignored.
     """
     kinds = docs.schema[doc_id].dataType, items.schema[item_id].dataType
