@@ -102,8 +102,9 @@ def within_one_edit(a: Column, b: Column) -> Column:
         (F.size(long) == n + 1) & (tail(short, at) == tail(long, at + 1)))
 
 
-def _maybe_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def _maybe_in(rows: DataFrame, keys: DataFrame, key: str, found: bool = True) -> DataFrame:
     """The rows whose ``key`` may be among ``keys``: all that are, and some others.
+    With ``found`` false, the remaining rows.
 
     ``keys`` become a bitmap of ``BITMAP`` bits, at most 2^18 rows of 64, which
     is small enough to broadcast whatever their number. This only spares the
@@ -112,8 +113,9 @@ def _maybe_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     word, bit = (lambda k: F.floor(F.pmod(k, F.lit(BITMAP)) / 64)), (lambda k: F.pmod(k, F.lit(64)).cast("int"))
     one = F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col(key)))
     bitmap = keys.groupBy(word(F.col(key)).alias("_word")).agg(F.bit_or(one).alias("_bits"))
-    return (rows.join(F.broadcast(bitmap), word(F.col(key)) == F.col("_word"))
-                .where(F.getbit("_bits", bit(F.col(key))) == 1).drop("_word", "_bits"))
+    held = F.coalesce(F.getbit("_bits", bit(F.col(key))) == 1, F.lit(False))
+    rows = rows.join(F.broadcast(bitmap), word(F.col(key)) == F.col("_word"), "inner" if found else "left")
+    return rows.where(held if found else ~held).drop("_word", "_bits")
 
 
 def _window_keys() -> Column:
@@ -171,8 +173,8 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rem
     ``removed_lines`` with their number, replacing one of that name.
 
     A line goes if an equal line stands earlier, by document id (null last)
-    and place, or if it has five words or more and an earlier line differs
-    from it by one word. Lines are compared as they are, words being split at
+    and place, or if an earlier line differs from it by one word and both have
+    five words or more. Lines are compared as they are, words being split at
     single spaces. Lines without words stay. Rows equal in id and text count
     as one document and get the same text. A null text stays null.
     """
@@ -181,9 +183,9 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rem
     lines = _with_half_keys(lines.where(F.ltrim("line", F.lit(" \t\r\x0b\x0c")) != ""))
     lines = save_table(lines.select(F.struct(F.col("id").isNull().alias("absent"), "id", "text_key", "place").alias("at"),
                                     F.xxhash64("line").alias("line_key"), "halves"), "lines")
-    firsts = save_table(lines.groupBy("line_key").agg(F.min("at").alias("first"), F.max("at").alias("last")), "first-lines")
+    firsts = save_table(lines.groupBy("line_key").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times")), "first-lines")
     near = _near_copies(lines, firsts, source).withColumn("near", F.lit(True))
-    repeated = firsts.join(near, "line_key", "left").where("near or first != last").select("line_key", "first", "near")
+    repeated = firsts.join(near, "line_key", "left").where("near or times > 1").select("line_key", "first", "near")
     repeated = save_table(repeated, "repeated-keys")
     gone = (_maybe_in(lines.select("at", "line_key"), repeated, "line_key").join(repeated, "line_key").where("near or at != first")
                  .groupBy(F.col("at.id").alias("_id"), F.col("at.text_key").alias("_key")).agg(F.collect_set("at.place").alias("_gone")))
@@ -191,9 +193,13 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rem
 
     columns = [c for c in docs.columns if c != removed]
     rest = F.struct(F.lit(0).alias("_"), *[c for c in columns if c != text])
-    row = docs.select(rest.alias("row"), F.split(text, "\n").alias("lines"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"))
-    row = row.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "_gone"), lambda i: F.get("lines", i))
-    cut = F.array_join(F.when(F.col("_gone").isNull(), F.col("lines")).otherwise(left), "\n")
-    return row.select(*[(cut if c == text else F.col("row")[c]).alias(c) for c in columns],
-                      F.coalesce(F.size("_gone"), F.lit(0)).alias(removed))
+    row = docs.select(rest.alias("row"), F.col(text).alias("text"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_key"))
+    # Only documents that may lose a line go through the join; the others pass by without a shuffle.
+    keys = gone.select(F.col("_key").alias("text_key"))
+    cut = _maybe_in(row, keys, "text_key").join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
+    lines = F.split("text", "\n")
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda i: F.get(lines, i))
+    cut = cut.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+    whole = _maybe_in(row, keys, "text_key", found=False)
+    result = lambda rows, n: rows.select(*[(F.col("text") if c == text else F.col("row")[c]).alias(c) for c in columns], n.alias(removed))
+    return result(cut, F.coalesce(F.size("_gone"), F.lit(0))).unionAll(result(whole, F.lit(0)))

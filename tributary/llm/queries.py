@@ -71,7 +71,7 @@ def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without lines that repeat earlier ones."""
-    return line_dedup.dedup_lines(read_table(spark, sf_dir, "documents")).select("doc_id", "text", "removed_lines")
+    return line_dedup.dedup_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
 def document_repetition(spark: SparkSession, sf_dir: str) -> DataFrame:
