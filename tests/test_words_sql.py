@@ -19,6 +19,7 @@ CASES = [
     (w.top_words_per_second, w.TOP_WORDS_PER_SECOND_SQL),
     (w.event_time_window_counts, w.EVENT_TIME_WINDOW_COUNTS_SQL),
     (w.late_dropped_events, w.LATE_DROPPED_EVENTS_SQL),
+    (w.window_count_corrections, w.WINDOW_COUNT_CORRECTIONS_SQL),
     (w.top_words_per_second_event_time, w.TOP_WORDS_PER_SECOND_EVENT_TIME_SQL),
     (w.top_words_per_minute, w.TOP_WORDS_PER_MINUTE_SQL),
     (w.trending_words, w.TRENDING_WORDS_SQL),

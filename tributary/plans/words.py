@@ -10,7 +10,9 @@ from tributary.sources.text import read_lines, write_lines
 from tributary.operators import events as ev
 from tributary.operators.sketches import heavy_hitters
 from tributary.sources.generators import random_words
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, stream_table
+from tributary.streaming.sources import drain_to_table
+from tributary.streaming.upserts import correct_counts
 
 
 def _deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +126,19 @@ def late_dropped_events(spark: SparkSession, root: str) -> DataFrame:
     return dropped.select("event_id", "word", "ts", "batch_id", "watermark")
 
 
+def window_count_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Event-time window counts that late events change: the published count,
+    the late events and their sum, which replaces the count in the published
+    table. The deliveries are read as a stream and landed once."""
+    work = scratch_path(spark, "window-counts")
+    stream = stream_table(spark, root, "word_events")
+    drain_to_table(stream, f"{work}/deliveries", f"{work}/checkpoint").awaitTermination()
+    landed = spark.read.schema(stream.schema).parquet(f"{work}/deliveries")
+    kept, dropped = ev.split_late_events(landed, ev.counted_events(landed, ("word", "ts", "batch_id")), 1, 1)
+    return correct_counts(ev.window_word_counts(kept, "ts", 1), ev.window_word_counts(dropped, "ts", 1),
+                          f"{work}/counts", ["window_start", "window_end", "word"])
+
+
 def top_words_per_second_event_time(spark: SparkSession, root: str) -> DataFrame:
     """The top-three-words report on event time, late events dropped."""
     kept, _ = _event_time_split(spark, root)
@@ -362,6 +377,15 @@ WITH {EVENT_TIME_SPLIT_CTE}
 SELECT event_id, word, ts, batch_id, watermark FROM timed WHERE late
 """
 
+WINDOW_COUNT_CORRECTIONS_SQL = f"""
+WITH published AS ({EVENT_TIME_WINDOW_COUNTS_SQL}),
+     dropped AS (SELECT to_timestamp(epoch_us(ts) // 1000000) AS window_start,
+                        to_timestamp(epoch_us(ts) // 1000000 + 1) AS window_end, word, count(*) AS late
+                 FROM ({LATE_DROPPED_EVENTS_SQL}) GROUP BY ALL)
+SELECT d.window_start, d.window_end, d.word, coalesce(p.count, 0) AS published, late, coalesce(p.count, 0) + late AS corrected
+FROM dropped d LEFT JOIN published p ON d.window_start = p.window_start AND d.word = p.word
+"""
+
 TOP_WORDS_PER_SECOND_EVENT_TIME_SQL = _report_sql(EVENT_TIME_WINDOW_COUNTS_SQL)
 
 MINUTE_COUNTS_SQL = f"""
