@@ -182,25 +182,32 @@ def _remaining_pairs(members: DataFrame, threshold: float) -> DataFrame:
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            threshold: float = THRESHOLD) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` and ``links``.
+    """One row per document: ``doc_id``, ``class_id``, ``links`` and ``similar_to``.
 
     Documents whose texts are equal, or joined by a chain of pairs with a
     similarity of ``threshold`` or more, have one class, named by its lowest
     document id. ``links`` counts the other texts that the document's text was
     verified against and joined to; inside a large class that is enough to
-    hold it together, not every pair. A text without words is in a class of
+    hold it together, not every pair. ``similar_to`` is the lowest id with one
+    of these texts, null if there is none. A text without words is in a class of
     its own, as is a null. A text of under five words is compared as a whole.
     Repeated rows are each returned. Other columns are ignored.
     """
     links, classes = text_links(docs, text, threshold)
-    ends = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("links"))
+    end = lambda one, other: F.struct(F.col(one).alias("text_key"), F.col(other).alias("partner"))
+    ends = (links.select(F.explode(F.array(end("a", "b"), end("b", "a"))).alias("end")).groupBy("end.text_key")
+                 .agg(F.count(F.lit(1)).alias("links"), F.min("end.partner").alias("partner")))
     worded = F.col(text).rlike(r"[^\x20\x09-\x0D]")
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.when(worded, F.xxhash64(text)).alias("text_key"))
     keyed = (keyed.join(classes.join(ends, "text_key"), "text_key", "left")
-                  .select("doc_id", F.coalesce("class_key", "text_key").alias("class_key"), F.coalesce("links", F.lit(0)).alias("links")))
+                  .select("doc_id", "text_key", F.coalesce("partner", "text_key").alias("partner"), F.coalesce("class_key", "text_key").alias("class_key"),
+                          F.coalesce("links", F.lit(0)).alias("links")))
     keyed = save_table(keyed, "document-classes")
     lowest = keyed.where("class_key is not null").groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
-    return keyed.join(lowest, "class_key", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "links")
+    # A text without links stands as its own partner, which spreads these rows over the join and finds nothing.
+    partners = keyed.where("links > 0").groupBy(F.col("text_key").alias("partner")).agg(F.min("doc_id").alias("similar_to"))
+    return (keyed.join(lowest, "class_key", "left").join(partners, "partner", "left")
+                 .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "links", "similar_to"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
