@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import random
 
-from tributary.llm import decontaminate, line_dedup, ngram_join
+import pytest
+
+from tributary.llm import decontaminate, line_dedup, ngram_join, text_blocks
 
 WORDS = [f"w{i}" for i in range(2000)]
 
@@ -39,7 +41,9 @@ def test_line_dedup_equals_comparison_of_all_lines(spark):
     assert all(r.removed_lines == texts[r.doc_id].count("\n") + 1 - (want[r.doc_id].count("\n") + 1 if want[r.doc_id] else 0) for r in got)
 
 
-def test_near_duplicate_classes_equal_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [512, 16])
+def test_near_duplicate_classes_equal_comparison_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(text_blocks, "BLOCK", block)
     rng = random.Random(6)
     texts = []
     for size in (1, 1, 2, 5, 20, 120):
@@ -62,7 +66,8 @@ def test_near_duplicate_classes_equal_comparison_of_all_pairs(spark):
     got = {r.doc_id: r for r in ngram_join.near_duplicate_classes(docs).collect()}
     assert [got[i].class_id for i in range(len(texts))] == classes
     for i, others in enumerate(alike):
-        assert got[i].similar_to in others if others else got[i].similar_to is None and got[i].links == 0
+        assert got[i].similar_to in others if others else got[i].similar_to is None
+        assert got[i].links == len({tuple(texts[j]) for j in others})
 
 
 def test_short_benchmark_items_are_all_found(spark):

@@ -10,8 +10,9 @@ A group of near copies may be very large, so its pairs are never all formed.
 In a few rounds every text is compared with leaders drawn at random in its
 buckets, and verified links merge texts into groups. Then, within each bucket, only texts
 of different groups still have to be compared, and only those outside the
-leader's group are matched with the rest. So any two texts that share a
-bucket are either in one group already or compared.
+leader's group are matched with the rest: with whole blocks of a group that
+hold a likely partner. So any two texts that share a bucket are either in one
+group already or compared. At last the links within each class are counted.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.llm.text_blocks import count_similar, find_links, weight, with_blocks
 from tributary.llm.word_hashes import bounded, hash_words, mix, shingles
 from tributary.operators.components import connected_components
 from tributary.session import save_table
@@ -82,13 +84,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["text_key", "buckets", "bits"])
 
 
-def _differing(a: str, b: str, step: int) -> Column:
+def _differing(a: str | Column, b: str | Column, step: int) -> Column:
     """How many of one step's values differ between two arrays of bits."""
     planes = [F.get(a, i).bitwiseXOR(F.get(b, i)) for i in range(step * PLANES, (step + 1) * PLANES)]
     return F.bit_count(reduce(Column.bitwiseOR, planes))
 
 
-def _likely(a: str, b: str, threshold: float) -> Column:
+def _likely(a: str | Column, b: str | Column, threshold: float) -> Column:
     """Whether the pair survives every step of the incremental comparison."""
     equal, passed = F.lit(0), F.lit(True)
     for i in range(HASHES // STEP):
@@ -117,12 +119,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return both.mapInArrow(run, "a long, b long")
 
 
-def text_links(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    """``(links, classes)`` between the different texts of ``docs``.
+def text_links(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(links, classes, texts)`` of the different texts of ``docs``.
 
     ``links`` (a, b) are verified pairs that hold every class together;
-    ``classes`` (text_key, class_key) covers the linked texts. A text's key is
-    its 64-bit hash, ``xxhash64(text)``.
+    ``classes`` (text_key, class_key) covers the linked texts, and ``texts``
+    (text_key, text, weight) those and others that were compared. A text's key
+    is its 64-bit hash, ``xxhash64(text)``.
     """
     source = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).where("text is not null")
     sketches = save_table(source.mapInArrow(_sketches, _SKETCH), "sketches")
@@ -132,7 +135,7 @@ def text_links(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD
     bits = sketches.groupBy("text_key").agg(F.any_value("bits").alias("bits"), F.any_value("buckets").alias("buckets"))
     shared = save_table(shared.join(bits, "text_key"), "bucket-sketches")
     texts = (source.groupBy("text_key").agg(F.any_value("text").alias("text"))
-                   .join(shared.select("text_key").distinct(), "text_key", "left_semi"))
+                   .join(shared.select("text_key").distinct(), "text_key", "left_semi").withColumn("weight", weight("text")))
     texts = save_table(texts, "shared-texts")
 
     members, links = shared.withColumn("group", F.col("text_key")), None
@@ -140,8 +143,9 @@ def text_links(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD
         found = _verified(_leader_pairs(members, turn, threshold), texts, threshold)
         links = save_table(found if links is None else links.unionAll(found), "links")
         members = _open_buckets(shared, links)
-    links = save_table(links.unionAll(_verified(_remaining_pairs(members, threshold), texts, threshold)), "links")
-    return links, connected_components(links, "a", "b").select(F.col("node").alias("text_key"), F.col("component").alias("class_key"))
+    links = save_table(links.unionAll(_remaining_links(members, texts, threshold)), "links")
+    classes = connected_components(links, "a", "b").select(F.col("node").alias("text_key"), F.col("component").alias("class_key"))
+    return links, classes, texts
 
 
 def _leader_pairs(members: DataFrame, turn: int, threshold: float) -> DataFrame:
@@ -165,19 +169,23 @@ def _open_buckets(shared: DataFrame, links: DataFrame) -> DataFrame:
     return save_table(members.join(several, "bucket", "left_semi"), "open-buckets")
 
 
-def _remaining_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Every likely pair of texts that share a bucket but no group. One of the
-    two is always outside the group of the bucket's leader. Of several buckets
-    that a pair shares, the lowest alone gives it."""
+def _remaining_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links between texts that share a bucket but no group. One of the two is
+    always outside the group of the bucket's leader; it is compared with each
+    block of another group that holds a likely partner. Of several buckets that
+    a pair shares, the lowest alone counts."""
+    groups = with_blocks(members.select("text_key", "group").distinct().join(texts.select("text_key", "weight"), "text_key"), "group")
+    held = save_table(groups.select("text_key", "group", F.xxhash64("group", "block").alias("unit")), "group-blocks")
     leader = F.struct(F.xxhash64("text_key", "bucket").alias("draw"), "group")
     members = members.join(members.groupBy("bucket").agg(F.min(leader)["group"].alias("main")), "bucket")
-    outside = members.where("group != main").select("bucket", F.col("text_key").alias("a"), F.col("bits").alias("x"), F.col("group").alias("g"),
-                                                    F.col("buckets").alias("other"))
-    return (outside.join(members, "bucket")
-                   .where((F.col("g") != F.col("group")) & ((F.col("group") == F.col("main")) | (F.col("a") < F.col("text_key")))
-                          & _likely("x", "bits", threshold)
-                          & (F.array_min(F.array_intersect("other", "buckets")) == F.col("bucket")))
-                   .select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b")).distinct())
+    outside = members.where("group != main").select("bucket", "text_key", "bits", "buckets", "group")
+    blocks = (members.join(held.select("text_key", "unit"), "text_key").groupBy("bucket", F.col("group").alias("into"), "main", "unit")
+                     .agg(F.collect_list(F.struct("text_key", "bits", "buckets")).alias("texts")))
+    partner = lambda other: (((F.col("into") == F.col("main")) | (F.col("text_key") < other["text_key"]))
+                             & _likely("bits", other["bits"], threshold)
+                             & (F.array_min(F.array_intersect("buckets", other["buckets"])) == F.col("bucket")))
+    asks = outside.join(blocks, "bucket").where((F.col("group") != F.col("into")) & F.exists("texts", partner))
+    return find_links(save_table(asks.select("text_key", "group", "unit").distinct(), "open-questions"), held, texts, threshold)
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -186,17 +194,17 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Documents whose texts are equal, or joined by a chain of pairs with a
     similarity of ``threshold`` or more, have one class, named by its lowest
-    document id. ``links`` counts the other texts that the document's text was
-    verified against and joined to; inside a large class that is enough to
-    hold it together, not every pair. ``similar_to`` is the lowest id with one
-    of these texts, null if there is none. A text without words is in a class of
+    document id. ``links`` counts the other texts that the document's text is
+    that similar to. ``similar_to`` is the id of a document with one of these
+    texts, null if there is none. A text without words is in a class of
     its own, as is a null. A text of under five words is compared as a whole.
     Repeated rows are each returned. Other columns are ignored.
     """
-    links, classes = text_links(docs, text, threshold)
+    links, classes, texts = text_links(docs, text, threshold)
+    classes = save_table(classes, "text-classes")
     end = lambda one, other: F.struct(F.col(one).alias("text_key"), F.col(other).alias("partner"))
-    ends = (links.select(F.explode(F.array(end("a", "b"), end("b", "a"))).alias("end")).groupBy("end.text_key")
-                 .agg(F.count(F.lit(1)).alias("links"), F.min("end.partner").alias("partner")))
+    ends = links.select(F.explode(F.array(end("a", "b"), end("b", "a"))).alias("end")).groupBy("end.text_key").agg(F.min("end.partner").alias("partner"))
+    ends = ends.join(count_similar(texts.join(classes, "text_key"), threshold), "text_key")
     worded = F.col(text).rlike(r"[^\x20\x09-\x0D]")
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.when(worded, F.xxhash64(text)).alias("text_key"))
     keyed = (keyed.join(classes.join(ends, "text_key"), "text_key", "left")
@@ -220,7 +228,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     row = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns)])
     order = F.struct(F.col(doc_id).isNull().alias("absent"), F.col(doc_id).alias("id"))
     one = docs.where(worded).groupBy(F.xxhash64(text).alias("text_key")).agg(F.min_by(row, order).alias("row"), F.min(order).alias("order"))
-    _, classes = text_links(docs, text, threshold)
+    _, classes, _ = text_links(docs, text, threshold)
     ids = docs.where(worded).groupBy(F.xxhash64(text).alias("text_key")).agg(F.min(order).alias("order"))
     held = save_table(classes.join(ids, "text_key"), "class-members")
     best = held.groupBy("class_key").agg(F.min(F.struct("order", "text_key")).alias("best"))
