@@ -3,8 +3,11 @@ partial aggregation that the queries rely on at scale."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from tributary.operators import neighbours as nb
 from tributary.plans import counter as cplan
 from tributary.plans import graph as gplan
 from tributary.plans import words as wplan
@@ -47,6 +50,12 @@ def test_counts_aggregate_map_side_without_python(spark, small_root, static_plan
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_triangles_send_the_lists_of_links_once(spark, static_plans):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
+    # One join closes the triangles, the other adds users without any.
+    assert len(re.findall(r"\w+Join\b", _plan(nb.triangles(edges)))) == 2
+
+
 def test_pagerank_round_shuffles_only_deltas_and_messages(spark, small_root, monkeypatch):
     import tributary.operators.graph as g
     plans = []

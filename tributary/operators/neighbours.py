@@ -61,24 +61,27 @@ def triangles(edges: DataFrame) -> DataFrame:
 
     Each link points from the end with fewer neighbours to the one with more.
     Then no user has more than the square root of twice the links going out,
-    hubs included, so lists of outgoing links stay short. A triangle is an
-    element that the lists of a link's two ends share, and it is found once.
+    hubs included, so lists of outgoing links stay short. A user sends each
+    member of its list the members that come after it. Those that the receiver
+    points to as well close a triangle, which is found once.
     """
     pairs = edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     pairs = save_table(pairs, "links")
     degree = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("neighbours"))
     degree = save_table(degree, "neighbour-counts")
     ends = (pairs.join(degree.select(F.col("id").alias("a"), F.col("neighbours").alias("x")), "a")
-                 .join(degree.select(F.col("id").alias("b"), F.col("neighbours").alias("y")), "b"))
-    up = F.struct("x", "a") < F.struct("y", "b")
-    links = save_table(ends.select(F.when(up, F.col("a")).otherwise(F.col("b")).alias("low"),
-                                   F.when(up, F.col("b")).otherwise(F.col("a")).alias("high")), "directed-links")
-    lists = save_table(links.groupBy("low").agg(F.collect_list("high").alias("out")), "outgoing-links")
-    shared = (links.join(lists.select(F.col("low").alias("high"), F.col("out").alias("theirs")), "high").join(lists, "low")
-                   .select("low", "high", F.array_intersect("out", "theirs").alias("third")).where(F.size("third") > 0))
-    corners = shared.select(F.explode(F.array(F.struct(F.col("low").alias("id"), F.size("third").alias("n")),
-                                              F.struct(F.col("high").alias("id"), F.size("third").alias("n")))).alias("c")).select("c.id", "c.n")
-    corners = corners.unionAll(shared.select(F.explode("third").alias("id"), F.lit(1).alias("n")))
+                 .join(degree.select(F.col("id").alias("b"), F.col("neighbours").alias("y")), "b")
+                 .select(F.struct(F.col("x").alias("n"), F.col("a").alias("id")).alias("a"), F.struct(F.col("y").alias("n"), F.col("b").alias("id")).alias("b")))
+    links = ends.select(F.least("a", "b").getField("id").alias("low"), F.greatest("a", "b").alias("high"))
+    lists = save_table(links.groupBy("low").agg(F.array_sort(F.collect_list("high")).getField("id").alias("out")), "outgoing-links")
+    later = (lists.where(F.size("out") > 1).select("low", "out", F.posexplode("out").alias("pos", "high")).where(F.col("pos") < F.size("out") - 1)
+                  .select("low", "high", F.slice("out", F.col("pos") + 2, F.size("out")).alias("later")))
+    shared = (later.join(lists.select(F.col("low").alias("high"), "out"), "high")
+                   .select("low", "high", F.array_intersect("later", "out").alias("third")).where(F.size("third") > 0))
+    # All corners leave in one step, so the lists are sent once.
+    corners = shared.select(F.inline(F.concat(F.array(F.struct(F.col("low").alias("id"), F.size("third").alias("n")),
+                                                      F.struct(F.col("high").alias("id"), F.size("third").alias("n"))),
+                                              F.transform("third", lambda x: F.struct(x.alias("id"), F.lit(1).alias("n"))))))
     found = corners.groupBy("id").agg(F.sum("n").alias("triangles"))
     return degree.join(found, "id", "left").select("id", "neighbours", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
 
