@@ -92,6 +92,19 @@ def test_all_synonyms_match_brute_force(spark, small_root, scratch):
         assert [round(x, 9) for _, _, x in mine] == [round(sims[i, j], 9) for j in order]
 
 
+def test_training_tasks_grow_with_the_text(spark, scratch, monkeypatch):
+    # Lines made up for the test: no single one holds a word five times.
+    tasks = []
+    monkeypatch.setattr(cpo, "fit_word_vectors", lambda *args: tasks.append(args[8:]))
+    monkeypatch.setattr(cp, "TASK_BYTES", 10, raising=False)
+    for lines in (5, 50):
+        root = f"{scratch}/{lines}"
+        write_table(root, "corpus_lines", {"line_id": pa.array(range(lines), pa.int64()), "text": pa.array(["salt wind"] * lines, pa.string())})
+        cp._train(spark, root)
+    assert tasks == [(16,), (45,)]
+    assert cp._has_vocabulary(spark, root, sample=1)
+
+
 def test_tokens_keep_final_line_terminator(spark, scratch):
     # Made-up line ending in a newline after a space.
     write_table(scratch, "corpus_lines", {"line_id": pa.array([0], pa.int64()),

@@ -18,6 +18,9 @@ STEP = 0.025
 ITERATIONS = 1
 SEED = 42
 SYNONYMS = 5
+#: Word vectors are trained in this many tasks, or more where a task would
+#: hold over TASK_BYTES of text.
+TRAINING_TASKS, TASK_BYTES = 16, 16 << 20
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -59,15 +62,21 @@ VECTORS_SCHEMA = "word string, vector array<double>"
 SYNONYMS_SCHEMA = "lookup_id bigint, word string, pos int, synonym string, similarity double"
 
 
-def _has_vocabulary(spark: SparkSession, root: str) -> bool:
-    return not corpus_vocabulary(spark, root).isEmpty()
+def _has_vocabulary(spark: SparkSession, root: str, sample: int = 1000) -> bool:
+    """Whether any token reaches the minimum count. A token that does so in a few
+    lines settles it; all lines are counted only if none does."""
+    lines = _lines(spark, root)
+    often = lambda some: cp.token_rows(some).groupBy("token").count().where(F.col("count") >= MIN_COUNT)
+    return not (often(lines.limit(sample)).isEmpty() and often(lines).isEmpty())
 
 
 def _train(spark: SparkSession, root: str):
-    """Fit the skip-gram model on the tokenised corpus."""
-    sentences = cp.tokenize(_lines(spark, root))
-    return cp.fit_word_vectors(sentences, "tokens", VECTOR_SIZE, WINDOW, STEP, ITERATIONS,
-                               MIN_COUNT, SEED)
+    """Fit the skip-gram model on the tokenised corpus. The number of tasks
+    grows with the text, so that none takes longer on a larger corpus."""
+    lines = _lines(spark, root)
+    size = lines.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    return cp.fit_word_vectors(cp.tokenize(lines), "tokens", VECTOR_SIZE, WINDOW, STEP, ITERATIONS,
+                               MIN_COUNT, SEED, max(TRAINING_TASKS, -(-size // TASK_BYTES)))
 
 
 def word_vectors_fit(spark: SparkSession, root: str) -> DataFrame:
