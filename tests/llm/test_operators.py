@@ -175,6 +175,26 @@ def test_language_model_keeps_rare_pairs(spark, entries):
         assert abs(rows[i].score - want) < 1e-5
 
 
+def test_language_model_answers_a_batch_in_one_row():
+    # Ten texts of a batch ask one bucket for 100 pairs, of which it holds every other one.
+    pairs, factors = np.arange(100, dtype=np.uint64), np.full(100, 9, np.float32)
+    asked = language_model._by_bucket(7, language_model.PAIRS, np.repeat(np.arange(10), 10), pairs, factors, 1)
+    held = language_model.build_filter(pairs[::2], np.ones(50), 1, 1 << 14).tobytes()
+    empty = pa.array([None], pa.binary())
+    table = pa.concat_tables([pa.Table.from_batches([asked]).append_column("filter", empty), pa.table({"bucket": [0], "filter": [held]})],
+                             promote_options="default")
+    found = language_model._answers(table).to_pylist()
+    assert [r["batch"] for r in found] == [7]
+    assert language_model.unpack_ascending(found[0]["places"]).tolist() == list(range(10))
+    assert np.allclose(np.frombuffer(found[0]["values"], np.float32), 5.0)
+
+
+def test_packed_numbers_come_back():
+    for x in ([0], [3, 1, 2], [1 << 63, 5, 70000]):
+        assert language_model.unpack(language_model.pack(np.array(x, np.uint64))).tolist() == x
+        assert language_model.unpack_ascending(language_model.pack_ascending(np.sort(np.array(x, np.uint64)))).tolist() == sorted(x)
+
+
 @pytest.mark.parametrize("entries", [4, 1 << 22])
 def test_language_model_gives_probabilities(spark, entries):
     # Every text is one word, so the texts of one word or none cannot add up to more than 1.

@@ -10,7 +10,8 @@ most ``total / cut`` words or pairs can occur ``cut`` times or more, and ``cut``
 grows with the corpus to keep that below ``ENTRIES``. Nothing below the cut is
 lost: words get their exact counts from a join, and pairs are held in further
 filters, one for each range of hashes. Their number grows with the corpus, and
-each pair of a text is looked up in the filter of its range.
+each pair of a text is looked up in the filter of its range. What a batch of
+texts asks of a range travels packed in one row, and so does the answer.
 
 A count is read back rounded down. So the estimates of the words that followed
 a word add up to at most 1, save for false positives of the filters.
@@ -23,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ BUCKET_BYTES = 16 << 20
 END = np.uint64(0x5DEECE66D1234567)
 #: ``size`` of the rows that hold the filter of a bucket; their ``gram`` is its number.
 FILTER = 3
-_PROBES = "bucket long, rows binary, sizes binary, grams binary, factors binary"
+#: What a packed row asks for: pairs of known words, pairs with a rare word, rare words. RARE rows hold the counts of rare words.
+PAIRS, OPEN_PAIRS, WORDS, RARE = range(4)
 
 
 class LanguageModel(NamedTuple):
@@ -50,6 +53,15 @@ class LanguageModel(NamedTuple):
     distinct: int
     pair_weight: float     # of the pair estimate against the word estimate
 
+    @property
+    def room(self) -> float:
+        """What a word's count is divided by."""
+        return self.total + 0.5 * (self.distinct + 1)
+
+    @property
+    def odds(self) -> float:
+        return self.pair_weight / (1 - self.pair_weight)
+
 
 def with_ends(words: Words) -> Words:
     """The words of each text followed by an end token."""
@@ -63,6 +75,28 @@ def word_pairs(words: Words) -> np.ndarray:
     return mix(before * np.uint64(3) + mix(words.hashes))
 
 
+def pack(x: np.ndarray) -> bytes:
+    """Whole numbers in as many bytes as the largest needs, the lowest bytes of
+    all before the next ones: the zeros of small numbers then stand together and compress."""
+    width = max((int(x.max()).bit_length() + 7) // 8, 1)
+    return bytes([width]) + np.ascontiguousarray(x, np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8)[1:].reshape(data[0], -1)
+    whole = np.zeros((planes.shape[1], 8), np.uint8)
+    whole[:, :data[0]] = planes.T
+    return whole.view(np.uint64).ravel()
+
+
+def pack_ascending(x: np.ndarray) -> bytes:
+    return pack(np.diff(x.astype(np.uint64), prepend=np.uint64(0)))
+
+
+def unpack_ascending(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data), dtype=np.uint64)
+
+
 def _edges(buckets: int) -> np.ndarray:
     """The least hash of every bucket but the first."""
     return (np.arange(1, buckets, dtype=np.float64) * (2.0 ** 64 / buckets)).astype(np.uint64)
@@ -84,15 +118,15 @@ def _counter(buckets: int):
         for batch in bounded(batches, "text", 16 << 20):
             tokens = with_ends(hash_words(batch.column(0)))
             every = np.arange(1, buckets, dtype=np.uint64) << np.uint64(32)
-            for size, grams, edges, kind in ((1, tokens.hashes, _edges(buckets), np.uint64), (2, tagged(word_pairs(tokens), buckets), every, np.uint32)):
+            for size, grams, edges in ((1, tokens.hashes, _edges(buckets)), (2, tagged(word_pairs(tokens), buckets), every)):
                 grams, counts = np.unique(grams, return_counts=True)
                 # Sorted hashes fall into buckets by range.
                 bounds = np.concatenate(([0], np.searchsorted(grams, edges), [len(grams)]))
-                grams = grams.astype(kind)
+                grams = grams if size == 1 else _short(grams)
                 some = np.flatnonzero(np.diff(bounds))
-                cut = lambda x: pa.array([x[bounds[b]: bounds[b + 1]].tobytes() for b in some], pa.binary())
+                cut = lambda x, packed: pa.array([packed(x[bounds[b]: bounds[b + 1]]) for b in some], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), size, np.int32)), pa.array(some, pa.int64()),
-                                                  cut(grams), cut(counts.astype(np.uint32))], ["size", "bucket", "grams", "counts"])
+                                                  cut(grams, pack_ascending), cut(counts, pack)], ["size", "bucket", "grams", "counts"])
 
     return run
 
@@ -101,11 +135,11 @@ def _summer(cut: int):
     """Total counts of a bucket: all words, the pairs that reach the cut, and a
     filter of the other pairs with the number of those seen once."""
     def run(table: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        join = lambda name, read: np.concatenate([read(x.as_py()) for x in table.column(name)])
         size = table.column("size")[0].as_py()
-        grams, counts = join("grams", np.uint64 if size == 1 else np.uint32), join("counts", np.uint32)
+        grams, counts = join("grams", unpack_ascending), join("counts", unpack)
         if size == 2:
-            grams = grams.astype(np.uint64) | np.uint64(table.column("bucket")[0].as_py() << 32)
+            grams |= np.uint64(table.column("bucket")[0].as_py() << 32)
         order = np.argsort(grams, kind="stable")
         grams = grams[order]
         first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
@@ -197,24 +231,30 @@ def build_model(counts: DataFrame, cut: int, entries: int = ENTRIES) -> Language
                          cut, word_cut, total, distinct, float(weight))
 
 
-def _probes(rows: np.ndarray, pairs: np.ndarray, factors: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Tagged pairs to look up, packed by bucket: the rows that ask, how many
-    pairs each has, the pairs, and what their counts are multiplied by."""
-    bucket = (pairs >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    bounds = np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
+def _by_bucket(batch: int, kind: int, places: np.ndarray, grams: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Tagged pairs or words, packed by bucket: their ascending places in the
+    batch, the pairs or words, and what belongs to each."""
+    bucket = (grams if kind in (PAIRS, OPEN_PAIRS) else tagged(grams, buckets)) >> np.uint64(32)
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    bounds = np.concatenate(([0], np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))))
     some = np.flatnonzero(np.diff(bounds))
-    asked = [np.unique(rows[order[bounds[b]: bounds[b + 1]]], return_counts=True) for b in some]
-    pairs, factors = pairs[order].astype(np.uint32), factors[order].astype(np.float32)
-    cut = lambda x: pa.array([x[bounds[b]: bounds[b + 1]].tobytes() for b in some], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array([r.astype(np.int64).tobytes() for r, _ in asked], pa.binary()),
-                                       pa.array([n.astype(np.uint32).tobytes() for _, n in asked], pa.binary()), cut(pairs), cut(factors)],
-                                      ["bucket", "rows", "sizes", "grams", "factors"])
+    places, grams, values = places[order], grams[order], values[order]
+    grams = grams.astype(np.uint32) if kind in (PAIRS, OPEN_PAIRS) else grams
+    cut = lambda x, packed=np.ndarray.tobytes: pa.array([packed(x[bounds[b]: bounds[b + 1]]) for b in some], pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(some), batch)), pa.array(some, pa.int64()), pa.array(np.full(len(some), kind, np.int32)),
+         cut(places, pack_ascending), cut(grams), cut(values)], ["batch", "bucket", "kind", "places", "grams", "values"])
+
+
+def _filled(rows: pa.RecordBatch | pa.Table, schema: pa.Schema) -> pa.RecordBatch | pa.Table:
+    """``rows`` with all columns of ``schema``, null where they have none."""
+    columns = [rows.column(f.name) if f.name in rows.schema.names else pa.nulls(rows.num_rows, f.type) for f in schema]
+    return type(rows).from_arrays(columns, schema.names)
 
 
 def _scorer(shared, buckets: int):
-    """One row for each text with what the frequent words and pairs give and the
-    tokens that need a rare word's count, and rows of pairs to look up."""
+    """One row for each text with what the frequent words and pairs give, and
+    packed rows of the pairs and words to look up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             model: LanguageModel = shared.value
@@ -223,68 +263,133 @@ def _scorer(shared, buckets: int):
             at = np.minimum(np.searchsorted(model.words, tokens.hashes), max(len(model.words) - 1, 0))
             often = model.words[at] == tokens.hashes if len(model.words) else np.zeros(len(at), bool)
             count = np.where(often, model.counts[at] if len(model.words) else 0, 0)
-            word = (count + 0.5) / (model.total + 0.5 * (model.distinct + 1))
+            word = (count + 0.5) / model.room
             before = np.concatenate(([0], count[:-1]))
             before[begin] = count[tokens.offsets[1:] - 1]
-            odds = model.pair_weight / (1 - model.pair_weight) / word
+            odds = model.odds / word
             both = often & (before > 0)
             # With all words at hand, one that is missing was never seen.
             whole = model.word_cut == 1
-            rare = np.zeros(len(at), bool) if whole else ~both
             level = np.zeros(len(at), np.int64)
             level[both] = read_levels(model.filter, pairs[both])
             pair = np.where(level > 0, np.minimum(level_count(level, model.cut) / np.maximum(before, 1), 1), 0)
             add = lambda x, where=often: np.add.reduceat(np.where(where, x, 0.0), begin)
-            # A frequent word needs no join; the pair's hash stands in, which matches none and spreads.
-            previous = np.concatenate(([END], tokens.hashes[:-1]))
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(np.add.reduceat(rare, begin, dtype=np.int64)))), pa.int32()),
-                pa.StructArray.from_arrays([pa.array(x[rare].astype(np.int64)) for x in (
-                    np.where(often, pairs, tokens.hashes).view(np.int64), np.where(before > 0, pairs, previous).view(np.int64),
-                    pairs.view(np.int64), count, before)], ["word", "previous", "pair", "n", "before"]))
-            texts = [batch.column(0), batch.column(1), pa.array(np.diff(tokens.offsets)), pa.array(add(1.0).astype(np.int64)),
-                     pa.array(add(np.log10(word), often | whole)), pa.array(add(np.log10(1 + odds * pair))), lists]
-            names = ["row", "id", "n_tokens", "known", "word_sum", "gain", "rare"]
+            first, own = batch.column(0)[0].as_py(), np.arange(batch.num_rows)
+            texts = pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(own), first)), pa.array(own), batch.column(1), pa.array(np.diff(tokens.offsets)), pa.array(add(1.0).astype(np.int64)),
+                 pa.array(add(np.log10(word), often | whole)), pa.array(add(np.log10(1 + odds * pair))),
+                 # Texts pass through the same shuffle, in a group for each batch.
+                 pa.array(np.full(len(own), -1 - first))],
+                ["batch", "text", "id", "n_tokens", "known", "word_sum", "gain", "bucket"])
             left = both & (level == 0)
-            rows = np.repeat(batch.column(0).to_numpy(), np.diff(tokens.offsets))
-            probes = _probes(rows[left], pairs[left], odds[left] / before[left], buckets)
-            none = lambda columns, n: [pa.nulls(n, c.type) for c in columns]
-            # Texts pass through the same shuffle, in groups of their own.
-            apart = pa.array(-1 - batch.column(0).to_numpy() % buckets)
-            yield pa.RecordBatch.from_arrays(texts + [apart] + none(probes.columns[1:], batch.num_rows), names + probes.schema.names)
-            yield pa.RecordBatch.from_arrays(none(texts, probes.num_rows) + probes.columns, names + probes.schema.names)
+            asked = [_by_bucket(first, PAIRS, np.repeat(own, np.diff(tokens.offsets))[left], pairs[left],
+                                (odds[left] / before[left]).astype(np.float32), buckets)]
+            if not whole:
+                # A pair's factor lacks the counts of its rare words, which two bits of its place name.
+                left, places = np.flatnonzero(~both), 4 * np.arange(len(at)) + ~often + 2 * (before == 0)
+                factor = np.where(often, odds, model.odds * model.room) / np.maximum(before, 1)
+                asked.append(_by_bucket(first, OPEN_PAIRS, places[left], pairs[left], factor[left].astype(np.float32), buckets))
+                left = np.flatnonzero(~often)
+                asked.append(_by_bucket(first, WORDS, left, tokens.hashes[left], np.zeros(len(left), np.uint8), buckets))
+            schema = pa.unify_schemas([texts.schema, asked[0].schema])
+            yield from (_filled(rows, schema) for rows in [texts, *asked])
 
     return run
 
 
-def _packer(buckets: int):
+def _rare_words(buckets: int):
+    """Words and their counts, packed by bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, pair, factor, times = (c.to_numpy() for c in batch.columns)
-            order = np.repeat(np.argsort(row, kind="stable"), times[np.argsort(row, kind="stable")])
-            yield _probes(row[order], pair.view(np.uint64)[order], factor[order], buckets)
+            gram, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            rows = _by_bucket(0, RARE, np.arange(len(n)), gram, n.astype(np.uint64), buckets)
+            yield rows.select(["bucket", "kind", "grams", "values"])
 
     return run
 
 
-def _look_up(table: pa.Table) -> pa.Table:
-    """What the pairs of one bucket add to the score of each text that has any."""
-    join = lambda name, kind: np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x), kind)
-    rows, bits = np.repeat(join("rows", np.int64), join("sizes", np.uint32)), join("filter", np.uint8)
-    level = read_levels(bits, join("grams", np.uint32).astype(np.uint64)) if len(bits) else np.zeros(len(rows), np.int64)
-    seen = level > 0
-    own, at = np.unique(rows[seen], return_inverse=True)
-    gain = np.log10(1 + join("factors", np.float32)[seen].astype(np.float64) * level_count(level[seen], 1))
-    return pa.table({"row": own, "gain": np.bincount(at, gain, len(own)).astype(np.float64)})
-
+def _answers(table: pa.Table) -> pa.Table:
+    """What one bucket knows of the pairs and words it is asked for, packed by
+    batch; a group of texts stays as it is.
 
-def _look_up_or_pass(table: pa.Table) -> pa.Table:
-    """:func:`_look_up` for a bucket of pairs; a group of texts stays as it is."""
-    names = ["row", "id", "n_tokens", "known", "word_sum", "gain", "rare"]
+    Pairs of known words give their gain for each text, other pairs their factor
+    times their count, and words their count. What was never seen is left out.
+    """
+    schema = pa.schema([f for f in table.schema if f.name not in ("bucket", "grams", "filter")])
     if table.column("bucket")[0].as_py() < 0:
-        return table.select(names)
-    found = _look_up(table)
-    return pa.table([found.column(c) if c in found.column_names else pa.nulls(len(found), table.schema.field(c).type) for c in names], names)
+        return table.select(schema.names)
+    bits = np.frombuffer(b"".join(x for x in table.column("filter").to_pylist() if x), np.uint8)
+    of_kind = lambda kind: table.filter(pc.equal(table.column("kind"), kind))
+    join = lambda rows, name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+    rare = of_kind(RARE)
+    words, counts = join(rare, "grams", np.uint64), join(rare, "values", np.uint64)
+    order = np.argsort(words)
+    words, counts = words[order], counts[order]
+    found = []
+    for kind in (PAIRS, OPEN_PAIRS, WORDS):
+        asked = of_kind(kind)
+        if not len(asked):
+            continue
+        places = [unpack_ascending(x.as_py()) for x in asked.column("places")]
+        row, places = np.repeat(np.arange(len(asked)), [len(x) for x in places]), np.concatenate(places)
+        if kind == WORDS:
+            grams = join(asked, "grams", np.uint64)
+            at = np.minimum(np.searchsorted(words, grams), max(len(words) - 1, 0))
+            seen = words[at] == grams if len(words) else np.zeros(len(grams), bool)
+            values = counts[at[seen]] if len(words) else counts
+        else:
+            level = read_levels(bits, join(asked, "grams", np.uint32).astype(np.uint64)) if len(bits) else np.zeros(len(row), np.int64)
+            seen = level > 0
+            values = join(asked, "values", np.float32)[seen].astype(np.float64) * level_count(level[seen], 1)
+        row, places = row[seen], places[seen]
+        if not len(row):
+            continue
+        if kind == PAIRS:
+            first = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (places[1:] != places[:-1]))))
+            row, places, values = row[first], places[first], np.add.reduceat(np.log10(1 + values), first)
+        bounds = np.searchsorted(row, np.arange(len(asked) + 1))
+        some = np.flatnonzero(np.diff(bounds))
+        values = values.astype(np.uint64 if kind == WORDS else np.float32)
+        cut = lambda x, packed: pa.array([packed(x[bounds[b]: bounds[b + 1]]) for b in some], pa.binary())
+        found.append(_filled(pa.table({
+            "batch": asked.column("batch").take(pa.array(some)), "kind": pa.array(np.full(len(some), kind, np.int32)),
+            "places": cut(places, pack_ascending), "values": cut(values, pack if kind == WORDS else np.ndarray.tobytes)}), schema))
+    return pa.concat_tables(found) if found else schema.empty_table()
+
+
+def _adder(room: float, whole: bool):
+    """The texts of one batch with all that was found for them."""
+    def run(table: pa.Table) -> pa.Table:
+        texts = table.filter(pc.is_valid(table.column("text"))).sort_by("text")
+        n_tokens, known, word_sum, gain = (texts.column(c).to_numpy().copy() for c in ("n_tokens", "known", "word_sum", "gain"))
+        offsets = np.concatenate(([0], np.cumsum(n_tokens)))
+
+        def found(kind: int, read) -> tuple[np.ndarray, np.ndarray]:
+            rows = table.filter(pc.equal(table.column("kind"), kind))
+            join = lambda name, read, none: np.concatenate([none, *(read(x.as_py()) for x in rows.column(name))])
+            return join("places", unpack_ascending, np.zeros(0, np.uint64)).astype(np.int64), join("values", read, np.zeros(0))
+
+        floats = lambda data: np.frombuffer(data, np.float32)
+        own, more = found(PAIRS, floats)
+        gain += np.bincount(own, more, len(texts))
+        if not whole:
+            at, n = found(WORDS, unpack)
+            own, count = np.searchsorted(offsets, at, "right") - 1, np.zeros(offsets[-1])
+            count[at] = n
+            known += np.bincount(own, minlength=len(texts))
+            word_sum += np.bincount(own, np.log10((n + 0.5) / room), len(texts)) + (n_tokens - known) * np.log10(0.5 / room)
+            places, factor = found(OPEN_PAIRS, floats)
+            at = places >> 2
+            own = np.searchsorted(offsets, at, "right") - 1
+            # A text begins after an end, and its own end has the same count.
+            before = np.where(at == offsets[own], offsets[own + 1], at) - 1
+            word_n, before_n = np.where(places & 1, count[at], np.inf), np.where(places & 2, count[before], np.inf)
+            seen = (word_n > 0) & (before_n > 0)
+            factor = factor / np.where(places & 1, word_n + 0.5, 1) / np.where(places & 2, np.maximum(before_n, 1), 1)
+            gain += np.bincount(own[seen], np.log10(1 + factor[seen]), len(texts))
+        return pa.table({"id": texts.column("id"), "n_tokens": n_tokens, "known": known, "word_sum": word_sum, "gain": gain})
+
+    return run
 
 
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", entries: int = ENTRIES) -> DataFrame:
@@ -299,34 +404,17 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     counts, cut, buckets = count_grams(docs.where(learn).select(F.coalesce(text, F.lit("")).alias("text")), entries)
     model = build_model(counts, cut, entries)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema[doc_id].dataType.simpleString()
-    scores = f"row long, id {kind}, n_tokens long, known long, word_sum double, gain double, rare array<struct<word long, previous long, pair long, n long, before long>>"
-    filters = counts.where(F.col("size") == FILTER).select(F.col("gram").alias("bucket"), "filter")
-    parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(
-        _scorer(shared, buckets), f"{scores}, {_PROBES}")
-    parts = save_table(parts.unionByName(filters, allowMissingColumns=True).groupBy("bucket").applyInArrow(_look_up_or_pass, scores), "scored-texts")
-    texts, gains = parts.where("n_tokens is not null"), parts.where("n_tokens is null").select("row", "gain")
-    room = model.total + 0.5 * (model.distinct + 1)
-    sums = None
+    scores = f"id {docs.schema[doc_id].dataType.simpleString()}, n_tokens long, known long, word_sum double, gain double"
+    answers = f"batch long, text long, {scores}, kind int, places binary, values binary"
+    asked = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(
+        _scorer(shared, buckets), f"batch long, text long, {scores}, bucket long, kind int, places binary, grams binary, values binary")
+    known = counts.where(F.col("size") == FILTER).select(F.col("gram").alias("bucket"), "filter")
     if model.word_cut > 1:
-        seen = counts.where((F.col("size") == 1) & (F.col("n") < model.word_cut))
-        rare = texts.select("row", F.inline("rare")).groupBy("row", "word", "previous", "pair", "n", "before").agg(F.count(F.lit(1)).alias("times"))
-        rare = (rare.join(seen.select(F.col("gram").alias("word"), F.col("n").alias("word_n")), "word", "left")
-                    .join(seen.select(F.col("gram").alias("previous"), F.col("n").alias("previous_n")), "previous", "left"))
-        rare = save_table(rare.select("row", "pair", "times", (F.col("n") == 0).alias("open"), (F.col("n") + F.coalesce("word_n", F.lit(0))).alias("n"),
-                                      (F.col("before") + F.coalesce("previous_n", F.lit(0))).alias("before")), "rare-words")
-        word = (F.col("n") + 0.5) / room
-        sums = rare.where("open").groupBy("row").agg(
-            F.sum(F.col("times") * F.log10(word)).alias("rare_sum"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"))
-        factor = F.lit(model.pair_weight / (1 - model.pair_weight)) / word / F.col("before")
-        more = rare.where("n > 0 and before > 0").select("row", "pair", factor.alias("factor"), "times").mapInArrow(_packer(buckets), _PROBES)
-        gains = gains.unionAll(more.unionByName(filters, allowMissingColumns=True).groupBy("bucket").applyInArrow(_look_up, "row long, gain double"))
-    scored = texts.select("row", "id", "n_tokens", "known", "word_sum", "gain").join(gains.groupBy("row").agg(F.sum("gain").alias("more")), "row", "left")
-    scored = (scored.join(sums, "row", "left") if sums is not None
-              else scored.withColumn("rare_sum", F.lit(0.0)).withColumn("rare_known", F.lit(0).cast("long")))
-
-    base = F.col("word_sum") + F.coalesce("rare_sum", F.lit(0.0))
+        rare = counts.where((F.col("size") == 1) & (F.col("n") < model.word_cut)).select("gram", "n")
+        known = known.unionByName(rare.mapInArrow(_rare_words(buckets), "bucket long, kind int, grams binary, values binary"), allowMissingColumns=True)
+    found = asked.unionByName(known, allowMissingColumns=True).groupBy("bucket").applyInArrow(_answers, answers)
+    scored = found.groupBy("batch").applyInArrow(_adder(model.room, model.word_cut == 1), scores)
     return scored.select(
-        F.col("id").alias("doc_id"), "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("n_tokens") * float(np.log10(1 - model.pair_weight)) + F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("score"))
+        F.col("id").alias("doc_id"), "n_tokens", F.col("known").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
+        F.col("word_sum").alias("base_score"),
+        (F.col("word_sum") + F.col("n_tokens") * float(np.log10(1 - model.pair_weight)) + F.col("gain")).alias("score"))
