@@ -212,6 +212,13 @@ def test_filter_returns_stored_levels():
     assert (language_model.read_levels(bits, grams + np.uint64(1)) > 0).mean() < 0.01
 
 
+def test_only_repeated_lines_are_joined(spark):
+    firsts = spark.range(1000).selectExpr("xxhash64(id) line_key", "id first", "if(id < 10, 2, 1) times")
+    near = spark.range(5, 20).selectExpr("xxhash64(id) line_key", "true near")
+    found = [r.first for r in line_dedup._repeated(firsts, near).select("first").collect()]
+    assert len(found) == len(set(found)) < 30 and set(found) >= set(range(20))
+
+
 def test_lines_within_one_word(spark):
     line = "the quick brown fox jumps over it"
     texts = [line + "\nshort one", "the quick brown cat jumps over it\nnew words here", line + "\n\nshort two",

@@ -133,11 +133,15 @@ def _window_keys() -> Column:
     return F.array(*[key(F.size("words") - less, i) for less in (0, 1) for i in range(8)])
 
 
-def _shared(rows: DataFrame, keys: Column) -> DataFrame:
-    """``line_key`` of the rows that share one of their ``keys`` with another line."""
+def _shared(rows: DataFrame, keys: Column, once: bool = False) -> DataFrame:
+    """``line_key`` of the rows that share one of their ``keys`` with another line.
+
+    With ``once``, every line stands in one row and its keys differ, so that a
+    count tells whether a key is shared; it takes less room than two lines' hashes.
+    """
+    several = F.count(F.lit(1)) > 1 if once else F.min("line_key") != F.max("line_key")
     each = rows.select("line_key", F.explode(keys).alias("part"))
-    both = save_table(each.groupBy("part").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a != b")
-                          .select("part"), "shared-keys")
+    both = save_table(each.groupBy("part").agg(several.alias("several")).where("several").select("part"), "shared-keys")
     return _maybe_in(each, both, "part").join(both, "part", "left_semi").select("line_key").distinct()
 
 
@@ -148,12 +152,13 @@ def _near_copies(lines: DataFrame, firsts: DataFrame, source: DataFrame) -> Data
     texts = _maybe_in(texts, wanted, "line_key").groupBy("line_key").agg(F.any_value("line").alias("line"))
     texts = texts.join(wanted, "line_key", "left_semi").select("line_key", "line", F.split("line", " ").alias("words"))
     texts = save_table(texts, "lines-to-compare")
-    texts = (texts.join(_shared(texts, _window_keys()), "line_key", "left_semi").drop("line")
-                  .join(firsts.select("line_key", "first"), "line_key"))
+    texts = (texts.join(_shared(texts, _window_keys(), once=True), "line_key", "left_semi").drop("line")
+                  .join(_maybe_in(firsts.select("line_key", "first"), texts, "line_key"), "line_key"))
     # Written first, so that what the neighbourhood refers to is read, not computed again for every word.
     texts = save_table(_with_totals(texts), "near-lines")
     forms = save_table(texts.select("line_key", F.explode(_neighbourhood()).alias("k")).select("line_key", "k.*"), "line-neighbourhoods")
-    shared = forms.groupBy("key").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a != b").select("key")
+    # A line with a doubled word gives a key twice. It then stays for the next step, where it finds no partner.
+    shared = forms.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key")
     shared = save_table(shared, "shared-neighbours")
     forms = (_maybe_in(forms, shared, "key").join(shared, "key", "left_semi").distinct()
              .join(texts.select("line_key", "first"), "line_key"))
@@ -168,6 +173,11 @@ def _near_copies(lines: DataFrame, firsts: DataFrame, source: DataFrame) -> Data
                  .where(within_one_edit(F.col("x"), F.col("y"))).select("line_key").distinct())
 
 
+def _repeated(firsts: DataFrame, near: DataFrame) -> DataFrame:
+    """The lines that stand more than once or may be among ``near``."""
+    return firsts.where("times > 1").unionAll(_maybe_in(firsts.where("times = 1"), near, "line_key"))
+
+
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str = "removed_lines") -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and a column
     ``removed_lines`` with their number, replacing one of that name.
@@ -184,8 +194,8 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rem
     lines = save_table(lines.select(F.struct(F.col("id").isNull().alias("absent"), "id", "text_key", "place").alias("at"),
                                     F.xxhash64("line").alias("line_key"), "halves"), "lines")
     firsts = save_table(lines.groupBy("line_key").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times")), "first-lines")
-    near = _near_copies(lines, firsts, source).withColumn("near", F.lit(True))
-    repeated = firsts.join(near, "line_key", "left").where("near or times > 1").select("line_key", "first", "near")
+    near = save_table(_near_copies(lines, firsts, source).withColumn("near", F.lit(True)), "near-copies")
+    repeated = _repeated(firsts, near).join(near, "line_key", "left").where("near or times > 1").select("line_key", "first", "near")
     repeated = save_table(repeated, "repeated-keys")
     gone = (_maybe_in(lines.select("at", "line_key"), repeated, "line_key").join(repeated, "line_key").where("near or at != first")
                  .groupBy(F.col("at.id").alias("_id"), F.col("at.text_key").alias("_key")).agg(F.collect_set("at.place").alias("_gone")))
