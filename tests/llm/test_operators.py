@@ -219,6 +219,29 @@ def test_only_repeated_lines_are_joined(spark):
     assert len(found) == len(set(found)) < 30 and set(found) >= set(range(20))
 
 
+def test_few_other_rows_pass_a_large_set_of_keys(spark):
+    keys = spark.range(1_000_000).selectExpr("xxhash64(id) key")
+    rows = spark.range(900_000, 1_100_000).selectExpr("id", "xxhash64(id) key")
+    found = line_dedup._maybe_in(rows, keys, "key")
+    assert found.where("id < 1000000").count() == 100_000
+    assert found.where("id >= 1000000").count() < 3_000
+    assert line_dedup._maybe_in(rows, keys, "key", found=False).count() == 200_000 - found.count()
+
+
+def test_rows_without_partner_are_left_out_before_the_shuffle(spark, capsys):
+    lines = spark.range(1000).selectExpr("xxhash64(id) line_key", "array(id % 900) halves")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shared = line_dedup._shared(lines, F.col("halves"))
+        shared.explain()
+        assert shared.count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+
+
 def test_lines_within_one_word(spark):
     line = "the quick brown fox jumps over it"
     texts = [line + "\nshort one", "the quick brown cat jumps over it\nnew words here", line + "\n\nshort two",

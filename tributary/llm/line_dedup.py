@@ -24,7 +24,8 @@ from tributary.session import save_table
 
 #: Shorter lines only match exactly: one word of five is a fifth of the line.
 MIN_WORDS = 5
-BITMAP = 1 << 24
+#: Most bits in the bitmap of a set of keys: 32 MB in each executor.
+MAX_BITS = 1 << 28
 
 
 def _with_half_keys(lines: DataFrame) -> DataFrame:
@@ -50,11 +51,13 @@ def _high(h: Column) -> Column:
     return F.shiftrightunsigned(h, 32)
 
 
-def _with_totals(lines: DataFrame) -> DataFrame:
-    """Adds the sums of the lower and upper halves of the hashes of all words
-    with their places, and in ``changes`` for each word the sums of the line
-    less that word and of the line with it blanked.
+def _with_neighbours(lines: DataFrame) -> DataFrame:
+    """Adds ``itself``, a key of the line, and in ``changes`` for each of its
+    ``words`` the keys of the line less that word and of the line with it blanked.
 
+    A key hashes the number of words and two totals: the sums of the lower and
+    upper halves of the hashes of all words with their places. These depend on
+    the order of the words, so lines that share a key are equal in that form.
     Less a word, all later ones move up a place. Running sums of what a move
     changes, made by doubling steps, give every such total at once.
     """
@@ -70,25 +73,19 @@ def _with_totals(lines: DataFrame) -> DataFrame:
 
     def changed(h: Column, i: Column) -> Column:
         blank = F.xxhash64(F.lit(" "), i)
-        return F.struct(*[x for name, half in (("low", _low), ("high", _high)) for x in (
-            (F.col(f"{name}_moved") + F.get(f"{name}_running", i) - half(h)).alias(f"{name}_less"),
-            (F.col(name) - half(h) + half(blank)).alias(f"{name}_blanked"))])
+        less = [F.col(f"{name}_moved") + F.get(f"{name}_running", i) - half(h) for name, half in (("low", _low), ("high", _high))]
+        blanked = [F.col(name) - half(h) + half(blank) for name, half in (("low", _low), ("high", _high))]
+        return F.struct(F.xxhash64(n - 1, *less).alias("less"), F.xxhash64(-n, *blanked).alias("blanked"))
 
-    return lines.withColumn("changes", F.transform("here", changed)).drop(
-        "here", "moved", "low_moved", "high_moved", "low_running", "high_running")
+    return lines.withColumn("itself", F.xxhash64(n, "low", "high")).withColumn("changes", F.transform("here", changed)).drop(
+        "here", "moved", "low", "high", "low_moved", "high_moved", "low_running", "high_running")
 
 
 def _neighbourhood() -> Column:
     """(form, key) of the line itself (0), less each word (1) and with each word
-    blanked (2).
-
-    A key hashes the number of words and the two totals. These depend on the
-    order of the words, so lines that share a key are equal in that form.
-    """
-    n = F.size("words")
-    key = lambda form, size, lows, highs: F.struct(F.lit(form).alias("form"), F.xxhash64(size, lows, highs).alias("key"))
-    changed = lambda x: F.array(key(1, n - 1, x["low_less"], x["high_less"]), key(2, -n, x["low_blanked"], x["high_blanked"]))
-    return F.concat(F.array(key(0, n, F.col("low"), F.col("high"))), F.flatten(F.transform("changes", changed)))
+    blanked (2)."""
+    key = lambda form, key: F.struct(F.lit(form).alias("form"), key.alias("key"))
+    return F.concat(F.array(key(0, F.col("itself"))), F.flatten(F.transform("changes", lambda x: F.array(key(1, x["less"]), key(2, x["blanked"])))))
 
 
 def within_one_edit(a: Column, b: Column) -> Column:
@@ -106,16 +103,30 @@ def _maybe_in(rows: DataFrame, keys: DataFrame, key: str, found: bool = True) ->
     """The rows whose ``key`` may be among ``keys``: all that are, and some others.
     With ``found`` false, the remaining rows.
 
-    ``keys`` become a bitmap of ``BITMAP`` bits, at most 2^18 rows of 64, which
-    is small enough to broadcast whatever their number. This only spares the
-    shuffle after it rows that would find no partner there.
+    ``keys`` become a bitmap with 64 to 128 bits for each, up to ``MAX_BITS``, so
+    that it stays sparse as they grow in number and is small enough to broadcast.
+    They are counted for that, so they should come from a saved table.
+    This only spares the shuffle after it rows that would find no partner there.
+    """
+    bits = min(max(1 << 12, 1 << (64 * keys.count()).bit_length()), MAX_BITS)
+    at = F.pmod(F.col(key), F.lit(bits))
+    block, word, bit = F.shiftright(at, 12), F.shiftright(at, 6).bitwiseAND(63).cast("int"), at.bitwiseAND(63).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = keys.groupBy(block.alias("_block"), word.alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    bitmap = words.groupBy("_block").agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.coalesce(F.try_element_at("_words", i), F.lit(0).cast("long")))
+    held = F.coalesce(F.getbit(F.get("_words", word), bit) == 1, F.lit(False))
+    rows = rows.join(F.broadcast(bitmap.select("_block", every.alias("_words"))), block == F.col("_block"), "inner" if found else "left")
+    return rows.where(held if found else ~held).drop("_block", "_words")
+
+
+def _among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among ``keys``, which hold each key once.
+
+    An inner join, since Spark moves a semi join below the one with the bitmap
+    and would then shuffle all rows.
     """
-    word, bit = (lambda k: F.floor(F.pmod(k, F.lit(BITMAP)) / 64)), (lambda k: F.pmod(k, F.lit(64)).cast("int"))
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col(key)))
-    bitmap = keys.groupBy(word(F.col(key)).alias("_word")).agg(F.bit_or(one).alias("_bits"))
-    held = F.coalesce(F.getbit("_bits", bit(F.col(key))) == 1, F.lit(False))
-    rows = rows.join(F.broadcast(bitmap), word(F.col(key)) == F.col("_word"), "inner" if found else "left")
-    return rows.where(held if found else ~held).drop("_word", "_bits")
+    return _maybe_in(rows, keys, key).join(keys.select(key), key)
 
 
 def _window_keys() -> Column:
@@ -130,7 +141,7 @@ def _window_keys() -> Column:
         cut = lambda n: F.call_function("substring_index", F.col("line"), F.lit(" "), n)
         return F.xxhash64(m, F.lit(i), cut(F.least(i * part, m)), cut(-F.greatest(m - (i + 1) * part, F.lit(0))))
 
-    return F.array(*[key(F.size("words") - less, i) for less in (0, 1) for i in range(8)])
+    return F.array(*[key(F.col("n") - less, i) for less in (0, 1) for i in range(8)])
 
 
 def _shared(rows: DataFrame, keys: Column, once: bool = False) -> DataFrame:
@@ -142,7 +153,7 @@ def _shared(rows: DataFrame, keys: Column, once: bool = False) -> DataFrame:
     several = F.count(F.lit(1)) > 1 if once else F.min("line_key") != F.max("line_key")
     each = rows.select("line_key", F.explode(keys).alias("part"))
     both = save_table(each.groupBy("part").agg(several.alias("several")).where("several").select("part"), "shared-keys")
-    return _maybe_in(each, both, "part").join(both, "part", "left_semi").select("line_key").distinct()
+    return _among(each, both, "part").select("line_key").distinct()
 
 
 def _near_copies(lines: DataFrame, firsts: DataFrame, source: DataFrame) -> DataFrame:
@@ -150,27 +161,27 @@ def _near_copies(lines: DataFrame, firsts: DataFrame, source: DataFrame) -> Data
     wanted = save_table(_shared(lines.where("halves is not null"), F.col("halves")), "lines-with-shared-halves")
     texts = source.select(F.explode(F.split("text", "\n")).alias("line")).select(F.xxhash64("line").alias("line_key"), "line")
     texts = _maybe_in(texts, wanted, "line_key").groupBy("line_key").agg(F.any_value("line").alias("line"))
-    texts = texts.join(wanted, "line_key", "left_semi").select("line_key", "line", F.split("line", " ").alias("words"))
+    texts = texts.join(wanted, "line_key").select("line_key", "line", F.size(F.split("line", " ")).alias("n"))
     texts = save_table(texts, "lines-to-compare")
-    texts = (texts.join(_shared(texts, _window_keys(), once=True), "line_key", "left_semi").drop("line")
-                  .join(_maybe_in(firsts.select("line_key", "first"), texts, "line_key"), "line_key"))
+    wanted = save_table(_shared(texts, _window_keys(), once=True), "lines-with-shared-windows")
+    texts = _among(texts, wanted, "line_key").join(_among(firsts.select("line_key", "first"), wanted, "line_key"), "line_key")
     # Written first, so that what the neighbourhood refers to is read, not computed again for every word.
-    texts = save_table(_with_totals(texts), "near-lines")
-    forms = save_table(texts.select("line_key", F.explode(_neighbourhood()).alias("k")).select("line_key", "k.*"), "line-neighbourhoods")
+    texts = save_table(_with_neighbours(texts.withColumn("words", F.split("line", " "))).drop("words", "n"), "near-lines")
+    forms = texts.select("line_key", F.explode(_neighbourhood()).alias("k")).select("line_key", "k.*")
     # A line with a doubled word gives a key twice. It then stays for the next step, where it finds no partner.
     shared = forms.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key")
     shared = save_table(shared, "shared-neighbours")
-    forms = (_maybe_in(forms, shared, "key").join(shared, "key", "left_semi").distinct()
-             .join(texts.select("line_key", "first"), "line_key"))
+    forms = _among(forms, shared, "key").distinct().join(texts.select("line_key", "first"), "line_key")
     forms = save_table(forms, "neighbours")
     who = F.struct("first", "line_key")
     earliest = forms.groupBy("key").agg(*[F.min(F.when(F.col("form") == i, who)).alias(f"e{i}") for i in range(3)])
     partner = F.when(F.col("form") == 0, F.col("e1")).when(F.col("form") == 1, F.col("e0")).otherwise(F.col("e2"))
     pairs = (forms.join(earliest, "key").withColumn("partner", partner).where("partner.first < first")
                   .select("line_key", F.col("partner.line_key").alias("earlier")).distinct())
-    words = lambda key, name: texts.select(F.col("line_key").alias(key), F.col("words").alias(name))
-    return (pairs.join(words("line_key", "x"), "line_key").join(words("earlier", "y"), "earlier")
-                 .where(within_one_edit(F.col("x"), F.col("y"))).select("line_key").distinct())
+    pairs = save_table(pairs, "pairs-to-verify")
+    line = lambda key, name: _maybe_in(texts.select(F.col("line_key").alias(key), F.col("line").alias(name)), pairs, key)
+    return (pairs.join(line("line_key", "x"), "line_key").join(line("earlier", "y"), "earlier")
+                 .where(within_one_edit(F.split("x", " "), F.split("y", " "))).select("line_key").distinct())
 
 
 def _repeated(firsts: DataFrame, near: DataFrame) -> DataFrame:
