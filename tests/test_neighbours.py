@@ -50,6 +50,10 @@ def test_suggestions_count_all_paths(spark, paths_per_task):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_no_pairs_give_no_suggestions(spark):
+    assert nb.suggest(spark.createDataFrame([], "src long, dst long")).collect() == []
+
+
 def test_triangles_equal_a_count_of_all_triples(spark):
     edges = random_edges(250, 40, 2)
     links = {frozenset(e) for e in edges if e[0] != e[1]}

@@ -50,6 +50,14 @@ def test_counts_aggregate_map_side_without_python(spark, small_root, static_plan
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_suggestions_form_and_count_paths_in_tasks_of_bounded_size(spark, static_plans):
+    # 40 users follow account 0, which follows 50 others: 2000 paths and 90 pairs.
+    pairs = [(u, 0) for u in range(1, 41)] + [(0, u) for u in range(101, 151)]
+    plan = _plan(nb.suggest(spark.createDataFrame(pairs, "src long, dst long"), paths_per_task=50))
+    dealt = re.findall(r"hashpartitioning\((\w+)#\w+, \w+#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert dealt == [("id", "42"), ("via", "42"), ("via", "42")]
+
+
 def test_triangles_send_the_lists_of_links_once(spark, static_plans):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
     # One join closes the triangles, the other adds users without any.

backtest_follow_suggestions: count follow paths in tasks of bounded size

Symptom: On larger follower graphs the query writes much of what its tasks hold to disk. suggest_follows shares the code and does the same.
Evidence: Two stages formed and counted all two-step paths on a fixed number of tasks, and a map-side count that merged no rows held them once more. On 6.5 million follower lines (111 MB) they spilled 865 MB; the largest task held 738 MB.
Fix: The number of paths now sets the number of tasks. A user's paths meet in one task, which passes on only the ten best, and users with too many paths are spread over several tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1443 -> 934 s, shuffle 3.44 -> 2.32 GB, spill 1.18 -> 0.00 GB, read 0.78 -> 0.94 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 973 -> 336 MB; at 6 GB of input CPU 5579 -> 4343 s, shuffle 24.72 -> 15.33 GB, spill 7.44 -> 0.00 GB, read 4.79 -> 5.48 GB, longest task 141 -> 29 s, peak JVM execution memory of a task 3020 -> 981 MB; with hot keys, at 1 GB of input CPU 1237 -> 1085 s, shuffle 3.44 -> 2.32 GB, spill 1.18 -> 0.00 GB, read 0.78 -> 0.94 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 973 -> 336 MB.

@@ -7,13 +7,15 @@ self-follows never count.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.common import top_k_per_group
-from tributary.session import save_table
+from tributary.session import default_parallelism, save_table
 
-#: Two-step paths through one account that a task forms before they are split.
+#: Two-step paths that a task forms or counts.
 PATHS_PER_TASK = 1_000_000
 
 
@@ -27,21 +29,35 @@ def suggest(pairs: DataFrame, k: int = 10, paths_per_task: int = PATHS_PER_TASK)
     yet followed that most of the accounts they follow do follow.
 
     ``pairs`` are distinct follow pairs. All two-step paths u -> v -> c are
-    counted. An account v with many followers and many followees has the most
-    of them, so its followers are dealt over as many tasks as its paths need,
-    each with a copy of its followees. Pairs that exist already enter the same
-    aggregation as a mark, which saves a join.
+    counted. There are far more of them than pairs, so their number sets the
+    number of tasks. An account v with too many paths for a task has its
+    followers dealt over several, each with a copy of its followees. The paths
+    of a user u meet in one task, which passes on only the ``k`` best; a user
+    with too many has the suggested accounts dealt over several. Pairs that
+    exist already enter the same aggregation as a mark, which saves a join.
     """
     into = pairs.groupBy(F.col("dst").alias("via")).agg(F.count(F.lit(1)).alias("followers"))
     out = pairs.groupBy(F.col("src").alias("via")).agg(F.count(F.lit(1)).alias("followees"))
-    parts = into.join(out, "via").select("via", F.ceil(F.col("followers") * F.col("followees") / paths_per_task).cast("int").alias("parts"))
-    first = (pairs.select(F.col("src").alias("id"), F.col("dst").alias("via")).join(parts, "via")
-                  .select("id", "via", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part")))
-    second = (pairs.select(F.col("src").alias("via"), F.col("dst").alias("suggested")).join(parts, "via")
+    parts = F.ceil(F.col("followers") * F.col("followees") / paths_per_task).cast("int")
+    middle = save_table(into.join(out, "via").select("via", "followees", parts.alias("parts")), "middle-accounts")
+    # Each pair brings its paths and its mark to the count.
+    counts = F.coalesce("followees", F.lit(0)) + 1
+    steps = save_table(pairs.select(F.col("src").alias("id"), F.col("dst").alias("via")).join(middle, "via", "left")
+                            .select("id", "via", "parts", counts.alias("counts")), "first-steps")
+    tasks = max(default_parallelism(pairs.sparkSession), math.ceil((steps.agg(F.sum("counts")).first()[0] or 0) / paths_per_task))
+    shares = F.ceil(F.sum("counts") / paths_per_task).cast("int")
+    busy = save_table(steps.groupBy("id").agg(shares.alias("shares")).where("shares > 1"), "busy-users")
+
+    steps = steps.join(busy, "id", "left")
+    first = steps.where("parts > 0").select("id", "shares", "via", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"))
+    second = (pairs.select(F.col("src").alias("via"), F.col("dst").alias("suggested")).join(middle, "via")
                    .select("via", "suggested", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
-    paths = first.join(second, ["via", "part"]).where("id != suggested").select("id", "suggested", F.lit(1).alias("path"))
-    known = pairs.select(F.col("src").alias("id"), F.col("dst").alias("suggested"), F.lit(None).cast("int").alias("path"))
-    counted = (paths.unionAll(known).groupBy("id", "suggested")
+    paths = (first.repartition(tasks, "via", "part").join(second.repartition(tasks, "via", "part"), ["via", "part"])
+                  .where("id != suggested").select("id", "shares", "suggested", F.lit(1).alias("path")))
+    known = steps.select("id", "shares", F.col("via").alias("suggested"), F.lit(None).cast("int").alias("path"))
+    share = F.pmod(F.xxhash64("suggested"), F.coalesce("shares", F.lit(1))).cast("int")
+    counted = (paths.unionAll(known).select("id", share.alias("share"), "suggested", "path").repartition(tasks, "id", "share")
+                    .groupBy("id", "share", "suggested")
                     .agg(F.count("path").alias("common"), F.count(F.lit(1)).alias("rows")).where("common = rows"))
     best = top_k_per_group(counted, ["id"], [F.col("common").desc(), F.col("suggested").asc()], k)
     return best.select("id", "pos", "suggested", "common")
