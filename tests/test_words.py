@@ -137,6 +137,30 @@ def test_running_count_hot_key_spans_blocks(spark):
         sorted(want.select("event_id", "running_count").collect())
 
 
+def test_only_crowded_words_are_counted_by_bucket(spark, monkeypatch):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from tributary.operators import events as ev
+    # Made-up events in blocks of 16 ms: "hot" has 60 in the first block, "cold" 9 in each of two.
+    # Events without an ingest time have no place in the order.
+    rows = [(i, "hot", 160 + i % 16) for i in range(60)] + [(100 + i, "cold", 160 + i * 16 // 9) for i in range(18)]
+    rows += [(200, "hot", 300), (201, "cold", None), (202, None, 170)]
+    events = (spark.createDataFrame(rows, "event_id bigint, word string, ms bigint")
+                   .select("event_id", "word", F.timestamp_millis("ms").alias("ingest_ts")))
+    buckets, number = {}, ev.running_count
+
+    def count_buckets(df, key, bucket, *args, **kwargs):
+        buckets.update(df.where("word is not null").groupBy(key).agg(F.count_distinct(bucket)).collect())
+        return number(df, key, bucket, *args, **kwargs)
+
+    monkeypatch.setattr(ev, "running_count", count_buckets)
+    got = ev.running_word_counts(events, block=16, most=16)
+    assert buckets == {"hot": 17, "cold": 2}
+    want = events.dropna().select("event_id", "word", F.row_number().over(
+        Window.partitionBy("word").orderBy("ingest_ts", "event_id")).cast("bigint").alias("running_count"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_wall_clock_top_words_counts_every_event(spark, small_root):
     rows = wp.wall_clock_top_words(spark, small_root).collect()
     assert sum(r["distinct_words"] for r in rows) >= 1

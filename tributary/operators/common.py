running_word_count_report: number words by time block, not by millisecond

Symptom: The query shuffled about seven times as much as it read.
Evidence: Events were counted per word and millisecond to keep hot words apart. That leaves about one event per group, so the counts were as many as the events, and they were shuffled again at each step. One of these shuffles was also done twice, because Spark dropped rows without a block on only one side of a join.
Fix: A word's events are numbered in blocks of about 17 minutes. Only words with more than 131,072 events in a block are split into milliseconds. Both sides of the join now read one shuffle. running_word_totals gains too.
Effect: at 1 GB of input CPU 1121 -> 680 s, shuffle 4.18 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 738 -> 453 MB; at 6 GB of input CPU 5029 -> 3419 s, shuffle 24.81 -> 14.62 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 995 -> 664 s, shuffle 3.98 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 738 -> 503 MB.

@@ -45,7 +45,8 @@ def prefix_sum_before(df: DataFrame, key: str, order_col: str, value_col: str, o
     key with a very long history is spread over many tasks.
     """
     blk = F.floor(F.col(order_col) / F.lit(block)).cast("bigint")
-    keyed = df.withColumn("_blk", blk)
+    # The join below drops rows without a block. Dropped here, both of its sides read one shuffle of ``df``.
+    keyed = df.withColumn("_blk", blk).where(F.col("_blk").isNotNull())
     per_block = keyed.groupBy(key, "_blk").agg(F.sum(value_col).alias("_blk_sum"))
     earlier_blocks = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     block_offsets = per_block.select(key, "_blk", F.sum("_blk_sum").over(earlier_blocks).alias("_before_blk"))

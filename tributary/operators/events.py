@@ -84,18 +84,25 @@ def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def running_word_counts(events: DataFrame, bucket_millis: int = 1,
-                        block: int = 1 << 20) -> DataFrame:
+                        block: int = 1 << 20, most: int = 1 << 17) -> DataFrame:
     """Per counted event, the number of its word's counted events up to and
     including it, in (ingest_ts, event_id) order.
 
-    Hot words are split into ``bucket_millis`` buckets of ingest time, and
-    the offsets of earlier buckets are summed in blocks of ``block`` buckets
-    (about 17 minutes of milliseconds), see :func:`running_count`. A burst of
-    one word within a second is therefore spread over a thousand buckets.
+    A word's events are numbered block by block, in blocks of ``block`` buckets
+    of ``bucket_millis`` (about 17 minutes), and the counts of earlier blocks
+    are added, see :func:`running_count`. Where a word has more than ``most``
+    events in a block, they are split into its buckets, so that a hot word is
+    spread over many tasks. There is at most one such place for every ``most``
+    events, few enough to broadcast.
     Columns: event_id, word, running_count.
     """
+    events = events.select("event_id", "word", "ingest_ts")
     bucket = F.floor(F.unix_micros("ingest_ts") / F.lit(bucket_millis * 1000)).cast("bigint")
-    ranked = running_count(events.select("event_id", "word", "ingest_ts"), "word", bucket,
+    start = F.floor(bucket / F.lit(block)).cast("bigint") * block
+    crowded = (events.groupBy("word", start.alias("_start")).agg(F.count(F.lit(1)).alias("_events"))
+                     .where(F.col("_events") > most).select("word", "_start", F.lit(True).alias("_crowded")))
+    placed = events.withColumn("_start", start).join(F.broadcast(crowded), ["word", "_start"], "left")
+    ranked = running_count(placed, "word", F.when(F.col("_crowded"), bucket).otherwise(F.col("_start")),
                            [F.col("ingest_ts"), F.col("event_id")], block=block)
     return ranked.select("event_id", "word", "running_count")
 
