@@ -50,6 +50,22 @@ def test_suggestions_count_all_paths(spark, paths_per_task):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_suggestions_through_an_account_that_follows_most(spark):
+    # Account 0 follows everyone and has two followers, so its followees are dealt over tasks.
+    pairs = [(0, u) for u in range(1, 200)] + [(1, 0), (2, 0), (2, 3)]
+    found = nb.suggest(spark.createDataFrame(pairs, "src long, dst long"), k=3, paths_per_task=25)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 1), (1, 2, 3, 1), (1, 3, 4, 1), (2, 1, 1, 1), (2, 2, 4, 1), (2, 3, 5, 1)]
+
+
+def test_busy_users_are_split_before_they_fill_a_task(spark, monkeypatch):
+    # Users 0, 1 and 2 bring about 200 rows each to the count, more than an eighth of what a task takes.
+    pairs = [(0, u) for u in range(1, 200)] + [(1, 0), (2, 0), (2, 3)]
+    saved, save = {}, nb.save_table
+    monkeypatch.setattr(nb, "save_table", lambda df, name: saved.setdefault(name, save(df, name)))
+    nb.suggest(spark.createDataFrame(pairs, "src long, dst long"), paths_per_task=1000)
+    assert {r.id: r.shares for r in saved["busy-users"].collect()} == {0: 2, 1: 2, 2: 2}
+
+
 def test_no_pairs_give_no_suggestions(spark):
     assert nb.suggest(spark.createDataFrame([], "src long, dst long")).collect() == []
 

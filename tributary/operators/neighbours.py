suggest_follows: split busy users and accounts before they fill a task

Symptom: On larger follower graphs the query writes much of what its tasks hold to disk, most of all where a few users follow very many accounts.
Evidence: Users with too many paths were dealt out in shares as large as a whole task, and several could meet in one. An account that follows many had its whole list copied to every task that shared its paths. With one user in a fifth of 2 million lines, the largest task held 587 MB.
Fix: A user's share is now at most about an eighth of a task. Of an account's two lists, the longer is dealt out and only the shorter is copied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 929 -> 808 s, shuffle 3.13 -> 1.85 GB, spill 1.27 -> 0.00 GB, read 0.62 -> 0.86 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 1275 -> 369 MB; at 6 GB of input CPU 5795 -> 3550 s, shuffle 22.55 -> 12.28 GB, spill 8.04 -> 0.00 GB, read 3.84 -> 4.35 GB, longest task 191 -> 22 s, peak JVM execution memory of a task 2517 -> 713 MB; with hot keys, at 1 GB of input CPU 1071 -> 772 s, shuffle 3.13 -> 1.85 GB, spill 1.27 -> 0.00 GB, read 0.62 -> 0.87 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 1275 -> 369 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.common import top_k_per_group
@@ -30,28 +30,31 @@ def suggest(pairs: DataFrame, k: int = 10, paths_per_task: int = PATHS_PER_TASK)
 
     ``pairs`` are distinct follow pairs. All two-step paths u -> v -> c are
     counted. There are far more of them than pairs, so their number sets the
-    number of tasks. An account v with too many paths for a task has its
-    followers dealt over several, each with a copy of its followees. The paths
-    of a user u meet in one task, which passes on only the ``k`` best; a user
-    with too many has the suggested accounts dealt over several. Pairs that
-    exist already enter the same aggregation as a mark, which saves a join.
+    number of tasks. An account v with too many paths for a task has the longer
+    of its two lists, followers or followees, dealt over several, each with a
+    copy of the shorter. The paths of a user u meet in one task, which passes on
+    only the ``k`` best; a user with too many has the suggested accounts dealt
+    over several. Pairs that exist already enter the same aggregation as a mark,
+    which saves a join.
     """
     into = pairs.groupBy(F.col("dst").alias("via")).agg(F.count(F.lit(1)).alias("followers"))
     out = pairs.groupBy(F.col("src").alias("via")).agg(F.count(F.lit(1)).alias("followees"))
     parts = F.ceil(F.col("followers") * F.col("followees") / paths_per_task).cast("int")
-    middle = save_table(into.join(out, "via").select("via", "followees", parts.alias("parts")), "middle-accounts")
+    middle = save_table(into.join(out, "via").select("via", "followers", "followees", parts.alias("parts")), "middle-accounts")
     # Each pair brings its paths and its mark to the count.
     counts = F.coalesce("followees", F.lit(0)) + 1
     steps = save_table(pairs.select(F.col("src").alias("id"), F.col("dst").alias("via")).join(middle, "via", "left")
-                            .select("id", "via", "parts", counts.alias("counts")), "first-steps")
+                            .select("id", "via", "followers", "followees", "parts", counts.alias("counts")), "first-steps")
     tasks = max(default_parallelism(pairs.sparkSession), math.ceil((steps.agg(F.sum("counts")).first()[0] or 0) / paths_per_task))
-    shares = F.ceil(F.sum("counts") / paths_per_task).cast("int")
+    # Several busy users may meet in a task, so each share is small next to what it can hold.
+    shares = F.ceil(F.sum("counts") * 8 / paths_per_task).cast("int")
     busy = save_table(steps.groupBy("id").agg(shares.alias("shares")).where("shares > 1"), "busy-users")
 
     steps = steps.join(busy, "id", "left")
-    first = steps.where("parts > 0").select("id", "shares", "via", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"))
+    longer = F.col("followers") >= F.col("followees")
+    first = steps.where("parts > 0").select("id", "shares", "via", F.explode(_parts_of("id", longer)).alias("part"))
     second = (pairs.select(F.col("src").alias("via"), F.col("dst").alias("suggested")).join(middle, "via")
-                   .select("via", "suggested", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+                   .select("via", "suggested", F.explode(_parts_of("suggested", ~longer)).alias("part")))
     paths = (first.repartition(tasks, "via", "part").join(second.repartition(tasks, "via", "part"), ["via", "part"])
                   .where("id != suggested").select("id", "shares", "suggested", F.lit(1).alias("path")))
     known = steps.select("id", "shares", F.col("via").alias("suggested"), F.lit(None).cast("int").alias("path"))
@@ -63,6 +66,12 @@ def suggest(pairs: DataFrame, k: int = 10, paths_per_task: int = PATHS_PER_TASK)
     return best.select("id", "pos", "suggested", "common")
 
 
+def _parts_of(user: str, dealt: Column) -> Column:
+    """The parts of an account's paths that need ``user``: one if its list is
+    ``dealt`` over them, else all."""
+    return F.when(dealt, F.array(F.pmod(F.xxhash64(user), "parts").cast("int"))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
+
+
 def hide_latest(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(remaining, hidden)`` follow pairs: of every user who follows two
     accounts or more, the pair with the latest first line is hidden."""
